@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.execution import broadcast_if_small
+from skyledger.operators.execution import broadcast_if_small, materialize
 from skyledger.operators.keys import first_per_key
 from skyledger.schemas import DELIVERY
 from skyledger.sources.filesystem import children, exists, touch, work_folder
@@ -167,10 +167,13 @@ class PartitionedTable:
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert or replace rows by key, where the key decides the partition. Repeating it is harmless."""
+        if not self.exists():
+            self.replace_partitions(changes)
+            return
+        changes = materialize(changes)
         stored = self.read_partitions_of(changes).withColumn("_stored", F.lit(True))
         rows = stored.unionByName(changes.withColumn("_stored", F.lit(False)))
-        merged = first_per_key(rows, keys, ["_stored"]) if self.exists() else rows
-        self.replace_partitions(merged.drop("_stored"))
+        self.replace_partitions(first_per_key(rows, keys, ["_stored"]).drop("_stored"))
 
     @property
     def _swaps(self) -> str:

@@ -1,6 +1,7 @@
 """Running a stream into a stored table, exactly once."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -39,12 +40,5 @@ def upsert_stream(
     Each row holds a group's whole state so far, which makes it harmless to write a batch twice.
     """
     table = PartitionedTable(aggregates.sparkSession, path, aggregates.schema, by)
-
-    def upsert(changed: DataFrame) -> None:
-        try:
-            table.upsert(changed.persist(), keys)
-        finally:
-            changed.unpersist()
-
-    run_batches(aggregates, upsert, f"{path}_progress", every)
+    run_batches(aggregates, partial(table.upsert, keys=keys), f"{path}_progress", every)
     return table.read()
