@@ -61,7 +61,7 @@ def task_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core work when rows that are costly to process come from only a few files."""
-    tasks = task_count(df.sparkSession)
-    return df.repartition(tasks) if 0 < len(df.inputFiles()) < tasks else df
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core work when rows that are costly to process are read in only a few splits."""
+    tasks = task_count(scan.sparkSession)
+    return scan.repartition(tasks) if 0 < scan.rdd.getNumPartitions() < tasks else scan

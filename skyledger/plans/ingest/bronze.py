@@ -12,8 +12,8 @@ from skyledger.sources import flight_csv
 from skyledger.sources.archives import read_zipped_csv, unusable_archives
 from skyledger.sources.folders import file_manifest
 from skyledger.sources.landing import land_by_filename
-from skyledger.sources.layers import Ledger, write_layer
-from skyledger.sources.tables import read_table
+from skyledger.sources.layers import Ledger, clustered, write_layer
+from skyledger.sources.tables import read_flight_lines, read_table
 
 
 def bronze_flights_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -21,7 +21,7 @@ def bronze_flights_load(spark: SparkSession, data_dir: str, out: str | None = No
 
     No line is lost: a cell that does not fit its column becomes null. Returns the stored table.
     """
-    bronze = flight_csv.bronze_from_lines(read_table(spark, data_dir, "flight_lines"))
+    bronze = flight_csv.bronze_rows(read_flight_lines(spark, data_dir))
     return write_layer(bronze, f"{output_folder(spark, out)}/bronze", DELIVERY)
 
 
@@ -43,7 +43,7 @@ def bronze_strict_validation(spark: SparkSession, data_dir: str, out: str | None
     Returns one verdict per file, with the first line to look at if it was rejected.
     """
     lines = read_table(spark, data_dir, "flight_lines")
-    verdicts = materialize(flight_csv.validate_files(spread(lines)))
+    verdicts = materialize(flight_csv.validate_files(lines))
     accepted = broadcast_if_small(verdicts.where("accepted").select("file_name"))
     flight_csv.load_strictly(lines.join(accepted, "file_name"), f"{output_folder(spark, out)}/strict_bronze")
     return verdicts
@@ -51,11 +51,7 @@ def bronze_strict_validation(spark: SparkSession, data_dir: str, out: str | None
 
 def corrupt_record_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Add the lines that have no flight number to ``out/quarantine``, each once, and return that table."""
-    lines = flight_csv.data_lines(read_table(spark, data_dir, "flight_lines"))
-    raw = flight_csv.raw_rows(lines.where(flight_csv.may_lack_flight_number()), "file_name", "line_no")
-    corrupt = flight_csv.flag_corrupt_records(raw.where("flight_number_reporting_airline IS NULL")).select(
-        "file_name", "line_no", *DELIVERY, "corrupt_record"
-    )
+    corrupt = flight_csv.corrupt_records(flight_csv.data_lines(read_table(spark, data_dir, "flight_lines")))
     quarantine = Ledger(spark, f"{output_folder(spark, out)}/quarantine", corrupt.schema)
     quarantine.append(quarantine.without_recorded(corrupt, "file_name", "line_no").hint("rebalance"))
     return quarantine.read()
@@ -70,10 +66,11 @@ def archives_to_bronze(spark: SparkSession, data_dir: str, out: str | None = Non
     folder = output_folder(spark, out)
     archives = read_table(spark, data_dir, "flight_archives")
     monthly = spread(archives.where(is_delivery("archive_name", "zip")))
-    rows = flight_csv.bronze_from_lines(read_zipped_csv(monthly), "file_name", extension="zip")
+    # One task unpacks an archive, but the shuffle shares out the far costlier typing of a large one.
+    lines = clustered(flight_csv.data_lines(read_zipped_csv(monthly), "zip"))
     bronze, _ = run_together(
         spark,
-        lambda: write_layer(rows, f"{folder}/bronze", DELIVERY),
+        lambda: write_layer(flight_csv.bronze_rows(lines, "file_name"), f"{folder}/bronze", DELIVERY),
         lambda: write_layer(unusable_archives(monthly), f"{folder}/rejected_archives"),
     )
     return bronze.groupBy(*DELIVERY, "reporting_airline").agg(

@@ -8,44 +8,48 @@ from pyspark.sql import functions as F
 from skyledger.operators import deliveries
 from skyledger.operators.deliveries import PLAUSIBLE_ROWS
 from skyledger.operators.execution import broadcast_if_small, spread
+from skyledger.schemas import flat_schema
 from skyledger.session import output_folder
 from skyledger.sources.archives import extract_csv_files
 from skyledger.sources.filesystem import exists
 from skyledger.sources.folders import delivered_name, file_manifest
 from skyledger.sources.landing import land_by_filename
-from skyledger.sources.layers import write_layer
+from skyledger.sources.layers import Ledger
 from skyledger.sources.tables import read_table
 
+_UNPACK_REPORT = flat_schema("""
+    archive_name string, csv_name string, status string, member_name string,
+    size_bytes bigint, row_count bigint, looks_good boolean
+""")
+
+
+def _unpacked_before(target: str, reports: Ledger) -> DataFrame:
+    """The names of the files in ``target``. Spark lists no empty files, so those come from the earlier reports."""
+    listed = file_manifest(reports.spark, target).select(delivered_name("path"))
+    return listed.union(reports.read().where("size_bytes = 0").select("csv_name"))
+
 
 def unpack_monthly_archives(
     spark: SparkSession, data_dir: str, out: str | None = None, min_rows: int = PLAUSIBLE_ROWS
 ) -> DataFrame:
-    """Unpack the first CSV of each monthly ZIP into ``out/unpacked`` and report on every archive.
+    """Unpack the first CSV of each monthly ZIP into ``out/unpacked``, with a report in ``out/unpack_reports``.
 
     An archive whose CSV was delivered directly, or is in the folder from an earlier run, is ``skipped``
     without being opened. The folder is listed before any task starts, so retries cannot change the report.
     """
     folder = output_folder(spark, out)
-    target = f"{folder}/unpacked"
+    target, reports = f"{folder}/unpacked", Ledger(spark, f"{folder}/unpack_reports", _UNPACK_REPORT)
     present = read_table(spark, data_dir, "flight_lines").select(F.col("file_name").alias("csv_name"))
     if exists(spark, target):
-        present = present.union(file_manifest(spark, target).select(delivered_name("path")))
+        present = present.union(_unpacked_before(target, reports))
     present = broadcast_if_small(present.distinct())
 
     csv_name = F.replace("archive_name", F.lit(".zip"), F.lit(".csv"))
     archives = read_table(spark, data_dir, "flight_archives").withColumn("csv_name", csv_name)
-    skipped = archives.join(present, "csv_name", "left_semi").selectExpr("archive_name", "'skipped' status")
-    opened = extract_csv_files(spread(archives.join(present, "csv_name", "left_anti")), target)
-    report = opened.unionByName(skipped, allowMissingColumns=True).select(
-        "archive_name",
-        csv_name.alias("csv_name"),
-        "status",
-        "member_name",
-        "size_bytes",
-        "row_count",
-        deliveries.looks_good(min_rows).alias("looks_good"),
-    )
-    return write_layer(report, f"{folder}/unpack_report")
+    skipped = archives.join(present, "csv_name", "left_semi").select("archive_name", F.lit("skipped").alias("status"))
+    opened = extract_csv_files(spread(archives).join(present, "csv_name", "left_anti"), target)
+    report = opened.unionByName(skipped, allowMissingColumns=True)
+    return reports.append(report.withColumns({"csv_name": csv_name, "looks_good": deliveries.looks_good(min_rows)}))
 
 
 def land_monthly_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

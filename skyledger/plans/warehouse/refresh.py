@@ -25,9 +25,9 @@ from skyledger.schemas import (
 )
 from skyledger.session import output_folder, run_together
 from skyledger.sources import catalog
-from skyledger.sources.flight_csv import bronze_from_lines, data_lines
-from skyledger.sources.folders import read_text_lines
-from skyledger.sources.landing import land_by_filename
+from skyledger.sources.flight_csv import bronze_rows, data_lines, read_data_lines
+from skyledger.sources.folders import read_documents
+from skyledger.sources.landing import land_by_filename, land_documents
 from skyledger.sources.layers import write_layer
 from skyledger.sources.tables import read_table
 
@@ -86,8 +86,8 @@ def run_pipeline(
     namespace = namespace or catalog.namespace_for(f"{folder}/warehouse")
     bronze, airports, calendar = run_together(
         spark,
-        partial(_store_bronze, lines, folder),
-        partial(store_airports, airport_files, folder),
+        partial(_ingest_flights, lines, folder),
+        partial(_ingest_airports, airport_files, folder),
         partial(_prepare_warehouse, spark, f"{folder}/warehouse", namespace),
     )
     silver = write_layer(build_silver(bronze, airports), f"{folder}/silver", DELIVERY)
@@ -108,12 +108,22 @@ def run_pipeline(
     return _checked_profile({**layers, "airline_dimension": dimension})
 
 
-def _store_bronze(lines: DataFrame, folder: str) -> DataFrame:
-    """Land the files and type what was landed, leaving aside any files that only earlier runs delivered."""
-    landed = land_by_filename(lines, f"{folder}/landing").where("status = 'landed'").select("file_name")
-    read_back = read_text_lines(lines.sparkSession, f"{folder}/landing", line_end="\n")
-    current = read_back.join(broadcast_if_small(landed), "file_name", "left_semi")
-    return write_layer(bronze_from_lines(current), f"{folder}/bronze", DELIVERY)
+def _only_files(read_back: DataFrame, landed: DataFrame) -> DataFrame:
+    """Leave aside the files of a landing folder that only earlier runs delivered."""
+    return read_back.join(broadcast_if_small(landed.select("file_name")), "file_name", "left_semi")
+
+
+def _ingest_flights(lines: DataFrame, folder: str) -> DataFrame:
+    landing = f"{folder}/landing"
+    landed = land_by_filename(lines, landing).where("status = 'landed'")
+    read_back = read_data_lines(lines.sparkSession, landing, lineSep="\n")
+    return write_layer(bronze_rows(_only_files(read_back, landed)), f"{folder}/bronze", DELIVERY)
+
+
+def _ingest_airports(files: DataFrame, folder: str) -> DataFrame:
+    landing = f"{folder}/airport_landing"
+    landed = land_documents(files, landing)
+    return store_airports(_only_files(read_documents(files.sparkSession, landing), landed), folder)
 
 
 def _prepare_warehouse(spark: SparkSession, folder: str, namespace: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from skyledger.schemas import AIRPORTS
+from skyledger.sources.folders import read_documents
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -41,6 +42,6 @@ def unreadable_airport_files(files: DataFrame) -> DataFrame:
     return files.where(_objects("content").isNull()).select("file_name")
 
 
-def read_airports(spark: SparkSession, path: str) -> DataFrame:
-    """The airports in the JSON files at ``path``."""
-    return parse_airport_files(spark.read.text(path, wholetext=True).toDF("content"))
+def read_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """The airports in the JSON files below a folder."""
+    return parse_airport_files(read_documents(spark, folder))

@@ -1,89 +1,22 @@
-"""The monthly CSV format, from files or lines to typed Bronze rows.
+"""The monthly CSV files, from folders or from rows of ``file_name`` and ``line``, to raw and to Bronze rows.
 
-Cells are first read as text ("raw" rows) and typed afterwards, because the feed writes integers as ``2.00``
-and Spark's own conversion would accept ``NaN`` and padded numbers. All of it runs in the JVM.
+Raw rows hold every cell as text; Bronze rows are typed. In both, ``year`` and ``month`` are those of the
+delivery, in place of the flight's own.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.functions import csv_cells
 from skyledger.functions.file_names import delivery_of, is_delivery
 from skyledger.schemas import DELIVERY, FLIGHTS
-from skyledger.sources.folders import source_file_name
+from skyledger.sources.folders import read_lines_after_header
 from skyledger.sources.layers import clustered, overwrite_partitions
 
-# A sound line ends in a comma, which makes one more, empty cell.
-TRAILING_CELL = "trailing_cell"
-RAW_COLUMNS = (*FLIGHTS.names, TRAILING_CELL)
-
-_DIALECT = {"quote": '"', "escape": '"'}
-
-# SQL that gives a cell's value, or null unless the text is exactly what the feed writes for that type.
-_CONVERSIONS = {
-    "string": "{cell}",
-    "double": r"CAST(IF({cell} RLIKE r'^-?\d+(\.\d+)?\z', {cell}, NULL) AS double)",
-    "int": r"try_cast(regexp_extract({cell}, r'^(-?\d+)(\.0+)?\z') AS int)",
-    "bigint": r"try_cast(regexp_extract({cell}, r'^(-?\d+)(\.0+)?\z') AS bigint)",
-    "date": r"try_cast(IF({cell} RLIKE r'^(?!0000)\d\d\d\d-\d\d-\d\d\z', {cell}, NULL) AS date)",
-}
-
-
-def _typed(cell: str, kind: str) -> str:
-    return _CONVERSIONS[kind].format(cell=cell)
-
-
-def _any_misfit(schema: StructType) -> str:
-    """SQL that is true if some ``cell_<column>`` is filled but does not fit the column's type."""
-    cells = {f"cell_{field.name}": field.dataType.simpleString() for field in schema}
-    return " OR ".join(
-        f"({cell} IS NOT NULL AND {_typed(cell, kind)} IS NULL)"
-        for cell, kind in cells.items()
-        if kind != "string"
-    )
-
-
-def _cell_schema(schema: StructType = FLIGHTS) -> str:
-    return ", ".join(f"cell_{name} string" for name in (*schema.names, TRAILING_CELL))
-
-
-def _as_raw(cells: DataFrame, *extra: str, schema: StructType = FLIGHTS) -> DataFrame:
-    """Name the cells, with the delivery's year and month in place of the flight's own."""
-    names = (*schema.names, TRAILING_CELL)
-    return cells.selectExpr(*(n if n in DELIVERY else f"cell_{n} AS {n}" for n in names), *extra)
-
-
-def _failing_if(cells: DataFrame, malformed: str, place: str) -> DataFrame:
-    """Make the job fail on a malformed row. The check rides on ``year``, which every stored layer needs."""
-    failure = f"raise_error(concat('Malformed line in ', {place}))"
-    return cells.withColumn("year", F.expr(f"IF({malformed}, {failure}, year)"))
-
-
-def _split(lines: DataFrame) -> DataFrame:
-    """Add the cells of ``line``, and ``ragged``, which is filled if there are too few or too many."""
-    options = {**_DIALECT, "columnNameOfCorruptRecord": "ragged"}
-    cells = F.from_csv("line", f"{_cell_schema()}, ragged string", options)
-    return lines.withColumn("cells", cells).select(*lines.columns, "cells.*")
-
-
-def read_flights_csv(spark: SparkSession, landing: str) -> DataFrame:
-    """Raw rows of the files under ``year=/month=`` folders. Lines of only white space are passed over."""
-    return _as_raw(spark.read.csv(landing, _cell_schema(), header=True, **_DIALECT))
-
-
-def stream_flights_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows, with ``file_name``, of the properly named files that arrive anywhere below a folder."""
-    cells = spark.readStream.csv(folder, _cell_schema(), header=True, recursiveFileLookup=True, **_DIALECT)
-    return _as_raw(delivered(cells.withColumn("file_name", source_file_name())), "file_name")
-
-
-def read_flights_strict(spark: SparkSession, landing: str, schema: StructType = FLIGHTS) -> DataFrame:
-    """Typed rows of the files under ``year=/month=`` folders; storing them fails on any malformed line."""
-    cells = spark.read.options(**_DIALECT, header=True, mode="FAILFAST", columnPruning=False).csv(
-        landing, _cell_schema(schema)
-    )
-    checked = _failing_if(cells, _any_misfit(schema), "_metadata.file_name")
-    return build_bronze(_as_raw(checked, schema=schema), schema)
+RAW_COLUMNS = (*FLIGHTS.names, csv_cells.TRAILING_CELL)
+FLIGHT_NUMBER = "flight_number_reporting_airline"
+IS_DATA_LINE = "line_no > 1 AND line != ''"
 
 
 def delivered(lines: DataFrame, extension: str = "csv") -> DataFrame:
@@ -91,69 +24,82 @@ def delivered(lines: DataFrame, extension: str = "csv") -> DataFrame:
     return lines.where(is_delivery("file_name", extension)).withColumns(delivery_of("file_name", extension))
 
 
-IS_DATA_LINE = "line_no > 1 AND line != ''"
-
-
 def data_lines(lines: DataFrame, extension: str = "csv") -> DataFrame:
-    """The lines of properly named files that hold a flight: all but the header and empty ones."""
+    """The numbered lines of properly named files that hold a flight: all but the header and empty ones."""
     return delivered(lines.where(IS_DATA_LINE), extension)
 
 
-def raw_rows(lines: DataFrame, *lineage: str) -> DataFrame:
-    """Split ``data_lines`` into the 110 text columns, followed by the ``lineage`` columns asked for."""
-    return _as_raw(_split(lines), *lineage)
+def read_data_lines(spark: SparkSession, folder: str, streaming: bool = False, **options: str) -> DataFrame:
+    """The ``data_lines`` of the files anywhere below a folder, in one pass and therefore without numbers."""
+    return delivered(read_lines_after_header(spark, folder, streaming, **options).where("line != ''"))
 
 
-def build_bronze(raw: DataFrame, schema: StructType = FLIGHTS) -> DataFrame:
-    """Type raw rows. Every row stays; a cell that does not fit becomes null. Lineage columns pass through."""
-    kinds = dict(raw.dtypes)
-    typed = (
-        f"{_typed(name, schema[name].dataType.simpleString())} AS {name}" if kinds[name] == "string" else name
-        for name in schema.names
-    )
-    return raw.selectExpr(*typed, *(name for name in kinds if name not in (*schema.names, TRAILING_CELL)))
+def read_flights_csv(spark: SparkSession, landing: str) -> DataFrame:
+    """Raw rows of the files under ``year=/month=`` folders. Lines of only white space are passed over."""
+    cells = [f"own_{name} string" if name in DELIVERY else f"{name} string" for name in RAW_COLUMNS]
+    schema = ", ".join([*cells, *(f"{name} int" for name in DELIVERY)])
+    return spark.read.csv(landing, schema, header=True, **csv_cells.DIALECT).selectExpr(*RAW_COLUMNS)
 
 
-def bronze_from_lines(lines: DataFrame, *lineage: str, extension: str = "csv") -> DataFrame:
-    """Typed Bronze rows from file lines, clustered by delivery and so ready for a partitioned write.
+def raw_rows(lines: DataFrame, *lineage: str) -> DataFrame:
+    """Split ``data_lines`` into the 110 raw columns, followed by the ``lineage`` columns asked for."""
+    cells = (name if name in DELIVERY else f"get(cells, {at}) AS {name}" for at, name in enumerate(RAW_COLUMNS))
+    return lines.withColumn("cells", csv_cells.split_cells("line")).selectExpr(*cells, *lineage)
 
-    The lines are shuffled before they are parsed: text is smaller than 109 typed columns, and a file that
-    dwarfs the others is then parsed by many tasks.
-    """
-    return build_bronze(raw_rows(clustered(data_lines(lines, extension)), *lineage))
+
+def build_bronze(raw: DataFrame, schema: StructType = FLIGHTS) -> DataFrame:
+    """Type raw rows. Every row stays; a cell that does not fit its column becomes null."""
+    values = {field.name: csv_cells.cell_value_sql(field.name, field.dataType.simpleString()) for field in schema}
+    return raw.selectExpr(*(name if name in DELIVERY else f"{value} AS {name}" for name, value in values.items()))
 
 
-def may_lack_flight_number() -> Column:
-    """False only for a ``line`` that plainly has a flight number; much cheaper than splitting all its cells."""
-    cells_before = RAW_COLUMNS.index("flight_number_reporting_airline")
-    return ~F.col("line").rlike(rf'^(?:(?:"[^"]*+"|[^",]*+),){{{cells_before}}}"?\w')
+def bronze_rows(lines: DataFrame, *lineage: str, schema: StructType = FLIGHTS) -> DataFrame:
+    """Type ``data_lines`` directly, at twice the speed of going through raw rows; ``lineage`` columns follow."""
+    columns = (name if name in DELIVERY else f"flight.{name}" for name in schema.names)
+    return lines.withColumn("flight", csv_cells.parse_line("line", schema)).selectExpr(*columns, *lineage)
 
 
 def flag_corrupt_records(raw: DataFrame) -> DataFrame:
     """Add ``corrupt_record``: the filled cells of a raw row that has no flight number, else null."""
     text = f"concat_ws(',', {', '.join(RAW_COLUMNS)})"
-    return raw.selectExpr("*", f"nvl2(flight_number_reporting_airline, NULL, {text}) AS corrupt_record")
+    return raw.selectExpr("*", f"IF({FLIGHT_NUMBER} IS NULL, {text}, NULL) AS corrupt_record")
 
 
-_MALFORMED = f"ragged IS NOT NULL OR {_any_misfit(FLIGHTS)}"
+def corrupt_records(lines: DataFrame) -> DataFrame:
+    """The place and the ``corrupt_record`` of those ``data_lines`` that have no flight number."""
+    position = RAW_COLUMNS.index(FLIGHT_NUMBER)
+    lacks_number = csv_cells.may_lack_cell("line", position) & F.get(csv_cells.split_cells("line"), position).isNull()
+    raw = raw_rows(lines.where(lacks_number), "file_name", "line_no")
+    return flag_corrupt_records(raw).select("file_name", "line_no", *DELIVERY, "corrupt_record")
 
 
-def validate_files(lines: DataFrame) -> DataFrame:
+def validate_files(lines: DataFrame, schema: StructType = FLIGHTS) -> DataFrame:
     """Per properly named file: its data lines, its malformed ones, and whether it is ``accepted``."""
-    checked = _split(delivered(lines)).selectExpr(
-        "file_name",
-        f"{IS_DATA_LINE} AS is_data",
-        f"IF({IS_DATA_LINE} AND ({_MALFORMED}), line_no, NULL) AS bad_line",
-    )
-    return checked.groupBy("file_name").agg(
-        F.count_if("is_data").alias("data_lines"),
-        F.count("bad_line").alias("malformed_lines"),
-        F.min("bad_line").alias("first_bad_line"),
-        (F.count("bad_line") == 0).alias("accepted"),
+    is_data = F.expr(IS_DATA_LINE)
+    return (
+        delivered(lines)
+        .withColumn("bad_line", F.when(is_data & csv_cells.is_malformed("line", schema), F.col("line_no")))
+        .groupBy("file_name")
+        .agg(
+            F.count_if(is_data).alias("data_lines"),
+            F.count("bad_line").alias("malformed_lines"),
+            F.min("bad_line").alias("first_bad_line"),
+            (F.count("bad_line") == 0).alias("accepted"),
+        )
     )
 
 
+def _failing_on_malformed(lines: DataFrame, schema: StructType) -> DataFrame:
+    failure = F.raise_error(F.format_string("Malformed line in %s: %s", "file_name", "line"))
+    return lines.withColumn("line", F.when(csv_cells.is_malformed("line", schema), failure).otherwise(F.col("line")))
+
+
+def read_flights_strict(spark: SparkSession, folder: str, schema: StructType = FLIGHTS) -> DataFrame:
+    """Typed rows of the monthly files below a folder. Reading any cell of a malformed line fails the job."""
+    return bronze_rows(_failing_on_malformed(read_data_lines(spark, folder), schema), schema=schema)
+
+
 def load_strictly(lines: DataFrame, path: str) -> None:
     """Store files as Bronze, each replacing its earlier load. One malformed line fails the whole load."""
-    cells = _failing_if(_split(clustered(data_lines(lines))), _MALFORMED, "file_name, ' at line ', line_no")
-    overwrite_partitions(build_bronze(_as_raw(cells, "file_name")), path, [*DELIVERY, "file_name"])
+    checked = _failing_on_malformed(clustered(data_lines(lines), ["file_name"]), FLIGHTS)
+    overwrite_partitions(bronze_rows(checked, "file_name"), path, [*DELIVERY, "file_name"])

@@ -1,12 +1,15 @@
 """Folders of plain files read as tables."""
 
+from collections.abc import Iterator
 from urllib.parse import unquote, urlsplit
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import ColumnOrName, as_column
-from skyledger.operators.execution import broadcast_if_small
+from skyledger.operators.execution import broadcast_if_small, store
 from skyledger.operators.sequences import total_before
 from skyledger.sources.filesystem import to_uri
 
@@ -24,13 +27,11 @@ def delivered_name(stored_name: ColumnOrName) -> Column:
     return F.coalesce(_decoded(stored_name), stored_name)
 
 
-def source_file_name() -> Column:
-    """The delivered name of the file that a row was read from."""
-    return delivered_name(_decoded("_metadata.file_name"))
-
-
 def read_files(spark: SparkSession, folder: str, streaming: bool = False, **options: str) -> DataFrame:
-    """Every visible file below a folder: relative ``path``, ``arrived_at``, ``size_bytes`` and ``content``."""
+    """The files below a folder: relative ``path``, ``arrived_at``, ``size_bytes`` and ``content``.
+
+    Like all of Spark's readers, this passes over empty files and names that start with a dot or an underscore.
+    """
     reader = spark.readStream if streaming else spark.read
     files = reader.format("binaryFile").schema(_BINARY_FILE).load(folder, recursiveFileLookup=True, **options)
     root = unquote(urlsplit(to_uri(spark, folder)).path).rstrip("/")
@@ -48,19 +49,49 @@ def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return read_files(spark, folder).drop("content")
 
 
-def read_text_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and the whole text ``content`` of each file below a folder."""
+    return read_files(spark, folder).select(delivered_name("path").alias("file_name"), F.col("content").cast("string"))
+
+
+def _split_lines(spark: SparkSession, folder: str, streaming: bool = False, **options: str) -> DataFrame:
+    """Each ``line`` below a folder, with its ``file`` and the offset of the ``split`` that it was read in."""
+    reader = spark.readStream if streaming else spark.read
+    return (
+        reader.options(recursiveFileLookup=True, **options)
+        .text(folder)
+        .select(
+            delivered_name(_decoded("_metadata.file_name")).alias("file_name"),
+            F.make_valid_utf8("value").alias("line"),
+            F.xxhash64("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+        )
+    )
+
+
+def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task reads its splits one after another, so a header is the first line after a change to a split 0."""
+    previous = (0, -1)
+    for batch in batches:
+        places = np.vstack([previous, np.column_stack([batch["file"], batch["split"]])])
+        is_header = (places[1:] != places[:-1]).any(axis=1) & (places[1:, 1] == 0)
+        previous = places[-1]
+        yield batch.select(["file_name", "line"]).filter(~is_header)
+
+
+def read_lines_after_header(spark: SparkSession, folder: str, streaming: bool = False, **options: str) -> DataFrame:
+    """The ``file_name`` and every ``line`` but the first of the text files below a folder, without a shuffle."""
+    lines = _split_lines(spark, folder, streaming, **options)
+    return lines.mapInArrow(_without_headers, "file_name string, line string")
+
+
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The text files below a folder as ``file_name``, ``line_no`` (from 1) and ``line``.
 
-    Large files are read in parallel splits. A first pass counts the lines of each split, which tells the
-    second where each split's numbering starts, so the lines themselves are never sorted.
+    Large files are read in parallel splits, whose line counts tell where each split's numbering starts, so the
+    lines are never sorted. They are stored first, because a second scan might cut the files elsewhere.
     """
-    lines = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True).select(
-        source_file_name().alias("file_name"),
-        F.make_valid_utf8("value").alias("line"),
-        F.xxhash64("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-    )
+    lines = store(_split_lines(spark, folder).withColumn("serial", F.monotonically_increasing_id()))
     splits = lines.groupBy("file", "split").agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
     shift = total_before("lines", ["file"], "split") - F.col("first") + 1
     shifts = broadcast_if_small(splits.select("file", "split", shift.alias("shift")))

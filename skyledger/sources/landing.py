@@ -1,4 +1,4 @@
-"""Writing delivered text files, under their own names, into ``year=/month=`` folders."""
+"""Writing delivered text files under their own names, the monthly ones into ``year=/month=`` folders."""
 
 import shutil
 import uuid
@@ -46,6 +46,22 @@ def land_by_filename(lines: DataFrame, landing: str, lines_per_piece: int = LINE
     return report.unionByName(skipped, allowMissingColumns=True)
 
 
+def land_documents(documents: DataFrame, folder: str) -> DataFrame:
+    """Write each ``content`` into a folder under its ``file_name``, and return the names."""
+    make_folder(documents.sparkSession, folder)
+    uri = to_uri(documents.sparkSession, folder)
+
+    def write(batches):
+        target = TaskFolder(uri)
+        for batch in batches:
+            for name, content in zip(*batch.columns, strict=True):
+                with target.create(safe_name(name.as_py())) as sink:
+                    sink.write(content.as_buffer())
+            yield batch.select(["file_name"])
+
+    return materialize(documents.select("file_name", "content").mapInArrow(write, "file_name string"))
+
+
 def _write_pieces(lines: DataFrame, scratch_uri: str, lines_per_piece: int) -> DataFrame:
     schema = to_arrow_schema(_PIECE)
 

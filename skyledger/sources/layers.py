@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.execution import broadcast_if_small, materialize
+from skyledger.operators.execution import broadcast_if_small, materialize, measure, task_count
 from skyledger.operators.keys import first_per_key
 from skyledger.schemas import DELIVERY
 from skyledger.sources.filesystem import children, exists, touch, work_folder
 
+# A partitioned write is worth a shuffle if its tasks would otherwise average more files than this.
+MAX_FILES_PER_TASK = 8
+
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -44,6 +47,18 @@ def clustered(df: DataFrame, by: Sequence[str] = DELIVERY) -> DataFrame:
     return df.hint("rebalance", *by)
 
 
+def clustered_if_needed(scan: DataFrame, by: Sequence[str] = DELIVERY) -> DataFrame:
+    """A scan as it is if its layout already suits a partitioned write, and otherwise ``clustered``.
+
+    It suits if it keeps the cluster busy and each task has rows for only a few partitions, as is usual for data
+    that came delivery by delivery. A pass over the partition columns tells, and may save shuffling all others.
+    """
+    per_task = scan.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct(*by).alias("files"))
+    layout = measure(per_task, tasks=F.count("*"), files=F.avg("files"))
+    is_parallel = 2 * layout["tasks"] > task_count(scan.sparkSession)
+    return scan if is_parallel and layout["files"] <= MAX_FILES_PER_TASK else clustered(scan, by)
+
+
 def write_partitioned(
     df: DataFrame, path: str, by: Sequence[str] = DELIVERY, file_format: str = "parquet"
 ) -> DataFrame:

@@ -12,7 +12,9 @@ from skyledger import schemas
 from skyledger.operators.features import describe_flights
 from skyledger.operators.silver import silver_features
 from skyledger.sources.filesystem import exists
-from skyledger.sources.folders import read_files, read_text_lines
+from skyledger.sources.flight_csv import IS_DATA_LINE, data_lines, delivered, read_data_lines
+from skyledger.sources.folders import read_documents, read_files, read_numbered_lines
+from skyledger.sources.layers import clustered, clustered_if_needed
 
 INPUT_SCHEMAS = {
     "flights": schemas.FLIGHTS,
@@ -29,43 +31,63 @@ INPUT_SCHEMAS = {
 BATCH_SIZE_SETTING = "spark.skyledger.maxBytesPerTrigger"
 DEFAULT_BATCH_BYTES = 256 * 1024**3
 
-_FILES_AS_TABLE = {
+# The tables that hold whole binary files, and their columns in terms of ``read_files``.
+_BINARY_TABLES = {
     "flight_archives": ("substring_index(path, '/', -1) AS archive_name", "content"),
-    "airport_files": ("path AS file_name", "CAST(content AS string) AS content"),
     "staged_files": ("path", "arrived_at", "content"),
 }
+_TEXT_TABLES = {"flight_lines": read_numbered_lines, "airport_files": read_documents}
 
 
-def plain_folder(spark: SparkSession, data_dir: str, name: str) -> str | None:
+def _plain_folder(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """The folder of plain files that stands in for a table, if there is one."""
     folder = f"{data_dir}/{name}"
-    holds_files = name == "flight_lines" or name in _FILES_AS_TABLE
+    holds_files = name in _BINARY_TABLES or name in _TEXT_TABLES
     return folder if holds_files and exists(spark, folder) else None
 
 
+def _stream_options(spark: SparkSession) -> dict[str, str]:
+    return {
+        "maxBytesPerTrigger": spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_BYTES)),
+        # Spark would otherwise pass over a new file whose timestamp is a week behind the newest one.
+        "maxFileAge": "36500d",
+    }
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its fixed schema."""
-    folder = plain_folder(spark, data_dir, name)
+    folder = _plain_folder(spark, data_dir, name)
     if folder is None:
         return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    if name == "flight_lines":
-        return read_text_lines(spark, folder)
-    return read_files(spark, folder).selectExpr(*_FILES_AS_TABLE[name])
+    if name in _TEXT_TABLES:
+        return _TEXT_TABLES[name](spark, folder)
+    return read_files(spark, folder).selectExpr(*_BINARY_TABLES[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of the files that are added to it."""
-    options = {"maxBytesPerTrigger": spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_BYTES))}
-    # Spark would otherwise pass over a new file whose timestamp is a week behind the newest one.
-    options["maxFileAge"] = "36500d"
-    folder = plain_folder(spark, data_dir, name)
-    if folder and name in _FILES_AS_TABLE:
-        return read_files(spark, folder, streaming=True, **options).selectExpr(*_FILES_AS_TABLE[name])
+    options = _stream_options(spark)
+    if name in _BINARY_TABLES and (folder := _plain_folder(spark, data_dir, name)):
+        return read_files(spark, folder, streaming=True, **options).selectExpr(*_BINARY_TABLES[name])
     # A stream needs a folder or a pattern; the braces make a pattern that also matches a single file.
     pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir)) + f"/{{{name}.parquet}}"
     return spark.readStream.schema(INPUT_SCHEMAS[name]).options(**options).parquet(pattern)
 
 
+def read_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``data_lines`` of the monthly CSV files, arranged so that each task has few deliveries to write."""
+    if folder := _plain_folder(spark, data_dir, "flight_lines"):
+        return read_data_lines(spark, folder)
+    return clustered_if_needed(delivered(read_table(spark, data_dir, "flight_lines"))).where(IS_DATA_LINE)
+
+
+def stream_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``read_flight_lines``, but as a stream of the files that arrive."""
+    if folder := _plain_folder(spark, data_dir, "flight_lines"):
+        return read_data_lines(spark, folder, streaming=True, **_stream_options(spark))
+    return clustered(data_lines(stream_table(spark, data_dir, "flight_lines")))
+
+
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as a view of Bronze, without geography. Spark computes only the columns that are used."""
     return silver_features(read_table(spark, data_dir, "flights"))

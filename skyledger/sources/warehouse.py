@@ -25,7 +25,7 @@ LOAD_LOG = flat_schema("path string, table_name string, status string, rows_load
 
 def unhandled_files(staged: DataFrame, log: Ledger, targets: Sequence[GoldTarget]) -> DataFrame:
     """The data files of ``targets`` that have no entry in a load log yet."""
-    return spread(log.without_recorded(data_files(staged, targets), "path"))
+    return log.without_recorded(spread(data_files(staged, targets)), "path")
 
 
 def log_entries(decoded: DataFrame) -> DataFrame:

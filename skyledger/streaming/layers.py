@@ -7,9 +7,9 @@ from skyledger.operators.keys import unseen_rows
 from skyledger.operators.silver import build_silver
 from skyledger.schemas import DELIVERY, FLIGHT_KEY, FLIGHTS
 from skyledger.session import output_folder
-from skyledger.sources.flight_csv import bronze_from_lines, build_bronze, stream_flights_csv
-from skyledger.sources.layers import Ledger, clustered
-from skyledger.sources.tables import plain_folder, read_table, stream_table
+from skyledger.sources.flight_csv import bronze_rows
+from skyledger.sources.layers import Ledger
+from skyledger.sources.tables import read_table, stream_flight_lines, stream_table
 from skyledger.streaming.sinks import append_stream, run_batches
 
 
@@ -17,10 +17,7 @@ def stream_bronze_ingest(
     spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Append each arriving CSV line to ``out/bronze`` once, typed and with its file's name; total by month."""
-    if landing := plain_folder(spark, data_dir, "flight_lines"):
-        rows = build_bronze(stream_flights_csv(spark, landing))
-    else:
-        rows = bronze_from_lines(stream_table(spark, data_dir, "flight_lines"), "file_name")
+    rows = bronze_rows(stream_flight_lines(spark, data_dir), "file_name")
     bronze = append_stream(rows, f"{output_folder(spark, out)}/bronze", DELIVERY, every)
     return bronze.groupBy(*DELIVERY).agg(
         F.count_distinct("file_name").alias("files"),
@@ -35,10 +32,9 @@ def stream_silver_enrichment(
 ) -> DataFrame:
     """Enrich arriving Bronze rows, append them to ``out/silver``, and total it by delivery and delay bucket.
 
-    The airport list is read when the stream starts.
+    The airport list is read when the stream starts. Rows arrive delivery by delivery and are not shuffled.
     """
-    arriving = clustered(stream_table(spark, data_dir, "flights"))
-    enriched = build_silver(arriving, read_table(spark, data_dir, "airports"))
+    enriched = build_silver(stream_table(spark, data_dir, "flights"), read_table(spark, data_dir, "airports"))
     silver = append_stream(enriched, f"{output_folder(spark, out)}/silver", DELIVERY, every)
     return silver.groupBy(*DELIVERY, F.col("arrival_delay_category_bucket").alias("bucket")).agg(
         F.count("*").alias("flights"),

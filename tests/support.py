@@ -1,17 +1,21 @@
 """Helpers that build small inputs and compare results."""
 
+import contextlib
 import datetime as dt
 import functools
 import io
+import itertools
 import math
 import os
 import zipfile
 from collections.abc import Iterable
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -41,6 +45,14 @@ def add_rows(data_dir: Path, **tables: Iterable[dict]) -> str:
     return str(data_dir)
 
 
+def add_files(folder: Path, files: dict[str, bytes]) -> str:
+    """Write plain files below a folder."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def flight(**values) -> dict:
     """An ordinary made-up flight, with some values replaced."""
     row = {
@@ -70,6 +82,11 @@ def csv_line(**cells: str) -> str:
     return "".join(f"{row.get(name, '')}," for name in FLIGHTS.names)
 
 
+def csv_file(*lines: str) -> bytes:
+    """A file with a header and these lines."""
+    return "".join(f"{line}\n" for line in [CSV_HEADER, *lines]).encode()
+
+
 def file_lines(file_name: str, *lines: str) -> list[dict]:
     """The ``flight_lines`` rows of a file with a header and these lines."""
     numbered = enumerate([CSV_HEADER, *lines], start=1)
@@ -114,7 +131,8 @@ def tuples(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
         result = result.toArrow()
     if isinstance(result, pa.Table):
         result = zip(*(column.to_pylist() for column in result.columns), strict=True)
-    return sorted(map(tuple, result), key=functools.cmp_to_key(_compare))
+    rows = (tuple(row.values() if isinstance(row, dict) else row) for row in result)
+    return sorted(rows, key=functools.cmp_to_key(_compare))
 
 
 def _compare(left: tuple, right: tuple) -> int:
@@ -142,3 +160,53 @@ def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str | Path) -> None
         f"columns {actual.schema.types}, expected {expected.schema.types}"
     )
     assert_same_rows(actual, expected)
+
+
+def stored_rows(path: str | Path) -> list[dict]:
+    """The rows of a stored table, partition columns included, read without Spark."""
+    return pq.read_table(path).to_pylist()
+
+
+def data_files(folder: Path) -> dict[str, bytes]:
+    """The visible files below a folder, by relative path."""
+    found = {path.relative_to(folder): path for path in folder.rglob("*") if path.is_file()}
+    return {str(name): path.read_bytes() for name, path in found.items() if all(p[0] not in "._" for p in name.parts)}
+
+
+def grouped(rows: Iterable[dict], *keys: str) -> dict[tuple, list[dict]]:
+    """Rows by the values of some of their columns."""
+    groups = {}
+    for row in rows:
+        groups.setdefault(tuple(row[key] for key in keys), []).append(row)
+    return groups
+
+
+def total(rows: Iterable[dict], column: str) -> float | None:
+    """The sum of a column as SQL has it: nulls are skipped, and without values it is null."""
+    values = [row[column] for row in rows if row[column] is not None]
+    return float(sum(values)) if values else None
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed part-way."""
+
+
+@contextlib.contextmanager
+def stopped_at(owner, name: str, call: int = 1):
+    """Expect the block to fail, because the given call of a function or method stops it before taking effect."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stop_or_call(*args, **kwargs):
+        if next(calls) == call:
+            raise Stopped("stopped on purpose")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, name, stop_or_call), pytest.raises(Exception, match="stopped on purpose"):
+        yield
