@@ -56,7 +56,7 @@ def add_geography(df: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def join_origin_airport(df: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Add the columns of an ``airport_lookup`` by ``origin_code``. Rows without an airport drop out."""
+    """Add the columns of the one airport whose ``iata`` is the ``origin_code``. Rows without one drop out."""
     return df.join(lookup.withColumnRenamed("iata", "origin_code"), "origin_code")
 
 

@@ -11,6 +11,9 @@ from skyledger.session import fresh_folder, shared_folder
 BROADCAST_SETTING = "spark.skyledger.broadcastLimitBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# What a value takes in a broadcast hash table, besides any text or elements that it holds.
+_BYTES_PER_VALUE = 16
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder, where it outlives any executor."""
@@ -19,9 +22,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def store(df: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as a Parquet table, whose true size the planner then knows.
+    """Like ``materialize``, but as a Parquet table: slower to start, but compact and quick to scan again.
 
-    A checkpoint inherits the estimate of its plan, which is squared by each pass of a self-joining loop.
+    The planner also learns the table's true size, whereas a checkpoint inherits the estimate of its plan.
     """
     path = fresh_folder(df.sparkSession)
     df.write.parquet(path)
@@ -40,20 +43,23 @@ def materialize_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame
     return stored, measure(stored, **aggregates)
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
+def _size_in_bytes(df: DataFrame) -> int:
+    sizes = [F.lit(_BYTES_PER_VALUE * len(df.columns)).cast("bigint")]
+    for name, kind in df.dtypes:
+        if kind.startswith(("string", "binary", "array", "map", "struct")):
+            sizes.append(F.octet_length(F.col(name).cast("string")))
+    return measure(df, size=sum_or_zero(add_up_known(sizes)))["size"]
+
+
+def broadcast_if_small(df: DataFrame, materialized: bool = False) -> DataFrame:
     """Prepare the lookup side of a join: materialize it, measure it, and broadcast it only if it fits.
 
     The limit is ``spark.skyledger.broadcastLimitBytes``. A larger side is shuffled; because it then comes
     straight from storage, adaptive execution is free to split the hot keys of the other side.
     """
-    kinds = dict(df.dtypes)
-    if any("<" in kind for kind in kinds.values()):
-        raise TypeError("Only flat tables can be measured for broadcasting.")
-    variable = [F.octet_length(name) for name, kind in kinds.items() if kind in ("string", "binary")]
-    row_bytes = add_up_known([F.lit(16 * len(kinds)).cast("bigint"), *variable])
-    stored, measured = materialize_measured(df, size=sum_or_zero(row_bytes))
+    stored = df if materialized else materialize(df)
     limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(stored) if measured["size"] <= limit else stored
+    return F.broadcast(stored) if _size_in_bytes(stored) <= limit else stored
 
 
 def task_count(spark: SparkSession) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import year_month_label
 from skyledger.functions.labels import route_key
 from skyledger.functions.measures import percentage, sum_or_zero, two_decimals
-from skyledger.operators.airports import airport_lookup, join_origin_airport
+from skyledger.operators.airports import domestic_airports, join_origin_airport
 from skyledger.operators.features import add_on_time_flags, late_arrivals
 from skyledger.schemas import (
     AIRLINE_TARGET,
@@ -162,7 +162,7 @@ def airport_departure_kpi(silver: DataFrame, airports: DataFrame) -> DataFrame:
         "departure_on_time_percentage": percentage("total_on_time_departure", "total_departure"),
         "year_month": year_month_label(*FLIGHT_MONTH),
     }
-    places = airport_lookup(airports, "name", "city", "state", "lon", "lat")
+    places = domestic_airports(airports)
     return join_origin_airport(monthly, places).withColumns(derived).select(*AIRPORT_TARGET.schema.names)
 
 

@@ -1,21 +1,23 @@
-"""Fewest hops, shortest distances and earliest arrivals. Each pass extends only what the last one improved."""
+"""Fewest hops, shortest distances and earliest arrivals. Each step extends only what the last one improved."""
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.execution import broadcast_if_small, materialize
 
 _WORD_BITS = 64
 
-# A path's length and its number of legs share one integer, so that a plain `min` compares them in that order.
+# A path's length and its number of legs share one integer, its `cost`, so a plain `min` compares them in that order.
 _LEG_BITS = 20
 
+_STEPS_PER_CHECKPOINT = 4
+
 
 def _passes(state: DataFrame, extend: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
-    """Yield the state after each ``extend`` until none of its rows is ``improved``."""
+    """Yield the checkpointed state after each ``extend`` until none of its rows is ``improved``."""
     while True:
         state = materialize(extend(state))
         yield state
@@ -27,21 +29,16 @@ def _settled(state: DataFrame, extend: Callable[[DataFrame], DataFrame]) -> Data
     return reduce(lambda _, latest: latest, _passes(state, extend))
 
 
-def _keep_least(state: DataFrame, offers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The least ``cost`` per key, ``improved`` where it is an offer that beats what was known."""
-    known = state.selectExpr(*keys, "cost", "cost AS known")
-    return (
-        known.unionByName(offers, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(F.min("cost").alias("cost"), F.expr("NOT min(cost) <=> min(known) AS improved"))
-    )
+def _cost(length: Column, legs: Column | int) -> Column:
+    return length.cast("bigint") * 2**_LEG_BITS + legs
 
 
-def _cost(amount: str, legs: str) -> str:
-    return f"bigint({amount}) * {2**_LEG_BITS} + {legs}"
+def _length() -> Column:
+    return F.shiftright("cost", _LEG_BITS)
 
 
-_AMOUNT, _LEGS = f"shiftright(cost, {_LEG_BITS})", f"int(cost % {2**_LEG_BITS})"
+def _legs() -> Column:
+    return (F.col("cost") % 2**_LEG_BITS).cast("int")
 
 
 def reach_by_hops(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -57,24 +54,25 @@ def reach_by_hops(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
         .withColumn("number", F.row_number().over(Window.partitionBy(*scope).orderBy("node")) - 1)
         .selectExpr(*scope, "node", f"number DIV {_WORD_BITS} AS word", f"number % {_WORD_BITS} AS bit")
     )
-    start = sources.withColumns({"seen": F.expr("shiftleft(1L, bit)"), "improved": F.lit(True)})
+    own_bit = F.expr("shiftleft(1L, bit)")
+    start = sources.withColumns({"seen": own_bit, "new": own_bit, "improved": F.lit(True)})
 
     def extend(state: DataFrame) -> DataFrame:
-        arriving = state.where("improved").join(links, [*scope, "node"]).selectExpr(*scope, "dst", "word", "0L", "new")
+        arriving = state.where("improved").join(links, [*scope, "node"])
         return (
             state.selectExpr(*scope, "node", "word", "seen", "0L AS new")
-            .union(arriving)
+            .unionByName(arriving.selectExpr(*scope, "dst AS node", "word", "0L AS seen", "new"))
             .groupBy(*scope, "node", "word")
             .agg(F.expr("bit_or(seen | new) AS seen"), F.expr("bit_or(new) & ~bit_or(seen) AS new"))
-            .withColumn("improved", F.expr("new != 0"))
+            .withColumn("improved", F.col("new") != 0)
         )
 
     frontiers = (
         state.where("improved").selectExpr(*scope, "word", "new", f"{hops} AS hops")
-        for hops, state in enumerate(_passes(start.withColumn("new", F.col("seen")), extend), start=1)
+        for hops, state in enumerate(_passes(start, extend), start=1)
     )
     return (
-        reduce(DataFrame.union, frontiers)
+        reduce(DataFrame.unionByName, frontiers)
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
         .where("bit_get(new, bit) = 1")
         .groupBy(*scope, "word", "bit", "hops")
@@ -87,17 +85,27 @@ def reach_by_hops(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """For each ``source`` and each other ``node`` it reaches: the least ``length``, and the fewest ``legs``.
 
-    Edges have a positive whole ``length``.
+    Edges have a positive whole ``length``. Every path can stay where it is for free, and one that has just
+    improved can also take an edge. That makes a step a single join, and several steps fit into one plan.
     """
-    links = broadcast_if_small(edges.selectExpr("src AS node", "dst", f"{_cost('length', '1')} AS step"))
-    start = links.selectExpr("node AS source", "dst AS node", "step AS cost", "true AS improved")
+    travel = edges.select("src", "dst", _cost(F.col("length"), 1).alias("step"), F.lit(True).alias("improved"))
+    stay = edges.selectExpr("dst AS src", "dst", "0L AS step", "explode(array(true, false)) AS improved").distinct()
+    moves = broadcast_if_small(travel.unionByName(stay).withColumnRenamed("src", "node"))
+    start = moves.where("step > 0").selectExpr("node AS source", "dst AS node", "step AS cost", "improved")
+    best, known = F.min(F.col("cost") + F.col("step")), F.min(F.when(F.col("step") == 0, F.col("cost")))
 
     def extend(state: DataFrame) -> DataFrame:
-        onward = state.where("improved").join(links, "node").where("dst != source")
-        offers = onward.selectExpr("source", "dst AS node", "cost + step AS cost")
-        return _keep_least(state, offers, ["source", "node"])
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            state = (
+                state.join(moves, ["node", "improved"])
+                .where("dst != source")
+                .groupBy("source", F.col("dst").alias("node"))
+                .agg(best.alias("cost"), (~best.eqNullSafe(known)).alias("improved"))
+            )
+        return state
 
-    return _settled(start, extend).selectExpr("source", "node", f"{_AMOUNT} AS length", f"{_LEGS} AS legs")
+    paths = _settled(materialize(start), extend)
+    return paths.select("source", "node", _length().alias("length"), _legs().alias("legs"))
 
 
 def earliest_arrivals(timetable: DataFrame, start: str, min_transfer: int, scope: Sequence[str]) -> DataFrame:
@@ -106,16 +114,25 @@ def earliest_arrivals(timetable: DataFrame, start: str, min_transfer: int, scope
     An edge ``departs`` and ``arrives`` at whole, non-negative times, and can be taken ``min_transfer`` after
     reaching its source. Pass n finds what n legs can do, so fewer legs win among equal arrivals.
     """
+    place = [*scope, "node"]
     legs = timetable.where(F.col("dst") != start).withColumnRenamed("src", "node")
-    first = (
+    nonstop = (
         legs.where(F.col("node") == start)
         .groupBy(*scope, F.col("dst").alias("node"))
-        .agg(F.expr(f"{_cost('min(arrives)', '1')} AS cost"), F.lit(True).alias("improved"))
+        .agg(_cost(F.min("arrives"), 1).alias("cost"), F.lit(True).alias("improved"))
     )
 
     def extend(state: DataFrame) -> DataFrame:
-        caught = legs.join(state.where("improved"), [*scope, "node"]).where(f"departs >= {_AMOUNT} + {min_transfer}")
-        offers = caught.selectExpr(*scope, "dst AS node", f"{_cost('arrives', _LEGS)} + 1 AS cost")
-        return _keep_least(state, offers, [*scope, "node"])
+        offers = (
+            legs.join(broadcast_if_small(state.where("improved"), materialized=True), place)
+            .where(F.col("departs") >= _length() + min_transfer)
+            .select(*scope, F.col("dst").alias("node"), _cost(F.col("arrives"), _legs() + 1).alias("cost"))
+        )
+        return (
+            state.selectExpr(*place, "cost", "cost AS known")
+            .unionByName(offers, allowMissingColumns=True)
+            .groupBy(*place)
+            .agg(F.min("cost").alias("cost"), (~F.min("cost").eqNullSafe(F.min("known"))).alias("improved"))
+        )
 
-    return _settled(first, extend).selectExpr(*scope, "node", f"{_AMOUNT} AS arrival", f"{_LEGS} AS legs")
+    return _settled(materialize(nonstop), extend).select(*place, _length().alias("arrival"), _legs().alias("legs"))

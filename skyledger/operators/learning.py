@@ -15,7 +15,11 @@ from skyledger.functions.measures import add_up, sum_or_zero
 from skyledger.operators.execution import materialize_measured
 from skyledger.session import run_together
 
-HASHED_FEATURES = 2**15
+HASHED_FEATURES = 2**14
+
+# Going on beyond this only refines the effects of the rarest categories, at twice the number of passes.
+LOGISTIC_TOLERANCE = 1e-3
+
 KMEANS_SEEDS = (1, 2, 3, 4)
 
 
@@ -36,7 +40,9 @@ def add_probability(
     if not 0 < seen["positives"] < seen["rows"]:
         return scoring.withColumn(name, F.lit((seen["positives"] + 1) / (seen["rows"] + 2)))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    learner = LogisticRegression(weightCol="count", regParam=ridge / seen["rows"], standardization=False)
+    learner = LogisticRegression(
+        weightCol="count", regParam=ridge / seen["rows"], standardization=False, tol=LOGISTIC_TOLERANCE
+    )
     scored = learner.fit(hasher.transform(cases)).transform(hasher.transform(scoring))
     return scored.select(*scoring.columns, vector_to_array(F.col("probability"))[1].alias(name))
 

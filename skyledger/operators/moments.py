@@ -1,92 +1,106 @@
-"""Least squares and Mahalanobis distances for any number of groups, from one pass of means and covariances.
+"""Least squares and Mahalanobis distances for any number of groups of any size.
 
-A group's covariance matrix is a handful of columns ``m_<i>_<j>`` in its row, and is solved in place.
+One aggregation reduces each group to its means and its covariance matrix. Only these few numbers per group go
+to NumPy, inside the tasks.
 """
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.execution import broadcast_if_small, materialize_measured
+from skyledger.functions import ColumnOrName
+from skyledger.functions.measures import add_up
+from skyledger.operators.execution import broadcast_if_small, materialize, measure
 
-# A variable that keeps less than this share of its variance is taken to depend on the ones before it.
-_DEPENDENT = 1e-10
+# Relative to the figure that it is computed from, anything smaller than this is rounding noise.
+_NOISE = 1e-13
 
 # The least variance that is assumed of a measure, so that a constant one can still be scaled.
 _MIN_VARIANCE = 1e-6
 
 
-def _cell(i: int, j: int) -> str:
-    return f"m_{min(i, j)}_{max(i, j)}"
-
-
-def _triangle(size: int) -> Iterator[tuple[int, int]]:
-    return itertools.combinations_with_replacement(range(size), 2)
-
-
-def _moments(df: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
+def _moments(df: DataFrame, keys: Sequence[str], variables: Sequence[ColumnOrName]) -> DataFrame:
+    """Per key: ``rows``, the variables' ``means`` and their ``covariances`` as a flattened square matrix."""
+    pairs = map(sorted, itertools.product(range(len(variables)), repeat=2))
     return df.groupBy(*keys).agg(
         F.count("*").alias("rows"),
-        *(F.expr(f"avg({name}) AS mean_{i}") for i, name in enumerate(variables)),
-        *(F.expr(f"covar_pop({variables[i]}, {variables[j]}) AS {_cell(i, j)}") for i, j in _triangle(len(variables))),
+        F.array(*map(F.avg, variables)).alias("means"),
+        F.array(*(F.covar_pop(variables[i], variables[j]) for i, j in pairs)).alias("covariances"),
     )
 
 
-def _sweep(moments: DataFrame, size: int, pivots: int) -> DataFrame:
-    """Apply the sweep operator to the first ``pivots`` variables, keeping their variances as ``variance_<i>``.
+def _solve(means: np.ndarray, covariances: np.ndarray) -> list[float] | None:
+    """Intercept, slopes and error of the last variable on the others; None unless the solution is unique."""
+    matrix = covariances.reshape(len(means), len(means))
+    among_predictors, with_target, variance = matrix[:-1, :-1], matrix[:-1, -1], matrix[-1, -1]
+    spreads = np.sqrt(np.diag(among_predictors))
+    if not np.isfinite(matrix).all() or (spreads <= _NOISE * np.abs(means[:-1])).any():
+        return None
+    correlations = among_predictors / np.outer(spreads, spreads)
+    if np.linalg.eigvalsh(correlations).min() <= 100 * _NOISE:
+        return None
+    slopes = np.linalg.solve(correlations, with_target / spreads) / spreads
+    unexplained = variance - slopes @ with_target
+    return [means[-1] - slopes @ means[:-1], *slopes, np.sqrt(unexplained) if unexplained > _NOISE * variance else 0.0]
 
-    Their block becomes its negated inverse; beside it stand their regression coefficients for the other
-    variables, whose own block becomes the residual covariance. A singular matrix becomes all null.
+
+def least_squares(df: DataFrame, keys: Sequence[str], slopes: Mapping[str, str], target: str) -> DataFrame:
+    """Per key: ``rows``, ``intercept``, each named slope and ``rmse``; null where no fit is unique.
+
+    ``slopes`` maps the name of each slope to its predictor column.
     """
-    swept = moments.selectExpr("*", *(f"{_cell(i, i)} AS variance_{i}" for i in range(size)))
-    others = [name for name in swept.columns if not name.startswith("m_")]
-    for k in range(pivots):
-        pivot = f"IF({_cell(k, k)} > {_DEPENDENT} * variance_{k}, {_cell(k, k)}, NULL)"
-        cells = {_cell(i, j): f"{_cell(i, j)} - {_cell(i, k)} * {_cell(k, j)} / {pivot}" for i, j in _triangle(size)}
-        cells.update({_cell(i, k): f"{_cell(i, k)} / {pivot}" for i in range(size)})
-        cells[_cell(k, k)] = f"-1 / {pivot}"
-        swept = swept.selectExpr(*others, *(f"{value} AS {name}" for name, value in cells.items()))
-    return swept
-
-
-def least_squares(df: DataFrame, keys: Sequence[str], predictors: Sequence[str], target: str) -> DataFrame:
-    """Per key: ``rows``, ``intercept``, ``per_<predictor>`` and ``rmse``; null where no fit is unique."""
-    last = len(predictors)
-    explained_mean = " + ".join(f"{_cell(i, last)} * mean_{i}" for i in range(last))
-    residual = _cell(last, last)
-    return _sweep(_moments(df, keys, [*predictors, target]), last + 1, last).selectExpr(
-        *keys,
-        "rows",
-        f"mean_{last} - ({explained_mean}) AS intercept",
-        *(f"{_cell(i, last)} AS per_{name}" for i, name in enumerate(predictors)),
-        # What a perfect fit leaves is rounding noise of either sign.
-        f"sqrt(IF({residual} < 1e-14 * variance_{last}, 0, {residual})) AS rmse",
-    )
 
+    @F.pandas_udf("array<double>")
+    def solve_all(means: pd.Series, covariances: pd.Series) -> pd.Series:
+        return pd.Series(map(_solve, means, covariances), dtype=object)
 
-def add_outlier_score(df: DataFrame, keys: Sequence[str], measures: dict[str, Column], prior_rows: int) -> DataFrame:
+    fits = _moments(df, keys, [*slopes.values(), target]).withColumn("fit", solve_all("means", "covariances"))
+    figures = (F.get("fit", index).alias(name) for index, name in enumerate(["intercept", *slopes, "rmse"]))
+    return fits.select(*keys, "rows", *figures)
+
+
+def _group_shapes(df: DataFrame, keys: Sequence[str], variables: Sequence[str], prior_rows: int) -> DataFrame:
+    """Per key: the ``means``, the ``variances`` and the flattened inverse covariance matrix as ``precision``."""
+    size = len(variables)
+    variances = (F.get("covariances", i * size + i) for i in range(size))
+    within_groups = (F.sum(F.col("rows") * variance) / F.sum("rows") for variance in variances)
+    groups = materialize(_moments(df, keys, variables))
+    pooled = measure(groups, variances=F.array(*within_groups))["variances"]
+    prior = prior_rows * np.diag([max(variance or 0, _MIN_VARIANCE) for variance in pooled])
+
+    @F.pandas_udf("variances array<double>, precision array<double>")
+    def blend_and_invert(rows: pd.Series, covariances: pd.Series) -> pd.DataFrame:
+        counts = rows.to_numpy().reshape(-1, 1, 1)
+        blended = (counts * np.stack(covariances).reshape(-1, size, size) + prior) / (counts + prior_rows)
+        precision = np.linalg.inv(blended).reshape(-1, size * size)
+        return pd.DataFrame({"variances": blended.diagonal(axis1=1, axis2=2).tolist(), "precision": precision.tolist()})
+
+    return groups.withColumn("shape", blend_and_invert("rows", "covariances")).select(*keys, "means", "shape.*")
+
+
+def add_outlier_score(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column], prior_rows: int) -> DataFrame:
     """Add each row's Mahalanobis distance from its group as ``score``, and the ``main_deviation`` by name.
 
     Each group's covariance is blended with ``prior_rows`` rows' worth of the variance within all groups, so
     that a small group neither looks perfectly regular nor has a singular matrix.
     """
-    size = len(measures)
-    rows = df.withColumns({f"v_{i}": measure for i, measure in enumerate(measures.values())})
-    groups, pooled = materialize_measured(
-        _moments(rows, keys, [f"v_{i}" for i in range(size)]),
-        **{_cell(i, i): F.expr(f"greatest(sum(rows * {_cell(i, i)}) / sum(rows), {_MIN_VARIANCE})") for i in range(size)},
-    )
-    cells = (_cell(i, j) for i, j in _triangle(size))
-    blended = groups.withColumns(
-        {c: F.expr(f"(rows * {c} + {prior_rows * pooled.get(c, 0)}) / (rows + {prior_rows})") for c in cells}
+    size, variables = len(measures), [f"_{name}" for name in measures]
+    rows = df.withColumns(dict(zip(variables, measures.values(), strict=True)))
+    shapes = broadcast_if_small(_group_shapes(rows, keys, variables, prior_rows))
+
+    offsets = [F.col(name) - F.get("means", i) for i, name in enumerate(variables)]
+    squared_distance = add_up(
+        (1 if i == j else 2) * F.get("precision", i * size + j) * offsets[i] * offsets[j]
+        for i, j in itertools.combinations_with_replacement(range(size), 2)
     )
-    offset = [f"(v_{i} - mean_{i})" for i in range(size)]
-    squared = " + ".join(f"{-1 if i == j else -2} * {_cell(i, j)} * {offset[i]} * {offset[j]}" for i, j in _triangle(size))
-    deviations = (f"struct(pow({offset[i]}, 2) / variance_{i} AS size, '{name}' AS name)" for i, name in enumerate(measures))
-    return rows.join(broadcast_if_small(_sweep(blended, size, size)), list(keys)).selectExpr(
+    deviations = F.array(*(offset * offset / F.get("variances", i) for i, offset in enumerate(offsets)))
+    largest = F.array_position(deviations, F.array_max(deviations)).cast("int")
+    return rows.join(shapes, list(keys)).select(
         *df.columns,
-        f"sqrt(greatest({squared}, 0)) AS score",
-        f"array_max(array({', '.join(deviations)})).name AS main_deviation",
+        F.sqrt(F.abs(squared_distance)).alias("score"),
+        F.element_at(F.lit(list(measures)), largest).alias("main_deviation"),
     )

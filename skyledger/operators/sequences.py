@@ -1,6 +1,6 @@
 """Runs, running totals and as-of lookups along an ordered column.
 
-These work on rows that are already reduced to one per key and instant (a day, an hour, a clock time). The
+The windows here run over rows that are reduced to one per key and instant (a day, an hour, a clock time). The
 length of a key's series then follows from the calendar, however many flights the key has.
 """
 
@@ -9,8 +9,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.operators.execution import broadcast_if_small, materialize
-
 
 def up_to_current(window: WindowSpec) -> WindowSpec:
     """The frame from the first row of an ordered window through the current one."""
@@ -36,23 +34,28 @@ def number_runs(
     return marked.withColumn("run", F.count_if("starts_run").over(up_to_current(series)))
 
 
-def running_total(
-    df: DataFrame, keys: Sequence[str], order: str, change: Column, block_width: int, name: str
+def occupancy(
+    events: DataFrame, keys: Sequence[str], time: str, entering: str, leaving: str, block_width: int
 ) -> DataFrame:
-    """Add the sum of ``change`` over each key's rows up to and including the current one.
+    """Sum ``events`` per key and numeric ``time``, and add ``present``: all that have entered but not yet left.
 
-    For series too long for one task. The numeric column ``order`` is cut into blocks that are summed in
-    parallel; only one total per block passes through a window over the whole key.
+    A series may be too long for one task, so it is cut into blocks of time that are summed in parallel. Each
+    block is given one more row, its opening balance; only the block totals meet in a window over a whole key.
     """
-    rows = materialize(df.withColumns({"_block": F.floor(F.col(order) / block_width), "_change": change}))
-    within_block = up_to_current(Window.partitionBy(*keys, "_block").orderBy(order))
-    carried = (
-        rows.groupBy(*keys, "_block")
-        .agg(F.sum("_change").alias("_total"))
-        .select(*keys, "_block", total_before("_total", keys, "_block").alias("_carried"))
+    counts = [name for name in events.columns if name not in (*keys, time)]
+    block, change = F.floor(F.col(time) / block_width).alias("_block"), F.sum(entering) - F.sum(leaving)
+    opening = (
+        events.groupBy(*keys, block)
+        .agg(change.alias("_total"))
+        .select(*keys, "_block", total_before("_total", keys, "_block").alias("_change"))
     )
-    return rows.join(broadcast_if_small(carried), [*keys, "_block"]).select(
-        *df.columns, (F.col("_carried") + F.sum("_change").over(within_block)).alias(name)
+    within_block = up_to_current(Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first(time)))
+    return (
+        events.groupBy(*keys, time)
+        .agg(block, change.alias("_change"), *(F.sum(name).alias(name) for name in counts))
+        .unionByName(opening, allowMissingColumns=True)
+        .select(*events.columns, F.sum("_change").over(within_block).alias("present"))
+        .where(F.isnotnull(time))
     )
 
 

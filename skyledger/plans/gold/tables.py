@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import add_up_known, sum_or_zero
 from skyledger.operators import gold
-from skyledger.operators.airports import airport_lookup
+from skyledger.operators.airports import domestic_airports
 from skyledger.schemas import (
     AIRLINE_TARGET,
     AIRPORT_TARGET,
@@ -80,7 +80,7 @@ def gold_coverage_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
             *(F.sum(F.when(is_late, value)).alias(name) for name, value in minutes.items()),
         )
     )
-    listed = airport_lookup(read_table(spark, data_dir, "airports"))
+    listed = domestic_airports(read_table(spark, data_dir, "airports"))
     return (
         per_origin.join(listed, F.col("origin_code") == F.col("iata"), "left")
         .groupBy(*FLIGHT_MONTH)

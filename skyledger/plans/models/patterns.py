@@ -15,13 +15,10 @@ PRIOR_FLIGHTS = 20
 
 def delay_recovery_fit(spark: SparkSession, data_dir: str, min_flights: int = 30) -> DataFrame:
     """Fit, per airline, how departure delay, taxi time and distance carry through to the arrival delay."""
-    predictors = ("depdelay", "taxiout", "distance")
-    flights = having(read_flights(spark, data_dir), "airline_code", "arrdelay", *predictors)
-    return (
-        least_squares(flights, ["airline_code"], predictors, "arrdelay")
-        .where(F.col("rows") >= min_flights)
-        .toDF("airline_code", "flights", "intercept", "per_departure_minute", "per_taxi_minute", "per_mile", "rmse")
-    )
+    slopes = {"per_departure_minute": "depdelay", "per_taxi_minute": "taxiout", "per_mile": "distance"}
+    flights = having(read_flights(spark, data_dir), "airline_code", "arrdelay", *slopes.values())
+    fits = least_squares(flights, ["airline_code"], slopes, "arrdelay").withColumnRenamed("rows", "flights")
+    return fits.where(F.col("flights") >= min_flights)
 
 
 def airport_profile_clusters(

@@ -1,6 +1,7 @@
 """Models that learn from the flights before a date and predict the flights from that date on."""
 
 import datetime as dt
+import itertools
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import valid_minutes
 from skyledger.functions.geo import KM_PER_MILE
 from skyledger.operators.airports import add_geography
-from skyledger.operators.execution import broadcast_if_small, materialize, materialize_measured
+from skyledger.operators.execution import broadcast_if_small, materialize_measured
 from skyledger.operators.features import flown, having
 from skyledger.operators.learning import add_probability, fit_linear
 from skyledger.schemas import FLIGHT_KEY, ROUTE
@@ -24,6 +25,9 @@ RIDGE = 80.0
 RECENT_DAYS = (1, 7)
 CALM_FLIGHTS = 5
 
+# The kinds of trouble whose recent rates the cancellation model sees.
+UPSETS = {"cancelled": "is_cancelled", "weather": "weatherdelay > 0 OR cancellationcode = 'B'"}
+
 # Used for air time only when there is nothing to learn from.
 CRUISE_MILES_PER_MINUTE = 7.5
 
@@ -63,39 +67,52 @@ def arrival_delay_classifier(spark: SparkSession, data_dir: str, split: dt.date
     return scored.drop(*features)
 
 
-def _recent_disruption(daily: DataFrame, key: str) -> DataFrame:
-    """Per ``key`` and day: its cancelled and its delayed departures on the days before, per 20 flights."""
-    series = Window.partitionBy(key).orderBy(F.unix_date("flightdate"))
-    totals = daily.groupBy(key, "flightdate").agg(*(F.sum(n).alias(n) for n in ("flights", "cancelled", "delayed")))
+def _surroundings() -> dict[str, Column]:
+    """The parts of the system that a flight depends on. An airport is the same part at either end of a flight."""
+    return {
+        "network": F.lit("network"),
+        "airline": F.concat(F.lit("airline "), "carrier"),
+        "origin": F.concat(F.lit("airport "), "from_airport"),
+        "destination": F.concat(F.lit("airport "), "to_airport"),
+    }
+
+
+def _recent_disruption(flights: DataFrame) -> DataFrame:
+    """Per ``part`` and day: how many of 20 of its flights on the days before were cancelled, or hit by weather."""
+    daily = (
+        flights.withColumn("part", F.explode(F.array(*_surroundings().values())))
+        .groupBy("part", "flightdate")
+        .agg(F.count("*").alias("flights"), *(F.count_if(F.expr(rule)).alias(name) for name, rule in UPSETS.items()))
+    )
+    series = Window.partitionBy("part").orderBy(F.unix_date("flightdate"))
     rates = []
-    for days in RECENT_DAYS:
+    for days, upset in itertools.product(RECENT_DAYS, UPSETS):
         before = series.rangeBetween(-days, -1)
-        flights = F.sum("flights").over(before) + CALM_FLIGHTS
-        rates += [(20 * F.sum(n).over(before) / flights).alias(f"{key}_{n}_{days}d") for n in ("cancelled", "delayed")]
-    return broadcast_if_small(totals.select(key, "flightdate", *rates))
+        share = F.sum(upset).over(before) / (F.sum("flights").over(before) + CALM_FLIGHTS)
+        rates.append((20 * share).alias(f"{upset}_{days}d"))
+    return daily.select("part", "flightdate", *rates)
+
+
+def _with_recent_disruption(flights: DataFrame, disruption: DataFrame) -> DataFrame:
+    """Add the rates of each of a flight's surroundings, as in ``origin_cancelled_7d``."""
+    keys = ["part", "flightdate"]
+    for name, part in _surroundings().items():
+        rates = disruption.toDF(*(column if column in keys else f"{name}_{column}" for column in disruption.columns))
+        flights = flights.withColumn("part", part).join(rates, keys, "left").drop("part")
+    return flights
 
 
 def cancellation_risk_model(spark: SparkSession, data_dir: str, split: dt.date = DEFAULT_SPLIT) -> DataFrame:
     """Give each flight from ``split`` on its chance of being cancelled, as it could be known the night before.
 
-    Besides the schedule, the model sees how disrupted the flight's airline and origin were on the previous
-    day and over the previous week. Nothing from the day of the flight enters its own score.
+    Besides the schedule, the model sees the cancellations and the weather trouble of the previous day and week:
+    at both airports, at the airline and in the whole network. Nothing from a flight's own day enters its score.
     """
-    features = _schedule_features()
+    features, shown = _schedule_features(), (*FLIGHT_KEY, "is_cancelled")
     flights = having(read_flights(spark, data_dir), "flightdate").withColumns(features)
-    daily = materialize(
-        flights.groupBy("carrier", "from_airport", "flightdate").agg(
-            F.count("*").alias("flights"),
-            F.count_if("is_cancelled").alias("cancelled"),
-            F.count_if("is_departure_delayed").alias("delayed"),
-        )
-    )
-    shown = (*FLIGHT_KEY, "is_cancelled")
-    flights = flights.select(*shown, *features)
-    for key in ("carrier", "from_airport"):
-        flights = flights.join(_recent_disruption(daily, key), [key, "flightdate"], "left")
-    inputs = [name for name in flights.columns if name not in shown]
-    scored = add_probability(*_split(flights, split), inputs, "is_cancelled", "cancellation_probability", RIDGE)
+    cases = _with_recent_disruption(flights.select(*shown, *features), broadcast_if_small(_recent_disruption(flights)))
+    inputs = [name for name in cases.columns if name not in shown]
+    scored = add_probability(*_split(cases, split), inputs, "is_cancelled", "cancellation_probability", RIDGE)
     return scored.select(*shown, "cancellation_probability")
 
 

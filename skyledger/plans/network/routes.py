@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import valid_minutes
-from skyledger.operators.execution import materialize
+from skyledger.operators.execution import materialize, store
 from skyledger.operators.features import flown, having
 from skyledger.operators.graph.communities import communities
 from skyledger.operators.graph.components import connected_components
@@ -88,7 +88,7 @@ def earliest_same_day_arrival(
     spark: SparkSession, data_dir: str, start: str | None = None, min_transfer: int = 45
 ) -> DataFrame:
     """Find how early each day's timetable reaches every airport from ``start``, by default the busiest."""
-    timetable = materialize(
+    timetable = store(
         having(_links(spark, data_dir), "flightdate")
         .withColumns({"departs": valid_minutes("crsdeptime"), "arrives": valid_minutes("crsarrtime")})
         .where("arrives > departs")

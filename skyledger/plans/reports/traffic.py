@@ -13,7 +13,7 @@ from skyledger.functions.clock import MINUTES_PER_DAY, date_of, hour_of_day, min
 from skyledger.operators.airports import domestic_airports, join_origin_airport
 from skyledger.operators.execution import broadcast_if_small
 from skyledger.operators.features import having
-from skyledger.operators.sequences import running_total
+from skyledger.operators.sequences import occupancy
 from skyledger.schemas import FLIGHT_MONTH, ROUTE
 from skyledger.sources.tables import read_flights, read_table
 
@@ -54,13 +54,12 @@ def utc_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy((F.floor(F.col("minute") / 60) * 60).alias("start"))
         .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
     )
-    change = F.col("departures") - F.col("arrivals")
-    return running_total(hourly, [], "start", change, 365 * MINUTES_PER_DAY, "under_way").select(
+    return occupancy(hourly, [], "start", "departures", "arrivals", block_width=365 * MINUTES_PER_DAY).select(
         date_of("start").alias("utc_date"),
         hour_of_day("start").alias("utc_hour"),
         "departures",
         "arrivals",
-        "under_way",
+        F.col("present").alias("under_way"),
     )
 
 
@@ -91,7 +90,7 @@ def airport_peak_departures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taxi_queue_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how taxi-out time grows with the number of aircraft already taxiing when a flight leaves its gate."""
-    instants = (
+    events = (
         _scheduled_departures(spark, data_dir)
         .where("taxiout > 0 AND abs(depdelay + taxiout) < double('inf')")
         .withColumn("off_gate", F.col("departure") + F.col("depdelay"))
@@ -100,14 +99,11 @@ def taxi_queue_effect(spark: SparkSession, data_dir: str) -> DataFrame:
             "stack(2, off_gate, 1, 0, taxiout, off_gate + taxiout, 0, 1, 0d) "
             "AS (instant, joining, taking_off, taxi_minutes)",
         )
-        .groupBy("origin_code", "instant")
-        .agg(*(F.sum(name).alias(name) for name in ("joining", "taking_off", "taxi_minutes")))
     )
-    change = F.col("joining") - F.col("taking_off")
     return (
-        running_total(instants, ["origin_code"], "instant", change, 7 * MINUTES_PER_DAY, "taxiing")
+        occupancy(events, ["origin_code"], "instant", "joining", "taking_off", block_width=7 * MINUTES_PER_DAY)
         .where("joining > 0")
-        .groupBy("origin_code", (F.col("taxiing") - F.col("joining")).alias("queue_length"))
+        .groupBy("origin_code", (F.col("present") - F.col("joining")).alias("queue_length"))
         .agg(
             F.sum("joining").alias("flights"),
             (F.sum("taxi_minutes") / F.sum("joining")).alias("avg_taxi_minutes"),
