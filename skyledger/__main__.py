@@ -3,6 +3,7 @@
 import argparse
 import datetime as dt
 import inspect
+import logging
 from collections.abc import Sequence
 
 from skyledger.jobs import Job, all_jobs
@@ -47,6 +48,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save or preview its result."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("skyledger").setLevel(logging.INFO)
     options = vars(build_parser().parse_args(arguments))
     job, data_dir, save = options.pop("job"), options.pop("data"), options.pop("save")
     result = job(build_session(), data_dir, **options)

@@ -1,5 +1,7 @@
 """Native column expressions. Each takes columns or column names and stays inside generated code."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,8 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """Accept a column name wherever a column is expected, as Spark's own functions do."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of one-line texts. Unlike ``lit`` of a long list, it is sent to the JVM in one call."""
+    return F.split(F.lit("\n".join(texts)), "\n")

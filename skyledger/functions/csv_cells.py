@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from skyledger.functions import ColumnOrName, as_column
+from skyledger.functions import ColumnOrName, as_column, text_array
 
 DIALECT = {"quote": '"', "escape": '"'}
 
@@ -77,7 +77,7 @@ def _tidied(cell: Column, kind: Column) -> Column:
 
 
 def _kinds_array(schema: StructType) -> Column:
-    return F.split(F.lit(" ".join([*_kinds(schema), "string"])), " ")
+    return text_array([*_kinds(schema), "string"])
 
 
 def is_malformed(line: ColumnOrName, schema: StructType) -> Column:

@@ -1,23 +1,15 @@
-"""Monthly deliveries: are they all there, are they plausible, and what does each one change."""
+"""Monthly deliveries: are they all there, and are they plausible."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.file_names import delivery_of, feed_of, is_delivery
-from skyledger.functions.measures import sum_or_zero
-from skyledger.operators.keys import deduplicate
-from skyledger.schemas import DELIVERY, FLIGHT_KEY
 
 # A month of the whole domestic network has more flights than this.
 PLAUSIBLE_ROWS = 400_000
 
-# The values that a later delivery may correct, in the order in which they rank a flight's rows.
-CORRECTABLE = ("cancelled", "depdelay", "arrdelay")
-
-HAS_FULL_KEY = " AND ".join(f"{name} IS NOT NULL" for name in FLIGHT_KEY)
-
 _MIB = 1024 * 1024
 
 
@@ -36,7 +28,7 @@ def file_row_audit(lines: DataFrame, min_rows: int = PLAUSIBLE_ROWS) -> DataFram
 
 def delivered_months(files: DataFrame, name: str, extension: str) -> DataFrame:
     """The distinct ``feed``, ``year`` and ``month`` of the proper names in column ``name``."""
-    names = files.select(name).distinct().where(is_delivery(name, extension))
+    names = files.select(name).where(is_delivery(name, extension))
     named = names.withColumns({"feed": feed_of(name, extension), **delivery_of(name, extension)})
     return named.drop(name).distinct()
 
@@ -50,44 +42,3 @@ def requested_months(feeds: DataFrame, year: int, months: Sequence[int]) -> Data
 def pending_months(wanted: DataFrame, landed: DataFrame) -> DataFrame:
     """The rows of ``wanted`` for which ``landed`` has no row with the same values."""
     return wanted.join(landed, wanted.columns, "left_anti")
-
-
-def apply_corrections(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """One row per flight: that of its latest delivery and, within it, with the greatest corrected values."""
-    order = [F.desc_nulls_last(name) for name in (*DELIVERY, *CORRECTABLE)]
-    return deduplicate(stored.unionByName(arriving), FLIGHT_KEY, order)
-
-
-def correction_counts(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """What each arriving delivery does if they are applied to ``stored`` one after another.
-
-    The counts of all deliveries come from one pass: rows are reduced to one per flight and delivery, and
-    each of those is compared with the one before it. A row older than the stored one changes nothing.
-    """
-    values, delivery = F.struct(*CORRECTABLE), F.struct(*DELIVERY)
-    versions = (
-        arriving.groupBy(*FLIGHT_KEY, *DELIVERY)
-        .agg(F.max(values).alias("values"), F.count("*").alias("rows"))
-        .unionByName(stored.select(*FLIGHT_KEY, *DELIVERY, values.alias("values")), allowMissingColumns=True)
-    )
-    history = Window.partitionBy(*FLIGHT_KEY).orderBy(F.isnotnull("rows"), *DELIVERY)
-    is_stale = delivery < F.first(delivery).over(history)
-    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
-    previous = F.last(F.when(~F.col("is_stale"), F.col("values")), ignorenulls=True).over(earlier)
-    action = (
-        F.when(~F.expr(HAS_FULL_KEY), "rejected")
-        .when(previous.isNull(), "inserted")
-        .when(F.col("is_stale") | (previous == F.col("values")), "unchanged")
-        .otherwise("updated")
-    )
-    return (
-        versions.withColumn("is_stale", is_stale)
-        .withColumn("action", action)
-        .where("rows IS NOT NULL")
-        .groupBy(*DELIVERY)
-        .agg(
-            F.sum("rows").alias("received"),
-            sum_or_zero(F.when(F.col("action") == "rejected", F.col("rows"))).alias("rejected"),
-            *(F.count_if(F.col("action") == one).alias(one) for one in ("inserted", "updated", "unchanged")),
-        )
-    )

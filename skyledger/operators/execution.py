@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import add_up_known, sum_or_zero
-from skyledger.session import fresh_folder, shared_folder
+from skyledger.session import fresh_folder, is_local, shared_folder
 
 BROADCAST_SETTING = "spark.skyledger.broadcastLimitBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -43,28 +43,35 @@ def materialize_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame
     return stored, measure(stored, **aggregates)
 
 
-def _size_in_bytes(df: DataFrame) -> int:
-    sizes = [F.lit(_BYTES_PER_VALUE * len(df.columns)).cast("bigint")]
-    for name, kind in df.dtypes:
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Measure a materialized table and tell whether it is within ``spark.skyledger.broadcastLimitBytes``."""
+    sizes = [F.lit(_BYTES_PER_VALUE * len(stored.columns)).cast("bigint")]
+    for name, kind in stored.dtypes:
         if kind.startswith(("string", "binary", "array", "map", "struct")):
             sizes.append(F.octet_length(F.col(name).cast("string")))
-    return measure(df, size=sum_or_zero(add_up_known(sizes)))["size"]
+    limit = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return measure(stored, size=sum_or_zero(add_up_known(sizes)))["size"] <= limit
 
 
 def broadcast_if_small(df: DataFrame, materialized: bool = False) -> DataFrame:
-    """Prepare the lookup side of a join: materialize it, measure it, and broadcast it only if it fits.
+    """Prepare the lookup side of a join: materialize it, unless it already is, and broadcast it only if it fits.
 
-    The limit is ``spark.skyledger.broadcastLimitBytes``. A larger side is shuffled; because it then comes
-    straight from storage, adaptive execution is free to split the hot keys of the other side.
+    A larger side is shuffled. Because it then comes straight from storage, adaptive execution is free to split
+    the hot keys of the other side.
     """
     stored = df if materialized else materialize(df)
-    limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(stored) if _size_in_bytes(stored) <= limit else stored
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks keep all cores busy. A cluster may not have started its executors yet, hence the floor."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, shuffle_partitions(spark))
 
 
 def spread(scan: DataFrame) -> DataFrame:

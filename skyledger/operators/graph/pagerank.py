@@ -1,4 +1,9 @@
-"""Weighted PageRank."""
+"""Weighted PageRank by power iteration, sped up by reduced rank extrapolation.
+
+Loosely connected regions make plain power iteration slow. Each node therefore keeps a *trail* of its last scores,
+and every checkpoint restarts from the mix of them in which the remaining changes cancel out best. The mix follows
+from a small matrix of sums over all nodes.
+"""
 
 import itertools
 import math
@@ -9,8 +14,11 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.execution import broadcast_if_small, materialize, materialize_measured
 
-# Power-iteration steps between two checkpoints.
-_STEPS = 12
+_STEPS_PER_CHECKPOINT = 12
+
+# The columns of a trail, from the newest score to the oldest, and SQL for what each step changed.
+_TRAIL = ["score", *(f"score_{age + 1}_ago" for age in range(_STEPS_PER_CHECKPOINT))]
+_CHANGES = [f"({newer} - {older})" for newer, older in itertools.pairwise(_TRAIL)]
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -18,57 +26,59 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
 
     Iteration stops once a step changes no score by more than ``tolerance`` of its value. What a node without
     edges would spread evenly is left out, as that only scales all scores and they are normalised at the end.
-
-    Loosely connected regions make plain power iteration slow. Each checkpoint therefore restarts from the
-    mix of the last iterates with the least residual (reduced rank extrapolation), for as long as that helps.
     """
-    nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
-    share = damping * F.col("weight") / F.sum("weight").over(Window.partitionBy("src"))
-    # A weightless edge from each node to itself carries the node's earlier iterates along.
-    loops = nodes.selectExpr("node", "node", "0d", "1d")
-    links = broadcast_if_small(edges.select("src", "dst", share.alias("share"), F.lit(0.0).alias("own")).union(loops))
+    if not 0 <= damping < 1:
+        raise ValueError("The damping must be at least 0 and below 1, or the scores would never settle.")
+    nodes = materialize(edges.selectExpr("explode(array(src, dst)) AS node").distinct())
+    links = broadcast_if_small(_links(edges, nodes, damping))
 
-    scores = materialize(nodes).withColumn("x0", F.lit(1.0))
+    scores = nodes.withColumn("score", F.lit(1.0))
     last_residual, extrapolating = math.inf, True
     while True:
         trail, measured = _iterate(scores, links)
         if (measured["worst_change"] or 0) <= tolerance:
-            return trail.select("node", (F.col("x0") / measured["total"]).alias("score"))
+            return trail.select("node", (F.col("score") / measured["total"]).alias("score"))
         # Plain steps are certain to shrink the residual this much, so falling back on them always converges.
-        extrapolating &= measured["residual"] <= last_residual * damping**_STEPS
+        extrapolating &= measured["residual"] <= last_residual * damping**_STEPS_PER_CHECKPOINT
         last_residual = measured["residual"]
-        weights = _best_mix(measured) if extrapolating else [1.0]
-        mix = " + ".join(f"double('{weight}') * x{age}" for age, weight in enumerate(weights))
-        scores = trail.selectExpr("node", f"{mix} AS x0")
+        weights = _best_mix(measured["products"]) if extrapolating else [1.0]
+        mix = " + ".join(f"double('{weight}') * {score}" for weight, score in zip(weights, _TRAIL, strict=False))
+        scores = trail.selectExpr("node", f"{mix} AS score")
+
+
+def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of a score that each edge passes on, and a loop at every node that carries its trail along."""
+    share = damping * F.col("weight") / F.sum("weight").over(Window.partitionBy("src"))
+    loops = nodes.selectExpr("node AS src", "node AS dst", "0d AS share", "true AS is_loop")
+    return edges.select("src", "dst", share.alias("share"), F.lit(False).alias("is_loop")).unionByName(loops)
 
 
 def _iterate(scores: DataFrame, links: DataFrame) -> tuple[DataFrame, dict]:
-    """Take ``_STEPS`` steps in one job. Column ``x<age>`` is the iterate of ``age`` steps ago."""
-    trail = scores.selectExpr("node", "x0", *(f"0d AS x{age + 1}" for age in range(_STEPS)))
+    """Take the steps up to the next checkpoint. Returns the trails and their convergence figures."""
+    trail = scores.selectExpr("node", "score", *(f"0d AS {older}" for older in _TRAIL[1:]))
     stepped = [
-        F.expr("1 + sum(share * x0) AS x0"),
-        *(F.expr(f"sum(own * x{age}) AS x{age + 1}") for age in range(_STEPS)),
+        F.expr("1 + sum(share * score) AS score"),
+        *(F.expr(f"sum(IF(is_loop, {newer}, 0)) AS {older}") for newer, older in itertools.pairwise(_TRAIL)),
     ]
-    matches, receiver = F.expr("node = src"), F.expr("dst AS node")
-    for _ in range(_STEPS):
-        trail = trail.join(links, matches).groupBy(receiver).agg(*stepped)
-    products = {
-        f"product_{a}_{b}": F.expr(f"sum((x{a} - x{a + 1}) * (x{b} - x{b + 1}))")
-        for a, b in itertools.combinations_with_replacement(range(_STEPS), 2)
-    }
+    leaves_node, receiver = F.expr("node = src"), F.expr("dst AS node")
+    for _ in range(_STEPS_PER_CHECKPOINT):
+        trail = trail.join(links, leaves_node).groupBy(receiver).agg(*stepped)
+    products = ", ".join(f"sum({a} * {b})" for a, b in itertools.combinations_with_replacement(_CHANGES, 2))
     return materialize_measured(
         trail,
-        total=F.sum("x0"),
-        residual=F.expr("sum(abs(x0 - x1))"),
-        worst_change=F.expr("max(abs(x0 - x1) / greatest(x0, 1))"),
-        **products,
+        total=F.sum("score"),
+        residual=F.expr(f"sum(abs({_CHANGES[0]}))"),
+        worst_change=F.expr(f"max(abs({_CHANGES[0]}) / greatest(score, 1))"),
+        products=F.expr(f"array({products})"),
     )
 
 
-def _best_mix(measured: dict) -> np.ndarray:
-    """The weights, adding up to 1, under which the changes of the last steps cancel out best."""
-    ages = range(_STEPS)
-    products = np.array([[measured[f"product_{min(a, b)}_{max(a, b)}"] for b in ages] for a in ages])
+def _best_mix(upper_triangle: list[float]) -> np.ndarray:
+    """The weights, adding up to 1, under which the changes cancel out best, given their products with each other."""
+    products = np.empty((len(_CHANGES), len(_CHANGES)))
+    rows, columns = np.triu_indices_from(products)
+    products[rows, columns] = products[columns, rows] = upper_triangle
     scale = 1 / np.sqrt(np.diag(products))
-    weights = scale * np.linalg.solve(products * np.outer(scale, scale) + 1e-13 * np.eye(_STEPS), scale)
+    # The changes are nearly parallel; the tiny ridge keeps the system solvable.
+    weights = scale * np.linalg.solve(products * np.outer(scale, scale) + 1e-13 * np.eye(len(scale)), scale)
     return weights / weights.sum()

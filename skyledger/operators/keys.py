@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import ColumnOrName
-from skyledger.operators.execution import broadcast_if_small, task_count
+from skyledger.operators.execution import broadcast_if_small, fits_broadcast, materialize, task_count
 from skyledger.schemas import DELIVERY, FLIGHT_KEY
 
 NUMBERS_PER_CHUNK = 100_000
@@ -51,19 +51,27 @@ def unseen_rows(df: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFram
 
     The seen keys compete in the deduplication and win it, which saves the shuffle of a separate anti join.
     """
-    known = seen.select(*keys, F.lit(True).alias("_seen"))
-    contenders = df.unionByName(known, allowMissingColumns=True)
+    contenders = df.unionByName(seen.select(*keys, F.lit(True).alias("_seen")), allowMissingColumns=True)
     return deduplicate(contenders, keys, [F.desc_nulls_last("_seen")]).where("_seen IS NULL").drop("_seen")
 
 
-def add_copy_counts(survivors: DataFrame, df: DataFrame, keys: Sequence[str] = FLIGHT_KEY) -> DataFrame:
-    """Add ``copies``, the number of rows that each survivor's key has in ``df``.
+def repeated_keys(df: DataFrame, keys: Sequence[str] = FLIGHT_KEY) -> DataFrame:
+    """The keys that occur more than once, with their number of ``copies``; materialized."""
+    return materialize(df.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1"))
 
-    Only repeated keys are joined. They are usually few enough to spare the survivors a shuffle.
-    """
-    repeated = df.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
-    counted = join_null_safe(survivors, broadcast_if_small(repeated), keys, "left")
-    return counted.withColumn("copies", F.coalesce("copies", F.lit(1)))
+
+def drop_repeats(df: DataFrame, repeated: DataFrame, keys: Sequence[str] = FLIGHT_KEY) -> DataFrame:
+    """Like ``deduplicate``, but shuffling only the rows of the ``repeated_keys`` if those fit in a broadcast."""
+    if not fits_broadcast(repeated):
+        return deduplicate(df, keys)
+    unique, contested = (join_null_safe(df, F.broadcast(repeated), keys, how) for how in ("left_anti", "left_semi"))
+    return unique.unionByName(deduplicate(contested, keys))
+
+
+def add_copy_counts(df: DataFrame, repeated: DataFrame, keys: Sequence[str] = FLIGHT_KEY) -> DataFrame:
+    """Add the ``copies`` that ``repeated_keys`` found of each row's key; 1 for all other keys."""
+    counted = join_null_safe(df, broadcast_if_small(repeated, materialized=True), keys, "left")
+    return counted.fillna({"copies": 1})
 
 
 def number_duplicates(

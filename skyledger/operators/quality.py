@@ -1,7 +1,6 @@
-"""Quality flags on flights, and profiles of whole tables."""
+"""Quality flags on flights, and checks that stop a job."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +21,6 @@ QUALITY_RULES = {
 # Silver's two completeness flags.
 NULL_RULES = {"flightnull": "depdelay IS NULL", "originnull": "origin IS NULL"}
 
-# How the profile compares the values of each column type.
-_PROFILE_FAMILIES = {"int": "bigint", "smallint": "bigint", "tinyint": "bigint", "float": "double"}
-
 
 class DataCheckError(Exception):
     """Stored data does not meet a condition that a job guarantees."""
@@ -57,9 +53,7 @@ def label_validity(df: DataFrame, max_flags: int = 2) -> DataFrame:
     return df.withColumn("is_data_clean", F.when(too_many, "INVALID").otherwise("VALID"))
 
 
-def validity_summary(
-    df: DataFrame, rules: Mapping[str, str] = QUALITY_RULES, max_flags: int = 2
-) -> DataFrame:
+def validity_summary(df: DataFrame, rules: Mapping[str, str] = QUALITY_RULES, max_flags: int = 2) -> DataFrame:
     """Count rows and each flag by the number of flags raised, with the label that this number earns."""
     counts = (
         add_quality_flags(df, rules)
@@ -67,54 +61,3 @@ def validity_summary(
         .agg(F.count("*").alias("row_count"), *(F.sum(name).alias(name) for name in rules))
     )
     return label_validity(counts, max_flags).select("total_null_count", "is_data_clean", "row_count", *rules)
-
-
-def layer_profile(layers: Mapping[str, DataFrame], controls: Mapping[str, str | None]) -> DataFrame:
-    """One row per named table: its rows, its columns and the sum of its control column, if it has one."""
-    profiles = (
-        layer.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.lit(len(layer.columns)).alias("column_count"),
-            F.sum(controls.get(name) or F.lit(None)).cast("double").alias("control_total"),
-        )
-        for name, layer in layers.items()
-    )
-    return reduce(DataFrame.unionByName, profiles)
-
-
-def column_profile(df: DataFrame) -> DataFrame:
-    """One row per column: exact counts of rows, nulls and distinct values, numeric range and sum, text length.
-
-    Columns of one type family are unpivoted together and reduced to value counts in the map tasks. Each
-    column is read once, and only distinct values are shuffled, spread by value rather than by column.
-    """
-    families: dict[str, list[str]] = {}
-    for name, kind in df.dtypes:
-        families.setdefault(_PROFILE_FAMILIES.get(kind, kind), []).append(name)
-    return reduce(DataFrame.unionByName, (_profile_family(df, *family) for family in families.items()))
-
-
-def _profile_family(df: DataFrame, kind: str, names: list[str]) -> DataFrame:
-    values = ", ".join(f"CAST(`{name}` AS {kind})" for name in names)
-    counts = df.selectExpr(f"posexplode(array({values})) AS (slot, value)").groupBy("slot", "value").count()
-    # One weightless row per column keeps the columns of an empty table in the result.
-    seeds = df.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id)", "NULL", "0")
-    value, rows = F.col("value"), F.col("count")
-    number = (value if kind in ("bigint", "double") else F.lit(None)).cast("double")
-    length = F.length(value if kind == "string" else F.lit(None))
-    return (
-        counts.union(seeds)
-        .groupBy("slot")
-        .agg(
-            F.get(F.split(F.lit("\n".join(names).lower()), "\n"), "slot").alias("column_name"),
-            F.sum(rows).alias("row_count"),
-            F.sum(F.when(value.isNull(), rows)).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            F.min(number).alias("min_number"),
-            F.max(number).alias("max_number"),
-            F.sum(number * rows).alias("value_sum"),
-            F.max(length).alias("max_length"),
-        )
-        .drop("slot")
-    )

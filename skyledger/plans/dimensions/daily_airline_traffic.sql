@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT airline_code, unnest(range(1, 731))::int AS day_number, DATE '2020-12-31' + day_number AS full_date
-    FROM (SELECT DISTINCT upper(iata_code_reporting_airline) AS airline_code FROM flights) WHERE airline_code IS NOT NULL
+    FROM (SELECT DISTINCT upper(iata_code_reporting_airline) AS airline_code FROM flights)
+    WHERE airline_code IS NOT NULL
 )
 SELECT
     airline_code, full_date, day_number,

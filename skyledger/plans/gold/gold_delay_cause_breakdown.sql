@@ -11,8 +11,10 @@ SELECT
         AS weather_delay_percentage,
     round((total_carrier_delayed_minutes / nullif(total_minutes_delayed, 0) * 100)::varchar::decimal(38, 18), 2)::double
         AS carrier_delay_percentage,
-    round((total_security_delayed_minutes / nullif(total_minutes_delayed, 0) * 100)::varchar::decimal(38, 18), 2)::double
+    round((total_security_delayed_minutes / nullif(total_minutes_delayed, 0) * 100)::varchar::decimal(38, 18),
+        2)::double
         AS security_delay_percentage,
-    round((total_late_aircraft_delayed_minutes / nullif(total_minutes_delayed, 0) * 100)::varchar::decimal(38, 18), 2)::double
+    round((total_late_aircraft_delayed_minutes / nullif(total_minutes_delayed, 0) * 100)::varchar::decimal(38, 18),
+        2)::double
         AS late_aircraft_delay_percentage
 FROM flights WHERE arrdelayminutes > 0 AND cancelled IS DISTINCT FROM 1 GROUP BY 1, 2, 3

@@ -2,17 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.operators.gold import route_partials, routes_from_partials
 from skyledger.operators.keys import join_null_safe
-from skyledger.schemas import DELIVERY, ROUTE_TARGET
+from skyledger.schemas import DELIVERY, ROUTE, ROUTE_TARGET, flat_schema
 from skyledger.session import output_folder
 from skyledger.sources.layers import Ledger, PartitionedTable
 from skyledger.sources.tables import read_silver
 
+_PARTIALS = flat_schema("""
+    flight_year int, origin_code string, destination_code string, airline_code string, year int, month int,
+    flights bigint, delayed bigint, on_time bigint,
+    delay_sum double, delay_count bigint, distance_sum double, distance_count bigint
+""")
 
-def _routes(partials: DataFrame) -> DataFrame:
-    return routes_from_partials(partials, first_delivery_year=F.min("year"), last_delivery_year=F.max("year"))
+_ROUTES = StructType([*ROUTE_TARGET.schema, *flat_schema("first_delivery_year int, last_delivery_year int")])
 
 
 def refresh_routes(silver: DataFrame, folder: str) -> DataFrame:
@@ -21,17 +26,17 @@ def refresh_routes(silver: DataFrame, folder: str) -> DataFrame:
     Each delivery is reduced once to additive partials, which are kept. The routes that it touches are then
     recomputed from their partials, so old flights are never aggregated again and a repeat adds nothing.
     """
-    shape = route_partials(silver, *DELIVERY)
-    partials = Ledger(silver.sparkSession, f"{folder}/route_partials", shape.schema)
-    table = PartitionedTable(silver.sparkSession, f"{folder}/routes", _routes(shape).schema, ["flight_year"])
+    partials = Ledger(silver.sparkSession, f"{folder}/route_partials", _PARTIALS)
+    table = PartitionedTable(silver.sparkSession, f"{folder}/routes", _ROUTES, ["flight_year"])
 
     def reduce_new_deliveries() -> DataFrame:
         return route_partials(partials.without_recorded(silver, *DELIVERY), *DELIVERY)
 
     def recompute_touched(added: DataFrame) -> None:
         touched = added.select(*ROUTE_TARGET.key).distinct()
-        affected = join_null_safe(partials.read(), touched, ROUTE_TARGET.key, "left_semi")
-        table.upsert(_routes(affected), ROUTE_TARGET.key)
+        affected = join_null_safe(partials.read(), touched, ROUTE_TARGET.key, "left_semi") if table.exists() else added
+        routes = routes_from_partials(affected, first_delivery_year=F.min("year"), last_delivery_year=F.max("year"))
+        table.upsert(routes.to(_ROUTES), ROUTE_TARGET.key)
 
     partials.write_ahead(reduce_new_deliveries, recompute_touched)
     return table.read()
@@ -50,4 +55,4 @@ def gold_route_incremental_refresh(
         .otherwise("updated")
     )
     figures = ("number_of_flights", "number_of_airlines_on_route", "avg_arrival_delay")
-    return routes.select(*ROUTE_TARGET.key, change.alias("change"), *figures)
+    return routes.select(F.col("flight_year").cast("int"), *ROUTE, change.alias("change"), *figures)

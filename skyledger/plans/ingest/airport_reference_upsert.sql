@@ -9,11 +9,13 @@ WITH edition AS (
 ), sides AS (
     SELECT * FROM (SELECT *, true AS is_new FROM edition UNION ALL SELECT *, false FROM airports)
     WHERE code IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY code, is_new ORDER BY city, country, elevation, iata, icao, lat, lon, name, state, tz) = 1
+    QUALIFY row_number() OVER (PARTITION BY code, is_new
+        ORDER BY city, country, elevation, iata, icao, lat, lon, name, state, tz) = 1
 )
 SELECT * EXCLUDE (is_new), CASE
     WHEN count(*) OVER (PARTITION BY code) = 1 THEN if(is_new, 'inserted', 'kept')
-    WHEN count(*) OVER (PARTITION BY code, city, country, elevation, iata, icao, lat, lon, name, state, tz) = 2 THEN 'unchanged'
+    WHEN count(*) OVER (PARTITION BY code, city, country, elevation, iata, icao, lat, lon, name, state, tz) = 2
+        THEN 'unchanged'
     ELSE 'updated'
 END AS action
 FROM sides QUALIFY is_new = max(is_new) OVER (PARTITION BY code)

@@ -7,12 +7,12 @@ from skyledger.operators.execution import materialize
 from skyledger.schemas import AIRPORTS
 from skyledger.session import output_folder, run_together
 from skyledger.sources.airport_json import parse_airport_files, unreadable_airport_files
-from skyledger.sources.layers import Ledger, write_layer
+from skyledger.sources.layers import Ledger, report_problems, write_layer
 from skyledger.sources.tables import read_table
 
 
 def _report_unreadable(files: DataFrame, folder: str) -> None:
-    write_layer(unreadable_airport_files(files), f"{folder}/unreadable_airport_files")
+    report_problems(unreadable_airport_files(files), f"{folder}/unreadable_airport_files")
 
 
 def store_airports(files: DataFrame, folder: str) -> DataFrame:

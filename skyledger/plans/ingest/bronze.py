@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.file_names import is_delivery
 from skyledger.operators.execution import broadcast_if_small, materialize, spread
-from skyledger.operators.quality import layer_profile
+from skyledger.operators.profiles import layer_profile
 from skyledger.schemas import DELIVERY
 from skyledger.session import output_folder, run_together
 from skyledger.sources import flight_csv
 from skyledger.sources.archives import read_zipped_csv, unusable_archives
 from skyledger.sources.folders import file_manifest
 from skyledger.sources.landing import land_by_filename
-from skyledger.sources.layers import Ledger, clustered, write_layer
+from skyledger.sources.layers import Ledger, clustered, report_problems, write_layer
 from skyledger.sources.tables import read_flight_lines, read_table
 
 
@@ -71,7 +71,7 @@ def archives_to_bronze(spark: SparkSession, data_dir: str, out: str | None = Non
     bronze, _ = run_together(
         spark,
         lambda: write_layer(flight_csv.bronze_rows(lines, "file_name"), f"{folder}/bronze", DELIVERY),
-        lambda: write_layer(unusable_archives(monthly), f"{folder}/rejected_archives"),
+        lambda: report_problems(unusable_archives(monthly), f"{folder}/rejected_archives"),
     )
     return bronze.groupBy(*DELIVERY, "reporting_airline").agg(
         F.count_distinct("file_name").alias("archives"),

@@ -3,7 +3,8 @@ WITH split AS (
         file_name, line_no, line,
         regexp_extract(file_name, '_(\d{4})_(\d{1,2})\.csv$', 1)::int AS year,
         regexp_extract(file_name, '_(\d{4})_(\d{1,2})\.csv$', 2)::int AS month,
-        [nullif(replace(cell, '"', ''), '') FOR cell IN regexp_extract_all(line || ',', '((?:"[^"]*"|[^",])*),', 1)] AS cells
+        [nullif(replace(cell, '"', ''), '') FOR cell IN regexp_extract_all(line || ',', '((?:"[^"]*"|[^",])*),', 1)]
+            AS cells
     FROM flight_lines
     WHERE regexp_matches(file_name, '1987_present_\d{4}_\d{1,2}\.csv$')
 ), kinds AS (

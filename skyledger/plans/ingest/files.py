@@ -12,10 +12,10 @@ from skyledger.schemas import flat_schema
 from skyledger.session import output_folder
 from skyledger.sources.archives import extract_csv_files
 from skyledger.sources.filesystem import exists
-from skyledger.sources.folders import delivered_name, file_manifest
+from skyledger.sources.folders import file_names
 from skyledger.sources.landing import land_by_filename
 from skyledger.sources.layers import Ledger
-from skyledger.sources.tables import read_table
+from skyledger.sources.tables import read_csv_lines, read_csv_names, read_table
 
 _UNPACK_REPORT = flat_schema("""
     archive_name string, csv_name string, status string, member_name string,
@@ -25,8 +25,7 @@ _UNPACK_REPORT = flat_schema("""
 
 def _unpacked_before(target: str, reports: Ledger) -> DataFrame:
     """The names of the files in ``target``. Spark lists no empty files, so those come from the earlier reports."""
-    listed = file_manifest(reports.spark, target).select(delivered_name("path"))
-    return listed.union(reports.read().where("size_bytes = 0").select("csv_name"))
+    return file_names(reports.spark, target).union(reports.read().where("size_bytes = 0").select("csv_name"))
 
 
 def unpack_monthly_archives(
@@ -39,10 +38,10 @@ def unpack_monthly_archives(
     """
     folder = output_folder(spark, out)
     target, reports = f"{folder}/unpacked", Ledger(spark, f"{folder}/unpack_reports", _UNPACK_REPORT)
-    present = read_table(spark, data_dir, "flight_lines").select(F.col("file_name").alias("csv_name"))
+    present = read_csv_names(spark, data_dir)
     if exists(spark, target):
         present = present.union(_unpacked_before(target, reports))
-    present = broadcast_if_small(present.distinct())
+    present = broadcast_if_small(present.toDF("csv_name"))
 
     csv_name = F.replace("archive_name", F.lit(".zip"), F.lit(".csv"))
     archives = read_table(spark, data_dir, "flight_archives").withColumn("csv_name", csv_name)
@@ -60,14 +59,14 @@ def land_monthly_files(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def file_row_audit(spark: SparkSession, data_dir: str, min_rows: int = PLAUSIBLE_ROWS) -> DataFrame:
     """Report each delivered file's size and rows, to catch a download that was cut short."""
-    return deliveries.file_row_audit(read_table(spark, data_dir, "flight_lines"), min_rows)
+    return deliveries.file_row_audit(read_csv_lines(spark, data_dir), min_rows)
 
 
 def pending_months(
     spark: SparkSession, data_dir: str, year: int = 2022, months: Sequence[int] = (1, 2, 3)
 ) -> DataFrame:
     """List the requested months for which a feed has sent no CSV, and whether its ZIP is waiting."""
-    landed = deliveries.delivered_months(read_table(spark, data_dir, "flight_lines"), "file_name", "csv")
+    landed = deliveries.delivered_months(read_csv_names(spark, data_dir), "file_name", "csv")
     archives = read_table(spark, data_dir, "flight_archives")
     waiting = deliveries.delivered_months(archives, "archive_name", "zip")
     wanted = deliveries.requested_months(landed.union(waiting), year, months)

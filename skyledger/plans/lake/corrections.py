@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import year_month_number
-from skyledger.operators.deliveries import HAS_FULL_KEY, apply_corrections, correction_counts
+from skyledger.operators.corrections import HAS_FULL_KEY, apply_corrections, correction_counts
 from skyledger.operators.execution import broadcast_if_small
 from skyledger.schemas import DELIVERY, flat_schema
 from skyledger.session import output_folder, run_together

@@ -1,11 +1,13 @@
 WITH marked AS (
-    SELECT *, flightdate::varchar || reporting_airline || flight_number_reporting_airline || origin || dest IS NULL AS bad
+    SELECT *, flightdate::varchar || reporting_airline || flight_number_reporting_airline || origin || dest IS NULL
+        AS bad
     FROM flights
 ), winners AS (
     SELECT year, month, (flightdate, reporting_airline, flight_number_reporting_airline, origin, dest) AS flight,
         [cancelled, depdelay, arrdelay] AS outcome
     FROM marked WHERE NOT bad
-    QUALIFY row_number() OVER (PARTITION BY flight, year, month ORDER BY cancelled DESC, depdelay DESC, arrdelay DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY flight, year, month
+        ORDER BY cancelled DESC, depdelay DESC, arrdelay DESC) = 1
 ), compared AS (
     SELECT *, lag(outcome) OVER (PARTITION BY flight ORDER BY year, month) AS stored FROM winners
 ), changes AS (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.execution import materialize_measured
 from skyledger.operators.features import filter_year
-from skyledger.operators.keys import add_copy_counts, deduplicate
+from skyledger.operators.keys import add_copy_counts, drop_repeats, repeated_keys
 from skyledger.operators.silver import build_silver
 from skyledger.schemas import DELIVERY, FLIGHT_KEY, FLIGHTS
 from skyledger.session import output_folder
@@ -37,8 +37,9 @@ def flights_year_extract(
 def deduplicate_flights(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write one row per flight, from its latest delivery, to ``out/unique_flights`` and count its copies."""
     flights = read_table(spark, data_dir, "flights")
-    survivors = write_layer(deduplicate(flights), f"{output_folder(spark, out)}/unique_flights")
-    return add_copy_counts(survivors, flights).select(
+    repeated = repeated_keys(flights)
+    survivors = write_layer(drop_repeats(flights, repeated), f"{output_folder(spark, out)}/unique_flights")
+    return add_copy_counts(survivors, repeated).select(
         *FLIGHT_KEY, *DELIVERY, "copies", "tail_number", "depdelay", "arrdelay", "cancelled"
     )
 

@@ -3,7 +3,8 @@ WITH RECURSIVE links AS (
         year(flightdate)::int AS flight_year, upper(iata_code_reporting_airline) AS airline_code,
         unnest([upper(origin), upper(dest)]) AS airport_code, unnest([upper(dest), upper(origin)]) AS other
     FROM flights
-    WHERE upper(origin) <> upper(dest) AND cancelled IS DISTINCT FROM 1 AND flightdate IS NOT NULL AND airline_code IS NOT NULL
+    WHERE upper(origin) <> upper(dest) AND cancelled IS DISTINCT FROM 1 AND flightdate IS NOT NULL
+        AND airline_code IS NOT NULL
 ), reach AS (
     SELECT * FROM links
     UNION

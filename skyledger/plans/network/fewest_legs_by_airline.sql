@@ -1,5 +1,6 @@
 WITH RECURSIVE links AS (
-    SELECT DISTINCT upper(iata_code_reporting_airline) AS airline_code, upper(origin) AS origin_code, upper(dest) AS stop
+    SELECT DISTINCT upper(iata_code_reporting_airline) AS airline_code, upper(origin) AS origin_code,
+        upper(dest) AS stop
     FROM flights WHERE upper(origin) <> upper(dest) AND cancelled IS DISTINCT FROM 1 AND airline_code IS NOT NULL
 ), reach (airline_code, origin_code, stop, legs) USING KEY (airline_code, origin_code, stop) AS (
     SELECT *, 1 FROM links

@@ -12,6 +12,7 @@ from skyledger.operators.airports import DOMESTIC, add_geography
 from skyledger.operators.features import having
 from skyledger.operators.gold import REPORTED_CAUSES
 from skyledger.operators.keys import number_duplicates
+from skyledger.operators.profiles import column_profile
 from skyledger.schemas import DELIVERY, FLIGHT_KEY, FLIGHT_MONTH
 from skyledger.sources.tables import read_flights, read_table
 
@@ -31,7 +32,8 @@ def duplicate_flight_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each Bronze column exactly: nulls, distinct values, numeric range and longest text."""
-    return quality.column_profile(read_table(spark, data_dir, "flights")).drop("value_sum")
+    profile = column_profile({"flights": read_table(spark, data_dir, "flights")})
+    return profile.drop("table_name", "filled_count", "value_sum")
 
 
 def airline_roster(spark: SparkSession, data_dir: str) -> DataFrame:

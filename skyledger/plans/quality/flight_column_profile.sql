@@ -1,6 +1,7 @@
 WITH profiles AS (
     SELECT {
-        kind: any_value(typeof(COLUMNS(*))), total: count(*), filled: count(COLUMNS(*)), kinds: count(DISTINCT COLUMNS(*)),
+        kind: any_value(typeof(COLUMNS(*))), total: count(*), filled: count(COLUMNS(*)),
+        kinds: count(DISTINCT COLUMNS(*)),
         low: min(COLUMNS(*))::varchar, high: max(COLUMNS(*))::varchar, longest: max(length(COLUMNS(*)::varchar))
     }
     FROM flights

@@ -2,8 +2,10 @@ WITH checked AS (
     SELECT
         reporting_airline,
         len([c FOR c IN [crsdeptime, deptime, crsarrtime, arrtime] IF c < 0 OR c > 2400 OR c % 100 > 59]) > 0 AS clock,
-        CASE WHEN crsdeptime BETWEEN 0 AND 2400 AND crsdeptime % 100 < 60 THEN crsdeptime // 100 * 60 + crsdeptime % 100 END
-            + depdelay - CASE WHEN deptime BETWEEN 0 AND 2400 AND deptime % 100 < 60 THEN deptime // 100 * 60 + deptime % 100 END
+        CASE WHEN crsdeptime BETWEEN 0 AND 2400 AND crsdeptime % 100 < 60
+            THEN crsdeptime // 100 * 60 + crsdeptime % 100 END
+            + depdelay - CASE WHEN deptime BETWEEN 0 AND 2400 AND deptime % 100 < 60
+                THEN deptime // 100 * 60 + deptime % 100 END
             AS drift,
         abs(drift - 1440 * round(drift / 1440)) > 0.001 AS departure,
         abs(actualelapsedtime - (taxiout + airtime + taxiin)) > 0.001 AS elapsed,

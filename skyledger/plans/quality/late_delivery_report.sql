@@ -3,7 +3,8 @@ WITH lagged AS (
         year(flightdate)::int AS flight_year, month(flightdate)::int AS flight_month,
         (year - flight_year) * 12 + month - flight_month AS lag_months,
         row_number() OVER (
-            PARTITION BY flightdate, reporting_airline, flight_number_reporting_airline, origin, dest ORDER BY lag_months
+            PARTITION BY flightdate, reporting_airline, flight_number_reporting_airline, origin, dest
+            ORDER BY lag_months
         ) = 1 AS is_new
     FROM flights WHERE flightdate IS NOT NULL
 ), counts AS (

@@ -1,8 +1,10 @@
 WITH legs AS (
     SELECT
         tail_number, flightdate, crsdeptime, upper(origin) AS origin_code, upper(dest) AS airport_code,
-        CASE WHEN deptime BETWEEN 0 AND 2400 AND deptime % 100 < 60 THEN deptime // 100 * 60 + deptime % 100 END AS leaves,
-        CASE WHEN arrtime BETWEEN 0 AND 2400 AND arrtime % 100 < 60 THEN arrtime // 100 * 60 + arrtime % 100 END AS lands
+        CASE WHEN deptime BETWEEN 0 AND 2400 AND deptime % 100 < 60
+            THEN deptime // 100 * 60 + deptime % 100 END AS leaves,
+        CASE WHEN arrtime BETWEEN 0 AND 2400 AND arrtime % 100 < 60
+            THEN arrtime // 100 * 60 + arrtime % 100 END AS lands
     FROM flights
     WHERE tail_number IS NOT NULL AND flightdate IS NOT NULL AND crsdeptime IS NOT NULL AND cancelled IS DISTINCT FROM 1
     QUALIFY row_number() OVER (

@@ -1,6 +1,7 @@
 WITH departures AS (
     SELECT upper(origin) AS origin_code, flightdate, flightdate + to_minutes(
-        CASE WHEN crsdeptime BETWEEN 0 AND 2400 AND crsdeptime % 100 < 60 THEN crsdeptime // 100 * 60 + crsdeptime % 100 END
+        CASE WHEN crsdeptime BETWEEN 0 AND 2400 AND crsdeptime % 100 < 60
+            THEN crsdeptime // 100 * 60 + crsdeptime % 100 END
     ) AS clock
     FROM flights
 )

@@ -1,7 +1,8 @@
 WITH taken AS (
     SELECT *, upper(iata_code_reporting_airline) AS airline_code,
         count(DISTINCT tail_number) OVER (PARTITION BY airline_code, flightdate) AS flying
-    FROM flights WHERE tail_number || airline_code IS NOT NULL AND flightdate IS NOT NULL AND cancelled IS DISTINCT FROM 1
+    FROM flights WHERE tail_number || airline_code IS NOT NULL AND flightdate IS NOT NULL
+        AND cancelled IS DISTINCT FROM 1
 )
 SELECT
     year(flightdate)::int AS flight_year, month(flightdate)::int AS flight_month, airline_code,

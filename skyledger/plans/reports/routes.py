@@ -115,8 +115,10 @@ def flight_delay_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*FLIGHT_KEY)
         .agg((F.min("on_time_flight") == 0).alias("is_bad"))
     )
+    # The sort is quicker when it starts with the column that tells most services apart.
+    by_number = ("flight_number_reporting_airline", "reporting_airline", "origin", "dest")
     runs = (
-        number_runs(days, SERVICE, "flightdate", lambda previous: F.col("is_bad") == previous("is_bad"))
+        number_runs(days, by_number, "flightdate", lambda previous: F.col("is_bad") == previous("is_bad"))
         .groupBy(*SERVICE, "run", "is_bad")
         .agg(F.count("*").alias("days"), F.min("flightdate").alias("first"), F.max("flightdate").alias("last"))
     )

@@ -2,7 +2,8 @@ WITH taxiing AS MATERIALIZED (
     SELECT
         row_number() OVER () AS id, upper(origin) AS origin_code, taxiout,
         epoch(flightdate) / 60
-            + CASE WHEN crsdeptime BETWEEN 0 AND 2400 AND crsdeptime % 100 < 60 THEN crsdeptime // 100 * 60 + crsdeptime % 100 END
+            + CASE WHEN crsdeptime BETWEEN 0 AND 2400 AND crsdeptime % 100 < 60
+                THEN crsdeptime // 100 * 60 + crsdeptime % 100 END
             + depdelay AS off_gate,
         off_gate + taxiout AS takeoff
     FROM flights WHERE origin IS NOT NULL AND taxiout > 0 AND off_gate IS NOT NULL

@@ -9,7 +9,9 @@ import zoneinfo
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions import text_array
 from skyledger.functions.clock import MINUTES_PER_DAY, date_of, hour_of_day, minute_of_day, timeline_minute
+from skyledger.functions.measures import sum_or_zero
 from skyledger.operators.airports import domestic_airports, join_origin_airport
 from skyledger.operators.execution import broadcast_if_small
 from skyledger.operators.features import having
@@ -38,7 +40,7 @@ def _day(minute: Column) -> Column:
 
 def _airport_zones(airports: DataFrame) -> DataFrame:
     """``iata`` and ``tz`` of the domestic airports whose zone is an IANA name that Spark knows too."""
-    names = F.split(F.lit(" ".join(sorted(zoneinfo.available_timezones()))), " ")
+    names = text_array(sorted(zoneinfo.available_timezones()))
     zones = domestic_airports(airports).select("iata", "tz").where(F.array_contains(names, F.col("tz")))
     return broadcast_if_small(zones.where("try_make_timestamp(2000, 1, 1, 0, 0, 0, tz) IS NOT NULL"))
 
@@ -112,23 +114,29 @@ def taxi_queue_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _transfer_windows(legs: DataFrame) -> DataFrame:
-    """Events that open and close the period in which each arrival connects, and its broken first part."""
+    """Events at the hub that open and close the period in which each arrival is ``feeding`` departures.
+
+    A late arrival is ``failing`` them until it is ``mended``; a cancelled or diverted one fails throughout. The
+    events are given to each day that the period touches.
+    """
     same_day, arrival = F.col("same_day_arrival"), F.col("arrival")
     overnight = same_day < F.col("departure") - MAX_CLOCK_SETBACK
-    delay = F.when(F.expr("is_cancelled OR is_diverted"), float("inf")).otherwise(F.nvl("arrdelay", F.lit(0)))
+    delay = F.when(F.expr("is_cancelled OR is_diverted"), float("inf")).otherwise(F.zeroifnull("arrdelay"))
     ready = F.ceil(F.least(F.greatest(delay + MIN_TRANSFER, F.lit(MIN_LAYOVER)), F.lit(MAX_LAYOVER + 1)))
     opens, last = arrival + MIN_LAYOVER, arrival + MAX_LAYOVER
     return (
         legs.withColumn("arrival", F.when(overnight, same_day + MINUTES_PER_DAY).otherwise(same_day))
         .withColumns({"opens": opens, "mended": arrival + ready, "closes": last + 1})
+        .withColumn("late", F.expr("int(mended > opens)"))
         .withColumn("day", F.explode(F.sequence(_day(opens), _day(last))))
         .selectExpr(
             "airline_code",
             "destination_code AS airport_code",
             "origin_code AS far_end",
             "day",
-            "stack(3, opens, 1, 1, mended, 0, -1, closes, -1, 0) AS (minute, feeding, failing)",
+            "stack(3, opens, 1, late, mended, 0, -late, closes, -1, 0) AS (minute, feeding, failing)",
         )
+        .where("feeding != 0 OR failing != 0")
     )
 
 
@@ -139,8 +147,7 @@ def hub_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     came from its own destination. Both are running sums within one airline, airport and day.
     """
     legs = having(_scheduled_departures(spark, data_dir), "airline_code", *ROUTE)
-    legs = legs.withColumn("same_day_arrival", timeline_minute("flightdate", "crsarrtime"))
-    legs = having(legs, "same_day_arrival")
+    legs = having(legs.withColumn("same_day_arrival", timeline_minute("flightdate", "crsarrtime")), "same_day_arrival")
     departures = legs.selectExpr(
         "airline_code",
         "origin_code AS airport_code",
@@ -149,7 +156,7 @@ def hub_connections(spark: SparkSession, data_dir: str) -> DataFrame:
         "1 AS leaving",
     ).withColumn("day", _day(F.col("minute")))
 
-    hub_day = ("airport_code", "airline_code", "day")
+    hub_day = ("day", "airport_code", "airline_code")
     from_anywhere = Window.partitionBy(*hub_day).orderBy("minute")
     from_far_end = Window.partitionBy(*hub_day, "far_end").orderBy("minute")
 
@@ -159,9 +166,8 @@ def hub_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         _transfer_windows(legs)
         .unionByName(departures, allowMissingColumns=True)
-        .fillna(0, ["feeding", "failing", "leaving"])
         .groupBy(*hub_day, "far_end", "minute")
-        .agg(*(F.sum(name).alias(name) for name in ("feeding", "failing", "leaving")))
+        .agg(*(sum_or_zero(name).alias(name) for name in ("feeding", "failing", "leaving")))
         .withColumns({"offered": met("feeding"), "broken": met("failing")})
         .groupBy("airport_code", "airline_code")
         .agg(F.sum("offered").alias("connections"), F.sum("broken").alias("broken_connections"))

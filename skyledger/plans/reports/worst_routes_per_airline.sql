@@ -1,8 +1,10 @@
 WITH routes AS (
     SELECT
-        upper(iata_code_reporting_airline) AS airline_code, upper(origin) AS origin_code, upper(dest) AS destination_code,
+        upper(iata_code_reporting_airline) AS airline_code, upper(origin) AS origin_code,
+        upper(dest) AS destination_code,
         count(*) AS late_flights, sum(arrdelayminutes) AS late_minutes
-    FROM flights WHERE airline_code || origin || dest IS NOT NULL AND arrdelayminutes > 0 AND cancelled IS DISTINCT FROM 1
+    FROM flights WHERE airline_code || origin || dest IS NOT NULL AND arrdelayminutes > 0
+        AND cancelled IS DISTINCT FROM 1
     GROUP BY ALL
 )
 SELECT

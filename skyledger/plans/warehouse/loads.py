@@ -1,13 +1,12 @@
 """Batch loads from the stage into the warehouse. Unreadable files are recorded in ``out/load_log``."""
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.execution import materialize
-from skyledger.operators.quality import column_profile
+from skyledger.operators.profiles import column_profile
 from skyledger.schemas import GOLD_TARGETS, ROUTE_TARGET
 from skyledger.session import output_folder
 from skyledger.sources.layers import Ledger, read_layer, write_layer
@@ -18,7 +17,7 @@ from skyledger.sources.warehouse import (
     LOAD_LOG,
     Warehouse,
     ingest_status,
-    log_entries,
+    record_outcomes,
     unhandled_files,
     validate_loads,
 )
@@ -30,18 +29,8 @@ def warehouse_bulk_load(
     """Create the four warehouse tables, load all staged files by column name, and profile every column."""
     warehouse = Warehouse(spark, output_folder(spark, out), namespace)
     warehouse.load(read_table(spark, data_dir, "staged_files"), "bulk")
-    profiles = (
-        column_profile(warehouse.table(target).selectExpr(*target.schema.names)).selectExpr(
-            f"'{target.table}' AS table_name",
-            "column_name",
-            "row_count",
-            "row_count - null_count AS filled_count",
-            "distinct_count",
-            "value_sum",
-        )
-        for target in GOLD_TARGETS
-    )
-    return reduce(DataFrame.unionByName, profiles)
+    tables = {target.table: warehouse.table(target).selectExpr(*target.schema.names) for target in GOLD_TARGETS}
+    return column_profile(tables).drop("null_count", "min_number", "max_number", "max_length")
 
 
 def warehouse_ingest_status(
@@ -82,5 +71,5 @@ def warehouse_route_upsert(spark: SparkSession, data_dir: str, out: str | None =
     merged = rows.groupBy(*key).agg(newest.alias("newest"), F.sum("versions").alias("versions"))
 
     stored = write_layer(merged.select(*key, "newest.*", "versions"), f"{folder}/current_routes/{step}")
-    log.append(log_entries(decoded))
+    record_outcomes(decoded, log)
     return stored.select(*ROUTE_TARGET.schema.names, F.col("path").alias("source_path"), "versions")

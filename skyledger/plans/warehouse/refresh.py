@@ -9,7 +9,8 @@ from skyledger.operators import gold
 from skyledger.operators.airlines import airline_stage, latest_names
 from skyledger.operators.calendar import date_dimension
 from skyledger.operators.execution import broadcast_if_small, materialize
-from skyledger.operators.quality import DataCheckError, layer_profile
+from skyledger.operators.profiles import layer_profile
+from skyledger.operators.quality import DataCheckError
 from skyledger.operators.scd2 import scd2_initial
 from skyledger.operators.silver import build_silver
 from skyledger.plans.dimensions.airlines import DEFAULT_RUN_DATE

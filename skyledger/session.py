@@ -1,5 +1,6 @@
 """Spark sessions, the shared folder for checkpoints and default output, and concurrent actions."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -11,13 +12,17 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split the hot keys of a join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a task keep a sketch for every airline and month before it falls back on sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # These three cut the fixed cost per query, which adds up in jobs of many small steps.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -30,6 +35,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the session names it in ``spark.checkpoint.dir``.
 
@@ -39,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="skyledger-")
     if not context.getCheckpointDir():
@@ -54,7 +64,9 @@ def fresh_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out: str | None) -> str:
     """Where a job stores its tables: ``out``, or a fresh folder for a one-off run."""
-    return str(out).rstrip("/") if out else fresh_folder(spark)
+    folder = str(out).rstrip("/") if out else fresh_folder(spark)
+    log.info("Storing tables in %s", folder)
+    return folder
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -19,7 +19,7 @@ _MISREAD = re.compile(r"^[._]|[/\\:%\x00]")
 
 
 def _resolve(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 

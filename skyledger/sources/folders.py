@@ -22,7 +22,7 @@ def _decoded(text: ColumnOrName) -> Column:
     return F.when(text.contains("%"), unescaped).otherwise(text)
 
 
-def delivered_name(stored_name: ColumnOrName) -> Column:
+def _delivered_name(stored_name: ColumnOrName) -> Column:
     """The name under which a stored file was delivered; the reverse of ``safe_name``."""
     return F.coalesce(_decoded(stored_name), stored_name)
 
@@ -49,19 +49,25 @@ def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return read_files(spark, folder).drop("content")
 
 
+def file_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct ``file_name`` of the files below a folder, as they were delivered."""
+    name = _delivered_name(F.substring_index("path", "/", -1))
+    return file_manifest(spark, folder).select(name.alias("file_name")).distinct()
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` and the whole text ``content`` of each file below a folder."""
-    return read_files(spark, folder).select(delivered_name("path").alias("file_name"), F.col("content").cast("string"))
+    return read_files(spark, folder).select(_delivered_name("path").alias("file_name"), F.col("content").cast("string"))
 
 
-def _split_lines(spark: SparkSession, folder: str, streaming: bool = False, **options: str) -> DataFrame:
-    """Each ``line`` below a folder, with its ``file`` and the offset of the ``split`` that it was read in."""
+def read_lines(spark: SparkSession, folder: str, streaming: bool = False, **options: str) -> DataFrame:
+    """Each ``line`` below a folder, with its ``file_name``, a ``file`` id and the offset of its ``split``."""
     reader = spark.readStream if streaming else spark.read
     return (
         reader.options(recursiveFileLookup=True, **options)
         .text(folder)
         .select(
-            delivered_name(_decoded("_metadata.file_name")).alias("file_name"),
+            _delivered_name(_decoded("_metadata.file_name")).alias("file_name"),
             F.make_valid_utf8("value").alias("line"),
             F.xxhash64("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
@@ -81,7 +87,7 @@ def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def read_lines_after_header(spark: SparkSession, folder: str, streaming: bool = False, **options: str) -> DataFrame:
     """The ``file_name`` and every ``line`` but the first of the text files below a folder, without a shuffle."""
-    lines = _split_lines(spark, folder, streaming, **options)
+    lines = read_lines(spark, folder, streaming, **options)
     return lines.mapInArrow(_without_headers, "file_name string, line string")
 
 
@@ -91,7 +97,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     Large files are read in parallel splits, whose line counts tell where each split's numbering starts, so the
     lines are never sorted. They are stored first, because a second scan might cut the files elsewhere.
     """
-    lines = store(_split_lines(spark, folder).withColumn("serial", F.monotonically_increasing_id()))
+    lines = store(read_lines(spark, folder).withColumn("serial", F.monotonically_increasing_id()))
     splits = lines.groupBy("file", "split").agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
     shift = total_before("lines", ["file"], "split") - F.col("first") + 1
     shifts = broadcast_if_small(splits.select("file", "split", shift.alias("shift")))

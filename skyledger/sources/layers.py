@@ -1,5 +1,6 @@
 """Stored layers: whole-table overwrites, numbered steps, and partitions replaced in place."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -7,14 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.execution import broadcast_if_small, materialize, measure, task_count
+from skyledger.functions.measures import sum_or_zero
+from skyledger.operators.execution import broadcast_if_small, materialize, measure, shuffle_partitions, task_count
 from skyledger.operators.keys import first_per_key
 from skyledger.schemas import DELIVERY
 from skyledger.sources.filesystem import children, exists, touch, work_folder
 
-# A partitioned write is worth a shuffle if its tasks would otherwise average more files than this.
+log = logging.getLogger(__name__)
+
+# A partitioned write is worth a shuffle if it would otherwise exceed both these numbers of files.
+HARMLESS_FILES = 1000
 MAX_FILES_PER_TASK = 8
 
+_FINE_PARTITIONS = 128
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -42,9 +48,17 @@ def write_layer(df: DataFrame, path: str, by: Sequence[str] = (), file_format: s
     return read_layer(df.sparkSession, path, df.schema, file_format)
 
 
+def report_problems(problems: DataFrame, path: str) -> None:
+    """Overwrite the table of the inputs that a job had to pass over, and log a warning if there are any."""
+    if not write_layer(problems, path).isEmpty():
+        log.warning("Some inputs could not be used; see %s", path)
+
+
 def clustered(df: DataFrame, by: Sequence[str] = DELIVERY) -> DataFrame:
     """Bring each partition's rows together for few, large files. Spark splits a hot one over many tasks."""
-    return df.hint("rebalance", *by)
+    spark = df.sparkSession
+    # There are only a few dozen months. Hashed straight to as few partitions as cores, they would be spread unevenly.
+    return df.hint("rebalance", max(shuffle_partitions(spark), _FINE_PARTITIONS), *by)
 
 
 def clustered_if_needed(scan: DataFrame, by: Sequence[str] = DELIVERY) -> DataFrame:
@@ -54,9 +68,10 @@ def clustered_if_needed(scan: DataFrame, by: Sequence[str] = DELIVERY) -> DataFr
     that came delivery by delivery. A pass over the partition columns tells, and may save shuffling all others.
     """
     per_task = scan.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct(*by).alias("files"))
-    layout = measure(per_task, tasks=F.count("*"), files=F.avg("files"))
+    layout = measure(per_task, tasks=F.count("*"), files=sum_or_zero("files"))
     is_parallel = 2 * layout["tasks"] > task_count(scan.sparkSession)
-    return scan if is_parallel and layout["files"] <= MAX_FILES_PER_TASK else clustered(scan, by)
+    has_few_files = layout["files"] <= max(HARMLESS_FILES, MAX_FILES_PER_TASK * layout["tasks"])
+    return scan if is_parallel and has_few_files else clustered(scan, by)
 
 
 def write_partitioned(
@@ -93,8 +108,8 @@ class Ledger:
         return max(self.steps(), default=-1) + 1
 
     def append(self, df: DataFrame) -> DataFrame:
-        """Store the next step and return its rows."""
-        return write_layer(df.selectExpr(*self.schema.names), self._folder(self.next_step()))
+        """Store the next step, in the ledger's columns and types, and return its rows."""
+        return write_layer(df.selectExpr(*self.schema.names).to(self.schema), self._folder(self.next_step()))
 
     def write_ahead(self, plan: Callable[[], DataFrame], apply: Callable[[DataFrame], None]) -> None:
         """Store ``plan()`` as the next step and then ``apply`` its rows to something else.

@@ -1,7 +1,8 @@
 """The input tables of a data folder.
 
-Each table is ``<name>.parquet``, a file or a folder of files. The four tables that hold delivered files may
-instead be a plain folder ``<name>/`` with the files themselves.
+Each table is ``<name>.parquet``, a file or a folder of files. Where that is missing, two other forms will do: a
+plain folder ``<name>/`` for the tables that hold delivered files, and the layers that the jobs themselves store.
+The output folder of a full refresh is thus a data folder for the reports.
 """
 
 import re
@@ -11,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger import schemas
 from skyledger.operators.features import describe_flights
 from skyledger.operators.silver import silver_features
+from skyledger.sources import folders
 from skyledger.sources.filesystem import exists
 from skyledger.sources.flight_csv import IS_DATA_LINE, data_lines, delivered, read_data_lines
-from skyledger.sources.folders import read_documents, read_files, read_numbered_lines
-from skyledger.sources.layers import clustered, clustered_if_needed
+from skyledger.sources.layers import clustered, clustered_if_needed, read_layer
 
 INPUT_SCHEMAS = {
     "flights": schemas.FLIGHTS,
@@ -31,19 +32,23 @@ INPUT_SCHEMAS = {
 BATCH_SIZE_SETTING = "spark.skyledger.maxBytesPerTrigger"
 DEFAULT_BATCH_BYTES = 256 * 1024**3
 
-# The tables that hold whole binary files, and their columns in terms of ``read_files``.
+# The tables that hold whole binary files, and their columns in terms of `read_files`.
 _BINARY_TABLES = {
     "flight_archives": ("substring_index(path, '/', -1) AS archive_name", "content"),
     "staged_files": ("path", "arrived_at", "content"),
 }
-_TEXT_TABLES = {"flight_lines": read_numbered_lines, "airport_files": read_documents}
+_TEXT_TABLES = {"flight_lines": folders.read_numbered_lines, "airport_files": folders.read_documents}
 
+# The folder that may stand in for each table.
+_STAND_INS = {"flights": "bronze", "airports": "airports"} | {name: name for name in _BINARY_TABLES | _TEXT_TABLES}
 
-def _plain_folder(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    """The folder of plain files that stands in for a table, if there is one."""
-    folder = f"{data_dir}/{name}"
-    holds_files = name in _BINARY_TABLES or name in _TEXT_TABLES
-    return folder if holds_files and exists(spark, folder) else None
+
+def _stand_in(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The folder to read in place of a missing ``<name>.parquet``, if there is one."""
+    if name not in _STAND_INS or exists(spark, f"{data_dir}/{name}.parquet"):
+        return None
+    folder = f"{data_dir}/{_STAND_INS[name]}"
+    return folder if exists(spark, folder) else None
 
 
 def _stream_options(spark: SparkSession) -> dict[str, str]:
@@ -56,40 +61,58 @@ def _stream_options(spark: SparkSession) -> dict[str, str]:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its fixed schema."""
-    folder = _plain_folder(spark, data_dir, name)
+    folder = _stand_in(spark, data_dir, name)
     if folder is None:
         return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     if name in _TEXT_TABLES:
         return _TEXT_TABLES[name](spark, folder)
-    return read_files(spark, folder).selectExpr(*_BINARY_TABLES[name])
+    if name in _BINARY_TABLES:
+        return folders.read_files(spark, folder).selectExpr(*_BINARY_TABLES[name])
+    return read_layer(spark, folder, INPUT_SCHEMAS[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream of the files that are added to it."""
-    options = _stream_options(spark)
-    if name in _BINARY_TABLES and (folder := _plain_folder(spark, data_dir, name)):
-        return read_files(spark, folder, streaming=True, **options).selectExpr(*_BINARY_TABLES[name])
+    """A Parquet table, or a plain folder of binary files, as a stream of the files that are added to it."""
+    folder, options = _stand_in(spark, data_dir, name), _stream_options(spark)
+    if folder and name in _BINARY_TABLES:
+        return folders.read_files(spark, folder, streaming=True, **options).selectExpr(*_BINARY_TABLES[name])
     # A stream needs a folder or a pattern; the braces make a pattern that also matches a single file.
     pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir)) + f"/{{{name}.parquet}}"
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).options(**options).parquet(pattern)
+    return spark.readStream.schema(INPUT_SCHEMAS[name]).options(**options).parquet(folder or pattern)
+
+
+def read_csv_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ``file_name`` in ``flight_lines``, once. No line is read."""
+    if folder := _stand_in(spark, data_dir, "flight_lines"):
+        return folders.file_names(spark, folder)
+    return read_table(spark, data_dir, "flight_lines").select("file_name").distinct()
+
+
+def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``flight_lines`` without ``line_no``, which in a plain folder would cost an extra pass."""
+    folder = _stand_in(spark, data_dir, "flight_lines")
+    lines = folders.read_lines(spark, folder) if folder else read_table(spark, data_dir, "flight_lines")
+    return lines.select("file_name", "line")
 
 
 def read_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``data_lines`` of the monthly CSV files, arranged so that each task has few deliveries to write."""
-    if folder := _plain_folder(spark, data_dir, "flight_lines"):
+    if folder := _stand_in(spark, data_dir, "flight_lines"):
         return read_data_lines(spark, folder)
     return clustered_if_needed(delivered(read_table(spark, data_dir, "flight_lines"))).where(IS_DATA_LINE)
 
 
 def stream_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``read_flight_lines``, but as a stream of the files that arrive."""
-    if folder := _plain_folder(spark, data_dir, "flight_lines"):
+    if folder := _stand_in(spark, data_dir, "flight_lines"):
         return read_data_lines(spark, folder, streaming=True, **_stream_options(spark))
     return clustered(data_lines(stream_table(spark, data_dir, "flight_lines")))
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver as a view of Bronze, without geography. Spark computes only the columns that are used."""
+    """The stored Silver table if the folder has one. Otherwise Silver as a view of Bronze, without geography."""
+    if exists(spark, f"{data_dir}/silver"):
+        return read_layer(spark, f"{data_dir}/silver").selectExpr(*schemas.SILVER_COLUMNS)
     return silver_features(read_table(spark, data_dir, "flights"))
 
 

@@ -1,6 +1,7 @@
 """The four warehouse tables, loaded from staged files so that each file counts exactly once."""
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -17,22 +18,25 @@ from skyledger.sources.catalog import create_tables, namespace_for
 from skyledger.sources.layers import Ledger
 from skyledger.sources.staged_parquet import data_files, decode_files, inspect_files, outcomes, rows_for
 
+log = logging.getLogger(__name__)
+
 DEFAULT_CUT_OFF = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
 
 _LINEAGE = flat_schema("source_path string, load_phase string, load_id int")
 LOAD_LOG = flat_schema("path string, table_name string, status string, rows_loaded bigint, error string")
 
 
-def unhandled_files(staged: DataFrame, log: Ledger, targets: Sequence[GoldTarget]) -> DataFrame:
+def unhandled_files(staged: DataFrame, load_log: Ledger, targets: Sequence[GoldTarget]) -> DataFrame:
     """The data files of ``targets`` that have no entry in a load log yet."""
-    return log.without_recorded(spread(data_files(staged, targets)), "path")
+    return load_log.without_recorded(spread(data_files(staged, targets)), "path")
 
 
-def log_entries(decoded: DataFrame) -> DataFrame:
-    """The load log's rows for decoded files: ``loaded`` with a row count, or ``failed`` with the error."""
+def record_outcomes(decoded: DataFrame, load_log: Ledger) -> None:
+    """Enter decoded files in a load log: ``loaded`` with a row count, or ``failed`` with the error."""
     status = F.when(F.isnull("error"), "loaded").otherwise("failed")
     entries = outcomes(decoded).withColumns({"status": status, "rows_loaded": F.col("file_rows")})
-    return entries.hint("rebalance")
+    if not load_log.append(entries.hint("rebalance")).where("status = 'failed'").isEmpty():
+        log.warning("Some staged files could not be read; see %s", load_log.path)
 
 
 class Warehouse:
@@ -52,23 +56,23 @@ class Warehouse:
     ):
         self.spark, self.folder, self.targets = spark, folder, targets
         self.namespace = namespace or namespace_for(folder)
-        self.log = Ledger(spark, f"{folder}/load_log", LOAD_LOG)
+        self.load_log = Ledger(spark, f"{folder}/load_log", LOAD_LOG)
         schemas = {target.table: StructType([*target.schema, *_LINEAGE]) for target in targets}
         create_tables(spark, self.namespace, folder, schemas, by=["load_id"])
 
     def table(self, target: GoldTarget) -> DataFrame:
-        """What a table holds now."""
+        """The rows of a table's finished loads."""
         self.spark.catalog.refreshTable(self._name(target))
-        return self.spark.table(self._name(target))
+        return self.spark.table(self._name(target)).where(F.col("load_id") < self.load_log.next_step())
 
     def load(self, staged: DataFrame, phase: str) -> None:
         """Append, by column name, the data files among ``staged`` that no earlier load has handled."""
-        load_id = self.log.next_step()
-        decoded = decode_files(unhandled_files(staged, self.log, self.targets), self.targets).persist()
+        load_id = self.load_log.next_step()
+        decoded = decode_files(unhandled_files(staged, self.load_log, self.targets), self.targets).persist()
         try:
             inserts = (partial(self._insert, decoded, target, phase, load_id) for target in self.targets)
             run_together(decoded.sparkSession, *inserts)
-            self.log.append(log_entries(decoded))
+            record_outcomes(decoded, self.load_log)
         finally:
             decoded.unpersist()
 
@@ -89,7 +93,7 @@ def ingest_status(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     unlogged = F.when(F.isnull("table_name"), "ignored").otherwise("pending")
     return (
         staged.select("path", target_table("path").alias("table_name"))
-        .join(warehouse.log.read().select("path", "status", "rows_loaded"), "path", "left")
+        .join(warehouse.load_log.read().select("path", "status", "rows_loaded"), "path", "left")
         .withColumn("status", F.coalesce("status", unlogged))
     )
 

@@ -15,7 +15,7 @@ from skyledger.plans.ingest.bronze import (
     corrupt_record_quarantine,
     landing_zone_profile,
 )
-from skyledger.plans.ingest.files import file_row_audit, land_monthly_files, unpack_monthly_archives
+from skyledger.plans.ingest.files import file_row_audit, land_monthly_files, pending_months, unpack_monthly_archives
 from skyledger.schemas import FLIGHTS
 from skyledger.sources import flight_csv
 from skyledger.sources.airport_json import read_airports
@@ -133,6 +133,8 @@ def test_plain_folders_stand_in_for_the_file_tables(spark, inbox):
     assert tuples(corrupt_record_quarantine(spark, data).select("file_name", "line_no")) == [(MARCH, 4)]
     assert tuples(archives_to_bronze(spark, data)) == [(2021, 4, "XA", 1, 1, 500.0)]
     assert tuples(airport_reference_load(spark, data).select("code")) == [("K1",)]
+    assert tuples(file_row_audit(spark, data)) == [(MARCH, len(files[f"flight_lines/{MARCH}"]) / 2**20, 3, False)]
+    assert tuples(pending_months(spark, data, 2021, [3, 4, 5])) == [("", 2021, 4, True), ("", 2021, 5, False)]
 
 
 def test_a_file_looks_good_only_above_the_threshold(spark, inbox):

@@ -3,6 +3,7 @@
 import pytest
 
 from skyledger.jobs import equivalent_sql
+from skyledger.operators.execution import BROADCAST_SETTING
 from skyledger.plans.gold.incremental import gold_route_incremental_refresh, refresh_routes
 from skyledger.plans.gold.tables import gold_annual_route_performance
 from skyledger.plans.lake.corrections import flight_corrections_upsert
@@ -42,6 +43,12 @@ def test_one_whole_row_of_the_latest_delivery_survives(spark, data, out):
     assert_same_rows(result, [[row[name] for name in result.columns] for row in stored])
 
 
+def test_the_same_rows_survive_when_repeats_are_too_many_to_broadcast(spark, awkward, configure):
+    expected = tuples(deduplicate_flights(spark, awkward))
+    configure(BROADCAST_SETTING, "0")
+    assert tuples(deduplicate_flights(spark, awkward)) == expected
+
+
 def test_a_reload_leaves_the_files_of_other_months_alone(spark, inbox, out):
     data = add_rows(inbox, flights=[flight(), flight(), flight(month=4), flight(month=4), flight(month=4, dest=None)])
     with stopped_at(layers, "overwrite_partitions"):

@@ -40,8 +40,10 @@ def expected_profile(data_dir: str, folder) -> list[tuple]:
     return profile
 
 
-def test_the_chain_equals_its_single_steps(spark, sample, inbox):
-    assert_same_rows(full_refresh_raw_to_warehouse(spark, sample), expected_profile(sample, inbox))
+def test_the_chain_equals_its_single_steps_and_feeds_other_jobs(spark, sample, inbox, out):
+    assert_same_rows(full_refresh_raw_to_warehouse(spark, sample, out), expected_profile(sample, inbox))
+    for job in ("gold_airport_departure_kpi", "route_distance_audit", "stream_monthly_airline_kpi"):
+        assert_same_rows(all_jobs()[job](spark, str(out)), sql_rows(job, inbox))
 
 
 def test_a_stopped_refresh_is_simply_run_again(spark, awkward, inbox, out):

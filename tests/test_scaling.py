@@ -77,11 +77,11 @@ def test_results_are_the_same_beyond_the_broadcast_limit(spark, awkward, configu
 
 @pytest.mark.parametrize(
     ("part", "tasks", "is_shuffled"),
-    [("id DIV 100", 4, False), ("id % 20", 4, True), ("id DIV 100", 1, True)],
+    [("id DIV 1000", 4, False), ("id % 300", 4, True), ("id DIV 1000", 1, True)],
     ids=["in order", "scattered", "one task"],
 )
 def test_a_partitioned_write_shuffles_only_where_that_pays(spark, part, tasks, is_shuffled):
-    scan = spark.range(800, numPartitions=tasks).selectExpr("id", f"{part} AS part")
+    scan = spark.range(8000, numPartitions=tasks).selectExpr("id", f"{part} AS part")
     assert ("Exchange" in steps_of(clustered_if_needed(scan, ["part"]))) == is_shuffled
 
 

@@ -20,6 +20,7 @@ from tests.support import (
     assert_matches_sql,
     csv_file,
     csv_line,
+    file_lines,
     flight,
     grouped,
     sample_rows,
@@ -76,6 +77,14 @@ def test_csv_files_are_picked_up_from_a_plain_folder(spark, inbox, out):
     assert set(spark.read.parquet(str(out / "bronze")).columns) == {*FLIGHTS.names, "file_name"}
 
 
+def test_one_stream_feeds_the_next(spark, inbox, out):
+    for month in (3, 4):
+        data = add_rows(inbox, flight_lines=file_lines(f"1987_present_2021_{month}.csv", csv_line()))
+        stream_bronze_ingest(spark, data, out)
+        silver = stream_silver_enrichment(spark, add_rows(out, airports=[]), out)
+    assert tuples(silver.select("month", "flights")) == [(3, 1), (4, 1)]
+
+
 def test_streamed_silver_has_all_columns_and_is_partitioned(spark, inbox, out):
     stream_silver_enrichment(spark, add_rows(inbox, flights=[flight()], airports=[]), out)
     assert set(spark.read.parquet(str(out / "silver")).columns) == set(SILVER_COLUMNS)
