@@ -1,6 +1,6 @@
-"""Audits that count what is missing, repeated, late or contradictory. None of them changes any data."""
+"""Audits that count what is missing, repeated or contradictory. None of them changes any data."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import MINUTES_PER_DAY, is_valid_clock, valid_minutes
@@ -13,7 +13,7 @@ from skyledger.operators.features import having
 from skyledger.operators.gold import REPORTED_CAUSES
 from skyledger.operators.keys import number_duplicates
 from skyledger.operators.profiles import column_profile
-from skyledger.schemas import DELIVERY, FLIGHT_KEY, FLIGHT_MONTH
+from skyledger.schemas import DELIVERY, FLIGHT_KEY
 from skyledger.sources.tables import read_flights, read_table
 
 MINUTE_TOLERANCE = 0.001
@@ -132,23 +132,3 @@ def route_distance_audit(spark: SparkSession, data_dir: str, tolerance: float =
             sum_or_zero(F.when(is_suspect, rows)).alias("suspect_distance"),
         )
     )
-
-
-def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each flight month fills up over later deliveries, and so when its figures can be trusted."""
-    lag = F.expr("(year - flight_year) * 12 + month - flight_month")
-    month = Window.partitionBy(*FLIGHT_MONTH)
-    known = F.sum("new_flights").over(month.orderBy("lag_months"))
-    return (
-        having(read_flights(spark, data_dir), "flightdate")
-        .groupBy(*FLIGHT_KEY, lag.alias("lag_months"))
-        .count()
-        .withColumn("first_lag", F.min("lag_months").over(Window.partitionBy(*FLIGHT_KEY)))
-        .withColumns({"flight_year": F.year("flightdate"), "flight_month": F.month("flightdate")})
-        .groupBy(*FLIGHT_MONTH, "lag_months")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count_if(F.col("lag_months") == F.col("first_lag")).alias("new_flights"),
-        )
-        .withColumn("known_share", known / F.sum("new_flights").over(month))
-    )

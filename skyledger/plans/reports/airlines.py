@@ -1,8 +1,9 @@
-"""How airlines compare. Every window here runs over monthly or yearly totals, not over flights."""
+"""How airlines compare. Every window here runs over totals, not over flights."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import valid_minutes
 from skyledger.functions.measures import sum_or_zero
 from skyledger.operators.features import add_cancellation_reason, add_delay_bucket, flown, having
 from skyledger.operators.gold import rank_airlines
@@ -56,6 +57,29 @@ def cancellation_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def cancellation_rebooking_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often a cancelled flight's airline flies the same route later that day, and how long the wait is."""
+    route_day = ("flightdate", *ROUTE, "airline_code")
+    later = Window.partitionBy(*route_day).orderBy(F.desc("leaves")).rowsBetween(Window.unboundedPreceding, -1)
+    wait = F.min(F.when(F.col("is_flown"), F.col("leaves"))).over(later) - F.col("leaves")
+    cancelled = F.col("cancelled")
+    rebooked = F.when(F.isnotnull("wait"), cancelled)
+    return (
+        having(read_flights(spark, data_dir).withColumn("leaves", valid_minutes("crsdeptime")), *route_day, "leaves")
+        .groupBy(*route_day, "leaves")
+        .agg(F.count_if("is_cancelled").alias("cancelled"), F.bool_or(~F.col("is_cancelled")).alias("is_flown"))
+        .withColumn("wait", wait)
+        .where(cancelled > 0)
+        .groupBy(F.year("flightdate").alias("flight_year"), "airline_code")
+        .agg(
+            F.sum(cancelled).alias("cancellations"),
+            sum_or_zero(rebooked).alias("with_later_flight"),
+            (F.sum(cancelled * F.col("wait")) / F.sum(rebooked)).alias("avg_wait_minutes"),
+            F.max("wait").alias("max_wait_minutes"),
+        )
+    )
+
+
 def route_adjusted_airline_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each airline's arrival delay against that of its rivals on the same routes in the same year.
 
