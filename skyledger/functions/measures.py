@@ -15,6 +15,16 @@ def holds(predicate: Column) -> Column:
     return F.coalesce(predicate, F.lit(False))
 
 
+def is_finite(*values: ColumnOrName) -> Column:
+    """Whether all these are real numbers, unlike infinity and NaN, which Spark ranks above it. Null for null."""
+    return reduce(operator.and_, (F.abs(value) < float("inf") for value in values))
+
+
+def finite_or_null(value: ColumnOrName) -> Column:
+    """A number, with infinity and NaN read as missing."""
+    return F.when(is_finite(value), as_column(value))
+
+
 def two_decimals(value: ColumnOrName) -> Column:
     """Round half up to the precision of the Gold tables."""
     return F.round(value, 2)

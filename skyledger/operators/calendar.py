@@ -19,8 +19,8 @@ def number_series(spark: SparkSession, n: int = 100) -> DataFrame:
 
 def date_series(spark: SparkSession, start: dt.date, days: int) -> DataFrame:
     """Column ``full_date`` with ``days`` consecutive dates from ``start``."""
-    offset = (F.col("num") - 1).cast("int")
-    return number_series(spark, days).select(F.date_add(F.lit(start), offset).alias("full_date"))
+    first, offset = F.lit(start.isoformat()).cast("date"), (F.col("num") - 1).cast("int")
+    return number_series(spark, days).select(F.date_add(first, offset).alias("full_date"))
 
 
 def add_calendar_columns(df: DataFrame, date: str = "full_date") -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.measures import finite_or_null, is_finite
 from skyledger.operators.features import having
 from skyledger.operators.learning import add_cluster
 from skyledger.operators.moments import add_outlier_score, least_squares
@@ -28,8 +29,8 @@ def airport_profile_clusters(
     averages = {
         "cancelled_share": F.col("is_cancelled").cast("int"),
         "delayed_share": F.col("is_departure_delayed").cast("int"),
-        "avg_distance": F.col("distance"),
-        "avg_taxi_minutes": F.col("taxiout"),
+        "avg_distance": finite_or_null("distance"),
+        "avg_taxi_minutes": finite_or_null("taxiout"),
     }
     profiles = (
         having(read_flights(spark, data_dir), "origin")
@@ -49,7 +50,7 @@ def unusual_flight_detection(spark: SparkSession, data_dir: str, threshold: floa
     times = ("taxiout", "airtime", "taxiin", "depdelay", "arrdelay")
     flights = (
         having(read_flights(spark, data_dir), *ROUTE)
-        .where(f"abs({' + '.join(times)}) < double('inf')")
+        .where(is_finite(*times))
         .select(*FLIGHT_KEY, *ROUTE, *times)
     )
     measures = {name: F.asinh(F.col(name) / 15) for name in times}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import valid_minutes
 from skyledger.functions.geo import KM_PER_MILE
+from skyledger.functions.measures import is_finite
 from skyledger.operators.airports import add_geography
 from skyledger.operators.execution import broadcast_if_small, materialize_measured
 from skyledger.operators.features import flown, having
@@ -139,7 +140,8 @@ def air_time_model(spark: SparkSession, data_dir: str, split: dt.date = DEFAULT_
     before is taken at its most frequent length and course, which overrules mistyped distances, and adds its
     own mean residual.
     """
-    flights = read_flights(spark, data_dir).where("airtime > 0 AND distance > 0 AND airtime + distance < double('inf')")
+    is_usable = F.expr("airtime > 0 AND distance > 0") & is_finite("airtime", "distance")
+    flights = read_flights(spark, data_dir).where(is_usable)
     training, scoring = _split(_with_course(flights, read_table(spark, data_dir, "airports")), split)
     course = ("miles", "east", "north")
     usual = F.max(F.struct(F.sum("rows").over(Window.partitionBy("route", *course)), *course))

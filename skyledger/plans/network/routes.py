@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import valid_minutes
+from skyledger.functions.measures import is_finite
 from skyledger.operators.execution import materialize, store
 from skyledger.operators.features import flown, having
 from skyledger.operators.graph.communities import communities
@@ -74,7 +75,7 @@ def shortest_route_miles(spark: SparkSession, data_dir: str) -> DataFrame:
     usual = F.min_by("distance", F.struct(-F.col("count"), "distance"))
     routes = materialize(
         _links(spark, data_dir)
-        .where("distance >= 1 AND distance < double('inf')")
+        .where((F.col("distance") >= 1) & is_finite("distance"))
         .groupBy("src", "dst", "distance")
         .count()
         .groupBy("src", "dst")

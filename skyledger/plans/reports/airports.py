@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import hour_of_day, is_valid_clock, valid_minutes
-from skyledger.functions.measures import sum_or_zero
+from skyledger.functions.measures import is_finite, sum_or_zero
 from skyledger.operators.airports import domestic_airports
 from skyledger.operators.execution import materialize
 from skyledger.operators.features import IS_DISRUPTION, disruption_counts, having
@@ -136,7 +136,7 @@ def nearest_alternate_airports(spark: SparkSession, data_dir: str, alternates: i
     )
     airports = materialize(
         domestic_airports(read_table(spark, data_dir, "airports"))
-        .where(F.abs("lat") + F.abs("lon") < float("inf"))
+        .where(is_finite("lat", "lon"))
         .selectExpr("iata AS id", "lat", "lon")
         .join(arrivals, "id", "left")
         .fillna({"alternate_arrivals": 0})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import text_array
 from skyledger.functions.clock import MINUTES_PER_DAY, date_of, hour_of_day, minute_of_day, timeline_minute
-from skyledger.functions.measures import sum_or_zero
+from skyledger.functions.measures import is_finite, sum_or_zero
 from skyledger.operators.airports import domestic_airports, join_origin_airport
 from skyledger.operators.execution import broadcast_if_small
 from skyledger.operators.features import having
@@ -49,8 +49,9 @@ def utc_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the local schedules on one UTC timeline: departures, arrivals and flights under way per hour."""
     zones = _airport_zones(read_table(spark, data_dir, "airports"))
     instant = F.to_utc_timestamp(F.timestamp_seconds(F.col("departure") * 60), F.col("tz"))
+    timed = _scheduled_departures(spark, data_dir).where((F.col("crselapsedtime") > 0) & is_finite("crselapsedtime"))
     hourly = (
-        join_origin_airport(_scheduled_departures(spark, data_dir).where("crselapsedtime > 0"), zones)
+        join_origin_airport(timed, zones)
         .withColumn("leaves", F.unix_seconds(instant) / 60)
         .selectExpr("stack(2, leaves, 1, 0, leaves + crselapsedtime, 0, 1) AS (minute, departures, arrivals)")
         .groupBy((F.floor(F.col("minute") / 60) * 60).alias("start"))
@@ -94,7 +95,7 @@ def taxi_queue_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how taxi-out time grows with the number of aircraft already taxiing when a flight leaves its gate."""
     events = (
         _scheduled_departures(spark, data_dir)
-        .where("taxiout > 0 AND abs(depdelay + taxiout) < double('inf')")
+        .where((F.col("taxiout") > 0) & is_finite("depdelay", "taxiout"))
         .withColumn("off_gate", F.col("departure") + F.col("depdelay"))
         .selectExpr(
             "origin_code",

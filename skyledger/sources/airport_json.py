@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from skyledger.functions.measures import finite_or_null
 from skyledger.schemas import AIRPORTS
 from skyledger.sources.folders import read_documents
 
@@ -29,11 +30,7 @@ def parse_airport_files(files: DataFrame) -> DataFrame:
     objects = files.select(F.explode(_objects("content")).alias("text")).where(F.col("text").startswith("{"))
     airports = objects.select(F.from_json("text", AIRPORTS, _STRICT_JSON).alias("airport"))
     # Spark reads the texts "NaN" and "Infinity" as numbers; here they are text like any other.
-    finite = {
-        field.name: F.when(F.abs(field.name) < float("inf"), F.col(field.name))
-        for field in AIRPORTS
-        if isinstance(field.dataType, DoubleType)
-    }
+    finite = {field.name: finite_or_null(field.name) for field in AIRPORTS if field.dataType == DoubleType()}
     return airports.select("airport.*").withColumns(finite)
 
 

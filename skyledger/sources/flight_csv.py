@@ -54,7 +54,7 @@ def build_bronze(raw: DataFrame, schema: StructType = FLIGHTS) -> DataFrame:
 
 
 def bronze_rows(lines: DataFrame, *lineage: str, schema: StructType = FLIGHTS) -> DataFrame:
-    """Type ``data_lines`` directly, at twice the speed of going through raw rows; ``lineage`` columns follow."""
+    """Type ``data_lines`` without going through raw rows, followed by the ``lineage`` columns asked for."""
     columns = (name if name in DELIVERY else f"flight.{name}" for name in schema.names)
     return lines.withColumn("flight", csv_cells.parse_line("line", schema)).selectExpr(*columns, *lineage)
 
