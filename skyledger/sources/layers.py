@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.functions.measures import sum_or_zero
 from skyledger.operators.execution import broadcast_if_small, materialize, measure, shuffle_partitions, task_count
 from skyledger.operators.keys import first_per_key
 from skyledger.schemas import DELIVERY
@@ -64,11 +63,11 @@ def clustered(df: DataFrame, by: Sequence[str] = DELIVERY) -> DataFrame:
 def clustered_if_needed(scan: DataFrame, by: Sequence[str] = DELIVERY) -> DataFrame:
     """A scan as it is if its layout already suits a partitioned write, and otherwise ``clustered``.
 
-    It suits if it keeps the cluster busy and each task has rows for only a few partitions, as is usual for data
-    that came delivery by delivery. A pass over the partition columns tells, and may save shuffling all others.
+    It suits if it keeps the cluster busy and would not scatter into small files, as is usual for data that came
+    delivery by delivery. A pass over the partition columns tells, and may save shuffling all the others.
     """
-    per_task = scan.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct(*by).alias("files"))
-    layout = measure(per_task, tasks=F.count("*"), files=sum_or_zero("files"))
+    placed = scan.select(F.spark_partition_id().alias("task"), F.xxhash64(F.spark_partition_id(), *by).alias("file"))
+    layout = measure(placed, tasks=F.approx_count_distinct("task"), files=F.approx_count_distinct("file"))
     is_parallel = 2 * layout["tasks"] > task_count(scan.sparkSession)
     has_few_files = layout["files"] <= max(HARMLESS_FILES, MAX_FILES_PER_TASK * layout["tasks"])
     return scan if is_parallel and has_few_files else clustered(scan, by)

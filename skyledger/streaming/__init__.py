@@ -5,5 +5,6 @@ with the same ``out``, it goes on from its checkpoint. With ``every``, such as `
 running and looks for new files at that interval.
 
 Deliveries repeat and correct flights months later, so there are no watermarks and no row is dropped as late.
-State is kept per aircraft or per calendar period, never per flight.
+Spark's state store holds only what is kept per aircraft or per calendar period. What grows with the flights is
+kept in the output table itself.
 """

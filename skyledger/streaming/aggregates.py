@@ -1,7 +1,7 @@
 """Streams that keep figures per airline, airport or aircraft current.
 
-All state is held in Spark's own mergeable aggregates. Rows are combined before the shuffle, and neither their
-order nor the way they are cut into batches affects the result.
+All state consists of mergeable aggregates. Rows are combined before the shuffle, and neither their order nor the
+way they are cut into batches affects the result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import date_of, hour_of_day, minute_of_day, timeline_minute
 from skyledger.functions.dates import year_month_number
-from skyledger.functions.measures import sum_or_zero, two_decimals
+from skyledger.functions.measures import two_decimals
 from skyledger.operators.features import (
     IS_DISRUPTION,
     MIN_DISRUPTED,
@@ -22,7 +22,7 @@ from skyledger.operators.sequences import number_runs
 from skyledger.schemas import DELIVERY, FLIGHT_MONTH
 from skyledger.session import output_folder
 from skyledger.sources.tables import stream_table
-from skyledger.streaming.sinks import upsert_stream
+from skyledger.streaming.sinks import fold_stream, upsert_stream
 
 ALERT_WINDOW_HOURS = 3
 REST_MINUTES = 480
@@ -111,19 +111,18 @@ def stream_aircraft_duty_sessions(
     stream keeps one summary per aircraft and slot in ``out/duty_slots``, and spells are read off neighbouring
     slots. A late row that joins two spells therefore changes one stored row and retracts nothing.
     """
-    slots = (
-        having(flown(_arriving_flights(spark, data_dir)), "tail_number", "departure")
-        .groupBy("tail_number", F.floor(F.col("departure") / REST_MINUTES).alias("slot"))
-        .agg(
-            F.min("departure").alias("first"),
-            F.max("departure").alias("last"),
-            F.count("*").alias("legs"),
-            sum_or_zero("airtime").alias("air_minutes"),
-        )
-        .withColumn("period", year_month_number(date_of(F.col("slot") * REST_MINUTES)))
+    slot = F.floor(F.col("departure") / REST_MINUTES)
+    legs = having(flown(_arriving_flights(spark, data_dir)), "tail_number", "departure").select(
+        "tail_number",
+        slot.alias("slot"),
+        year_month_number(date_of(slot * REST_MINUTES)).alias("period"),
+        F.col("departure").alias("first"),
+        F.col("departure").alias("last"),
+        F.lit(1).cast("bigint").alias("legs"),
+        F.zeroifnull("airtime").alias("air_minutes"),
     )
-    path = f"{output_folder(spark, out)}/duty_slots"
-    stored = upsert_stream(slots, path, ["tail_number", "slot"], ["period"], every)
+    combiners = {"first": F.min, "last": F.max, "legs": F.sum, "air_minutes": F.sum}
+    stored = fold_stream(legs, f"{output_folder(spark, out)}/duty_slots", combiners, ["period"], every)
     spells = number_runs(
         stored, ["tail_number"], "slot", lambda previous: F.col("first") - previous("last") < REST_MINUTES
     )

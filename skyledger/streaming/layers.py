@@ -54,7 +54,7 @@ def stream_flight_deduplication(
     path = f"{output_folder(spark, out)}/passed_flights"
     passed = Ledger(spark, path, FLIGHTS)
 
-    def pass_on(batch: DataFrame) -> None:
+    def pass_on(batch: DataFrame, _batch_id: int) -> None:
         seen = passed.read()
         if passed.steps():
             dates = [date for (date,) in batch.select("flightdate").distinct().collect()]

@@ -1,7 +1,7 @@
 """Continuous loads from the stage into the warehouse."""
 
 import datetime as dt
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ def _load(arrivals: DataFrame, warehouse: Warehouse, phase: str, every: str | No
     # Streams that feed different tables must not share their memory of which files they have seen.
     tables = "-".join(target.table for target in warehouse.targets)
     checkpoint = f"{warehouse.folder}/progress/{phase}/{tables}"
-    run_batches(arrivals, partial(warehouse.load, phase=phase), checkpoint, every)
+    run_batches(arrivals, lambda files, _: warehouse.load(files, phase), checkpoint, every)
 
 
 def backfill(arrivals: DataFrame, warehouse: Warehouse, before: dt.datetime) -> None:

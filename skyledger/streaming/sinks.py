@@ -1,13 +1,18 @@
 """Running a stream into a stored table, exactly once."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from skyledger.operators.execution import store
+from skyledger.schemas import flat_schema
 from skyledger.sources.layers import PartitionedTable, read_layer
 
+_BATCH_ID = flat_schema("batch_id bigint")
+
 
 def _run(writer: DataStreamWriter, checkpoint: str, every: str | None) -> None:
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -19,11 +24,10 @@ def _run(writer: DataStreamWriter, checkpoint: str, every: str | None) -> None:
 
 
 def run_batches(
-    stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, every: str | None = None
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None
 ) -> None:
-    """Pass each micro-batch's new or changed rows to ``handle``. After a stop it may get a batch again."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
-    _run(writer, checkpoint, every)
+    """Pass each micro-batch's new or changed rows and its id to ``handle``. After a stop it may get a batch again."""
+    _run(stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint, every)
 
 
 def append_stream(stream: DataFrame, path: str, by: Sequence[str], every: str | None = None) -> DataFrame:
@@ -40,5 +44,38 @@ def upsert_stream(
     Each row holds a group's whole state so far, which makes it harmless to write a batch twice.
     """
     table = PartitionedTable(aggregates.sparkSession, path, aggregates.schema, by)
-    run_batches(aggregates, partial(table.upsert, keys=keys), f"{path}_progress", every)
+    run_batches(aggregates, lambda changed, _: table.upsert(changed, keys), f"{path}_progress", every)
     return table.read()
+
+
+def fold_stream(
+    rows: DataFrame,
+    path: str,
+    combiners: Mapping[str, Callable[[str], Column]],
+    by: Sequence[str],
+    every: str | None = None,
+) -> DataFrame:
+    """Aggregate a stream into a table that is its own state, for groups too many to keep in a state store.
+
+    ``combiners`` gives each measure an aggregate that also merges its own results, such as ``min`` or ``sum``;
+    the other columns are the key. Rows note their latest ``batch_id``, by which a repeated batch is recognised.
+    """
+    table = PartitionedTable(rows.sparkSession, path, StructType([*rows.schema, *_BATCH_ID]), by)
+    keys = [name for name in rows.columns if name not in combiners]
+    measures = [combine(name).alias(name) for name, combine in {**combiners, "batch_id": F.max}.items()]
+
+    def combined(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*keys).agg(*measures)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        changes = combined(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        if not table.exists():
+            table.replace_partitions(changes)
+            return
+        changes = store(changes)
+        stored = table.read_partitions_of(changes)
+        if stored.where(F.col("batch_id") >= batch_id).isEmpty():
+            table.replace_partitions(combined(stored.unionByName(changes)))
+
+    run_batches(rows, fold, f"{path}_progress", every)
+    return table.read().drop("batch_id")

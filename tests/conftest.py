@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         # Thousands of tiny queries never repay the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         # No result may depend on the session's time zone, so the tests run in an unusual one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -1,6 +1,8 @@
-"""What holds for every job: it agrees with its SQL, copes with empty input and has a plan that scales."""
+"""What holds for every job: it agrees with its SQL, copes with empty input and is documented."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -9,31 +11,52 @@ from tests.support import assert_matches_sql, plan_of
 
 JOBS = all_jobs()
 
+# The jobs that have rows even when their input has none.
+FIXED_ROWS = {
+    "calendar_flight_coverage": 730,
+    "clean_flight_count": 1,
+    "flight_column_profile": 109,
+    "full_refresh_raw_to_warehouse": 8,
+    "landing_zone_profile": 3,
+    "warehouse_bulk_load": 46,
+    "warehouse_load_validation": 4,
+}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The coming rows and plan of each selected job. Small jobs mostly wait, so they run ahead and side by side."""
+
+    def run(name: str, data_dir: str):
+        result = JOBS[name](spark, data_dir)
+        return result.toArrow(), plan_of(result)
+
+    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    cases = sorted((case["tables"], case["name"]) for case in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {(tables, name): pool.submit(run, name, request.getfixturevalue(tables)) for tables, name in cases}
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if equivalent_sql(job)])
-def test_result_equals_the_sql(spark, data, name):
-    result = JOBS[name](spark, data)
-    plan = plan_of(result)
-    assert_matches_sql(result.toArrow(), equivalent_sql(JOBS[name]), data)
+@pytest.mark.parametrize("tables", ["awkward", "sample"])
+def test_result_equals_the_sql(request, runs, tables, name):
+    rows, plan = runs[tables, name].result()
+    assert_matches_sql(rows, equivalent_sql(JOBS[name]), request.getfixturevalue(tables))
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_are_no_error(spark, empty, name):
-    fixed_rows = {
-        "calendar_flight_coverage": 730,
-        "clean_flight_count": 1,
-        "flight_column_profile": 109,
-        "full_refresh_raw_to_warehouse": 8,
-        "landing_zone_profile": 3,
-        "warehouse_bulk_load": 46,
-        "warehouse_load_validation": 4,
-    }
-    assert len(JOBS[name](spark, empty).collect()) == fixed_rows.get(name, 0)
-
-
-def test_every_job_is_described_and_runs_on_defaults():
-    for job in JOBS.values():
+@pytest.mark.parametrize("tables", ["empty"])
+def test_empty_tables_are_no_error(runs, tables, name):
+    rows, _ = runs[tables, name].result()
+    assert len(rows) == FIXED_ROWS.get(name, 0)
+
+
+def test_every_job_is_in_the_catalogue_and_runs_on_defaults():
+    catalogue = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    for name, job in JOBS.items():
         options = list(inspect.signature(job).parameters.values())[2:]
-        assert inspect.getdoc(job)
+        assert f"[`{name}`]" in catalogue
+        assert inspect.getdoc(job).splitlines()[0].replace("``", "`") in catalogue
         assert all(option.default is not option.empty for option in options)
