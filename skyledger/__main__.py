@@ -13,9 +13,15 @@ from skyledger.session import build_session
 def _instant(text: str) -> dt.datetime:
     """An ISO timestamp; UTC unless it names an offset."""
     instant = dt.datetime.fromisoformat(text)
-    return instant if instant.tzinfo else instant.replace(tzinfo=dt.timezone.utc)
+    return instant if instant.tzinfo else instant.replace(tzinfo=dt.UTC)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+# How an option is read, by the type of its default. All others are text.
 _OPTION_KINDS = {
     bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
@@ -25,15 +31,26 @@ _OPTION_KINDS = {
     dt.datetime: {"type": _instant},
 }
 
+# The options that mean the same in every job that has them.
+_SHARED_HELP = {
+    "out": "folder for the stored tables; give it again to resume (default: a new one in spark.checkpoint.dir)",
+    "every": "keep running and look for new files this often, such as '5 minutes' (default: stop when done)",
+    "namespace": "catalog namespace of the warehouse tables (default: derived from the folder)",
+}
+
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
     command.add_argument("--data", required=True, help="folder of the input tables")
     command.add_argument("--save", help="new folder for the result as Parquet; without it, a preview is shown")
+    command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting as NAME=VALUE")
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-        kind = _OPTION_KINDS.get(type(parameter.default), {})
-        option = f"--{name.replace('_', '-')}"
-        command.add_argument(option, default=parameter.default, help="default: %(default)s", **kind)
+        command.add_argument(
+            f"--{name.replace('_', '-')}",
+            default=parameter.default,
+            help=_SHARED_HELP.get(name, "default: %(default)s"),
+            **_OPTION_KINDS.get(type(parameter.default), {}),
+        )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -51,8 +68,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
     options = vars(build_parser().parse_args(arguments))
-    job, data_dir, save = options.pop("job"), options.pop("data"), options.pop("save")
-    result = job(build_session(), data_dir, **options)
+    job, data_dir, save, settings = (options.pop(name) for name in ("job", "data", "save", "conf"))
+    result = job(build_session(settings=dict(settings)), data_dir, **options)
     if save:
         result.write.parquet(save)
     else:

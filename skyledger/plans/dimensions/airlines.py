@@ -15,7 +15,8 @@ from skyledger.operators.quality import require_none
 from skyledger.operators.sequences import join_as_of
 from skyledger.schemas import AIRLINE_DIMENSION
 from skyledger.session import output_folder
-from skyledger.sources.layers import Ledger, write_layer
+from skyledger.sources.layers import write_layer
+from skyledger.sources.ledger import Ledger
 from skyledger.sources.tables import read_flights, read_silver, read_table
 
 DEFAULT_RUN_DATE = dt.date(2023, 1, 1)

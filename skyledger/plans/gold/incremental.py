@@ -8,7 +8,8 @@ from skyledger.operators.gold import route_partials, routes_from_partials
 from skyledger.operators.keys import join_null_safe
 from skyledger.schemas import DELIVERY, ROUTE, ROUTE_TARGET, flat_schema
 from skyledger.session import output_folder
-from skyledger.sources.layers import Ledger, PartitionedTable
+from skyledger.sources.ledger import Ledger
+from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.tables import read_silver
 
 _PARTIALS = flat_schema("""

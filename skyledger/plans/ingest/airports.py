@@ -7,7 +7,8 @@ from skyledger.operators.execution import materialize
 from skyledger.schemas import AIRPORTS
 from skyledger.session import output_folder, run_together
 from skyledger.sources.airport_json import parse_airport_files, unreadable_airport_files
-from skyledger.sources.layers import Ledger, report_problems, write_layer
+from skyledger.sources.layers import report_problems, write_layer
+from skyledger.sources.ledger import Ledger
 from skyledger.sources.tables import read_table
 
 

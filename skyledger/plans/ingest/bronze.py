@@ -12,7 +12,8 @@ from skyledger.sources import flight_csv
 from skyledger.sources.archives import read_zipped_csv, unusable_archives
 from skyledger.sources.folders import file_manifest
 from skyledger.sources.landing import land_by_filename
-from skyledger.sources.layers import Ledger, clustered, report_problems, write_layer
+from skyledger.sources.layers import report_problems, write_layer
+from skyledger.sources.ledger import Ledger
 from skyledger.sources.tables import read_flight_lines, read_table
 
 
@@ -43,7 +44,7 @@ def bronze_strict_validation(spark: SparkSession, data_dir: str, out: str | None
     Returns one verdict per file, with the first line to look at if it was rejected.
     """
     lines = read_table(spark, data_dir, "flight_lines")
-    verdicts = materialize(flight_csv.validate_files(lines))
+    verdicts = materialize(flight_csv.validate_files(spread(lines)))
     accepted = broadcast_if_small(verdicts.where("accepted").select("file_name"))
     flight_csv.load_strictly(lines.join(accepted, "file_name"), f"{output_folder(spark, out)}/strict_bronze")
     return verdicts
@@ -67,7 +68,7 @@ def archives_to_bronze(spark: SparkSession, data_dir: str, out: str | None = Non
     archives = read_table(spark, data_dir, "flight_archives")
     monthly = spread(archives.where(is_delivery("archive_name", "zip")))
     # One task unpacks an archive, but the shuffle shares out the far costlier typing of a large one.
-    lines = clustered(flight_csv.data_lines(read_zipped_csv(monthly), "zip"))
+    lines = flight_csv.in_blocks(flight_csv.data_lines(read_zipped_csv(monthly), "zip"))
     bronze, _ = run_together(
         spark,
         lambda: write_layer(flight_csv.bronze_rows(lines, "file_name"), f"{folder}/bronze", DELIVERY),

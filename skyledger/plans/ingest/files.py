@@ -14,7 +14,7 @@ from skyledger.sources.archives import extract_csv_files
 from skyledger.sources.filesystem import exists
 from skyledger.sources.folders import file_names
 from skyledger.sources.landing import land_by_filename
-from skyledger.sources.layers import Ledger
+from skyledger.sources.ledger import Ledger
 from skyledger.sources.tables import read_csv_lines, read_csv_names, read_table
 
 _UNPACK_REPORT = flat_schema("""

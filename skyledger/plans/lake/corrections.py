@@ -8,7 +8,9 @@ from skyledger.operators.corrections import HAS_FULL_KEY, apply_corrections, cor
 from skyledger.operators.execution import broadcast_if_small
 from skyledger.schemas import DELIVERY, flat_schema
 from skyledger.session import output_folder, run_together
-from skyledger.sources.layers import Ledger, PartitionedTable, clustered, overwrite_partitions
+from skyledger.sources.layers import clustered, overwrite_partitions
+from skyledger.sources.ledger import Ledger
+from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.tables import read_table
 
 _DELIVERY_LOG = flat_schema("""

@@ -9,7 +9,8 @@ from skyledger.operators.keys import add_copy_counts, drop_repeats, repeated_key
 from skyledger.operators.silver import build_silver
 from skyledger.schemas import DELIVERY, FLIGHT_KEY, FLIGHTS
 from skyledger.session import output_folder
-from skyledger.sources.layers import PartitionedTable, clustered_if_needed, write_layer
+from skyledger.sources.layers import clustered_if_needed, write_layer
+from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.tables import read_table
 
 
@@ -20,9 +21,7 @@ def silver_flights_build(spark: SparkSession, data_dir: str, out: str | None = N
     return write_layer(silver, f"{output_folder(spark, out)}/silver", DELIVERY)
 
 
-def flights_year_extract(
-    spark: SparkSession, data_dir: str, out: str | None = None, year: int = 2021
-) -> DataFrame:
+def flights_year_extract(spark: SparkSession, data_dir: str, out: str | None = None, year: int = 2021) -> DataFrame:
     """Copy one year's deliveries to ``out/flights_<year>`` and say which flight dates each month holds."""
     flights = filter_year(read_table(spark, data_dir, "flights"), year)
     extract = write_layer(flights, f"{output_folder(spark, out)}/flights_{year}")

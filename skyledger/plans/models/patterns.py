@@ -48,11 +48,7 @@ def unusual_flight_detection(spark: SparkSession, data_dir: str, threshold: floa
     log-like scale, since their long tails would otherwise mark every ordinary bad day as unusual.
     """
     times = ("taxiout", "airtime", "taxiin", "depdelay", "arrdelay")
-    flights = (
-        having(read_flights(spark, data_dir), *ROUTE)
-        .where(is_finite(*times))
-        .select(*FLIGHT_KEY, *ROUTE, *times)
-    )
+    flights = having(read_flights(spark, data_dir), *ROUTE).where(is_finite(*times)).select(*FLIGHT_KEY, *ROUTE, *times)
     measures = {name: F.asinh(F.col(name) / 15) for name in times}
     scored = add_outlier_score(flights, ROUTE, measures, PRIOR_FLIGHTS)
     return scored.drop(*ROUTE).withColumn("is_unusual", F.col("score") > threshold)

@@ -113,9 +113,7 @@ def diversion_airport_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_flights(spark, data_dir)
         .where(" OR ".join(f"div{n}airport IS NOT NULL" for n in DIVERSION_SLOTS))
-        .selectExpr(
-            "destination_code", f"stack({len(DIVERSION_SLOTS)}, {slots}) AS (slot, airport, takeoff, minutes)"
-        )
+        .selectExpr("destination_code", f"stack({len(DIVERSION_SLOTS)}, {slots}) AS (slot, airport, takeoff, minutes)")
         .where("airport IS NOT NULL")
         .groupBy("destination_code", F.upper("airport").alias("diversion_code"))
         .agg(
@@ -154,9 +152,7 @@ def nearest_alternate_airports(spark: SparkSession, data_dir: str, alternates: i
     )
 
 
-def airport_delay_quantiles_approx(
-    spark: SparkSession, data_dir: str, accuracy: int = QUANTILE_ACCURACY
-) -> DataFrame:
+def airport_delay_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Estimate the typical and the worst departure delays per airport and year, from one sketch each."""
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("depdelay", [percent / 100 for percent in percents], accuracy)

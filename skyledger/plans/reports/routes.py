@@ -34,9 +34,7 @@ def route_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(comparable_years, "flight_year", "left_semi")
         .withColumn("status", status)
         .fillna(0, ["flights", "prior_flights"])
-        .select(
-            "flight_year", *ROUTE, "status", "flights", "prior_flights", "on_time_share", "prior_on_time_share"
-        )
+        .select("flight_year", *ROUTE, "status", "flights", "prior_flights", "on_time_share", "prior_on_time_share")
     )
 
 

@@ -9,7 +9,8 @@ from skyledger.operators.execution import materialize
 from skyledger.operators.profiles import column_profile
 from skyledger.schemas import GOLD_TARGETS, ROUTE_TARGET
 from skyledger.session import output_folder
-from skyledger.sources.layers import Ledger, read_layer, write_layer
+from skyledger.sources.layers import read_layer, write_layer
+from skyledger.sources.ledger import Ledger
 from skyledger.sources.staged_parquet import decode_files, rows_for
 from skyledger.sources.tables import read_table
 from skyledger.sources.warehouse import (

@@ -41,9 +41,7 @@ _DAMAGE = (
 )
 
 _STATUS = flat_schema("archive_name string, status string")
-_UNPACKED = flat_schema(
-    "archive_name string, status string, member_name string, size_bytes bigint, row_count bigint"
-)
+_UNPACKED = flat_schema("archive_name string, status string, member_name string, size_bytes bigint, row_count bigint")
 
 
 class _Opened(NamedTuple):
@@ -90,9 +88,7 @@ def unusable_archives(archives: DataFrame) -> DataFrame:
         found = [{"archive_name": name, "status": _open(content).status} for name, content in _rows(batches)]
         yield pa.RecordBatch.from_pylist(found, schema)
 
-    return archives.select("archive_name", "content").mapInArrow(inspect, _STATUS).where(
-        F.col("status") != EXTRACTED
-    )
+    return archives.select("archive_name", "content").mapInArrow(inspect, _STATUS).where(F.col("status") != EXTRACTED)
 
 
 def read_zipped_csv(archives: DataFrame) -> DataFrame:

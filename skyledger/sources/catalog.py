@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.schemas import AIRLINE_DIMENSION, GOLD_TARGETS
-from skyledger.sources.filesystem import children, qualified
+from skyledger.sources.filesystem import children, make_folder, qualified
 
 WAREHOUSE_SCHEMAS = {
     **{target.table: target.schema for target in GOLD_TARGETS},
@@ -34,14 +34,12 @@ def create_tables(
 ) -> None:
     """Declare a namespace and its typed tables in ``folder``. Rows that are already stored there stay."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_text(qualified(spark, folder))}")
-    partitioning = f"PARTITIONED BY ({', '.join(by)})" if by else ""
+    layout = f"PARTITIONED BY ({', '.join(by)})" if by else ""
     for name, schema in schemas.items():
         table, location = f"{namespace}.{name}", qualified(spark, f"{folder}/{name}")
         columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {partitioning} "
-            f"LOCATION {_text(location)}"
-        )
+        make_folder(spark, location)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {layout} LOCATION {_text(location)}")
         if by and children(spark, location):
             spark.catalog.recoverPartitions(table)
 

@@ -14,6 +14,9 @@ from typing import BinaryIO
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+# The file by which Spark marks a folder as completely written.
+SUCCESS_MARKER = "_SUCCESS"
+
 # Characters that would turn a name into a path or an escape, or hide the file from Spark's readers.
 _MISREAD = re.compile(r"^[._]|[/\\:%\x00]")
 
@@ -71,6 +74,8 @@ def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     system, located = _resolve(spark, folder)
     system.mkdirs(located)
     yield folder
+    # The marker goes first, so that a folder whose removal is cut short does not pass for a complete one.
+    system.delete(located.suffix(f"/{SUCCESS_MARKER}"), False)
     system.delete(located, True)
 
 

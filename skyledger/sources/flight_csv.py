@@ -4,6 +4,8 @@ Raw rows hold every cell as text; Bronze rows are typed. In both, ``year`` and `
 delivery, in place of the flight's own.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +19,7 @@ from skyledger.sources.layers import clustered, overwrite_partitions
 RAW_COLUMNS = (*FLIGHTS.names, csv_cells.TRAILING_CELL)
 FLIGHT_NUMBER = "flight_number_reporting_airline"
 IS_DATA_LINE = "line_no > 1 AND line != ''"
+LINES_PER_BLOCK = 50_000
 
 
 def delivered(lines: DataFrame, extension: str = "csv") -> DataFrame:
@@ -29,6 +32,15 @@ def data_lines(lines: DataFrame, extension: str = "csv") -> DataFrame:
     return delivered(lines.where(IS_DATA_LINE), extension)
 
 
+def in_blocks(lines: DataFrame, by: Sequence[str] = DELIVERY) -> DataFrame:
+    """Cluster numbered lines for a partitioned write, with each long file cut into blocks for separate tasks.
+
+    Spark splits by bytes alone, and typing a line costs far more than its compressed size suggests.
+    """
+    blocks = lines.withColumn("block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
+    return clustered(blocks, [*by, "block"]).drop("block")
+
+
 def read_data_lines(spark: SparkSession, folder: str, streaming: bool = False, **options: str) -> DataFrame:
     """The ``data_lines`` of the files anywhere below a folder, in one pass and therefore without numbers."""
     return delivered(read_lines_after_header(spark, folder, streaming, **options).where("line != ''"))
@@ -101,5 +113,5 @@ def read_flights_strict(spark: SparkSession, folder: str, schema: StructType = F
 
 def load_strictly(lines: DataFrame, path: str) -> None:
     """Store files as Bronze, each replacing its earlier load. One malformed line fails the whole load."""
-    checked = _failing_on_malformed(clustered(data_lines(lines), ["file_name"]), FLIGHTS)
+    checked = _failing_on_malformed(in_blocks(data_lines(lines), ["file_name"]), FLIGHTS)
     overwrite_partitions(bronze_rows(checked, "file_name"), path, [*DELIVERY, "file_name"])

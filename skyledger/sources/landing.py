@@ -97,6 +97,4 @@ def _join_pieces(pieces: DataFrame, scratch_uri: str, landing_uri: str) -> DataF
 
     # The piece records are tiny, so without a set task count Spark would give all the copying to one task.
     by_file = pieces.repartition(task_count(pieces.sparkSession), "file_name")
-    return by_file.withColumn("folder", landing_folder("file_name")).groupBy("file_name").applyInArrow(
-        join, _LANDED
-    )
+    return by_file.withColumn("folder", landing_folder("file_name")).groupBy("file_name").applyInArrow(join, _LANDED)

@@ -1,17 +1,15 @@
-"""Stored layers: whole-table overwrites, numbered steps, and partitions replaced in place."""
+"""Stored layers: reading them, overwriting them, and arranging rows for a partitioned write."""
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.execution import broadcast_if_small, materialize, measure, shuffle_partitions, task_count
-from skyledger.operators.keys import first_per_key
+from skyledger.operators.execution import measure, shuffle_partitions, task_count
 from skyledger.schemas import DELIVERY
-from skyledger.sources.filesystem import children, exists, touch, work_folder
+from skyledger.sources.filesystem import SUCCESS_MARKER, exists
 
 log = logging.getLogger(__name__)
 
@@ -19,13 +17,15 @@ log = logging.getLogger(__name__)
 HARMLESS_FILES = 1000
 MAX_FILES_PER_TASK = 8
 
+# A few dozen months would hash unevenly to a handful of partitions. Spark merges these finer ones by size.
 _FINE_PARTITIONS = 128
+
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to this folder has finished."""
-    return exists(spark, f"{path}/_SUCCESS")
+    return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -55,22 +55,24 @@ def report_problems(problems: DataFrame, path: str) -> None:
 
 def clustered(df: DataFrame, by: Sequence[str] = DELIVERY) -> DataFrame:
     """Bring each partition's rows together for few, large files. Spark splits a hot one over many tasks."""
-    spark = df.sparkSession
-    # There are only a few dozen months. Hashed straight to as few partitions as cores, they would be spread unevenly.
-    return df.hint("rebalance", max(shuffle_partitions(spark), _FINE_PARTITIONS), *by)
+    return df.hint("rebalance", max(shuffle_partitions(df.sparkSession), _FINE_PARTITIONS), *by)
 
 
-def clustered_if_needed(scan: DataFrame, by: Sequence[str] = DELIVERY) -> DataFrame:
-    """A scan as it is if its layout already suits a partitioned write, and otherwise ``clustered``.
+def is_clustered(scan: DataFrame, by: Sequence[str] = DELIVERY) -> bool:
+    """Whether a scan's layout already suits a partitioned write, as is usual for data that came in deliveries.
 
-    It suits if it keeps the cluster busy and would not scatter into small files, as is usual for data that came
-    delivery by delivery. A pass over the partition columns tells, and may save shuffling all the others.
+    It suits if it keeps the cluster busy and would not scatter into small files. A pass over the partition
+    columns tells, and may save shuffling all the others.
     """
     placed = scan.select(F.spark_partition_id().alias("task"), F.xxhash64(F.spark_partition_id(), *by).alias("file"))
     layout = measure(placed, tasks=F.approx_count_distinct("task"), files=F.approx_count_distinct("file"))
     is_parallel = 2 * layout["tasks"] > task_count(scan.sparkSession)
-    has_few_files = layout["files"] <= max(HARMLESS_FILES, MAX_FILES_PER_TASK * layout["tasks"])
-    return scan if is_parallel and has_few_files else clustered(scan, by)
+    return is_parallel and layout["files"] <= max(HARMLESS_FILES, MAX_FILES_PER_TASK * layout["tasks"])
+
+
+def clustered_if_needed(scan: DataFrame, by: Sequence[str] = DELIVERY) -> DataFrame:
+    """A scan made ready for a partitioned write, without a shuffle where that can be spared."""
+    return scan if is_clustered(scan, by) else clustered(scan, by)
 
 
 def write_partitioned(
@@ -83,137 +85,3 @@ def write_partitioned(
 def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Replace the partitions for which ``df`` has rows. If the write fails, nothing is replaced."""
     df.write.save(path, "parquet", "overwrite", list(by), partitionOverwriteMode="dynamic")
-
-
-@dataclass(frozen=True)
-class Ledger:
-    """Numbered Parquet folders under one path, of which only the completely written ones count.
-
-    Read together they are an append-only table; read by the latest, a table replaced in one step. Either
-    way a stopped write changes nothing that readers see, and the next write takes over its number.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-
-    def steps(self) -> list[int]:
-        """The numbers of the finished steps."""
-        steps = sorted(int(name) for name in children(self.spark, self.path) if name.isdigit())
-        return steps if steps and is_complete(self.spark, self._folder(steps[-1])) else steps[:-1]
-
-    def next_step(self) -> int:
-        """The number that the next ``append`` takes."""
-        return max(self.steps(), default=-1) + 1
-
-    def append(self, df: DataFrame) -> DataFrame:
-        """Store the next step, in the ledger's columns and types, and return its rows."""
-        return write_layer(df.selectExpr(*self.schema.names).to(self.schema), self._folder(self.next_step()))
-
-    def write_ahead(self, plan: Callable[[], DataFrame], apply: Callable[[DataFrame], None]) -> None:
-        """Store ``plan()`` as the next step and then ``apply`` its rows to something else.
-
-        If an earlier call stopped while applying, its step is applied again first, so ``apply`` must be
-        harmless to repeat.
-        """
-        self._apply_latest(apply)
-        self.append(plan())
-        self._apply_latest(apply)
-
-    def without_recorded(self, df: DataFrame, *keys: str) -> DataFrame:
-        """The rows of ``df`` whose ``keys`` occur in no step."""
-        if not self.steps():
-            return df
-        recorded = broadcast_if_small(self.read().select(*keys).distinct())
-        return df.join(recorded, list(keys), "left_anti").selectExpr(*df.columns)
-
-    def read(self) -> DataFrame:
-        """The rows of all steps."""
-        return self._read(self.steps())
-
-    def latest(self) -> DataFrame:
-        """The rows of the last step."""
-        return self._read(self.steps()[-1:])
-
-    def _apply_latest(self, apply: Callable[[DataFrame], None]) -> None:
-        for step in self.steps()[-1:]:
-            marker = f"{self._folder(step)}/_APPLIED"
-            if not exists(self.spark, marker):
-                apply(self._read([step]))
-                touch(self.spark, marker)
-
-    def _read(self, steps: list[int]) -> DataFrame:
-        if not steps:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, steps))
-
-    def _folder(self, step: int) -> str:
-        return f"{self.path}/{step:08d}"
-
-
-@dataclass(frozen=True)
-class PartitionedTable:
-    """A partitioned Parquet table with one writer, changed by rewriting only the partitions concerned.
-
-    Spark swaps partitions one at a time, so a stop in between could lose rows that exist nowhere else. New
-    partitions are therefore first written to a side folder, from which an interrupted swap is finished when
-    the table is next read.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-    by: Sequence[str]
-
-    def exists(self) -> bool:
-        """Whether the first write has finished."""
-        return is_complete(self.spark, self.path)
-
-    def read(self) -> DataFrame:
-        """All rows; none before the first write."""
-        if not self.exists():
-            return empty_table(self.spark, self.schema)
-        self._finish_interrupted_swaps()
-        return read_layer(self.spark, self.path, self.schema)
-
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall in. Only the partition names are collected."""
-        if not self.exists():
-            return self.read()
-        partition = F.to_json(F.struct(*self.by))
-        touched = [name for (name,) in rows.select(*self.by).distinct().select(partition).collect()]
-        return self.read().where(partition.isin(touched))
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions for which there are ``rows``. These may be computed from the table itself."""
-        if not self.exists():
-            write_partitioned(rows, self.path, self.by)
-            return
-        self._finish_interrupted_swaps()
-        with work_folder(self.spark, self._swaps) as folder:
-            write_layer(clustered(rows, self.by), folder)
-            self._swap_in(folder)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace rows by key, where the key decides the partition. Repeating it is harmless."""
-        if not self.exists():
-            self.replace_partitions(changes)
-            return
-        changes = materialize(changes)
-        stored = self.read_partitions_of(changes).withColumn("_stored", F.lit(True))
-        rows = stored.unionByName(changes.withColumn("_stored", F.lit(False)))
-        self.replace_partitions(first_per_key(rows, keys, ["_stored"]).drop("_stored"))
-
-    @property
-    def _swaps(self) -> str:
-        return f"{self.path}/_swaps"
-
-    def _swap_in(self, folder: str) -> None:
-        overwrite_partitions(read_layer(self.spark, folder, self.schema), self.path, self.by)
-        touch(self.spark, f"{folder}/_SWAPPED")
-
-    def _finish_interrupted_swaps(self) -> None:
-        for name in children(self.spark, self._swaps):
-            folder = f"{self._swaps}/{name}"
-            if is_complete(self.spark, folder) and not exists(self.spark, f"{folder}/_SWAPPED"):
-                self._swap_in(folder)

@@ -31,9 +31,7 @@ def data_files(staged: DataFrame, targets: Sequence[GoldTarget] = GOLD_TARGETS)
     return routed.where(F.col("table_name").isin([target.table for target in targets]))
 
 
-def decode_files(
-    files: DataFrame, targets: Sequence[GoldTarget] = GOLD_TARGETS, with_rows: bool = True
-) -> DataFrame:
+def decode_files(files: DataFrame, targets: Sequence[GoldTarget] = GOLD_TARGETS, with_rows: bool = True) -> DataFrame:
     """Decode ``data_files`` in one pass. Take the result apart with ``rows_for`` and ``outcomes``."""
     values = {field.name: field for target in targets for field in target.schema if with_rows}
     result = T.StructType([*_FILE, *_OUTCOME, T.StructField("row_index", T.LongType()), *values.values()])

@@ -14,8 +14,8 @@ from skyledger.operators.features import describe_flights
 from skyledger.operators.silver import silver_features
 from skyledger.sources import folders
 from skyledger.sources.filesystem import exists
-from skyledger.sources.flight_csv import IS_DATA_LINE, data_lines, delivered, read_data_lines
-from skyledger.sources.layers import clustered, clustered_if_needed, read_layer
+from skyledger.sources.flight_csv import data_lines, delivered, in_blocks, read_data_lines
+from skyledger.sources.layers import is_clustered, read_layer
 
 INPUT_SCHEMAS = {
     "flights": schemas.FLIGHTS,
@@ -99,14 +99,15 @@ def read_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``data_lines`` of the monthly CSV files, arranged so that each task has few deliveries to write."""
     if folder := _stand_in(spark, data_dir, "flight_lines"):
         return read_data_lines(spark, folder)
-    return clustered_if_needed(delivered(read_table(spark, data_dir, "flight_lines"))).where(IS_DATA_LINE)
+    lines = read_table(spark, data_dir, "flight_lines")
+    return data_lines(lines) if is_clustered(delivered(lines)) else in_blocks(data_lines(lines))
 
 
 def stream_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``read_flight_lines``, but as a stream of the files that arrive."""
     if folder := _stand_in(spark, data_dir, "flight_lines"):
         return read_data_lines(spark, folder, streaming=True, **_stream_options(spark))
-    return clustered(data_lines(stream_table(spark, data_dir, "flight_lines")))
+    return in_blocks(data_lines(stream_table(spark, data_dir, "flight_lines")))
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,12 @@ from skyledger.operators.execution import spread
 from skyledger.schemas import GOLD_TARGETS, GoldTarget, flat_schema
 from skyledger.session import run_together
 from skyledger.sources.catalog import create_tables, namespace_for
-from skyledger.sources.layers import Ledger
+from skyledger.sources.ledger import Ledger
 from skyledger.sources.staged_parquet import data_files, decode_files, inspect_files, outcomes, rows_for
 
 log = logging.getLogger(__name__)
 
-DEFAULT_CUT_OFF = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
+DEFAULT_CUT_OFF = dt.datetime(2022, 1, 1, tzinfo=dt.UTC)
 
 _LINEAGE = flat_schema("source_path string, load_phase string, load_id int")
 LOAD_LOG = flat_schema("path string, table_name string, status string, rows_loaded bigint, error string")

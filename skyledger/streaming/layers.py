@@ -8,7 +8,7 @@ from skyledger.operators.silver import build_silver
 from skyledger.schemas import DELIVERY, FLIGHT_KEY, FLIGHTS
 from skyledger.session import output_folder
 from skyledger.sources.flight_csv import bronze_rows
-from skyledger.sources.layers import Ledger
+from skyledger.sources.ledger import Ledger
 from skyledger.sources.tables import read_table, stream_flight_lines, stream_table
 from skyledger.streaming.sinks import append_stream, run_batches
 

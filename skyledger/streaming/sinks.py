@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from skyledger.operators.execution import store
 from skyledger.schemas import flat_schema
-from skyledger.sources.layers import PartitionedTable, read_layer
+from skyledger.sources.layers import read_layer
+from skyledger.sources.partitioned import PartitionedTable
 
 _BATCH_ID = flat_schema("batch_id bigint")
 
@@ -44,7 +45,12 @@ def upsert_stream(
     Each row holds a group's whole state so far, which makes it harmless to write a batch twice.
     """
     table = PartitionedTable(aggregates.sparkSession, path, aggregates.schema, by)
-    run_batches(aggregates, lambda changed, _: table.upsert(changed, keys), f"{path}_progress", every)
+
+    def upsert(changed: DataFrame, _batch_id: int) -> None:
+        # A stateful stream runs without adaptive execution, so each of its tasks would write to every partition.
+        table.upsert(changed.repartition(*by), keys)
+
+    run_batches(aggregates, upsert, f"{path}_progress", every)
     return table.read()
 
 

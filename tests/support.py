@@ -41,7 +41,9 @@ def add_rows(data_dir: Path, **tables: Iterable[dict]) -> str:
         folder = data_dir / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_SCHEMAS[name]))
-        pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+        # A running stream must never see half a file.
+        pq.write_table(table, folder / ".draft")
+        (folder / ".draft").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
     return str(data_dir)
 
 

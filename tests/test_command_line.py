@@ -17,13 +17,14 @@ def test_the_help_lists_every_job():
 
 def test_options_get_the_types_of_their_defaults():
     assert parse("pending_months --months 4 5").months == [4, 5]
+    assert parse("pending_months --conf a.b=x=1 --conf c=2").conf == [("a.b", "x=1"), ("c", "2")]
     assert parse("airline_dimension_scd2_merge --run-date 2024-02-29").run_date == day("2024-02-29")
     assert parse("airline_dimension_scd2_merge --null-safe").null_safe is True
     assert parse("warehouse_ingest_status --cut-off 2022-03-01").cut_off == dt.datetime(2022, 3, 1, tzinfo=dt.UTC)
 
 
 def test_a_result_is_saved_or_shown(spark, inbox, out, monkeypatch, capsys):
-    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    monkeypatch.setattr(command_line, "build_session", lambda settings: spark)
     arguments = ["clean_flight_count", "--data", add_rows(inbox, flights=[flight(), flight(cancelled=1.0)])]
     command_line.main([*arguments, "--save", str(out)])
     assert stored_rows(out) == [{"total_flights": 2, "clean_flights": 1}]

@@ -9,8 +9,9 @@ from skyledger.plans.gold.tables import gold_annual_route_performance
 from skyledger.plans.lake.corrections import flight_corrections_upsert
 from skyledger.plans.lake.tables import deduplicate_flights, flights_year_extract, month_partition_reload
 from skyledger.schemas import FLIGHT_KEY, FLIGHTS, ROUTE_TARGET
-from skyledger.sources import layers
-from skyledger.sources.layers import Ledger, PartitionedTable
+from skyledger.sources import partitioned
+from skyledger.sources.ledger import Ledger
+from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.tables import read_silver
 from tests.support import (
     add_rows,
@@ -51,7 +52,7 @@ def test_the_same_rows_survive_when_repeats_are_too_many_to_broadcast(spark, awk
 
 def test_a_reload_leaves_the_files_of_other_months_alone(spark, inbox, out):
     data = add_rows(inbox, flights=[flight(), flight(), flight(month=4), flight(month=4), flight(month=4, dest=None)])
-    with stopped_at(layers, "overwrite_partitions"):
+    with stopped_at(partitioned, "overwrite_partitions"):
         month_partition_reload(spark, data, out)
     march = data_files(out / "flights/year=2021/month=3")
     for _ in range(2):
@@ -59,11 +60,22 @@ def test_a_reload_leaves_the_files_of_other_months_alone(spark, inbox, out):
     assert data_files(out / "flights/year=2021/month=3") == march
 
 
+def test_a_swap_that_stops_with_a_partition_gone_is_finished_on_the_next_read(spark, out):
+    rows = spark.createDataFrame([("a", 1, 1), ("b", 1, 1), ("c", 1, 2)], "key string, value int, part int")
+    table = PartitionedTable(spark, str(out), rows.schema, ["part"])
+    table.upsert(rows, ["key"])
+    with stopped_at(partitioned, "overwrite_partitions"):
+        table.upsert(spark.createDataFrame([("a", 2, 1)], rows.schema), ["key"])
+    for file in (out / "part=1").iterdir():
+        file.unlink()
+    assert tuples(table.read()) == [("a", 2, 1), ("b", 1, 1), ("c", 1, 2)]
+
+
 def nulls_lowest(row: dict, *names: str) -> list:
     return [(row[name] is not None, row[name] or 0) for name in names]
 
 
-@pytest.mark.parametrize("stop", [(Ledger, "append"), (PartitionedTable, "replace_partitions"), (layers, "touch")])
+@pytest.mark.parametrize("stop", [(Ledger, "append"), (PartitionedTable, "replace_partitions"), (partitioned, "touch")])
 def test_corrections_in_two_runs_with_a_stop_equal_one_run(spark, awkward, inbox, out, stop):
     rows = sample_rows(awkward, "flights")
     flight_corrections_upsert(spark, add_rows(inbox, flights=grouped(rows, "year")[2021,]), out)

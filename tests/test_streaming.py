@@ -1,11 +1,14 @@
 """Streams give the same result whatever the order, the batch sizes and the restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skyledger.jobs import equivalent_sql
 from skyledger.schemas import FLIGHT_KEY, FLIGHTS, SILVER_COLUMNS
-from skyledger.sources import layers
-from skyledger.sources.layers import Ledger
+from skyledger.sources import partitioned
+from skyledger.sources.ledger import Ledger
 from skyledger.sources.tables import BATCH_SIZE_SETTING
 from skyledger.streaming.aggregates import (
     stream_aircraft_duty_sessions,
@@ -63,12 +66,30 @@ def test_waves_restarts_and_a_replayed_batch_change_nothing(spark, awkward, inbo
 def test_a_stop_inside_an_upsert_counts_nothing_twice(spark, inbox, out):
     stream_monthly_airline_kpi(spark, add_rows(inbox, flights=[flight(), flight(flightdate=None)]), out)
     data = add_rows(inbox, flights=[flight(flightdate=None)])
-    with stopped_at(layers, "touch"):
+    with stopped_at(partitioned, "touch"):
         stream_monthly_airline_kpi(spark, data, out)
     figures = stream_monthly_airline_kpi(spark, data, out)
     assert tuples(figures.select("flight_year", "total_flights")) == [(None, 2), (2021, 1)]
 
 
+def test_a_running_stream_takes_in_new_files_until_it_is_stopped(spark, inbox, out):
+    data = add_rows(inbox, flights=[flight()])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_monthly_airline_kpi, spark, data, out, every="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_rows(inbox, flights=[flight(), flight()])
+            # The first wait may be ended by a look at the folder that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(running.result().select("total_flights")) == [(3,)]
+
+
 def test_csv_files_are_picked_up_from_a_plain_folder(spark, inbox, out):
     for feed in "ab":
         data = add_files(inbox, {f"flight_lines/{feed}1987_present_2021_3.csv": csv_file(csv_line(), "", " ")})

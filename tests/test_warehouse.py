@@ -11,7 +11,7 @@ from skyledger.plans.warehouse.loads import (
 from skyledger.plans.warehouse.stage import stage_schema_drift
 from skyledger.schemas import GOLD_TARGETS, ROUTE_TARGET
 from skyledger.sources import catalog
-from skyledger.sources.layers import Ledger
+from skyledger.sources.ledger import Ledger
 from skyledger.sources.tables import read_table
 from skyledger.sources.warehouse import Warehouse, validate_loads
 from skyledger.streaming.pipes import CONTROL_COLUMNS, warehouse_auto_ingest, warehouse_backfill_and_resume
