@@ -34,8 +34,14 @@ def _stage(spark: SparkSession, data_dir: str, run_date: dt.date) -> DataFrame:
 def airline_dimension_initial_load(
     spark: SparkSession, data_dir: str, out: str | None = None, run_date: dt.date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Create ``out/airline_dimension`` with one open version for each airline in the monthly Gold table."""
-    return _dimension(spark, out).append(scd2.scd2_initial(_stage(spark, data_dir, run_date), run_date))
+    """Create ``out/airline_dimension`` with one open version for each airline in the monthly Gold table.
+
+    A dimension that is already there is left as it is, so a rerun cannot replace the history of later merges.
+    """
+    dimension = _dimension(spark, out)
+    if not dimension.steps():
+        dimension.append(scd2.scd2_initial(_stage(spark, data_dir, run_date), run_date))
+    return dimension.latest()
 
 
 def airline_dimension_scd2_merge(

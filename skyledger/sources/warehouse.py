@@ -15,6 +15,8 @@ from skyledger.operators.execution import spread
 from skyledger.schemas import GOLD_TARGETS, GoldTarget, flat_schema
 from skyledger.session import run_together
 from skyledger.sources.catalog import create_tables, namespace_for
+from skyledger.sources.filesystem import exists
+from skyledger.sources.layers import empty_table, write_layer
 from skyledger.sources.ledger import Ledger
 from skyledger.sources.staged_parquet import data_files, decode_files, inspect_files, outcomes, rows_for
 
@@ -68,6 +70,7 @@ class Warehouse:
     def load(self, staged: DataFrame, phase: str) -> None:
         """Append, by column name, the data files among ``staged`` that no earlier load has handled."""
         load_id = self.load_log.next_step()
+        self._blank_leftovers(load_id)
         decoded = decode_files(unhandled_files(staged, self.load_log, self.targets), self.targets).persist()
         try:
             inserts = (partial(self._insert, decoded, target, phase, load_id) for target in self.targets)
@@ -76,6 +79,13 @@ class Warehouse:
         finally:
             decoded.unpersist()
 
+    def _blank_leftovers(self, load_id: int) -> None:
+        """A stopped load of the same number may have filled tables that this one does not overwrite."""
+        for target in GOLD_TARGETS:
+            partition = f"{self.folder}/{target.table}/load_id={load_id}"
+            if target not in self.targets and exists(self.spark, partition):
+                write_layer(empty_table(self.spark, target.schema), partition)
+
     def _insert(self, decoded: DataFrame, target: GoldTarget, phase: str, load_id: int) -> None:
         rows = rows_for(decoded, target).select(*target.schema.names, "path", F.lit(phase).alias("phase"))
         decoded.sparkSession.sql(

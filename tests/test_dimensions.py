@@ -81,9 +81,8 @@ def test_the_stored_dimension_survives_a_half_written_merge_and_repeats(spark, i
     add_rows(inbox, airline_snapshots=register(MARCH, "New"))
     # The truncated file is made up for the test, as the leftover of a merge that was killed.
     add_files(out, {"airline_dimension/00000001/part-0.parquet": b"PAR1"})
-    for _ in range(2):
-        dimension = airline_dimension_scd2_merge(spark, data, out, run_date=MARCH)
-        periods = dimension.select("airline_name", scd2.START, scd2.END)
+    for job in (airline_dimension_scd2_merge, airline_dimension_scd2_merge, airline_dimension_initial_load):
+        periods = job(spark, data, out, run_date=MARCH).select("airline_name", scd2.START, scd2.END)
         assert tuples(periods) == [("New", MARCH, None), ("Old", FEBRUARY, MARCH)]
 
 

@@ -1,4 +1,7 @@
-"""From delivered archives, CSV and JSON files to Bronze and the airport list."""
+"""From delivered archives, CSV and JSON files to Bronze and the airport list.
+
+All damaged lines and files here are made up for the tests.
+"""
 
 import json
 import zipfile

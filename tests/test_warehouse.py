@@ -125,6 +125,7 @@ def test_a_watched_folder_loads_each_file_once_across_loads_and_stops(spark, inb
         return add_files(inbox, {f"staged_files/{file['path']}": file["content"] for file in files})
 
     warehouse_bulk_load(spark, stage(route_file("a", 1)), out)
+    # The truncated file is made up for the test.
     data = stage(route_file("b b", 10), staged("gold_route_kpi/cut.parquet", b"PAR1"))
     with stopped_at(Ledger, "append"):
         warehouse_auto_ingest(spark, data, out)
@@ -143,6 +144,16 @@ def test_backfill_and_live_rows_are_told_apart_and_never_doubled(spark, data, ou
         assert_same_rows(warehouse_backfill_and_resume(spark, data, out), expected)
 
 
+def test_a_load_of_one_table_does_not_adopt_the_leftovers_in_the_others(spark, inbox, out):
+    airline_file = staged("gold_airline/a.parquet", parquet_bytes(flight_year=[2020]))
+    data = add_rows(inbox, staged_files=[airline_file, route_file("a", 1)])
+    with stopped_at(Ledger, "append"):
+        warehouse_bulk_load(spark, data, out)
+    warehouse_backfill_and_resume(spark, data, out)
+    counts = warehouse_load_validation(spark, data, out).select("source_rows", "loaded_rows")
+    assert tuples(counts) == [(0, 0), (0, 0), (1, 1), (1, 1)]
+
+
 def test_a_warehouse_is_found_again_under_another_name(spark, inbox, out):
     warehouse_bulk_load(spark, add_rows(inbox, staged_files=[route_file("a", 1, 2)]), out)
     Warehouse(spark, str(out), namespace="found_again")
