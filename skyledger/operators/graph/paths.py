@@ -10,10 +10,7 @@ from skyledger.operators.execution import broadcast_if_small, materialize
 
 _WORD_BITS = 64
 
-# A path's length and its number of legs share one integer, its `cost`, so a plain `min` compares them in that order.
-_LEG_BITS = 20
-
-_STEPS_PER_CHECKPOINT = 4
+_STEPS_PER_CHECKPOINT = 2
 
 
 def _passes(state: DataFrame, extend: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
@@ -30,15 +27,16 @@ def _settled(state: DataFrame, extend: Callable[[DataFrame], DataFrame]) -> Data
 
 
 def _cost(length: Column, legs: Column | int) -> Column:
-    return length.cast("bigint") * 2**_LEG_BITS + legs
-
-
-def _length() -> Column:
-    return F.shiftright("cost", _LEG_BITS)
+    """A plain ``min`` over costs prefers the shorter path, and then the one of fewer legs."""
+    return F.struct(length.alias("length"), F.lit(legs).alias("legs"))
 
 
-def _legs() -> Column:
-    return (F.col("cost") % 2**_LEG_BITS).cast("int")
+def _improve(state: DataFrame, offers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The least ``cost`` per key, and whether an offer has ``improved`` on what was known."""
+    known = state.select(*keys, F.col("cost").withField("is_offer", F.lit(False)).alias("cost"))
+    offers = offers.select(*keys, F.col("cost").withField("is_offer", F.lit(True)).alias("cost"))
+    best = known.unionByName(offers).groupBy(*keys).agg(F.min("cost").alias("best"))
+    return best.select(*keys, F.col("best").dropFields("is_offer").alias("cost"), F.expr("best.is_offer AS improved"))
 
 
 def reach_by_hops(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -85,27 +83,21 @@ def reach_by_hops(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """For each ``source`` and each other ``node`` it reaches: the least ``length``, and the fewest ``legs``.
 
-    Edges have a positive whole ``length``. Every path can stay where it is for free, and one that has just
-    improved can also take an edge. That makes a step a single join, and several steps fit into one plan.
+    Edges have a positive ``length``, of a type that also holds their sums. Only the paths that have just
+    improved are joined to the edges.
     """
-    travel = edges.select("src", "dst", _cost(F.col("length"), 1).alias("step"), F.lit(True).alias("improved"))
-    stay = edges.selectExpr("dst AS src", "dst", "0L AS step", "explode(array(true, false)) AS improved").distinct()
-    moves = broadcast_if_small(travel.unionByName(stay).withColumnRenamed("src", "node"))
-    start = moves.where("step > 0").selectExpr("node AS source", "dst AS node", "step AS cost", "improved")
-    best, known = F.min(F.col("cost") + F.col("step")), F.min(F.when(F.col("step") == 0, F.col("cost")))
+    moves = broadcast_if_small(edges.selectExpr("src AS node", "dst", "length AS step"))
+    start = moves.select(F.col("node").alias("source"), F.col("dst").alias("node"), _cost(moves.step, 1).alias("cost"))
+    longer = _cost(F.col("cost.length") + F.col("step"), F.col("cost.legs") + 1)
 
     def extend(state: DataFrame) -> DataFrame:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            state = (
-                state.join(moves, ["node", "improved"])
-                .where("dst != source")
-                .groupBy("source", F.col("dst").alias("node"))
-                .agg(best.alias("cost"), (~best.eqNullSafe(known)).alias("improved"))
-            )
+            reached = state.where("improved").join(moves, "node").where("dst != source")
+            state = _improve(state, reached.withColumns({"node": F.col("dst"), "cost": longer}), ["source", "node"])
         return state
 
-    paths = _settled(materialize(start), extend)
-    return paths.select("source", "node", _length().alias("length"), _legs().alias("legs"))
+    paths = _settled(materialize(start.withColumn("improved", F.lit(True))), extend)
+    return paths.select("source", "node", "cost.*")
 
 
 def earliest_arrivals(timetable: DataFrame, start: str, min_transfer: int, scope: Sequence[str]) -> DataFrame:
@@ -125,14 +117,9 @@ def earliest_arrivals(timetable: DataFrame, start: str, min_transfer: int, scope
     def extend(state: DataFrame) -> DataFrame:
         offers = (
             legs.join(broadcast_if_small(state.where("improved"), materialized=True), place)
-            .where(F.col("departs") >= _length() + min_transfer)
-            .select(*scope, F.col("dst").alias("node"), _cost(F.col("arrives"), _legs() + 1).alias("cost"))
-        )
-        return (
-            state.selectExpr(*place, "cost", "cost AS known")
-            .unionByName(offers, allowMissingColumns=True)
-            .groupBy(*place)
-            .agg(F.min("cost").alias("cost"), (~F.min("cost").eqNullSafe(F.min("known"))).alias("improved"))
+            .where(F.col("departs") >= F.col("cost.length") + min_transfer)
+            .withColumns({"node": F.col("dst"), "cost": _cost(F.col("arrives"), F.col("cost.legs") + 1)})
         )
+        return _improve(state, offers, place)
 
-    return _settled(materialize(nonstop), extend).select(*place, _length().alias("arrival"), _legs().alias("legs"))
+    return _settled(materialize(nonstop), extend).selectExpr(*place, "bigint(cost.length) AS arrival", "cost.legs")

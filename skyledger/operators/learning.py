@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import add_up, sum_or_zero
-from skyledger.operators.execution import materialize_measured
+from skyledger.operators.execution import materialize, materialize_measured
 from skyledger.session import run_together
 
 HASHED_FEATURES = 2**14
@@ -20,17 +20,29 @@ HASHED_FEATURES = 2**14
 # Going on beyond this only refines the effects of the rarest categories, at twice the number of passes.
 LOGISTIC_TOLERANCE = 1e-3
 
+# How many labelled rows of either outcome a logistic regression is fitted on.
+MAX_PER_OUTCOME = 1_000_000
+
 KMEANS_SEEDS = (1, 2, 3, 4)
 
 
 def add_probability(
-    training: DataFrame, scoring: DataFrame, features: Sequence[str], label: str, name: str, ridge: float
+    training: DataFrame,
+    scoring: DataFrame,
+    features: Sequence[str],
+    label: str,
+    name: str,
+    ridge: float,
+    max_per_outcome: int = MAX_PER_OUTCOME,
 ) -> DataFrame:
     """Fit a logistic regression for the boolean ``label`` and add its probability to ``scoring``.
 
     Text features are categories; they are hashed, so null and unseen values simply contribute nothing. The
     ``ridge`` penalty does not grow with the data: it quiets rare categories and leaves common ones alone.
     Without both outcomes to learn from, every row gets the smoothed overall rate.
+
+    The fit iterates over about ``max_per_outcome`` rows of either outcome at most. A more common outcome is
+    sampled by a hash of the features and weighted up again, so the probabilities keep their level.
     """
     cases, seen = materialize_measured(
         training.groupBy(*features, F.col(label).cast("double").alias("label")).count(),
@@ -39,6 +51,11 @@ def add_probability(
     )
     if not 0 < seen["positives"] < seen["rows"]:
         return scoring.withColumn(name, F.lit((seen["positives"] + 1) / (seen["rows"] + 2)))
+    if max(seen["positives"], negatives := seen["rows"] - seen["positives"]) > max_per_outcome:
+        stride = F.when(F.col("label") == 1, seen["positives"]).otherwise(negatives) / max_per_outcome
+        luck = F.pmod(F.xxhash64(*features), F.lit(2**32)) / 2**32
+        drawn = cases.where(luck * stride < F.col("count")).withColumn("count", F.greatest("count", stride))
+        cases = materialize(drawn.hint("rebalance"))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
     learner = LogisticRegression(
         weightCol="count", regParam=ridge / seen["rows"], standardization=False, tol=LOGISTIC_TOLERANCE

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import valid_minutes
 from skyledger.functions.geo import KM_PER_MILE
-from skyledger.functions.measures import is_finite
+from skyledger.functions.measures import finite_or_null, is_finite
 from skyledger.operators.airports import add_geography
 from skyledger.operators.execution import broadcast_if_small, materialize_measured
 from skyledger.operators.features import flown, having
-from skyledger.operators.learning import add_probability, fit_linear
+from skyledger.operators.learning import MAX_PER_OUTCOME, add_probability, fit_linear
 from skyledger.schemas import FLIGHT_KEY, ROUTE
 from skyledger.sources.tables import read_flights, read_table
 
@@ -103,18 +103,22 @@ def _with_recent_disruption(flights: DataFrame, disruption: DataFrame) -> DataFr
     return flights
 
 
-def cancellation_risk_model(spark: SparkSession, data_dir: str, split: dt.date = DEFAULT_SPLIT) -> DataFrame:
+def cancellation_risk_model(
+    spark: SparkSession, data_dir: str, split: dt.date = DEFAULT_SPLIT, max_per_outcome: int = MAX_PER_OUTCOME
+) -> DataFrame:
     """Give each flight from ``split`` on its chance of being cancelled, as it could be known the night before.
 
     Besides the schedule, the model sees the cancellations and the weather trouble of the previous day and week:
     at both airports, at the airline and in the whole network. Nothing from a flight's own day enters its score.
+    The rates cover all flights; the fit takes at most ``max_per_outcome`` cancelled ones and as many others.
     """
     features, shown = _schedule_features(), (*FLIGHT_KEY, "is_cancelled")
     flights = having(read_flights(spark, data_dir), "flightdate").withColumns(features)
     cases = _with_recent_disruption(flights.select(*shown, *features), broadcast_if_small(_recent_disruption(flights)))
     inputs = [name for name in cases.columns if name not in shown]
-    scored = add_probability(*_split(cases, split), inputs, "is_cancelled", "cancellation_probability", RIDGE)
-    return scored.select(*shown, "cancellation_probability")
+    name = "cancellation_probability"
+    scored = add_probability(*_split(cases, split), inputs, "is_cancelled", name, RIDGE, max_per_outcome)
+    return scored.select(*shown, name)
 
 
 def _with_course(flights: DataFrame, airports: DataFrame) -> DataFrame:
@@ -130,6 +134,7 @@ def _with_course(flights: DataFrame, airports: DataFrame) -> DataFrame:
             F.col("distance").cast("string")
         ),
     }
+    airports = airports.withColumns({name: finite_or_null(name) for name in ("lat", "lon")})
     return add_geography(flights, airports).withColumns(course)
 
 

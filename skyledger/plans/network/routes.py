@@ -16,6 +16,9 @@ from skyledger.operators.graph.pagerank import pagerank
 from skyledger.operators.graph.paths import earliest_arrivals, reach_by_hops, shortest_paths
 from skyledger.sources.tables import read_flights
 
+# More miles than a 64-bit integer holds, yet few enough to be added up as decimals.
+_BEYOND_INTEGERS = 1e19
+
 
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights that really joined two airports, from ``src`` to ``dst``."""
@@ -70,7 +73,8 @@ def fewest_legs_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
 def shortest_route_miles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the shortest flown distance between any two connected airports, beside the nonstop distance.
 
-    A route's length is the distance most often reported for it, which outvotes the mistyped ones.
+    A route's length is the distance most often reported for it, which outvotes the mistyped ones. Miles that
+    no 64-bit integer can hold are null.
     """
     usual = F.min_by("distance", F.struct(-F.col("count"), "distance"))
     routes = materialize(
@@ -79,10 +83,11 @@ def shortest_route_miles(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("src", "dst", "distance")
         .count()
         .groupBy("src", "dst")
-        .agg(F.round(usual).cast("bigint").alias("length"))
+        .agg(F.least(usual, F.lit(_BEYOND_INTEGERS)).cast("decimal(38, 0)").alias("length"))
     )
     pair = ["origin_code", "destination_code"]
-    return shortest_paths(routes).toDF(*pair, "miles", "legs").join(routes.toDF(*pair, "nonstop_miles"), pair, "left")
+    paths = shortest_paths(routes).toDF(*pair, "miles", "legs").join(routes.toDF(*pair, "nonstop_miles"), pair, "left")
+    return paths.withColumns({name: F.col(name).try_cast("bigint") for name in ("miles", "nonstop_miles")})
 
 
 def earliest_same_day_arrival(

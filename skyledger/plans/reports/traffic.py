@@ -21,6 +21,9 @@ from skyledger.sources.tables import read_flights, read_table
 
 PEAK_MINUTES = 60
 
+# The first minute of the timeline that has no date.
+END_OF_TIME = 2**31 * MINUTES_PER_DAY
+
 # A connection needs a scheduled layover in this range, and breaks if less than the last figure remains.
 MIN_LAYOVER, MAX_LAYOVER, MIN_TRANSFER = 45, 180, 30
 
@@ -46,7 +49,10 @@ def _airport_zones(airports: DataFrame) -> DataFrame:
 
 
 def utc_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the local schedules on one UTC timeline: departures, arrivals and flights under way per hour."""
+    """Put the local schedules on one UTC timeline: departures, arrivals and flights under way per hour.
+
+    Arrivals so far off that no date can hold them are reported together in a last row, without date and hour.
+    """
     zones = _airport_zones(read_table(spark, data_dir, "airports"))
     instant = F.to_utc_timestamp(F.timestamp_seconds(F.col("departure") * 60), F.col("tz"))
     timed = _scheduled_departures(spark, data_dir).where((F.col("crselapsedtime") > 0) & is_finite("crselapsedtime"))
@@ -54,12 +60,13 @@ def utc_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
         join_origin_airport(timed, zones)
         .withColumn("leaves", F.unix_seconds(instant) / 60)
         .selectExpr("stack(2, leaves, 1, 0, leaves + crselapsedtime, 0, 1) AS (minute, departures, arrivals)")
-        .groupBy((F.floor(F.col("minute") / 60) * 60).alias("start"))
+        .groupBy((F.floor(F.least("minute", F.lit(END_OF_TIME)) / 60) * 60).alias("start"))
         .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
     )
+    start = F.nullif("start", F.lit(END_OF_TIME))
     return occupancy(hourly, [], "start", "departures", "arrivals", block_width=365 * MINUTES_PER_DAY).select(
-        date_of("start").alias("utc_date"),
-        hour_of_day("start").alias("utc_hour"),
+        date_of(start).alias("utc_date"),
+        hour_of_day(start).alias("utc_hour"),
         "departures",
         "arrivals",
         F.col("present").alias("under_way"),

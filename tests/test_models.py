@@ -1,5 +1,6 @@
 """Models against exact fits and held-out accuracy, and sketches against their error bounds."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -62,6 +63,31 @@ def test_cancellations_are_predicted_better_than_by_chance(spark, sample):
     assert scored.cancellation_probability.mean() == pytest.approx(scored.is_cancelled.mean(), abs=0.01)
 
 
+@pytest.mark.parametrize("bound", [{}, {"max_per_outcome": 600}], ids=["all rows", "sampled"])
+def test_a_storm_raises_the_risk_as_no_schedule_could(spark, inbox, bound):
+    # Made-up storms of six days hit the airports at random, so the schedule alone says next to nothing.
+    random, rows = np.random.default_rng(0), []
+    for airport in map(str, range(6)):
+        for number, is_stormy in enumerate(np.repeat(random.random(45) < 0.15, 6)):
+            date = day("2022-01-01") + dt.timedelta(number)
+            cancelled = random.random(8) < (0.5 if is_stormy else 0.01)
+            rows += [flight(flightdate=date, origin=airport, cancelled=float(one)) for one in cancelled]
+    scored = frame(cancellation_risk_model(spark, add_rows(inbox, flights=rows), **bound))
+    earlier = pd.DataFrame(rows).loc[lambda flights: flights.flightdate < day("2022-07-01")]
+    by_schedule = area_under_roc(scored.is_cancelled, scored.origin.map(earlier.groupby("origin").cancelled.mean()))
+    assert area_under_roc(scored.is_cancelled, scored.cancellation_probability) > max(0.8, by_schedule + 0.2)
+    assert scored.cancellation_probability.mean() == pytest.approx(scored.is_cancelled.mean(), abs=0.03)
+
+
+def test_an_airport_without_real_coordinates_fails_no_air_time(spark, inbox):
+    places = {"AAA": math.nan, "BBB": 40.0, "CCC": math.inf}
+    airports = [{"iata": code, "country": "US", "lat": lat, "lon": -90.0} for code, lat in places.items()]
+    dates = (day("2021-03-01"), day("2022-08-01"))
+    flights = [flight(flightdate=date, origin=origin, airtime=60.0) for date in dates for origin in ("AAA", "CCC")]
+    scored = frame(air_time_model(spark, add_rows(inbox, flights=flights, airports=airports)))
+    assert scored.predicted_airtime.tolist() == pytest.approx([60, 60])
+
+
 def test_air_times_are_predicted_far_better_than_by_their_mean(spark, sample):
     scored = frame(air_time_model(spark, sample))
     usual = one_value(f"SELECT avg(airtime) FROM flights WHERE NOT {LATER} AND {TIMED}", sample)

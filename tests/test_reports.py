@@ -4,22 +4,27 @@ import pytest
 
 from skyledger.plans.dimensions.airports import airport_identifier_history
 from skyledger.plans.gold.tables import gold_annual_route_performance, gold_delay_cause_breakdown
+from skyledger.plans.network.routes import shortest_route_miles
 from skyledger.plans.quality.deliveries import corrected_column_report, delivery_completeness_drift
-from skyledger.plans.reports.airlines import cancellation_rebooking_wait
+from skyledger.plans.reports import aircraft, airlines, airports, routes
 from skyledger.plans.reports.traffic import (
     airport_peak_departures,
     hub_connections,
     taxi_queue_effect,
     utc_hourly_traffic,
 )
-from tests.support import add_rows, day, flight, tuples
+from tests.support import add_rows, assert_same_rows, day, flight, tuples
 
 
 @pytest.fixture
 def run(spark, inbox):
     """Run a job on some flights, which leave from an airport on New York time."""
-    airports = [{"iata": "AAA", "country": "US", "tz": "America/New_York"}]
-    return lambda job, flights: job(spark, add_rows(inbox, flights=flights, airports=airports))
+    listed = [{"iata": "AAA", "country": "US", "tz": "America/New_York"}]
+    return lambda job, flights: job(spark, add_rows(inbox, flights=flights, airports=listed))
+
+
+def march(number: int):
+    return day(f"2021-03-{number:02d}")
 
 
 def test_a_diverted_flight_is_on_time_and_a_cancelled_one_has_no_delay(run):
@@ -65,7 +70,8 @@ def test_skipped_and_repeated_clock_times_take_the_earlier_offset(run):
 
 def test_a_rebooking_passes_over_other_cancelled_flights(run):
     times = {800: 1.0, 900: 1.0, 1000: 0.0, 2000: 1.0}
-    waits = run(cancellation_rebooking_wait, [flight(crsdeptime=time, cancelled=flag) for time, flag in times.items()])
+    flights = [flight(crsdeptime=time, cancelled=flag) for time, flag in times.items()]
+    waits = run(airlines.cancellation_rebooking_wait, flights)
     assert tuples(waits) == [(2021, "XA", 3, 2, 90.0, 120)]
 
 
@@ -86,3 +92,140 @@ def test_one_stray_identifier_opens_no_airport_version(run):
     flights = [flight(flightdate=date, originairportseqid=number, origincitymarketid=30) for date, number in seen]
     expected = [("AAA", 7, 30, first, second, False), ("AAA", 8, 30, second, None, True)]
     assert tuples(run(airport_identifier_history, flights)) == expected
+
+
+def test_an_arrival_beyond_all_dates_is_reported_without_one(run):
+    traffic = run(utc_hourly_traffic, [flight(crselapsedtime=1e15), flight(crselapsedtime=1e300)])
+    assert tuples(traffic) == [(None, None, 0, 2, 0), (march(1), 14, 2, 0, 2)]
+
+
+def test_absurd_distances_are_added_exactly_or_left_open(run):
+    legs = [("A", "B", 1e13), ("B", "C", 1.5), ("C", "D", 1e300)]
+    paths = run(shortest_route_miles, [flight(origin=start, dest=end, distance=miles) for start, end, miles in legs])
+    expected = [("A", "B", 10**13, 1, 10**13), ("A", "C", 10**13 + 2, 2, None), ("A", "D", None, 3, None)]
+    assert tuples(paths.where("origin_code = 'A'")) == expected
+
+
+def test_a_turn_may_cross_midnight_and_a_jump_is_a_break(run):
+    legs = [
+        flight(crsdeptime=2000, arrtime=2350),
+        flight(crsdeptime=2300, origin="bbb", dest="CCC", deptime=20),
+        flight(crsdeptime=2359, origin="DDD"),
+    ]
+    assert tuples(run(aircraft.aircraft_turnarounds, legs)) == [("BBB", 1, 0, 1, 30, 30), ("CCC", 0, 1, 0, None, None)]
+
+
+def test_a_chain_starts_at_the_first_leg_and_ends_with_a_punctual_one(run):
+    inherited = {600: 9.0, 800: 20.0, 1000: 5.0, 1200: 0.0}
+    legs = [flight(crsdeptime=time, lateaircraftdelay=late, arrdelayminutes=30.0) for time, late in inherited.items()]
+    assert tuples(run(aircraft.delay_propagation_chains, legs * 2)) == [("N1", march(1), 600, "AAA", 30, 2, 25)]
+
+
+def test_the_most_frequent_airline_of_a_day_operates_the_aircraft(run):
+    days = [(1, "XA"), (9, "XA"), (9, "XB"), (10, "XB"), (10, "XB"), (10, "XA")]
+    flights = [flight(flightdate=march(number), iata_code_reporting_airline=code) for number, code in days]
+    assert tuples(run(aircraft.aircraft_operator_history, flights)) == [
+        ("N1", "XA", march(1), march(9), march(10), 2),
+        ("N1", "XB", march(10), march(10), None, 1),
+    ]
+
+
+def test_utilization_is_per_day_on_which_an_aircraft_flew(run):
+    flights = [flight(airtime=90.0)] * 4 + [flight(tail_number="N2"), flight(flightdate=march(2))]
+    flights.append(flight(tail_number="N3", cancelled=1.0))
+    assert tuples(run(aircraft.fleet_utilization, flights)) == [(2021, 3, "XA", 2, 3, 2.0, 2.0, 2)]
+
+
+def test_ranks_are_shared_and_compared_across_new_year(run):
+    rows = [("2020-12-01", "XA", 1.0), ("2020-12-01", "XB", 0.0), ("2021-01-01", "XA", 0.0), ("2021-01-01", "XB", 0.0)]
+    flights = [flight(flightdate=day(on), iata_code_reporting_airline=code, cancelled=off) for on, code, off in rows]
+    ranks = run(airlines.airline_punctuality_ranking, [*flights, flight()]).where("airline_code = 'XA'")
+    assert tuples(ranks.drop("airline_code", "flights")) == [
+        (2020, 12, 0.0, 2, None, None),
+        (2021, 1, 1.0, 1, 2, 1),
+        (2021, 3, 1.0, 1, None, None),
+    ]
+
+
+def test_a_delay_between_two_bands_has_no_bucket(run):
+    mix = run(airlines.arrival_delay_bucket_mix, [flight(arrdelayminutes=late) for late in (14.5, 45.0, 120.0, 121.0)])
+    assert [row[2:] for row in tuples(mix)] == [(None, 1, 0.25), ("Major Delay", 2, 0.5), ("Severe Delay", 1, 0.25)]
+
+
+def test_only_exact_cancellation_codes_have_a_reason(run):
+    flights = [flight(cancelled=off, cancellationcode=code) for off in (0.0, 1.0) for code in "Bb"]
+    reasons = run(airlines.cancellation_reason_breakdown, flights)
+    assert [row[3:] for row in tuples(reasons)] == [(None, 1, 0.5, 0.25), ("Weather", 1, 0.5, 0.25)]
+
+
+def test_an_airline_is_compared_only_where_it_has_rivals(run):
+    rows = [("XA", "BBB", 10.0), ("XA", "CCC", 99.0), ("XB", "BBB", 20.0), ("XB", "BBB", 40.0)]
+    flights = [flight(iata_code_reporting_airline=code, dest=to, arrdelayminutes=late) for code, to, late in rows]
+    assert tuples(run(airlines.route_adjusted_airline_delay, flights)) == [("XA", 2, 1, 10, 30), ("XB", 2, 2, 30, 10)]
+
+
+def test_2400_is_the_first_hour_of_the_same_weekday(run):
+    flights = [flight(crsdeptime=2400, depdelayminutes=4.0), flight(crsdeptime=59, cancelled=1.0, depdelayminutes=90.0)]
+    assert tuples(run(airports.departure_hour_profile, [*flights, flight(crsdeptime=60)])) == [("AAA", 2, 0, 2, 1, 4)]
+
+
+def test_an_aircraft_counts_once_in_each_subtotal(run):
+    flights = [flight(originstate="NY"), flight(origin="CCC", depdel15=1.0)]
+    assert tuples(run(airports.state_airport_rollup, flights).where("level != 'airport'")) == [
+        ("state", 2021, None, None, 1, 0, 1, 0.0),
+        ("state", 2021, "NY", None, 1, 0, 1, 1.0),
+        ("total", None, None, None, 2, 0, 1, 0.5),
+        ("year", 2021, None, None, 2, 0, 1, 0.5),
+    ]
+
+
+def test_the_moving_window_covers_28_calendar_days(run):
+    flights = [flight(cancelled=1.0), flight(flightdate=march(28)), flight(flightdate=march(29))]
+    assert [row[3:] for row in tuples(run(airports.airport_rolling_punctuality, flights))] == [(1, 0), (2, 0.5), (2, 1)]
+
+
+def test_an_episode_ends_with_a_day_that_is_only_half_disrupted(run):
+    flights = [flight(flightdate=march(number), depdel15=1.0, weatherdelay=5.0) for number in (1, 2, 3)] * 2
+    episodes = run(airports.airport_disruption_episodes, flights + [flight(flightdate=march(3))] * 2)
+    assert tuples(episodes) == [("AAA", march(1), march(2), 2, 4, 4, 20.0)]
+
+
+def test_every_diversion_landing_counts(run):
+    diverted = flight(div1airport="ccc", div1wheelsoff=1200, div1totalgtime=30.0, div5airport="CCC")
+    assert tuples(run(airports.diversion_airport_summary, [diverted])) == [("BBB", "CCC", 2, 1, 1, 30.0)]
+
+
+def test_the_nearest_alternate_may_lie_across_the_date_line(spark, inbox):
+    places = {"BBB": 179.5, "EAST": -179.5, "WEST": 177.5}
+    listed = [{"iata": code, "country": "US", "lat": 0.0, "lon": lon} for code, lon in places.items()]
+    nearest = airports.nearest_alternate_airports(spark, add_rows(inbox, flights=[flight()], airports=listed))
+    assert_same_rows(nearest, [("BBB", 1, "EAST", 111.19493, 0), ("BBB", 2, "WEST", 222.38985, 0)])
+
+
+def test_routes_are_new_dropped_or_continued(run):
+    earlier = [flight(flightdate=day("2020-12-31"), dest=to, cancelled=1.0) for to in ("BBB", "CCC")]
+    assert [row[2:] for row in tuples(run(routes.route_year_over_year, [*earlier, flight(), flight(dest="DDD")]))] == [
+        ("BBB", "continued", 1, 1, 1.0, 0.0),
+        ("CCC", "dropped", 0, 1, None, 0.0),
+        ("DDD", "new", 1, 0, 1.0, None),
+    ]
+
+
+def test_the_worst_routes_are_a_share_of_all_routes(run):
+    worst = run(routes.worst_routes_per_airline, [flight(dest=f"{n:02d}", arrdelayminutes=5.0) for n in range(20)])
+    assert_same_rows(worst, [("XA", n + 1, "AAA", f"{n:02d}", 1, 5.0, (n + 1) / 20) for n in range(10)])
+
+
+def test_both_directions_are_one_market(run):
+    flights = [flight(), *[flight(origin="BBB", dest="AAA", iata_code_reporting_airline="XB")] * 3]
+    assert tuples(run(routes.route_competition, flights)) == [(2021, "AAA", "BBB", 4, 2, "XB", 0.75, 0.625)]
+
+
+def test_block_time_percentiles_are_not_interpolated(run):
+    flights = [flight(actualelapsedtime=minutes, crselapsedtime=70.0) for minutes in (60.0, 70.0, 80.0, 200.0)]
+    assert tuples(run(routes.route_block_time_percentiles, flights)) == [("XA", "AAA", "BBB", 4, 70, 200, 70, 0.5)]
+
+
+def test_a_streak_skips_days_without_service_and_the_earliest_wins(run):
+    flights = [flight(flightdate=march(number), cancelled=float(number != 9)) for number in (1, 8, 9, 10, 11)]
+    assert [row[4:] for row in tuples(run(routes.flight_delay_streaks, flights))] == [(5, 4, 2, march(1), march(8))]
