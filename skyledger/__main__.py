@@ -4,7 +4,7 @@ import argparse
 import datetime as dt
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from skyledger.jobs import Job, all_jobs
 from skyledger.session import build_session
@@ -53,21 +53,21 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One sub-command per job, described by the job's docstring."""
-    parser = argparse.ArgumentParser(prog="skyledger", description="Spark jobs for airline on-time data.")
+    parser = argparse.ArgumentParser(prog="skyledger", description="Run a Spark job over a data folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job).replace("``", "")
         _add_options(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save or preview its result."""
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of the given jobs, by default of the flight jobs, and save or preview its result."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, data_dir, save, settings = (options.pop(name) for name in ("job", "data", "save", "conf"))
     result = job(build_session(settings=dict(settings)), data_dir, **options)
     if save:

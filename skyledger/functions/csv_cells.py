@@ -64,7 +64,8 @@ def _plain_cell(kind: str) -> str:
     return _PLAIN_TEXT if kind == "string" else f'(?>{_PLAIN[kind]}|"(?:{_PLAIN[kind]})?+"|)'
 
 
-def _is_plain(line: ColumnOrName, schema: StructType) -> Column:
+def is_plain(line: ColumnOrName, schema: StructType) -> Column:
+    """Whether a line is sound in a way that Spark's parser certainly reads right."""
     return as_column(line).rlike(rf"^{','.join(map(_plain_cell, _kinds(schema)))},\z")
 
 
@@ -80,16 +81,16 @@ def _kinds_array(schema: StructType) -> Column:
     return text_array([*_kinds(schema), "string"])
 
 
-def is_malformed(line: ColumnOrName, schema: StructType) -> Column:
-    """True unless the line has exactly the schema's cells and the trailing one, each empty or fitting."""
+def has_misfit(line: ColumnOrName, schema: StructType) -> Column:
+    """True unless the line has exactly the schema's cells and the trailing one, each empty or fitting. Slow."""
     cells, kinds = split_cells(line), _kinds_array(schema)
     misfits = F.zip_with(cells, kinds, lambda cell, kind: cell.isNotNull() & _tidied(cell, kind).isNull())
-    return ~_is_plain(line, schema) & ((F.size(cells) != len(schema) + 1) | F.array_contains(misfits, True))
+    return (F.size(cells) != len(schema) + 1) | F.array_contains(misfits, True)
 
 
-def parse_line(line: ColumnOrName, schema: StructType) -> Column:
+def parse_line(line: ColumnOrName, schema: StructType, known_plain: Column | bool = False) -> Column:
     """A line as a struct of the schema's columns. Missing, empty and misfitting cells are null."""
     rewritten = F.array_join(F.zip_with(split_cells(line), _kinds_array(schema), _tidied), ",", "")
     with_trailing_cell = StructType([*schema, StructField(TRAILING_CELL, StringType())])
-    tidy = F.when(_is_plain(line, schema), as_column(line)).otherwise(rewritten)
+    tidy = F.when(F.lit(known_plain) | is_plain(line, schema), as_column(line)).otherwise(rewritten)
     return F.from_csv(tidy, with_trailing_cell.simpleString(), DIALECT)

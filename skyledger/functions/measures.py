@@ -1,7 +1,7 @@
 """Ratios and sums with the null handling that reports need."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -15,6 +15,13 @@ def holds(predicate: Column) -> Column:
     return F.coalesce(predicate, F.lit(False))
 
 
+def any_of(cases: Sequence[Column]) -> Column:
+    """Whether one of the cases holds. Halving keeps the expression shallow, however many there are."""
+    if len(cases) <= 1:
+        return cases[0] if cases else F.lit(False)
+    return any_of(cases[: len(cases) // 2]) | any_of(cases[len(cases) // 2 :])
+
+
 def is_finite(*values: ColumnOrName) -> Column:
     """Whether all these are real numbers, unlike infinity and NaN, which Spark ranks above it. Null for null."""
     return reduce(operator.and_, (F.abs(value) < float("inf") for value in values))

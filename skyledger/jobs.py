@@ -4,7 +4,8 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,19 +14,26 @@ from skyledger import plans, streaming
 Job = Callable[..., DataFrame]
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """Every public function of a module that starts with ``(spark, data_dir)``."""
+    jobs = {}
+    for name, member in vars(module).items():
+        is_public = inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+        if is_public and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
+            jobs[name] = member
+    return jobs
+
+
 def all_jobs() -> dict[str, Job]:
-    """Every public function of ``plans`` and ``streaming`` that starts with ``(spark, data_dir)``."""
+    """The jobs of all modules in ``plans`` and ``streaming``."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(found.name)).items():
-                is_public = inspect.isfunction(member) and member.__module__ == found.name and name[0] != "_"
-                if is_public and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
-                    jobs[name] = member
+            jobs |= jobs_of(importlib.import_module(found.name))
     return jobs
 
 
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL over the input tables that states a job's result for its default parameters, if any."""
-    file = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None

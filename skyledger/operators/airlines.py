@@ -26,7 +26,7 @@ def latest_names(snapshots: DataFrame) -> DataFrame:
 
 
 def airline_stage(monthly_airline: DataFrame, as_of: dt.date, names: DataFrame | None = None) -> DataFrame:
-    """One row per airline code in the monthly Gold table, shaped for the airline dimension.
+    """One row per airline code in the monthly Gold table or in Silver, shaped for the airline dimension.
 
     ``names`` has one ``airline_name`` per ``airline_code``; without it the built-in carrier list is used.
     """

@@ -11,6 +11,10 @@ from skyledger.schemas import AIRPORTS
 
 DOMESTIC = "US"
 
+# What the airport list gives to Silver, and to the airport Gold table.
+COORDINATES = ("origin_lat", "origin_lon", "dest_lat", "dest_lon")
+PLACE = ("name", "city", "state", "lon", "lat")
+
 
 def filter_country(airports: DataFrame, country: str = DOMESTIC) -> DataFrame:
     """Keep the airports of exactly this country code."""

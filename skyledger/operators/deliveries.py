@@ -1,11 +1,16 @@
-"""Monthly deliveries: are they all there, and are they plausible."""
+"""Monthly deliveries: are they all there, are they plausible, and which of them have changed."""
 
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions import ColumnOrName, as_column
 from skyledger.functions.file_names import delivery_of, feed_of, is_delivery
+from skyledger.functions.measures import any_of
+from skyledger.schemas import DELIVERY
 
 # A month of the whole domestic network has more flights than this.
 PLAUSIBLE_ROWS = 400_000
@@ -42,3 +47,33 @@ def requested_months(feeds: DataFrame, year: int, months: Sequence[int]) -> Data
 def pending_months(wanted: DataFrame, landed: DataFrame) -> DataFrame:
     """The rows of ``wanted`` for which ``landed`` has no row with the same values."""
     return wanted.join(landed, wanted.columns, "left_anti")
+
+
+def is_among(deliveries: Iterable[tuple], year: ColumnOrName = "year", month: ColumnOrName = "month") -> Column:
+    """Whether a row belongs to one of these years and months. The filter reaches a scan's partitions and row groups."""
+    months = defaultdict(list)
+    for delivery in deliveries:
+        months[delivery[0]].append(delivery[1])
+    cases = ((as_column(year) == number) & as_column(month).isin(listed) for number, listed in months.items())
+    return any_of(list(cases))
+
+
+def changed_deliveries(scan: DataFrame, log: DataFrame) -> dict[tuple, str]:
+    """The deliveries of a file scan that a log has not seen as they are now, each with its new ``fingerprint``.
+
+    A fingerprint covers the name, size and time of the files that hold a delivery's rows, and how many each holds,
+    so it changes with any further or replaced file. Only the year and month are read. The log's latest ``step``
+    for a delivery counts. There is one delivery per month, so they can all be collected.
+    """
+    file = F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time")
+    files = scan.select(*DELIVERY, file.alias("file")).groupBy(*DELIVERY, "file").count()
+    present = files.groupBy(*DELIVERY).agg(F.hex(F.bit_xor(F.xxhash64("file", "count"))).alias("fingerprint"))
+    logged = log.groupBy(*DELIVERY).agg(F.max_by("fingerprint", "step").alias("fingerprint"))
+    changed = present.join(logged, present.columns, "left_anti")
+    return {(year, month): fingerprint for year, month, fingerprint in changed.collect()}
+
+
+def fingerprint_of(fingerprints: Mapping[tuple, str]) -> Column:
+    """The fingerprint of a row's delivery, or null if it has none."""
+    by_label = {f"{year}/{month}": fingerprint for (year, month), fingerprint in fingerprints.items()}
+    return F.try_element_at(F.from_json(F.lit(json.dumps(by_label)), "map<string,string>"), F.concat_ws("/", *DELIVERY))

@@ -74,7 +74,7 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, shuffle_partitions(spark))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core work when rows that are costly to process are read in only a few splits."""
-    tasks = task_count(scan.sparkSession)
+def spread(scan: DataFrame, among: int = 1) -> DataFrame:
+    """Give every core work when costly rows are read in only a few splits. ``among`` so many scans share the cores."""
+    tasks = task_count(scan.sparkSession) // among
     return scan.repartition(tasks) if 0 < scan.rdd.getNumPartitions() < tasks else scan

@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import text_array
@@ -29,6 +29,19 @@ def layer_profile(layers: Mapping[str, DataFrame], controls: Mapping[str, str |
     return reduce(DataFrame.unionByName, profiles)
 
 
+def yearly_totals(layers: Mapping[str, DataFrame], controls: Mapping[str, str], **counts: Column) -> DataFrame:
+    """One row per named table and ``flight_year``: any ``counts``, its rows, and the sum of its control column."""
+    totals = (
+        layer.groupBy(F.lit(name).alias("table_name"), F.col("flight_year").cast("bigint").alias("flight_year")).agg(
+            *(count.alias(label) for label, count in counts.items()),
+            F.count("*").alias("row_count"),
+            F.sum(F.col(controls[name]).cast("double")).alias("control_total"),
+        )
+        for name, layer in layers.items()
+    )
+    return reduce(DataFrame.unionByName, totals)
+
+
 def _value_counts(tables: Mapping[str, DataFrame], kind: str, names: Mapping[str, list[str]]) -> DataFrame:
     """How often each value occurs in the columns ``names`` of each table, which all have the type ``kind``."""
     cells, slots = [], []

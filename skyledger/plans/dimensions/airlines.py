@@ -5,43 +5,58 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.labels import UNKNOWN_AIRLINE
-from skyledger.functions.measures import sum_or_zero
+from skyledger.functions import text_array
+from skyledger.functions.labels import AIRLINE_NAMES, UNKNOWN_AIRLINE, airline_name
+from skyledger.functions.measures import holds, sum_or_zero
 from skyledger.operators import scd2
-from skyledger.operators.airlines import airline_stage, latest_names, registered_names
+from skyledger.operators.airlines import airline_stage, registered_names
 from skyledger.operators.execution import materialize
 from skyledger.operators.gold import monthly_airline_kpi
 from skyledger.operators.quality import require_none
 from skyledger.operators.sequences import join_as_of
-from skyledger.schemas import AIRLINE_DIMENSION
 from skyledger.session import output_folder
+from skyledger.sources.dimension import AirlineDimension
 from skyledger.sources.layers import write_layer
-from skyledger.sources.ledger import Ledger
-from skyledger.sources.tables import read_flights, read_silver, read_table
+from skyledger.sources.tables import read_airline_names, read_flights, read_silver, read_table
 
 DEFAULT_RUN_DATE = dt.date(2023, 1, 1)
 
 
-def _dimension(spark: SparkSession, out: str | None) -> Ledger:
-    return Ledger(spark, f"{output_folder(spark, out)}/airline_dimension", AIRLINE_DIMENSION)
-
-
 def _stage(spark: SparkSession, data_dir: str, run_date: dt.date) -> DataFrame:
-    names = latest_names(read_table(spark, data_dir, "airline_snapshots"))
+    """Today's airlines under their latest registered names, or the built-in ones where there is no register."""
+    names = read_airline_names(spark, data_dir)
     return airline_stage(monthly_airline_kpi(read_silver(spark, data_dir)), run_date, names)
 
 
+def builtin_airline_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the airlines from the built-in carrier list, and show which are unlisted or have no flights."""
+    flown = read_flights(spark, data_dir).select("airline_code", F.lit(1).alias("flights"))
+    listed = spark.range(1).select(F.explode(text_array(list(AIRLINE_NAMES))).alias("airline_code"), F.lit(0))
+    return (
+        flown.union(listed)
+        .groupBy("airline_code")
+        .agg(
+            airline_name("airline_code").alias("airline_name"),
+            holds(F.col("airline_code").isin(*AIRLINE_NAMES)).alias("listed"),
+            F.isnotnull("airline_code").alias("is_carrier_flight"),
+            F.sum("flights").alias("flights"),
+        )
+    )
+
+
 def airline_dimension_initial_load(
-    spark: SparkSession, data_dir: str, out: str | None = None, run_date: dt.date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    run_date: dt.date = DEFAULT_RUN_DATE,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Create ``out/airline_dimension`` with one open version for each airline in the monthly Gold table.
 
     A dimension that is already there is left as it is, so a rerun cannot replace the history of later merges.
     """
-    dimension = _dimension(spark, out)
-    if not dimension.steps():
-        dimension.append(scd2.scd2_initial(_stage(spark, data_dir, run_date), run_date))
-    return dimension.latest()
+    dimension = AirlineDimension(spark, output_folder(spark, out), namespace)
+    return dimension.create(_stage(spark, data_dir, run_date), run_date)
 
 
 def airline_dimension_scd2_merge(
@@ -50,17 +65,16 @@ def airline_dimension_scd2_merge(
     out: str | None = None,
     run_date: dt.date = DEFAULT_RUN_DATE,
     null_safe: bool = False,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Merge today's airlines into ``out/airline_dimension``: close renamed versions and open new ones.
 
-    The first merge starts from ``airline_versions``. The result is stored beside the previous state and
-    replaces it only once it is complete. Unless ``null_safe``, every merge adds a row for the null code.
+    It continues a first load, a full refresh or an earlier merge in ``out``, and otherwise starts from
+    ``airline_versions``. Unless ``null_safe``, every merge adds a row for the null code.
     """
-    dimension = _dimension(spark, out)
-    stored = dimension.latest() if dimension.steps() else read_table(spark, data_dir, "airline_versions")
-    stage = materialize(_stage(spark, data_dir, run_date))
-    merged = scd2.scd2_apply(stored, stage, "airline_code", ["airline_name"], run_date, null_safe)
-    return dimension.append(merged)
+    dimension = AirlineDimension(spark, output_folder(spark, out), namespace)
+    start = None if dimension.exists() else read_table(spark, data_dir, "airline_versions")
+    return dimension.merge(_stage(spark, data_dir, run_date), run_date, null_safe, start)
 
 
 def airline_history_replay(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

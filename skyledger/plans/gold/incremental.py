@@ -1,9 +1,11 @@
-"""Refreshing the Gold route table from new deliveries only."""
+"""Refreshing the Gold route table from new and changed deliveries only."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.operators.deliveries import changed_deliveries, fingerprint_of, is_among
+from skyledger.operators.execution import materialize
 from skyledger.operators.gold import route_partials, routes_from_partials
 from skyledger.operators.keys import join_null_safe
 from skyledger.schemas import DELIVERY, ROUTE, ROUTE_TARGET, flat_schema
@@ -15,34 +17,49 @@ from skyledger.sources.tables import read_silver
 _PARTIALS = flat_schema("""
     flight_year int, origin_code string, destination_code string, airline_code string, year int, month int,
     flights bigint, delayed bigint, on_time bigint,
-    delay_sum double, delay_count bigint, distance_sum double, distance_count bigint
+    delay_sum double, delay_count bigint, distance_sum double, distance_count bigint, step int, fingerprint string
 """)
 
 _ROUTES = StructType([*ROUTE_TARGET.schema, *flat_schema("first_delivery_year int, last_delivery_year int")])
 
 
 def refresh_routes(silver: DataFrame, folder: str) -> DataFrame:
-    """Add the deliveries in ``silver`` that ``folder/routes`` does not reflect yet, and return that table.
+    """Take into ``folder/routes`` the deliveries of a Silver scan that are new or have changed; return that table.
 
-    Each delivery is reduced once to additive partials, which are kept. The routes that it touches are then
-    recomputed from their partials, so old flights are never aggregated again and a repeat adds nothing.
+    Such a delivery is reduced to additive partials, which are kept and supersede its earlier ones. The routes that
+    it touches are then recomputed from their partials, so other flights are never aggregated again and a repeat
+    adds nothing.
     """
     partials = Ledger(silver.sparkSession, f"{folder}/route_partials", _PARTIALS)
     table = PartitionedTable(silver.sparkSession, f"{folder}/routes", _ROUTES, ["flight_year"])
 
-    def reduce_new_deliveries() -> DataFrame:
-        return route_partials(partials.without_recorded(silver, *DELIVERY), *DELIVERY)
+    def reduce_changed_deliveries() -> DataFrame:
+        changed = changed_deliveries(silver, partials.read())
+        reduced = route_partials(silver.where(is_among(changed)), *DELIVERY)
+        return reduced.withColumns({"step": F.lit(partials.next_step()), "fingerprint": fingerprint_of(changed)})
 
     def recompute_touched(added: DataFrame) -> None:
-        touched = added.select(*ROUTE_TARGET.key).distinct()
-        affected = join_null_safe(partials.read(), touched, ROUTE_TARGET.key, "left_semi") if table.exists() else added
-        routes = routes_from_partials(affected, first_delivery_year=F.min("year"), last_delivery_year=F.max("year"))
-        table.upsert(routes.to(_ROUTES), ROUTE_TARGET.key)
+        if not table.exists():
+            table.replace_partitions(_routes(added))
+            return
+        known, key = partials.read(), ROUTE_TARGET.key
+        deliveries = added.select(*DELIVERY).distinct().collect()
+        touched = materialize(known.where(is_among(deliveries)).select(*key).distinct())
+        latest = known.groupBy(*DELIVERY).agg(F.max("step").alias("step"))
+        affected = join_null_safe(known.join(latest, latest.columns, "left_semi"), touched, key, "left_semi")
+        years = table.partitions_of(touched)
+        untouched = join_null_safe(table.read().where(table.is_in(years)), touched, key, "left_anti")
+        table.replace_partitions(untouched.unionByName(_routes(affected)), years)
 
-    partials.write_ahead(reduce_new_deliveries, recompute_touched)
+    partials.write_ahead(reduce_changed_deliveries, recompute_touched)
     return table.read()
 
 
+def _routes(partials: DataFrame) -> DataFrame:
+    routes = routes_from_partials(partials, first_delivery_year=F.min("year"), last_delivery_year=F.max("year"))
+    return routes.to(_ROUTES)
+
+
 def gold_route_incremental_refresh(
     spark: SparkSession, data_dir: str, out: str | None = None, new_from_year: int = 2022
 ) -> DataFrame:

@@ -12,7 +12,8 @@ from skyledger.sources.ledger import Ledger
 from skyledger.sources.tables import read_table
 
 
-def _report_unreadable(files: DataFrame, folder: str) -> None:
+def report_unreadable(files: DataFrame, folder: str) -> None:
+    """List the files that are no complete JSON array in ``folder/unreadable_airport_files``."""
     report_problems(unreadable_airport_files(files), f"{folder}/unreadable_airport_files")
 
 
@@ -21,7 +22,7 @@ def store_airports(files: DataFrame, folder: str) -> DataFrame:
     stored, _ = run_together(
         files.sparkSession,
         lambda: write_layer(parse_airport_files(files), f"{folder}/airports"),
-        lambda: _report_unreadable(files, folder),
+        lambda: report_unreadable(files, folder),
     )
     return stored
 
@@ -44,5 +45,5 @@ def airport_reference_upsert(spark: SparkSession, data_dir: str, out: str | None
     versions = Ledger(spark, f"{folder}/airport_versions", AIRPORTS)
     stored = versions.latest() if versions.steps() else read_table(spark, data_dir, "airports")
     merged = materialize(merge_editions(stored, parse_airport_files(files)))
-    run_together(spark, lambda: versions.append(merged), lambda: _report_unreadable(files, folder))
+    run_together(spark, lambda: versions.append(merged), lambda: report_unreadable(files, folder))
     return merged

@@ -7,7 +7,7 @@ from skyledger.functions.file_names import is_delivery
 from skyledger.operators.execution import broadcast_if_small, materialize, spread
 from skyledger.operators.profiles import layer_profile
 from skyledger.schemas import DELIVERY
-from skyledger.session import output_folder, run_together
+from skyledger.session import output_folder
 from skyledger.sources import flight_csv
 from skyledger.sources.archives import read_zipped_csv, unusable_archives
 from skyledger.sources.folders import file_manifest
@@ -29,12 +29,14 @@ def bronze_flights_load(spark: SparkSession, data_dir: str, out: str | None = No
 def landing_zone_profile(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land the monthly files and profile the folder as any CSV reader sees it: files, raw rows, typed rows.
 
-    The control totals are the files' bytes and the typed rows' miles.
+    The control totals are the files' bytes and the typed rows' miles. A fourth row, ``data_lines``, counts what
+    Bronze loads: it also has the lines of white space and the hidden files that such a reader passes over.
     """
     landing = f"{output_folder(spark, out)}/landing"
     land_by_filename(read_table(spark, data_dir, "flight_lines"), landing)
     raw = flight_csv.read_flights_csv(spark, landing)
     layers = {"files": file_manifest(spark, landing), "raw": raw, "bronze": flight_csv.build_bronze(raw)}
+    layers["data_lines"] = flight_csv.read_data_lines(spark, landing, lineSep="\n").select("line")
     return layer_profile(layers, {"files": "size_bytes", "bronze": "distance"})
 
 
@@ -45,9 +47,8 @@ def bronze_strict_validation(spark: SparkSession, data_dir: str, out: str | None
     """
     lines = read_table(spark, data_dir, "flight_lines")
     verdicts = materialize(flight_csv.validate_files(spread(lines)))
-    accepted = broadcast_if_small(verdicts.where("accepted").select("file_name"))
-    flight_csv.load_strictly(lines.join(accepted, "file_name"), f"{output_folder(spark, out)}/strict_bronze")
-    return verdicts
+    flight_csv.load_strictly(lines, f"{output_folder(spark, out)}/strict_bronze", verdicts)
+    return verdicts.drop("all_plain")
 
 
 def corrupt_record_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -55,6 +56,7 @@ def corrupt_record_quarantine(spark: SparkSession, data_dir: str, out: str | Non
     corrupt = flight_csv.corrupt_records(flight_csv.data_lines(read_table(spark, data_dir, "flight_lines")))
     quarantine = Ledger(spark, f"{output_folder(spark, out)}/quarantine", corrupt.schema)
     quarantine.append(quarantine.without_recorded(corrupt, "file_name", "line_no").hint("rebalance"))
+    quarantine.compact()
     return quarantine.read()
 
 
@@ -66,16 +68,19 @@ def archives_to_bronze(spark: SparkSession, data_dir: str, out: str | None = Non
     """
     folder = output_folder(spark, out)
     archives = read_table(spark, data_dir, "flight_archives")
-    monthly = spread(archives.where(is_delivery("archive_name", "zip")))
+    monthly = archives.where(is_delivery("archive_name", "zip"))
     # One task unpacks an archive, but the shuffle shares out the far costlier typing of a large one.
-    lines = flight_csv.in_blocks(flight_csv.data_lines(read_zipped_csv(monthly), "zip"))
-    bronze, _ = run_together(
-        spark,
-        lambda: write_layer(flight_csv.bronze_rows(lines, "file_name"), f"{folder}/bronze", DELIVERY),
-        lambda: report_problems(unusable_archives(monthly), f"{folder}/rejected_archives"),
+    lines = flight_csv.in_blocks(flight_csv.data_lines(read_zipped_csv(spread(monthly)), "zip"))
+    bronze = write_layer(flight_csv.bronze_rows(lines, "file_name"), f"{folder}/bronze", DELIVERY)
+    per_file = materialize(
+        bronze.groupBy(*DELIVERY, "reporting_airline", F.col("file_name").alias("archive_name")).agg(
+            F.count("*").alias("rows"), F.sum("distance").alias("distance")
+        )
     )
-    return bronze.groupBy(*DELIVERY, "reporting_airline").agg(
-        F.count_distinct("file_name").alias("archives"),
-        F.count("*").alias("row_count"),
-        F.sum("distance").alias("total_distance"),
+    # Only the archives that gave no row are opened again, to say why.
+    loaded = broadcast_if_small(per_file.select("archive_name"), materialized=True)
+    rejected = unusable_archives(monthly.join(loaded, "archive_name", "left_anti"))
+    report_problems(rejected, f"{folder}/rejected_archives")
+    return per_file.groupBy(*DELIVERY, "reporting_airline").agg(
+        F.count("*").alias("archives"), F.sum("rows").alias("row_count"), F.sum("distance").alias("total_distance")
     )

@@ -23,11 +23,6 @@ _UNPACK_REPORT = flat_schema("""
 """)
 
 
-def _unpacked_before(target: str, reports: Ledger) -> DataFrame:
-    """The names of the files in ``target``. Spark lists no empty files, so those come from the earlier reports."""
-    return file_names(reports.spark, target).union(reports.read().where("size_bytes = 0").select("csv_name"))
-
-
 def unpack_monthly_archives(
     spark: SparkSession, data_dir: str, out: str | None = None, min_rows: int = PLAUSIBLE_ROWS
 ) -> DataFrame:
@@ -40,7 +35,7 @@ def unpack_monthly_archives(
     target, reports = f"{folder}/unpacked", Ledger(spark, f"{folder}/unpack_reports", _UNPACK_REPORT)
     present = read_csv_names(spark, data_dir)
     if exists(spark, target):
-        present = present.union(_unpacked_before(target, reports))
+        present = present.union(file_names(spark, target))
     present = broadcast_if_small(present.toDF("csv_name"))
 
     csv_name = F.replace("archive_name", F.lit(".zip"), F.lit(".csv"))

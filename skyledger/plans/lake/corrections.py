@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import year_month_number
 from skyledger.operators.corrections import HAS_FULL_KEY, apply_corrections, correction_counts
-from skyledger.operators.execution import broadcast_if_small
+from skyledger.operators.deliveries import changed_deliveries, fingerprint_of, is_among
+from skyledger.operators.keys import first_per_key
 from skyledger.schemas import DELIVERY, flat_schema
 from skyledger.session import output_folder, run_together
-from skyledger.sources.layers import clustered, overwrite_partitions
 from skyledger.sources.ledger import Ledger
 from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.tables import read_table
 
+# A step has the fingerprint of each delivery that changed, and none for those that it only counted again.
 _DELIVERY_LOG = flat_schema("""
-    step int, year int, month int,
+    step int, year int, month int, fingerprint string,
     received bigint, rejected bigint, inserted bigint, updated bigint, unchanged bigint
 """)
 
@@ -25,28 +26,46 @@ def flight_corrections_upsert(spark: SparkSession, data_dir: str, out: str | Non
     The table is partitioned by the month of the flight, so a run rewrites only the months that it has rows
     for. Rows with an incomplete key go to ``out/rejected_flights``. Deliveries are logged before they are
     applied; a run that was stopped is finished by the next one, and no delivery is counted twice.
+
+    A further file for a known month, or a month that comes out of turn, also alters what later deliveries did. All
+    deliveries at hand are then counted again, from their key columns, so the result always equals a fresh run's.
     """
     folder = output_folder(spark, out)
-    flights = read_table(spark, data_dir, "flights")
-    flights = flights.withColumn("flight_period", year_month_number("flightdate"))
+    scan = read_table(spark, data_dir, "flights")
+    flights = scan.withColumn("flight_period", year_month_number("flightdate"))
     table = PartitionedTable(spark, f"{folder}/merged_flights", flights.schema, ["flight_period"])
+    quarantine = PartitionedTable(spark, f"{folder}/rejected_flights", flights.schema, DELIVERY)
     log = Ledger(spark, f"{folder}/delivery_log", _DELIVERY_LOG)
 
     def count_changes() -> DataFrame:
-        arriving = log.without_recorded(flights, *DELIVERY)
-        counts = correction_counts(table.read_partitions_of(arriving), arriving)
-        return counts.withColumn("step", F.lit(log.next_step()))
+        logged = log.read().where("fingerprint IS NOT NULL")
+        changed = changed_deliveries(scan, logged)
+        newest = max(logged.select(*DELIVERY).distinct().collect(), default=()) if log.steps() else ()
+        if all(delivery > newest for delivery in changed):
+            arriving = flights.where(is_among(changed))
+            stored = table.read_partitions_of(arriving)
+        else:
+            arriving = flights
+            stored = table.read().where(~is_among(flights.select(*DELIVERY).distinct().collect()))
+        counts = correction_counts(stored, arriving)
+        return counts.withColumns({"step": F.lit(log.next_step()), "fingerprint": fingerprint_of(changed)})
 
-    def merge(entries: DataFrame) -> None:
-        arriving = flights.join(broadcast_if_small(entries.select(*DELIVERY)), list(DELIVERY), "left_semi")
-        accepted, rejected = arriving.where(HAS_FULL_KEY), arriving.where(f"NOT ({HAS_FULL_KEY})")
+    def merge(step: DataFrame) -> None:
+        entries = step.select(*DELIVERY, "fingerprint").collect()
+        changed = [entry for entry in entries if entry.fingerprint]
+        accepted, stored = flights.where(HAS_FULL_KEY), table.read()
+        months = table.partitions_of(accepted.unionByName(stored).where(is_among(changed)))
+        is_due, is_counted = table.is_in(months), is_among(entries)
+        merged = apply_corrections(stored.where(is_due & ~is_counted), accepted.where(is_due & is_counted))
+        rejected = flights.where(is_among(changed) & ~F.expr(HAS_FULL_KEY))
         run_together(
             spark,
-            lambda: table.replace_partitions(apply_corrections(table.read_partitions_of(accepted), accepted)),
-            lambda: overwrite_partitions(clustered(rejected), f"{folder}/rejected_flights", DELIVERY),
+            lambda: table.replace_partitions(merged, months),
+            lambda: quarantine.replace_partitions(rejected, list(map(quarantine.partition_name, changed))),
         )
 
     log.write_ahead(count_changes, merge)
     # The log has one row per month, so a single window over it is small.
-    table_rows = F.sum("inserted").over(Window.orderBy("step", *DELIVERY))
-    return log.read().withColumn("table_rows", table_rows).drop("step")
+    table_rows = F.sum("inserted").over(Window.orderBy(*DELIVERY))
+    latest = first_per_key(log.read(), DELIVERY, [F.desc("step")])
+    return latest.withColumn("table_rows", table_rows).drop("step", "fingerprint")

@@ -1,17 +1,17 @@
-"""Batch loads from the stage into the warehouse. Unreadable files are recorded in ``out/load_log``."""
+"""Batch loads from the stage into the warehouse. Unreadable files and misfit cells are noted in ``out/load_log``."""
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.execution import materialize
+from skyledger.operators.execution import materialize, spread
 from skyledger.operators.profiles import column_profile
 from skyledger.schemas import GOLD_TARGETS, ROUTE_TARGET
 from skyledger.session import output_folder
 from skyledger.sources.layers import read_layer, write_layer
 from skyledger.sources.ledger import Ledger
-from skyledger.sources.staged_parquet import decode_files, rows_for
+from skyledger.sources.staged_parquet import decode_files, outcomes, rows_for
 from skyledger.sources.tables import read_table
 from skyledger.sources.warehouse import (
     DEFAULT_CUT_OFF,
@@ -62,7 +62,7 @@ def warehouse_route_upsert(spark: SparkSession, data_dir: str, out: str | None =
     log = Ledger(spark, f"{folder}/merge_log", LOAD_LOG)
     step = log.next_step()
     files = unhandled_files(read_table(spark, data_dir, "staged_files"), log, [ROUTE_TARGET])
-    decoded = materialize(decode_files(files, [ROUTE_TARGET]))
+    decoded = materialize(decode_files(spread(files), ROUTE_TARGET))
 
     rows = rows_for(decoded, ROUTE_TARGET).withColumn("versions", F.lit(1).cast("bigint"))
     if step:
@@ -72,5 +72,5 @@ def warehouse_route_upsert(spark: SparkSession, data_dir: str, out: str | None =
     merged = rows.groupBy(*key).agg(newest.alias("newest"), F.sum("versions").alias("versions"))
 
     stored = write_layer(merged.select(*key, "newest.*", "versions"), f"{folder}/current_routes/{step}")
-    record_outcomes(decoded, log)
+    record_outcomes(outcomes(decoded), log)
     return stored.select(*ROUTE_TARGET.schema.names, F.col("path").alias("source_path"), "versions")

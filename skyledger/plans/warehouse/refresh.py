@@ -1,19 +1,21 @@
 """The whole chain in one run: raw files, Bronze, Silver, Gold, warehouse tables and dimensions."""
 
 import datetime as dt
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.operators import gold
-from skyledger.operators.airlines import airline_stage, latest_names
+from skyledger.functions.file_names import is_delivery
+from skyledger.operators.airlines import airline_stage
 from skyledger.operators.calendar import date_dimension
 from skyledger.operators.execution import broadcast_if_small, materialize
 from skyledger.operators.profiles import layer_profile
 from skyledger.operators.quality import DataCheckError
-from skyledger.operators.scd2 import scd2_initial
+from skyledger.operators.scd2 import START
 from skyledger.operators.silver import build_silver
-from skyledger.plans.dimensions.airlines import DEFAULT_RUN_DATE
+from skyledger.plans.dimensions.airlines import DEFAULT_RUN_DATE, airline_dimension_scd2_merge
 from skyledger.plans.ingest.airports import store_airports
 from skyledger.schemas import (
     AIRLINE_TARGET,
@@ -26,11 +28,14 @@ from skyledger.schemas import (
 )
 from skyledger.session import output_folder, run_together
 from skyledger.sources import catalog
+from skyledger.sources.dimension import AirlineDimension
 from skyledger.sources.flight_csv import bronze_rows, data_lines, read_data_lines
-from skyledger.sources.folders import read_documents
+from skyledger.sources.folders import file_names, read_documents
+from skyledger.sources.lake import Lake, gold_rows
 from skyledger.sources.landing import land_by_filename, land_documents
-from skyledger.sources.layers import write_layer
-from skyledger.sources.tables import read_table
+from skyledger.sources.layers import write_layer, write_partitioned
+from skyledger.sources.tables import plain_folder, read_airline_names, read_table
+from skyledger.sources.warehouse import Warehouse
 
 # The tables that a refresh reports on, and the column of each whose sum serves as its control total.
 REPORTED_TABLES = {
@@ -49,6 +54,7 @@ _EQUAL_ROW_COUNTS = (
     ("data_lines", "bronze"),
     ("bronze", "silver"),
     *((target.folder, target.table) for target in GOLD_TARGETS),
+    ("silver", "the route totals"),
 )
 
 
@@ -59,19 +65,47 @@ def full_refresh_raw_to_warehouse(
     run_date: dt.date = DEFAULT_RUN_DATE,
     namespace: str | None = None,
 ) -> DataFrame:
-    """Rebuild every layer in ``out`` from the delivered files, and profile the stored tables."""
-    return run_pipeline(
-        lines=read_table(spark, data_dir, "flight_lines"),
-        airport_files=read_table(spark, data_dir, "airport_files"),
-        airline_names=latest_names(read_table(spark, data_dir, "airline_snapshots")),
-        folder=output_folder(spark, out),
-        run_date=run_date,
-        namespace=namespace,
-    )
+    """Rebuild every layer in ``out`` from the delivered files, and profile the stored tables.
+
+    The warehouse loads, the airline merge and the incremental run all continue from the same ``out``. A later refresh
+    replaces its own warehouse rows, and keeps those from staged files and the history of the airline dimension.
+    """
+    names = read_airline_names(spark, data_dir)
+    return _refresh(spark, data_dir, output_folder(spark, out), run_date, names, namespace)
+
+
+def refresh_then_airline_merge(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    refresh_date: dt.date = dt.date(2022, 1, 1),
+    merge_date: dt.date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Build the airline dimension by a full refresh, then merge the airlines of a later date into it.
+
+    The refresh knows only the register snapshots before its date. Repeating the job changes nothing.
+    """
+    folder = output_folder(spark, out)
+    _refresh(spark, data_dir, folder, refresh_date, read_airline_names(spark, data_dir, before=refresh_date))
+    # The null code matches nothing, so the merge would open another version for it each time it is repeated.
+    opened = AirlineDimension(spark, folder).read().where(F.isnull("airline_code") & (F.col(START) == merge_date))
+    return airline_dimension_scd2_merge(spark, data_dir, folder, merge_date, null_safe=not opened.isEmpty())
+
+
+def _refresh(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    run_date: dt.date,
+    airline_names: DataFrame | None,
+    namespace: str | None = None,
+) -> DataFrame:
+    lines = plain_folder(spark, data_dir, "flight_lines") or read_table(spark, data_dir, "flight_lines")
+    return run_pipeline(lines, read_table(spark, data_dir, "airport_files"), folder, run_date, airline_names, namespace)
 
 
 def run_pipeline(
-    lines: DataFrame,
+    lines: DataFrame | str,
     airport_files: DataFrame,
     folder: str,
     run_date: dt.date,
@@ -80,74 +114,75 @@ def run_pipeline(
 ) -> DataFrame:
     """Run all stages, check the row counts from layer to layer, and return the profile of the stored tables.
 
-    Each stage reads what the one before has stored and overwrites its own output, so a run that stopped
-    anywhere is simply started again. Stages that do not depend on each other run side by side.
+    ``lines`` is a table of numbered lines, which are landed as files first, or a folder of CSV files, which are read
+    where they lie. Each stage reads what the one before has stored and overwrites its own output, so a run that
+    stopped anywhere is simply started again. Stages that do not depend on each other run side by side.
     """
-    spark = lines.sparkSession
-    namespace = namespace or catalog.namespace_for(f"{folder}/warehouse")
-    bronze, airports, calendar = run_together(
+    spark = airport_files.sparkSession
+    lake = Lake(spark, folder)
+    (files, layers), airports, (warehouse, calendar) = run_together(
         spark,
-        partial(_ingest_flights, lines, folder),
+        partial(_ingest_flights, lines, lake),
         partial(_ingest_airports, airport_files, folder),
-        partial(_prepare_warehouse, spark, f"{folder}/warehouse", namespace),
+        partial(_prepare_warehouse, spark, folder, namespace),
     )
-    silver = write_layer(build_silver(bronze, airports), f"{folder}/silver", DELIVERY)
-    layers = {"data_lines": data_lines(lines), "bronze": bronze, "silver": silver, "date_dimension": calendar}
+    silver = write_layer(build_silver(layers["bronze"], airports), f"{folder}/silver", DELIVERY)
 
-    publish = partial(_publish, folder=folder, namespace=namespace)
-    for published in run_together(
-        spark,
-        lambda: publish(gold.monthly_airline_kpi(silver), AIRLINE_TARGET),
-        lambda: publish(gold.annual_route_performance(silver), ROUTE_TARGET),
-        lambda: publish(gold.airport_departure_kpi(silver, airports), AIRPORT_TARGET),
-        lambda: publish(gold.delay_cause_breakdown(silver), DELAY_CAUSE_TARGET),
-    ):
-        layers.update(published)
+    def publish(target: GoldTarget) -> dict[str, DataFrame]:
+        table = lake.gold(target)
+        stored = write_partitioned(gold_rows(target, silver, airports), table.path, table.by)
+        return {target.folder: stored, target.table: warehouse.publish(target, table.path)}
+
+    def load_dimension() -> dict[str, DataFrame]:
+        stage = airline_stage(silver, run_date, airline_names)
+        return {"airline_dimension": AirlineDimension(spark, folder, namespace).catch_up(stage, run_date)}
 
-    versions = scd2_initial(airline_stage(layers[AIRLINE_TARGET.table], run_date, airline_names), run_date)
-    dimension = catalog.insert_by_name(versions, f"{namespace}.airline_dimension", overwrite=True)
-    return _checked_profile({**layers, "airline_dimension": dimension})
+    for stored in run_together(spark, *(partial(publish, target) for target in GOLD_TARGETS), load_dimension):
+        layers.update(stored)
+    layers.update(silver=silver, date_dimension=calendar)
+    profile, _ = run_together(spark, partial(checked_profile, layers), partial(lake.record_rebuild, files))
+    return profile.where(profile.table_name.isin(*REPORTED_TABLES))
 
 
-def _only_files(read_back: DataFrame, landed: DataFrame) -> DataFrame:
-    """Leave aside the files of a landing folder that only earlier runs delivered."""
-    return read_back.join(broadcast_if_small(landed.select("file_name")), "file_name", "left_semi")
+def only_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows whose ``file_name`` is among ``files``."""
+    return rows.join(broadcast_if_small(files.select("file_name")), "file_name", "left_semi")
 
 
-def _ingest_flights(lines: DataFrame, folder: str) -> DataFrame:
-    landing = f"{folder}/landing"
-    landed = land_by_filename(lines, landing).where("status = 'landed'")
-    read_back = read_data_lines(lines.sparkSession, landing, lineSep="\n")
-    return write_layer(bronze_rows(_only_files(read_back, landed)), f"{folder}/bronze", DELIVERY)
+def _ingest_flights(lines: DataFrame | str, lake: Lake) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Store Bronze. Returns the names of its files, and the layers to count."""
+    if isinstance(lines, str):
+        files = file_names(lake.spark, lines).where(is_delivery("file_name", "csv"))
+        delivered = read_back = only_files(read_data_lines(lake.spark, lines), files)
+    else:
+        landing = f"{lake.folder}/landing"
+        files = land_by_filename(lines, landing).where("status = 'landed'").select("file_name")
+        # The landing folder may also hold files that only earlier runs delivered.
+        delivered, read_back = data_lines(lines), only_files(read_data_lines(lake.spark, landing, lineSep="\n"), files)
+    return files, {"data_lines": delivered, "bronze": write_layer(bronze_rows(read_back), lake.bronze.path, DELIVERY)}
 
 
 def _ingest_airports(files: DataFrame, folder: str) -> DataFrame:
     landing = f"{folder}/airport_landing"
     landed = land_documents(files, landing)
-    return store_airports(_only_files(read_documents(files.sparkSession, landing), landed), folder)
-
-
-def _prepare_warehouse(spark: SparkSession, folder: str, namespace: str) -> DataFrame:
-    catalog.create_tables(spark, namespace, folder)
-    calendar = date_dimension(spark).hint("rebalance")
-    return catalog.create_table_as(calendar, f"{namespace}.date_dimension", f"{folder}/date_dimension")
-
-
-def _publish(table: DataFrame, target: GoldTarget, folder: str, namespace: str) -> dict[str, DataFrame]:
-    path = f"{folder}/gold/{target.folder}"
-    stored = write_layer(table, path)
-    loaded = catalog.load_by_name(table.sparkSession, path, f"{namespace}.{target.table}", overwrite=True)
-    return {target.folder: stored, target.table: loaded}
-
-
-def _checked_profile(layers: dict[str, DataFrame]) -> DataFrame:
-    controls = {**REPORTED_TABLES, ROUTE_TARGET.folder: "number_of_flights"}
-    profile = materialize(layer_profile(layers, controls))
-    figures = {row.table_name: row for row in profile.collect()}
-    counts = [(a, figures[a].row_count, b, figures[b].row_count) for a, b in _EQUAL_ROW_COUNTS]
-    routed = int(figures[ROUTE_TARGET.folder].control_total or 0)
-    counts.append(("silver", figures["silver"].row_count, "the route totals", routed))
-    for source, expected, result, found in counts:
-        if expected != found:
-            raise DataCheckError(f"{expected} rows of {source} became {found} in {result}.")
-    return profile.where(profile.table_name.isin(*REPORTED_TABLES))
+    return store_airports(only_files(read_documents(files.sparkSession, landing), landed), folder)
+
+
+def _prepare_warehouse(spark: SparkSession, folder: str, namespace: str | None) -> tuple[Warehouse, DataFrame]:
+    warehouse, calendar = Warehouse(spark, folder, namespace), date_dimension(spark).hint("rebalance")
+    name = f"{warehouse.namespace}.date_dimension"
+    return warehouse, catalog.create_table_as(calendar, name, f"{folder}/date_dimension")
+
+
+def checked_profile(layers: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``layer_profile`` of some layers, once it shows that no row was gained or lost between them."""
+    profile = materialize(layer_profile(layers, {**REPORTED_TABLES, ROUTE_TARGET.folder: "number_of_flights"}))
+    counts = {}
+    for layer in profile.collect():
+        counts[layer.table_name] = layer.row_count
+        if layer.table_name == ROUTE_TARGET.folder:
+            counts["the route totals"] = int(layer.control_total or 0)
+    for source, result in _EQUAL_ROW_COUNTS:
+        if source in counts and result in counts and counts[source] != counts[result]:
+            raise DataCheckError(f"{counts[source]} rows of {source} became {counts[result]} in {result}.")
+    return profile

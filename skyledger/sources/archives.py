@@ -1,7 +1,7 @@
 """Monthly ZIP archives, given as rows of ``archive_name`` and ``content``.
 
-A ZIP cannot be split, so the work is spread by archive. Members are streamed in pieces of bounded size and
-never held unpacked. A bad archive is a result, not an error.
+A ZIP cannot be split, so the work is spread by archive. A member is unpacked once if it is small enough to keep;
+a larger one is streamed, once to verify it and once to read it. A bad archive is a result, not an error.
 """
 
 import io
@@ -24,6 +24,7 @@ from skyledger.sources.filesystem import TaskFolder, safe_name, to_uri
 EXTRACTED, BAD_ARCHIVE, NO_CSV = "extracted", "bad_archive", "no_csv"
 
 _CHUNK_BYTES = 1024 * 1024
+_KEPT_BYTES = 256 * 1024 * 1024
 _LINES_PER_BATCH = 10_000
 
 # What `zipfile` raises for truncated, corrupted, encrypted and unsupported archives.
@@ -46,22 +47,25 @@ _UNPACKED = flat_schema("archive_name string, status string, member_name string,
 
 class _Opened(NamedTuple):
     status: str
-    archive: zipfile.ZipFile | None = None
+    csv: BinaryIO | None = None
     member: zipfile.ZipInfo | None = None
 
 
 def _open(content: bytes) -> _Opened:
     """Verify the checksum of every member, so that damage shows before any output, and find the first CSV."""
+    first, kept = None, None
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         for member in archive.infolist():
             with archive.open(member) as stream:
+                if first is None and member.filename.endswith(".csv"):
+                    first = member
+                    kept = io.BytesIO(stream.read(member.file_size)) if member.file_size <= _KEPT_BYTES else None
                 while stream.read(_CHUNK_BYTES):
                     pass
     except _DAMAGE:
         return _Opened(BAD_ARCHIVE)
-    first = next((member for member in archive.infolist() if member.filename.endswith(".csv")), None)
-    return _Opened(EXTRACTED, archive, first) if first else _Opened(NO_CSV)
+    return _Opened(EXTRACTED, kept or archive.open(first), first) if first else _Opened(NO_CSV)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -97,10 +101,10 @@ def read_zipped_csv(archives: DataFrame) -> DataFrame:
 
     def read(batches):
         for name, content in _rows(batches):
-            status, archive, member = _open(content)
+            status, csv, member = _open(content)
             if status != EXTRACTED:
                 continue
-            with io.TextIOWrapper(archive.open(member), encoding="utf-8", errors="replace") as text:
+            with io.TextIOWrapper(csv, encoding="utf-8", errors="replace") as text:
                 first = 1
                 while lines := [line.removesuffix("\n") for line in itertools.islice(text, _LINES_PER_BATCH)]:
                     numbers = list(range(first, first + len(lines)))
@@ -115,11 +119,11 @@ def extract_csv_files(archives: DataFrame, folder: str) -> DataFrame:
     uri, schema = to_uri(archives.sparkSession, folder), to_arrow_schema(_UNPACKED)
 
     def extract_one(target: TaskFolder, name: str, csv_name: str, content: bytes) -> dict:
-        status, archive, member = _open(content)
+        status, csv, member = _open(content)
         outcome = {"archive_name": name, "status": status}
         if status == EXTRACTED:
-            with archive.open(member) as source, target.create(safe_name(csv_name)) as sink:
-                lines = _copy_counting_lines(source, sink)
+            with csv, target.create(safe_name(csv_name)) as sink:
+                lines = _copy_counting_lines(csv, sink)
             outcome.update(member_name=member.filename, size_bytes=member.file_size, row_count=lines - 1)
         return outcome
 

@@ -6,14 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from skyledger.schemas import AIRLINE_DIMENSION, GOLD_TARGETS
 from skyledger.sources.filesystem import children, make_folder, qualified
 
-WAREHOUSE_SCHEMAS = {
-    **{target.table: target.schema for target in GOLD_TARGETS},
-    "airline_dimension": AIRLINE_DIMENSION,
-}
-
 
 def _text(value: str) -> str:
     escaped = value.replace("\\", "\\\\").replace("'", "\\'")
@@ -29,7 +23,7 @@ def create_tables(
     spark: SparkSession,
     namespace: str,
     folder: str,
-    schemas: Mapping[str, StructType] = WAREHOUSE_SCHEMAS,
+    schemas: Mapping[str, StructType],
     by: Sequence[str] = (),
 ) -> None:
     """Declare a namespace and its typed tables in ``folder``. Rows that are already stored there stay."""
@@ -55,16 +49,25 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def insert_by_name(df: DataFrame, table: str, overwrite: bool = False) -> DataFrame:
-    """Append to a table, or replace its rows, by column name, and return the table."""
+def insert_by_name(df: DataFrame, table: str, **partition: int) -> None:
+    """Append rows to a table by column name or, if a ``partition`` is named, put them in its place."""
     spark = df.sparkSession
-    conform(df, spark.table(table).schema).write.insertInto(table, overwrite)
-    return spark.table(table)
+    rows = conform(df, StructType([field for field in spark.table(table).schema if field.name not in partition]))
+    place = ", ".join(f"{name} = {value}" for name, value in partition.items())
+    action = f"OVERWRITE {table} PARTITION ({place})" if partition else f"INTO {table}"
+    spark.sql(f"INSERT {action} SELECT /*+ REBALANCE */ * FROM {{rows}}", rows=rows)
+
+
+def load_by_name(
+    spark: SparkSession, path: str, table: str, schema: StructType | None = None, **partition: int
+) -> None:
+    """Load a folder of Parquet files that share one schema into a table, as ``insert_by_name`` does."""
+    insert_by_name(spark.read.load(path, "parquet", schema), table, **partition)
 
 
-def load_by_name(spark: SparkSession, path: str, table: str, overwrite: bool = False) -> DataFrame:
-    """Load a folder of Parquet files that share one schema into a table, and return the table."""
-    return insert_by_name(spark.read.parquet(path), table, overwrite)
+def relocate_table(spark: SparkSession, table: str, path: str) -> None:
+    """Make a table's name stand for the files of another folder."""
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(qualified(spark, path))}")
 
 
 def create_table_as(df: DataFrame, table: str, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ Functions that take a session go through Hadoop's file systems. ``TaskFolder`` i
 and reaches the same storage through Arrow.
 """
 
+import datetime as dt
 import posixpath
 import re
 import uuid
@@ -17,8 +18,8 @@ from pyspark.sql import SparkSession
 # The file by which Spark marks a folder as completely written.
 SUCCESS_MARKER = "_SUCCESS"
 
-# Characters that would turn a name into a path or an escape, or hide the file from Spark's readers.
-_MISREAD = re.compile(r"^[._]|[/\\:%\x00]")
+# The two characters that no file name can hold, and a percent sign that would pass for the escape of one.
+_UNSTORABLE = re.compile(r"[/\x00]|%(?=(?:25)*(?:2F|00))")
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -52,6 +53,20 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(located).close()
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files of a folder, if it is there, into another one. A move that was cut short can be repeated."""
+    (system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if not system.exists(old):
+        return
+    moves = [(old, new)]
+    if system.exists(new):
+        moves = [(old.suffix(f"/{name}"), new.suffix(f"/{name}")) for name in children(spark, source)]
+    system.mkdirs(new.getParent())
+    for here, there in moves:
+        if not (system.exists(there) or system.rename(here, there)):
+            raise OSError(f"Could not move {here.toString()} to {there.toString()}.")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path made absolute and given its file system, so that it means the same on every machine."""
     system, located = _resolve(spark, path)
@@ -74,14 +89,14 @@ def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     system, located = _resolve(spark, folder)
     system.mkdirs(located)
     yield folder
-    # The marker goes first, so that a folder whose removal is cut short does not pass for a complete one.
-    system.delete(located.suffix(f"/{SUCCESS_MARKER}"), False)
     system.delete(located, True)
 
 
 def safe_name(name: str) -> str:
-    """A delivered name as it is stored: unchanged, but for percent-encoding what storage would misread."""
-    return _MISREAD.sub(lambda found: f"%{ord(found.group()):02X}", name)
+    """A delivered name as it is stored: unchanged, but for percent-encoding what no file can be called."""
+    if name in ("", ".", ".."):
+        return name.replace(".", "%2E") or "%"
+    return _UNSTORABLE.sub(lambda found: f"%{ord(found.group()):02X}", name)
 
 
 class TaskFolder:
@@ -94,6 +109,30 @@ class TaskFolder:
         """Read a file's bytes."""
         return self._system.open_input_stream(posixpath.join(self._root, name), compression=None)
 
+    def read(self, name: str) -> bytes:
+        """All of a file's bytes."""
+        with self.open(name) as source:
+            return source.read()
+
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly inside."""
+        entries = self._system.get_file_info(arrow_fs.FileSelector(self._root))
+        return [entry.base_name for entry in entries if entry.type == arrow_fs.FileType.Directory]
+
+    def files(self, subfolder: str, recursive: bool) -> list[tuple[str, dt.datetime, int]]:
+        """The relative path, time of change and size of each file in a subfolder."""
+        selector = arrow_fs.FileSelector(posixpath.join(self._root, subfolder), True, recursive)
+        entries = (entry for entry in self._system.get_file_info(selector) if entry.is_file)
+        return [(posixpath.relpath(entry.path, self._root), entry.mtime, entry.size) for entry in entries]
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file another name, in place of any file of that name, unless an earlier attempt already has."""
+        source, target = posixpath.join(self._root, name), posixpath.join(self._root, new_name)
+        before, after = self._system.get_file_info([source, target])
+        if before.is_file or not after.is_file:
+            self._system.create_dir(posixpath.dirname(target))
+            self._system.move(source, target)
+
     @contextmanager
     def create(self, name: str) -> Iterator[BinaryIO]:
         """Write a file under a hidden name and then rename it, so a lost task leaves no partial file."""

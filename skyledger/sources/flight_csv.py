@@ -5,15 +5,17 @@ delivery, in place of the flight's own.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions import csv_cells
 from skyledger.functions.file_names import delivery_of, is_delivery
+from skyledger.operators.execution import broadcast_if_small
 from skyledger.schemas import DELIVERY, FLIGHTS
-from skyledger.sources.folders import read_lines_after_header
+from skyledger.sources.folders import NameFilter, read_lines_after_header, spark_can_open
 from skyledger.sources.layers import clustered, overwrite_partitions
 
 RAW_COLUMNS = (*FLIGHTS.names, csv_cells.TRAILING_CELL)
@@ -41,16 +43,21 @@ def in_blocks(lines: DataFrame, by: Sequence[str] = DELIVERY) -> DataFrame:
     return clustered(blocks, [*by, "block"]).drop("block")
 
 
-def read_data_lines(spark: SparkSession, folder: str, streaming: bool = False, **options: str) -> DataFrame:
+def read_data_lines(
+    spark: SparkSession, folder: str, streaming: bool = False, named: NameFilter | None = None, **options: str
+) -> DataFrame:
     """The ``data_lines`` of the files anywhere below a folder, in one pass and therefore without numbers."""
-    return delivered(read_lines_after_header(spark, folder, streaming, **options).where("line != ''"))
+    named = named or partial(is_delivery, extension="csv")
+    lines = read_lines_after_header(spark, folder, streaming, named, **options)
+    return lines.where("line != ''").withColumns(delivery_of("file_name", "csv"))
 
 
 def read_flights_csv(spark: SparkSession, landing: str) -> DataFrame:
     """Raw rows of the files under ``year=/month=`` folders. Lines of only white space are passed over."""
     cells = [f"own_{name} string" if name in DELIVERY else f"{name} string" for name in RAW_COLUMNS]
     schema = ", ".join([*cells, *(f"{name} int" for name in DELIVERY)])
-    return spark.read.csv(landing, schema, header=True, **csv_cells.DIALECT).selectExpr(*RAW_COLUMNS)
+    scan = spark.read.csv(landing, schema, header=True, **csv_cells.DIALECT)
+    return scan.where(spark_can_open()).selectExpr(*RAW_COLUMNS)
 
 
 def raw_rows(lines: DataFrame, *lineage: str) -> DataFrame:
@@ -65,15 +72,20 @@ def build_bronze(raw: DataFrame, schema: StructType = FLIGHTS) -> DataFrame:
     return raw.selectExpr(*(name if name in DELIVERY else f"{value} AS {name}" for name, value in values.items()))
 
 
-def bronze_rows(lines: DataFrame, *lineage: str, schema: StructType = FLIGHTS) -> DataFrame:
+def bronze_rows(
+    lines: DataFrame, *lineage: str, schema: StructType = FLIGHTS, known_plain: Column | bool = False
+) -> DataFrame:
     """Type ``data_lines`` without going through raw rows, followed by the ``lineage`` columns asked for."""
     columns = (name if name in DELIVERY else f"flight.{name}" for name in schema.names)
-    return lines.withColumn("flight", csv_cells.parse_line("line", schema)).selectExpr(*columns, *lineage)
+    return lines.withColumn("flight", csv_cells.parse_line("line", schema, known_plain)).selectExpr(*columns, *lineage)
 
 
 def flag_corrupt_records(raw: DataFrame) -> DataFrame:
-    """Add ``corrupt_record``: the filled cells of a raw row that has no flight number, else null."""
-    text = f"concat_ws(',', {', '.join(RAW_COLUMNS)})"
+    """Add ``corrupt_record``: the filled cells of a raw row that has no flight number, else null.
+
+    It holds no double quote at all, not even those that a lost quote has turned into the text of a cell.
+    """
+    text = f"replace(concat_ws(',', {', '.join(RAW_COLUMNS)}), '\"')"
     return raw.selectExpr("*", f"IF({FLIGHT_NUMBER} IS NULL, {text}, NULL) AS corrupt_record")
 
 
@@ -86,24 +98,30 @@ def corrupt_records(lines: DataFrame) -> DataFrame:
 
 
 def validate_files(lines: DataFrame, schema: StructType = FLIGHTS) -> DataFrame:
-    """Per properly named file: its data lines, its malformed ones, and whether it is ``accepted``."""
-    is_data = F.expr(IS_DATA_LINE)
+    """Per properly named file: its data lines, its malformed ones, and whether it is ``accepted``.
+
+    ``all_plain`` tells that its lines can be typed without another look.
+    """
+    is_data, is_odd = F.expr(IS_DATA_LINE), F.col("is_odd")
     return (
         delivered(lines)
-        .withColumn("bad_line", F.when(is_data & csv_cells.is_malformed("line", schema), F.col("line_no")))
+        .withColumn("is_odd", is_data & ~csv_cells.is_plain("line", schema))
+        .withColumn("bad_line", F.when(is_odd & csv_cells.has_misfit("line", schema), F.col("line_no")))
         .groupBy("file_name")
         .agg(
             F.count_if(is_data).alias("data_lines"),
             F.count("bad_line").alias("malformed_lines"),
             F.min("bad_line").alias("first_bad_line"),
             (F.count("bad_line") == 0).alias("accepted"),
+            (F.count_if(is_odd) == 0).alias("all_plain"),
         )
     )
 
 
 def _failing_on_malformed(lines: DataFrame, schema: StructType) -> DataFrame:
     failure = F.raise_error(F.format_string("Malformed line in %s: %s", "file_name", "line"))
-    return lines.withColumn("line", F.when(csv_cells.is_malformed("line", schema), failure).otherwise(F.col("line")))
+    is_malformed = ~csv_cells.is_plain("line", schema) & csv_cells.has_misfit("line", schema)
+    return lines.withColumn("line", F.when(is_malformed, failure).otherwise(F.col("line")))
 
 
 def read_flights_strict(spark: SparkSession, folder: str, schema: StructType = FLIGHTS) -> DataFrame:
@@ -111,7 +129,16 @@ def read_flights_strict(spark: SparkSession, folder: str, schema: StructType = F
     return bronze_rows(_failing_on_malformed(read_data_lines(spark, folder), schema), schema=schema)
 
 
-def load_strictly(lines: DataFrame, path: str) -> None:
-    """Store files as Bronze, each replacing its earlier load. One malformed line fails the whole load."""
-    checked = _failing_on_malformed(in_blocks(data_lines(lines), ["file_name"]), FLIGHTS)
-    overwrite_partitions(bronze_rows(checked, "file_name"), path, [*DELIVERY, "file_name"])
+def load_strictly(lines: DataFrame, path: str, verdicts: DataFrame | None = None) -> None:
+    """Store files as Bronze, each replacing its earlier load. One malformed line fails the whole load.
+
+    With the ``verdicts`` of ``validate_files``, only the accepted files are stored and no line is checked again.
+    """
+    lines = data_lines(lines)
+    if verdicts is None:
+        rows = bronze_rows(_failing_on_malformed(in_blocks(lines, ["file_name"]), FLIGHTS), "file_name")
+    else:
+        accepted = broadcast_if_small(verdicts.where("accepted").select("file_name", "all_plain"), materialized=True)
+        sound = in_blocks(lines.join(accepted, "file_name"), ["file_name"])
+        rows = bronze_rows(sound, "file_name", known_plain=F.col("all_plain"))
+    overwrite_partitions(rows, path, [*DELIVERY, "file_name"])

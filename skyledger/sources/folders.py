@@ -1,19 +1,40 @@
-"""Folders of plain files read as tables."""
+"""Folders of plain files read as tables.
 
-from collections.abc import Iterator
+Spark's readers pass over empty files and names that start with a dot or an underscore, and cannot open a name with
+a colon. Batch reads add those files through Arrow, so that every delivered file counts.
+"""
+
+import io
+import itertools
+import logging
+import re
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.functions import ColumnOrName, as_column
-from skyledger.operators.execution import broadcast_if_small, store
+from skyledger.operators.execution import broadcast_if_small, materialize, store, task_count
 from skyledger.operators.sequences import total_before
-from skyledger.sources.filesystem import to_uri
+from skyledger.schemas import flat_schema
+from skyledger.sources.filesystem import TaskFolder, to_uri
+
+log = logging.getLogger(__name__)
+
+# Picks files by their delivered name.
+NameFilter = Callable[[Column], Column]
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTED = flat_schema("path string, arrived_at timestamp, size_bytes bigint")
+_LINES_PER_BATCH = 10_000
+
+# The paths that Spark's readers do not read, and the drafts and checksums of writers, which are no deliveries.
+_OVERLOOKED = re.compile(r"(?:^|/)(?:\.|_(?!metadata|common_metadata)[^/=]*(?:/|\Z))|:[^/]*\Z")
+_WORK_FILE = re.compile(r"(?:^|/)(?:_temporary/|_spark_metadata/|\.spark-staging-|\.[^/]*\.(?:crc|tmp)\Z)")
 
 
 def _decoded(text: ColumnOrName) -> Column:
@@ -24,24 +45,64 @@ def _decoded(text: ColumnOrName) -> Column:
 
 def _delivered_name(stored_name: ColumnOrName) -> Column:
     """The name under which a stored file was delivered; the reverse of ``safe_name``."""
-    return F.coalesce(_decoded(stored_name), stored_name)
+    name = as_column(stored_name)
+    restored = F.replace(F.replace(name, F.lit("%2F"), F.lit("/")), F.lit("%00"), F.lit("\0"))
+    return F.when(name.contains("%"), F.regexp_replace(restored, "%25(?=(25)*(2F|00))", "%")).otherwise(name)
 
 
-def read_files(spark: SparkSession, folder: str, streaming: bool = False, **options: str) -> DataFrame:
-    """The files below a folder: relative ``path``, ``arrived_at``, ``size_bytes`` and ``content``.
+def spark_can_open() -> Column:
+    """A filter for a file scan that leaves out, already in the listing, the names that Hadoop takes for a URI."""
+    return ~F.col("_metadata.file_name").contains(":")
+
+
+def overlooked_files(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The files below a folder that Spark's readers miss, as in ``read_files``; None if there are none.
 
-    Like all of Spark's readers, this passes over empty files and names that start with a dot or an underscore.
+    One task lists the top of the folder, and its subfolders are shared out among further tasks.
     """
+    uri, schema = to_uri(spark, folder), to_arrow_schema(_LISTED)
+    try:
+        TaskFolder(uri)
+    except (pa.ArrowException, OSError) as error:
+        log.warning("Empty and hidden files in %s cannot be listed: %s", folder, error)
+        return None
+
+    def is_overlooked(path: str, size: int) -> bool:
+        return (size == 0 or bool(_OVERLOOKED.search(path))) and not _WORK_FILE.search(path)
+
+    def subfolders(_batches):
+        yield pa.record_batch({"subfolder": ["", *TaskFolder(uri).subfolders()]})
+
+    def listed(batches):
+        for subfolder in itertools.chain.from_iterable(batch["subfolder"].to_pylist() for batch in batches):
+            files = TaskFolder(uri).files(subfolder, recursive=subfolder != "")
+            rows = [dict(zip(schema.names, file, strict=True)) for file in files if is_overlooked(file[0], file[2])]
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    def contents(paths: pa.Array) -> pa.Array:
+        return pa.array(map(TaskFolder(uri).read, paths.to_pylist()), pa.binary())
+
+    tops = spark.range(1, numPartitions=1).mapInArrow(subfolders, "subfolder string")
+    files = materialize(tops.repartition(task_count(spark)).mapInArrow(listed, _LISTED))
+    if not files.count():
+        return None
+    return files.repartition(task_count(spark)).withColumn("content", F.arrow_udf(contents, "binary")("path"))
+
+
+def read_files(spark: SparkSession, folder: str, streaming: bool = False, **options: str) -> DataFrame:
+    """The files below a folder: relative ``path``, ``arrived_at``, ``size_bytes`` and ``content``."""
     reader = spark.readStream if streaming else spark.read
-    files = reader.format("binaryFile").schema(_BINARY_FILE).load(folder, recursiveFileLookup=True, **options)
+    scan = reader.format("binaryFile").schema(_BINARY_FILE).load(folder, recursiveFileLookup=True, **options)
     root = unquote(urlsplit(to_uri(spark, folder)).path).rstrip("/")
     location = _decoded(F.regexp_replace("_metadata.file_path", r"^[^/]*:(//[^/]*)?", ""))
-    return files.select(
+    files = scan.where(spark_can_open()).select(
         F.substr(location, F.lit(len(root) + 2)).alias("path"),
         F.col("modificationTime").alias("arrived_at"),
         F.col("length").alias("size_bytes"),
         "content",
     )
+    others = None if streaming else overlooked_files(spark, folder)
+    return files if others is None else files.unionByName(others)
 
 
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,35 +121,63 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_files(spark, folder).select(_delivered_name("path").alias("file_name"), F.col("content").cast("string"))
 
 
-def read_lines(spark: SparkSession, folder: str, streaming: bool = False, **options: str) -> DataFrame:
-    """Each ``line`` below a folder, with its ``file_name``, a ``file`` id and the offset of its ``split``."""
+def _lines_through_arrow(files: DataFrame, folder: str, line_end: str | None) -> DataFrame:
+    """The ``path`` and the text ``value`` of each line of some listed files, one task to a file."""
+    uri = to_uri(files.sparkSession, folder)
+
+    def read(batches):
+        for path in itertools.chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+            with io.TextIOWrapper(TaskFolder(uri).open(path), "utf-8-sig", "replace", line_end) as text:
+                while lines := [line.removesuffix("\n") for line in itertools.islice(text, _LINES_PER_BATCH)]:
+                    yield pa.record_batch({"path": [path] * len(lines), "value": lines})
+
+    return files.select("path").mapInArrow(read, "path string, value string")
+
+
+def read_lines(
+    spark: SparkSession, folder: str, streaming: bool = False, named: NameFilter = F.isnotnull, **options: str
+) -> DataFrame:
+    """Each ``line`` below a folder, with its ``file_name``, a ``file`` id and the offset of its ``split``.
+
+    Files whose name does not pass ``named`` are never opened.
+    """
+
+    def described(lines: DataFrame, name: Column, path: str, split: Column) -> DataFrame:
+        line, file = F.make_valid_utf8("value"), F.xxhash64(path)
+        return lines.select(name.alias("file_name"), line.alias("line"), file.alias("file"), split.alias("split"))
+
     reader = spark.readStream if streaming else spark.read
-    return (
-        reader.options(recursiveFileLookup=True, **options)
-        .text(folder)
-        .select(
-            _delivered_name(_decoded("_metadata.file_name")).alias("file_name"),
-            F.make_valid_utf8("value").alias("line"),
-            F.xxhash64("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-        )
-    )
+    name = _delivered_name(_decoded("_metadata.file_name"))
+    scan = reader.options(recursiveFileLookup=True, **options).text(folder).where(spark_can_open() & named(name))
+    lines = described(scan, name, "_metadata.file_path", F.col("_metadata.file_block_start"))
+    others = None if streaming else overlooked_files(spark, folder)
+    if others is None:
+        return lines
+    name = _delivered_name(F.substring_index("path", "/", -1))
+    others = _lines_through_arrow(others.where(named(name)), folder, options.get("lineSep"))
+    return lines.unionByName(described(others, name, "path", F.lit(0)))
 
 
-def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _is_header(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """A task reads its splits one after another, so a header is the first line after a change to a split 0."""
     previous = (0, -1)
-    for batch in batches:
-        places = np.vstack([previous, np.column_stack([batch["file"], batch["split"]])])
-        is_header = (places[1:] != places[:-1]).any(axis=1) & (places[1:, 1] == 0)
+    for file, split in batches:
+        places = np.vstack([previous, np.column_stack([file, split])])
         previous = places[-1]
-        yield batch.select(["file_name", "line"]).filter(~is_header)
+        yield pa.array((places[1:] != places[:-1]).any(axis=1) & (places[1:, 1] == 0))
+
 
+def read_lines_after_header(
+    spark: SparkSession, folder: str, streaming: bool = False, named: NameFilter = F.isnotnull, **options: str
+) -> DataFrame:
+    """The ``file_name`` and every ``line`` but the first of the text files below a folder, in one pass.
 
-def read_lines_after_header(spark: SparkSession, folder: str, streaming: bool = False, **options: str) -> DataFrame:
-    """The ``file_name`` and every ``line`` but the first of the text files below a folder, without a shuffle."""
-    lines = read_lines(spark, folder, streaming, **options)
-    return lines.mapInArrow(_without_headers, "file_name string, line string")
+    Spark's text reader does not number lines, and its CSV reader drops blank ones. Headers are therefore spotted in
+    Python, from two numbers per line; the lines themselves stay in the JVM.
+    """
+    is_header = F.arrow_udf(_is_header, "boolean").asNondeterministic()
+    lines = read_lines(spark, folder, streaming, named, **options).withColumn("is_header", is_header("file", "split"))
+    return lines.selectExpr("file_name", "IF(is_header, NULL, line) AS line").where("line IS NOT NULL")
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:

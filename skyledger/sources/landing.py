@@ -13,7 +13,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from skyledger.functions.file_names import delivery_of, is_delivery, landing_folder
 from skyledger.operators.execution import materialize, task_count
 from skyledger.schemas import flat_schema
-from skyledger.session import shared_folder
 from skyledger.sources.filesystem import TaskFolder, make_folder, safe_name, to_uri, work_folder
 
 LINES_PER_PIECE = 50_000
@@ -26,15 +25,14 @@ def land_by_filename(lines: DataFrame, landing: str, lines_per_piece: int = LINE
     """Write each properly named file below ``landing`` and return one report row per file.
 
     A file of the same name is replaced in one step; no other is touched. Files are sorted and encoded in
-    pieces, in parallel, so the only work per whole file is a constant-memory concatenation of its pieces.
+    pieces, in parallel. A file of one piece is then just renamed; the pieces of a longer one are concatenated.
     """
     spark = lines.sparkSession
     proper = is_delivery("file_name", "csv")
-    make_folder(spark, landing)
-    with work_folder(spark, shared_folder(spark)) as scratch:
-        scratch_uri = to_uri(spark, scratch)
-        pieces = _write_pieces(lines.where(proper), scratch_uri, lines_per_piece)
-        landed = materialize(_join_pieces(pieces, scratch_uri, to_uri(spark, landing)))
+    with work_folder(spark, f"{landing}/_temporary") as scratch:
+        uri = to_uri(spark, landing)
+        pieces = _write_pieces(lines.where(proper), uri, scratch.removeprefix(f"{landing}/"), lines_per_piece)
+        landed = materialize(_join_pieces(pieces, uri))
     report = landed.select(
         "file_name",
         F.lit("landed").alias("status"),
@@ -62,36 +60,40 @@ def land_documents(documents: DataFrame, folder: str) -> DataFrame:
     return materialize(documents.select("file_name", "content").mapInArrow(write, "file_name string"))
 
 
-def _write_pieces(lines: DataFrame, scratch_uri: str, lines_per_piece: int) -> DataFrame:
+def _write_pieces(lines: DataFrame, landing_uri: str, scratch: str, lines_per_piece: int) -> DataFrame:
     schema = to_arrow_schema(_PIECE)
 
     def write(piece: pa.Table) -> pa.Table:
-        text = piece["line"].take(np.argsort(piece["line_no"])).to_pylist()
+        text = piece["line"].take(np.argsort(piece["line_no"])).combine_chunks()
         record = {
             "file_name": piece["file_name"][0].as_py(),
             "first_line": pc.min(piece["line_no"]).as_py(),
             "line_count": len(text),
-            "piece": uuid.uuid4().hex,
+            "piece": f"{scratch}/{uuid.uuid4().hex}",
         }
-        with TaskFolder(scratch_uri).create(record["piece"]) as sink:
-            sink.write("\n".join([*text, ""]).encode())
+        with TaskFolder(landing_uri).create(record["piece"]) as sink:
+            sink.write(pc.binary_join(pa.ListArray.from_arrays([0, len(text)], text), "\n")[0].as_buffer())
+            sink.write(b"\n")
         return pa.Table.from_pylist([record], schema)
 
     numbered = lines.withColumn("piece_no", F.floor(F.col("line_no") / lines_per_piece))
     return numbered.groupBy("file_name", "piece_no").applyInArrow(write, _PIECE)
 
 
-def _join_pieces(pieces: DataFrame, scratch_uri: str, landing_uri: str) -> DataFrame:
+def _join_pieces(pieces: DataFrame, landing_uri: str) -> DataFrame:
     schema = to_arrow_schema(_LANDED)
 
     def join(of_file: pa.Table) -> pa.Table:
         records = sorted(of_file.to_pylist(), key=lambda record: record["first_line"])
-        name, folder = records[0]["file_name"], records[0]["folder"]
-        scratch = TaskFolder(scratch_uri)
-        with TaskFolder(landing_uri).create(f"{folder}/{safe_name(name)}") as sink:
-            for record in records:
-                with scratch.open(record["piece"]) as source:
-                    shutil.copyfileobj(source, sink)
+        name, landing = records[0]["file_name"], TaskFolder(landing_uri)
+        target = f"{records[0]['folder']}/{safe_name(name)}"
+        if len(records) == 1:
+            landing.rename(records[0]["piece"], target)
+        else:
+            with landing.create(target) as sink:
+                for record in records:
+                    with landing.open(record["piece"]) as source:
+                        shutil.copyfileobj(source, sink)
         line_count = sum(record["line_count"] for record in records)
         return pa.Table.from_pylist([{"file_name": name, "line_count": line_count}], schema)
 

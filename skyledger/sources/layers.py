@@ -1,7 +1,8 @@
 """Stored layers: reading them, overwriting them, and arranging rows for a partitioned write."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from skyledger.operators.execution import measure, shuffle_partitions, task_count
 from skyledger.schemas import DELIVERY
-from skyledger.sources.filesystem import SUCCESS_MARKER, exists
+from skyledger.session import shared_folder
+from skyledger.sources.filesystem import SUCCESS_MARKER, children, exists, make_folder, move_folder, touch, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +30,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Make a table count as written whose files, if any, were moved into its folder."""
+    make_folder(spark, path)
+    touch(spark, f"{path}/{SUCCESS_MARKER}")
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
@@ -47,6 +55,17 @@ def write_layer(df: DataFrame, path: str, by: Sequence[str] = (), file_format: s
     return read_layer(df.sparkSession, path, df.schema, file_format)
 
 
+@contextmanager
+def scratch_table(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` as a stored table of the session ``spark``, for the length of a block.
+
+    This also frees a stream's batch from the stream's own session, which runs without adaptive execution.
+    """
+    with work_folder(spark, shared_folder(spark)) as folder:
+        df.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
 def report_problems(problems: DataFrame, path: str) -> None:
     """Overwrite the table of the inputs that a job had to pass over, and log a warning if there are any."""
     if not write_layer(problems, path).isEmpty():
@@ -85,3 +104,18 @@ def write_partitioned(
 def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Replace the partitions for which ``df`` has rows. If the write fails, nothing is replaced."""
     df.write.save(path, "parquet", "overwrite", list(by), partitionOverwriteMode="dynamic")
+
+
+def partition_folders(spark: SparkSession, path: str, by: Sequence[str]) -> list[str]:
+    """The partitions of a stored table, as in ``year=2021/month=3``."""
+    found = [""]
+    for column in by:
+        inside = ((parent, name) for parent in found for name in children(spark, f"{path}/{parent}"))
+        found = [f"{parent}{name}/" for parent, name in inside if name.startswith(f"{column}=")]
+    return [name.rstrip("/") for name in found]
+
+
+def move_partitions(spark: SparkSession, source: str, target: str, by: Sequence[str]) -> None:
+    """Add the files of one partitioned table to another by moving them. Repeating it moves whatever is left."""
+    for name in partition_folders(spark, source, by):
+        move_folder(spark, f"{source}/{name}", f"{target}/{name}")

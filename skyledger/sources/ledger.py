@@ -10,6 +10,8 @@ from skyledger.operators.execution import broadcast_if_small
 from skyledger.sources.filesystem import children, exists, touch
 from skyledger.sources.layers import empty_table, is_complete, write_layer
 
+MAX_LOG_FOLDERS = 32
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -42,9 +44,25 @@ class Ledger:
         If an earlier call stopped while applying, its step is applied again first, so ``apply`` must be
         harmless to repeat.
         """
-        self._apply_latest(apply)
+        self.apply_latest(apply)
         self.append(plan())
-        self._apply_latest(apply)
+        self.apply_latest(apply)
+        self.compact()
+
+    def apply_latest(self, apply: Callable[[DataFrame], None]) -> None:
+        """Pass the rows of the last step to ``apply``, unless that has been done."""
+        if self.steps() and not exists(self.spark, f"{self.latest_folder()}/_APPLIED"):
+            apply(self.latest())
+            self.mark_applied()
+
+    def mark_applied(self) -> None:
+        """Note that the last step has taken effect."""
+        touch(self.spark, f"{self.latest_folder()}/_APPLIED")
+
+    def compact(self, max_folders: int = MAX_LOG_FOLDERS) -> None:
+        """Once ``read`` would open more than so many folders, copy them into one that stands for them."""
+        if len(self._log_folders()) > max_folders:
+            write_layer(self.read().hint("rebalance"), f"{self.path}/_compacted/{self.steps()[-1]:08d}")
 
     def without_recorded(self, df: DataFrame, *keys: str) -> DataFrame:
         """The rows of ``df`` whose ``keys`` occur in no step."""
@@ -55,23 +73,26 @@ class Ledger:
 
     def read(self) -> DataFrame:
         """The rows of all steps."""
-        return self._read(self.steps())
+        return self._read(self._log_folders())
 
     def latest(self) -> DataFrame:
         """The rows of the last step."""
-        return self._read(self.steps()[-1:])
+        return self._read([self._folder(step) for step in self.steps()[-1:]])
+
+    def latest_folder(self) -> str:
+        """Where the last step is stored."""
+        return self._folder(self.steps()[-1])
 
-    def _apply_latest(self, apply: Callable[[DataFrame], None]) -> None:
-        for step in self.steps()[-1:]:
-            marker = f"{self._folder(step)}/_APPLIED"
-            if not exists(self.spark, marker):
-                apply(self._read([step]))
-                touch(self.spark, marker)
+    def _log_folders(self) -> list[str]:
+        for last in reversed(children(self.spark, f"{self.path}/_compacted")):
+            if is_complete(self.spark, copy := f"{self.path}/_compacted/{last}"):
+                return [copy, *(self._folder(step) for step in self.steps() if step > int(last))]
+        return [self._folder(step) for step in self.steps()]
 
-    def _read(self, steps: list[int]) -> DataFrame:
-        if not steps:
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, steps))
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _folder(self, step: int) -> str:
         return f"{self.path}/{step:08d}"

@@ -3,31 +3,34 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.execution import materialize
 from skyledger.operators.keys import first_per_key
-from skyledger.sources.filesystem import children, exists, touch, work_folder
+from skyledger.sources.filesystem import children, exists, make_folder, move_folder, touch, work_folder
 from skyledger.sources.layers import (
     clustered,
     empty_table,
     is_complete,
-    overwrite_partitions,
+    move_partitions,
+    partition_folders,
     read_layer,
-    write_layer,
+    scratch_table,
     write_partitioned,
 )
 
+# What Spark calls the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A partitioned Parquet table with one writer, changed by rewriting only the partitions concerned.
+    """A Parquet table partitioned by whole numbers, with one writer, who rewrites only the partitions concerned.
 
     Spark swaps partitions one at a time, so a stop in between could lose rows that exist nowhere else. New
-    partitions are therefore first written to a side folder, from which an interrupted swap is finished when
-    the table is next read.
+    partitions are therefore written to a side folder and then moved into place; an interrupted swap is finished
+    when the table is next read. What they replace is kept in ``_replaced``, which may be cleared at any time.
     """
 
     spark: SparkSession
@@ -46,44 +49,70 @@ class PartitionedTable:
         self._finish_interrupted_swaps()
         return read_layer(self.spark, self.path, self.schema)
 
+    def partition_name(self, values: Sequence[int | None]) -> str:
+        """The name of the partition with these values. Further values are ignored."""
+        named = zip(self.by, values, strict=False)
+        return "/".join(f"{name}={_NULL_PARTITION if value is None else value}" for name, value in named)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The names of the partitions that ``rows`` fall in."""
+        return [self.partition_name(values) for values in rows.select(*self.by).distinct().collect()]
+
+    def is_in(self, partitions: Sequence[str]) -> Column:
+        """Whether a row belongs to one of the named partitions. On the table itself, this prunes the others."""
+        return self._partition().isin(list(partitions))
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall in. Only the partition names are collected."""
-        if not self.exists():
-            return self.read()
-        partition = F.to_json(F.struct(*self.by))
-        touched = [name for (name,) in rows.select(*self.by).distinct().select(partition).collect()]
-        return self.read().where(partition.isin(touched))
+        """The stored rows of the partitions that ``rows`` fall in."""
+        return self.read().where(self.is_in(self.partitions_of(rows))) if self.exists() else self.read()
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions for which there are ``rows``. These may be computed from the table itself."""
+    def append(self, rows: DataFrame) -> None:
+        """Add rows and rewrite nothing. A stop may leave some of them added."""
+        if self.exists():
+            clustered(rows, self.by).write.parquet(self.path, "append", list(self.by))
+        else:
+            self.replace_partitions(rows)
+
+    def replace_partitions(self, rows: DataFrame, even_if_empty: Sequence[str] = ()) -> None:
+        """Replace the partitions that have ``rows``, which may come from the table itself, and the named ones."""
         if not self.exists():
             write_partitioned(rows, self.path, self.by)
             return
         self._finish_interrupted_swaps()
         with work_folder(self.spark, self._swaps) as folder:
-            write_layer(clustered(rows, self.by), folder)
+            write_partitioned(rows, f"{folder}/new", self.by)
+            for name in even_if_empty:
+                make_folder(self.spark, f"{folder}/new/{name}")
+            touch(self.spark, f"{folder}/_READY")
             self._swap_in(folder)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert or replace rows by key, where the key decides the partition. Repeating it is harmless."""
-        if not self.exists():
-            self.replace_partitions(changes)
-            return
-        changes = materialize(changes)
-        stored = self.read_partitions_of(changes).withColumn("_stored", F.lit(True))
-        rows = stored.unionByName(changes.withColumn("_stored", F.lit(False)))
-        self.replace_partitions(first_per_key(rows, keys, ["_stored"]).drop("_stored"))
+        with scratch_table(self.spark, changes) as rows:
+            if self.exists():
+                stored = self.read_partitions_of(rows).withColumn("_stored", F.lit(True))
+                both = stored.unionByName(rows.withColumn("_stored", F.lit(False)))
+                rows = first_per_key(both, keys, ["_stored"]).drop("_stored")
+            self.replace_partitions(rows)
 
     @property
     def _swaps(self) -> str:
         return f"{self.path}/_swaps"
 
+    def _partition(self) -> Column:
+        values = {name: F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in self.by}
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in values.items()))
+
     def _swap_in(self, folder: str) -> None:
-        overwrite_partitions(read_layer(self.spark, folder, self.schema), self.path, self.by)
-        touch(self.spark, f"{folder}/_SWAPPED")
+        """Move all old files out, then all new ones in. Either half can be repeated, also where moves are copies."""
+        if not exists(self.spark, f"{folder}/_VACATED"):
+            replaced = f"{self.path}/_replaced/{folder.rpartition('/')[2]}"
+            for name in partition_folders(self.spark, f"{folder}/new", self.by):
+                move_folder(self.spark, f"{self.path}/{name}", f"{replaced}/{name}")
+            touch(self.spark, f"{folder}/_VACATED")
+        move_partitions(self.spark, f"{folder}/new", self.path, self.by)
 
     def _finish_interrupted_swaps(self) -> None:
         for name in children(self.spark, self._swaps):
-            folder = f"{self._swaps}/{name}"
-            if is_complete(self.spark, folder) and not exists(self.spark, f"{folder}/_SWAPPED"):
-                self._swap_in(folder)
+            if exists(self.spark, f"{self._swaps}/{name}/_READY"):
+                self._swap_in(f"{self._swaps}/{name}")

@@ -1,11 +1,13 @@
 """Staged Gold files, given as rows of ``path``, ``arrived_at`` and ``content``.
 
-The files of one folder differ in column order, case, width and presence, and some are cut off. Spark's reader
+The files of one folder differ in column order, case, type and presence, and some are cut off. Spark's reader
 would fail on such a file, or skip what is left of it without saying so. Each file is therefore decoded on its
-own, with Arrow inside the tasks, and gives either all its rows or none, together with its outcome.
+own, with Arrow inside the tasks. A complete file gives all its rows, whatever its cells hold; a damaged one none.
 """
 
+import contextlib
 from collections.abc import Iterable, Iterator, Sequence
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,9 @@ _ROWS_PER_BATCH = 50_000
 _DAMAGE = (pa.ArrowException, OSError, UnicodeDecodeError)
 
 _FILE = flat_schema("path string, arrived_at timestamp, table_name string")
-_OUTCOME = flat_schema("file_rows bigint, error string").add("file_columns", T.ArrayType(T.StringType()))
+_OUTCOME = flat_schema("file_rows bigint, misfit_cells bigint, error string").add(
+    "file_columns", T.ArrayType(T.StringType())
+)
 
 
 def data_files(staged: DataFrame, targets: Sequence[GoldTarget] = GOLD_TARGETS) -> DataFrame:
@@ -31,91 +35,117 @@ def data_files(staged: DataFrame, targets: Sequence[GoldTarget] = GOLD_TARGETS)
     return routed.where(F.col("table_name").isin([target.table for target in targets]))
 
 
-def decode_files(files: DataFrame, targets: Sequence[GoldTarget] = GOLD_TARGETS, with_rows: bool = True) -> DataFrame:
-    """Decode ``data_files`` in one pass. Take the result apart with ``rows_for`` and ``outcomes``."""
-    values = {field.name: field for target in targets for field in target.schema if with_rows}
-    result = T.StructType([*_FILE, *_OUTCOME, T.StructField("row_index", T.LongType()), *values.values()])
-    wide = to_arrow_schema(result)
-    wanted = {target.table: to_arrow_schema(target.schema) for target in targets}
+def decode_files(files: DataFrame, target: GoldTarget | None) -> DataFrame:
+    """Decode a target's ``data_files`` in one pass. Take the result apart with ``rows_for`` and ``outcomes``."""
+    result = T.StructType([*_FILE, *_OUTCOME, *flat_schema("row_index bigint"), *(target.schema if target else ())])
+    layout, wanted = to_arrow_schema(result), target and to_arrow_schema(target.schema)
 
     def decode(batches):
         for batch in batches:
             described = batch.select(_FILE.names).to_pylist()
-            yield from _regrouped(_decode_all(described, batch["content"], wanted, with_rows), wide)
-            yield pa.RecordBatch.from_pylist(described, wide)
+            yield from _regrouped(_decode_all(described, batch["content"], wanted), layout)
+            yield pa.RecordBatch.from_pylist(described, layout)
 
     return files.select(*_FILE.names, "content").mapInArrow(decode, result)
 
 
 def rows_for(decoded: DataFrame, target: GoldTarget) -> DataFrame:
-    """A target's rows, with the ``path`` and ``arrived_at`` of their file and their ``row_index`` in it."""
-    mine = (F.col("table_name") == target.table) & F.isnotnull("row_index")
-    return decoded.where(mine).select(*target.schema.names, "path", "arrived_at", "row_index")
+    """The target's rows, with the ``path`` and ``arrived_at`` of their file and their ``row_index`` in it."""
+    return decoded.where(F.isnotnull("row_index")).select(*target.schema.names, "path", "arrived_at", "row_index")
 
 
 def outcomes(decoded: DataFrame) -> DataFrame:
-    """One row per file: its footer's ``file_rows`` and lower-cased ``file_columns``, or else an ``error``."""
+    """One row per file: its ``file_rows``, ``misfit_cells`` and lower-cased ``file_columns``, or else an ``error``."""
     return decoded.where(F.isnull("row_index")).select(*_FILE.names, *_OUTCOME.names)
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
-    """The ``outcomes`` that loading these ``data_files`` would have."""
-    return outcomes(decode_files(files, with_rows=False))
-
-
-def _by_name(file: pq.ParquetFile, target: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """A file's rows in the target's columns, matched without regard to case; missing columns are null."""
-    for batch in file.iter_batches(_ROWS_PER_BATCH, use_threads=False):
-        found = dict(zip(map(str.lower, batch.schema.names), batch.columns, strict=True))
-        columns = [found.get(field.name, pa.nulls(len(batch))).cast(field.type) for field in target]
-        yield pa.record_batch(columns, schema=target)
+    """The ``outcomes`` of reading any ``data_files`` through, without converting a cell."""
+    return outcomes(decode_files(files, None)).drop("misfit_cells")
+
+
+def _fitted_cell(cell: object, kind: pa.DataType) -> object:
+    with contextlib.suppress(ArithmeticError, ValueError):
+        text = cell.decode() if isinstance(cell, bytes) else str(cell)
+        if kind == pa.string():
+            return text
+        number = Decimal(text)
+        if kind == pa.float64():
+            return float(number)
+        if -(2**63) <= number < 2**63 and number == int(number):
+            return int(number)
+    return None
+
+
+def _fitted(cells: pa.Array, kind: pa.DataType) -> pa.Array:
+    """Cells as text, whole numbers or doubles. One that the type cannot hold, like 2020.5 as a year, becomes null."""
+    if cells.type == kind:
+        return cells
+    cells = cells.dictionary_decode() if pa.types.is_dictionary(cells.type) else cells
+    is_no_number = pa.types.is_temporal(cells.type) or pa.types.is_boolean(cells.type)
+    if pa.types.is_nested(cells.type) or (is_no_number and kind != pa.string()):
+        return pa.nulls(len(cells), kind)
+    try:
+        return cells.cast(kind)
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+        return pa.array([None if cell is None else _fitted_cell(cell, kind) for cell in cells.to_pylist()], kind)
+
+
+def _by_name(batch: pa.RecordBatch, target: pa.Schema) -> tuple[pa.RecordBatch, int]:
+    """Rows in the target's columns, matched without regard to case, and how many of their cells did not fit."""
+    found = dict(zip(map(str.lower, batch.schema.names), batch.columns, strict=True))
+    given = [found.get(name, pa.nulls(len(batch))) for name in target.names]
+    fitted = list(map(_fitted, given, target.types))
+    misfits = sum(cells.null_count for cells in fitted) - sum(cells.null_count for cells in given)
+    return pa.record_batch(fitted, schema=target), misfits
 
 
 def _decode_all(
-    described: list[dict], contents: pa.Array, targets: dict[str, pa.Schema], with_rows: bool
+    described: list[dict], contents: pa.Array, target: pa.Schema | None
 ) -> Iterator[tuple[dict, int, pa.RecordBatch]]:
     """Yield (file, index of the first row, rows) for readable files; note each outcome in ``described``."""
     for about, content in zip(described, contents, strict=True):
-        target = targets[about["table_name"]]
         try:
             file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
             # Damage must show before any row is given out. A file too large to keep is read a second time.
             small = file.metadata.num_rows <= _ROWS_PER_BATCH
-            kept = [batch for batch in _by_name(file, target) if small]
+            kept = [batch for batch in file.iter_batches(_ROWS_PER_BATCH, use_threads=False) if small]
+            columns = [name.lower() for name in file.schema_arrow.names]
         except MemoryError:
             raise
         except _DAMAGE as damage:
             about["error"] = str(damage)
             continue
-        about["file_rows"] = file.metadata.num_rows
-        about["file_columns"] = [name.lower() for name in file.schema_arrow.names]
-        if with_rows:
+        about.update(file_rows=file.metadata.num_rows, file_columns=columns, misfit_cells=0)
+        if target is not None:
             first = 0
-            for batch in kept if small else _by_name(file, target):
-                yield about, first, batch
-                first += len(batch)
+            for batch in kept if small else file.iter_batches(_ROWS_PER_BATCH, use_threads=False):
+                rows, misfits = _by_name(batch, target)
+                about["misfit_cells"] += misfits
+                yield about, first, rows
+                first += len(rows)
 
 
-def _regrouped(parts: Iterable[tuple], wide: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Gather the rows of many small files, per table, into output batches of a useful size."""
-    waiting: dict[str, list[tuple]] = {}
-    rows = 0
+def _regrouped(parts: Iterable[tuple], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather the rows of many small files into output batches of a useful size."""
+    waiting, rows = [], 0
     for about, first, batch in parts:
-        waiting.setdefault(about["table_name"], []).append((about, first, batch))
+        waiting.append((about, first, batch))
         rows += len(batch)
         if rows >= _ROWS_PER_BATCH:
-            yield from (_widened(group, wide) for group in waiting.values())
-            waiting, rows = {}, 0
-    yield from (_widened(group, wide) for group in waiting.values())
+            yield _with_lineage(waiting, layout)
+            waiting, rows = [], 0
+    if waiting:
+        yield _with_lineage(waiting, layout)
 
 
-def _widened(parts: list[tuple], wide: pa.Schema) -> pa.RecordBatch:
+def _with_lineage(parts: list[tuple], layout: pa.Schema) -> pa.RecordBatch:
     files, firsts, batches = zip(*parts, strict=True)
     rows, sizes = pa.concat_batches(batches), [len(batch) for batch in batches]
     columns = dict(zip(rows.schema.names, rows.columns, strict=True))
     owner = np.repeat(np.arange(len(files)), sizes)
     for name in _FILE.names:
-        columns[name] = pa.array([about[name] for about in files], wide.field(name).type).take(owner)
+        columns[name] = pa.array([about[name] for about in files], layout.field(name).type).take(owner)
     ranges = (np.arange(first, first + size) for first, size in zip(firsts, sizes, strict=True))
     columns["row_index"] = pa.array(np.concatenate(list(ranges)), pa.int64())
-    return pa.record_batch([columns.get(f.name, pa.nulls(len(rows), f.type)) for f in wide], schema=wide)
+    return pa.record_batch([columns.get(f.name, pa.nulls(len(rows), f.type)) for f in layout], schema=layout)

@@ -5,17 +5,28 @@ plain folder ``<name>/`` for the tables that hold delivered files, and the layer
 The output folder of a full refresh is thus a data folder for the reports.
 """
 
+import datetime as dt
+import logging
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions.file_names import delivery_of
+from skyledger.operators.airlines import latest_names
+from skyledger.operators.deliveries import is_among
+from skyledger.operators.execution import broadcast_if_small
 from skyledger.operators.features import describe_flights
+from skyledger.operators.quality import DataCheckError
 from skyledger.operators.silver import silver_features
 from skyledger.sources import folders
 from skyledger.sources.filesystem import exists
 from skyledger.sources.flight_csv import data_lines, delivered, in_blocks, read_data_lines
-from skyledger.sources.layers import is_clustered, read_layer
+from skyledger.sources.lake import Lake
+from skyledger.sources.layers import is_clustered, is_complete, read_layer
+
+log = logging.getLogger(__name__)
 
 INPUT_SCHEMAS = {
     "flights": schemas.FLIGHTS,
@@ -43,7 +54,7 @@ _TEXT_TABLES = {"flight_lines": folders.read_numbered_lines, "airport_files": fo
 _STAND_INS = {"flights": "bronze", "airports": "airports"} | {name: name for name in _BINARY_TABLES | _TEXT_TABLES}
 
 
-def _stand_in(spark: SparkSession, data_dir: str, name: str) -> str | None:
+def plain_folder(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """The folder to read in place of a missing ``<name>.parquet``, if there is one."""
     if name not in _STAND_INS or exists(spark, f"{data_dir}/{name}.parquet"):
         return None
@@ -61,7 +72,7 @@ def _stream_options(spark: SparkSession) -> dict[str, str]:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its fixed schema."""
-    folder = _stand_in(spark, data_dir, name)
+    folder = plain_folder(spark, data_dir, name)
     if folder is None:
         return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     if name in _TEXT_TABLES:
@@ -73,7 +84,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table, or a plain folder of binary files, as a stream of the files that are added to it."""
-    folder, options = _stand_in(spark, data_dir, name), _stream_options(spark)
+    folder, options = plain_folder(spark, data_dir, name), _stream_options(spark)
     if folder and name in _BINARY_TABLES:
         return folders.read_files(spark, folder, streaming=True, **options).selectExpr(*_BINARY_TABLES[name])
     # A stream needs a folder or a pattern; the braces make a pattern that also matches a single file.
@@ -83,37 +94,82 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_csv_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ``file_name`` in ``flight_lines``, once. No line is read."""
-    if folder := _stand_in(spark, data_dir, "flight_lines"):
+    if folder := plain_folder(spark, data_dir, "flight_lines"):
         return folders.file_names(spark, folder)
     return read_table(spark, data_dir, "flight_lines").select("file_name").distinct()
 
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``flight_lines`` without ``line_no``, which in a plain folder would cost an extra pass."""
-    folder = _stand_in(spark, data_dir, "flight_lines")
+    folder = plain_folder(spark, data_dir, "flight_lines")
     lines = folders.read_lines(spark, folder) if folder else read_table(spark, data_dir, "flight_lines")
     return lines.select("file_name", "line")
 
 
 def read_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``data_lines`` of the monthly CSV files, arranged so that each task has few deliveries to write."""
-    if folder := _stand_in(spark, data_dir, "flight_lines"):
+    if folder := plain_folder(spark, data_dir, "flight_lines"):
         return read_data_lines(spark, folder)
     lines = read_table(spark, data_dir, "flight_lines")
     return data_lines(lines) if is_clustered(delivered(lines)) else in_blocks(data_lines(lines))
 
 
+def read_flight_lines_of(spark: SparkSession, data_dir: str, files: DataFrame) -> DataFrame:
+    """Like ``read_flight_lines``, for some ``delivered`` files only. In a folder, no other month's file is opened."""
+    names = broadcast_if_small(files.select("file_name"))
+    if folder := plain_folder(spark, data_dir, "flight_lines"):
+        deliveries = files.select(*schemas.DELIVERY).distinct().collect()
+
+        def is_due(name: Column) -> Column:
+            return is_among(deliveries, *delivery_of(name, "csv").values())
+
+        return read_data_lines(spark, folder, named=is_due).join(names, "file_name", "left_semi")
+    return in_blocks(data_lines(read_table(spark, data_dir, "flight_lines").join(names, "file_name", "left_semi")))
+
+
 def stream_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``read_flight_lines``, but as a stream of the files that arrive."""
-    if folder := _stand_in(spark, data_dir, "flight_lines"):
+    if folder := plain_folder(spark, data_dir, "flight_lines"):
         return read_data_lines(spark, folder, streaming=True, **_stream_options(spark))
     return in_blocks(data_lines(stream_table(spark, data_dir, "flight_lines")))
 
 
+def read_airline_names(spark: SparkSession, data_dir: str, before: dt.date | None = None) -> DataFrame | None:
+    """The register's latest names, or the latest ``before`` a date. None where there is no register."""
+    if not exists(spark, f"{data_dir}/airline_snapshots.parquet"):
+        return None
+    snapshots = read_table(spark, data_dir, "airline_snapshots")
+    return latest_names(snapshots if before is None else snapshots.where(F.col("snapshot_date") < before))
+
+
+def _is_level(silver: DataFrame, bronze: DataFrame) -> bool:
+    """Whether each delivery has as many rows in Silver as in Bronze, and was written there no earlier."""
+
+    def state(layer: DataFrame, name: str) -> DataFrame:
+        figures = F.struct(F.count("*").alias("rows"), F.max("_metadata.file_modification_time").alias("written"))
+        return layer.groupBy(*schemas.DELIVERY).agg(figures.alias(name))
+
+    both = state(silver, "silver").join(state(bronze, "bronze"), list(schemas.DELIVERY), "full")
+    return both.where("(silver.rows = bronze.rows AND silver.written >= bronze.written) IS NOT TRUE").isEmpty()
+
+
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored Silver table if the folder has one. Otherwise Silver as a view of Bronze, without geography."""
-    if exists(spark, f"{data_dir}/silver"):
-        return read_layer(spark, f"{data_dir}/silver").selectExpr(*schemas.SILVER_COLUMNS)
+    """The stored Silver table if it is complete and level with Bronze. Otherwise a view of Bronze, without geography.
+
+    A stored table that is passed over is reported with a warning, or with an error if there is no Bronze to use.
+    """
+    path = f"{data_dir}/silver"
+    if exists(spark, path):
+        has_bronze = exists(spark, f"{data_dir}/flights.parquet") or plain_folder(spark, data_dir, "flights")
+        is_whole = is_complete(spark, path) or exists(spark, f"{path}/_spark_metadata")
+        if is_whole:
+            table = Lake(spark, str(data_dir)).silver
+            stored = table.read() if table.exists() else read_layer(spark, path, table.schema)
+            if not has_bronze or _is_level(stored, read_table(spark, data_dir, "flights")):
+                return stored
+        elif not has_bronze:
+            raise DataCheckError(f"{path} is only partly written.")
+        log.warning("%s is %s; deriving Silver from the flights", path, "out of date" if is_whole else "incomplete")
     return silver_features(read_table(spark, data_dir, "flights"))
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,10 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.file_names import target_table
 from skyledger.functions.measures import sum_or_zero
-from skyledger.operators.execution import spread
+from skyledger.operators.execution import measure, spread
 from skyledger.schemas import GOLD_TARGETS, GoldTarget, flat_schema
 from skyledger.session import run_together
-from skyledger.sources.catalog import create_tables, namespace_for
+from skyledger.sources import catalog
 from skyledger.sources.filesystem import exists
 from skyledger.sources.layers import empty_table, write_layer
 from skyledger.sources.ledger import Ledger
@@ -24,29 +25,43 @@ log = logging.getLogger(__name__)
 
 DEFAULT_CUT_OFF = dt.datetime(2022, 1, 1, tzinfo=dt.UTC)
 
-_LINEAGE = flat_schema("source_path string, load_phase string, load_id int")
-LOAD_LOG = flat_schema("path string, table_name string, status string, rows_loaded bigint, error string")
+_LINEAGE = flat_schema("source_path string, load_phase string, arrived_at timestamp, row_index bigint, load_id int")
+LOAD_LOG = flat_schema("""
+    path string, table_name string, status string, rows_loaded bigint, misfit_cells bigint, error string
+""")
+
+# The ``load_id`` of the rows that come from the lake's own Gold tables. Loads of staged files count from 0.
+GOLD_LOAD = -1
 
 
 def unhandled_files(staged: DataFrame, load_log: Ledger, targets: Sequence[GoldTarget]) -> DataFrame:
-    """The data files of ``targets`` that have no entry in a load log yet."""
-    return load_log.without_recorded(spread(data_files(staged, targets)), "path")
+    """The data files of ``targets`` that have no entry in a load log yet.
+
+    They are first picked by name. The scan of the contents then skips all that arrived before the oldest of them.
+    """
+    files = load_log.without_recorded(data_files(staged, targets), "path")
+    if not load_log.steps():
+        return files
+    since = measure(files, since=F.min(F.unix_micros("arrived_at")))["since"]
+    return files.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(since)))
 
 
-def record_outcomes(decoded: DataFrame, load_log: Ledger) -> None:
-    """Enter decoded files in a load log: ``loaded`` with a row count, or ``failed`` with the error."""
+def record_outcomes(found: DataFrame, load_log: Ledger) -> None:
+    """Enter ``outcomes`` in a load log: ``loaded`` with its rows and misfit cells, or ``failed`` with the error."""
     status = F.when(F.isnull("error"), "loaded").otherwise("failed")
-    entries = outcomes(decoded).withColumns({"status": status, "rows_loaded": F.col("file_rows")})
-    if not load_log.append(entries.hint("rebalance")).where("status = 'failed'").isEmpty():
-        log.warning("Some staged files could not be read; see %s", load_log.path)
+    entries = found.withColumns({"status": status, "rows_loaded": F.col("file_rows")})
+    if not load_log.append(entries.hint("rebalance")).where("status = 'failed' OR misfit_cells > 0").isEmpty():
+        log.warning("Some staged files could not be read or had cells that do not fit; see %s", load_log.path)
+    load_log.compact()
 
 
 class Warehouse:
     """Typed tables in a catalog namespace, and a log of the outcome of every file offered to them.
 
-    Each load fills one partition, ``load_id``, of every table and is logged last. A load that stops before
-    that is repeated under the same number and replaces its own leftovers, so no file is lost or doubled.
-    Rows carry their ``source_path`` and ``load_phase``. Only one load may run at a time.
+    Each load of staged files fills one partition, ``load_id``, of every table and is logged last. A load that stops
+    before that is repeated under the same number and replaces its own leftovers, so no file is lost or doubled.
+    Rows carry their ``source_path`` and ``load_phase``. One more partition mirrors the lake's Gold table. Only one
+    load may run at a time.
     """
 
     def __init__(
@@ -57,27 +72,42 @@ class Warehouse:
         targets: Sequence[GoldTarget] = GOLD_TARGETS,
     ):
         self.spark, self.folder, self.targets = spark, folder, targets
-        self.namespace = namespace or namespace_for(folder)
+        self.namespace = namespace or catalog.namespace_for(folder)
         self.load_log = Ledger(spark, f"{folder}/load_log", LOAD_LOG)
         schemas = {target.table: StructType([*target.schema, *_LINEAGE]) for target in targets}
-        create_tables(spark, self.namespace, folder, schemas, by=["load_id"])
+        catalog.create_tables(spark, self.namespace, folder, schemas, by=["load_id"])
 
     def table(self, target: GoldTarget) -> DataFrame:
         """The rows of a table's finished loads."""
         self.spark.catalog.refreshTable(self._name(target))
         return self.spark.table(self._name(target)).where(F.col("load_id") < self.load_log.next_step())
 
+    def published(self, target: GoldTarget) -> DataFrame:
+        """The rows that ``publish`` put in a table, in the columns of Gold."""
+        return self.table(target).where(F.col("load_id") == GOLD_LOAD).selectExpr(*target.schema.names)
+
+    def publish(self, target: GoldTarget, gold_path: str) -> DataFrame:
+        """Bring a table level with a stored Gold table, and return those rows. Rows from staged files stay."""
+        catalog.load_by_name(self.spark, gold_path, self._name(target), target.schema, load_id=GOLD_LOAD)
+        return self.published(target)
+
     def load(self, staged: DataFrame, phase: str) -> None:
         """Append, by column name, the data files among ``staged`` that no earlier load has handled."""
         load_id = self.load_log.next_step()
         self._blank_leftovers(load_id)
-        decoded = decode_files(unhandled_files(staged, self.load_log, self.targets), self.targets).persist()
-        try:
-            inserts = (partial(self._insert, decoded, target, phase, load_id) for target in self.targets)
-            run_together(decoded.sparkSession, *inserts)
-            record_outcomes(decoded, self.load_log)
-        finally:
-            decoded.unpersist()
+        files = unhandled_files(staged, self.load_log, self.targets)
+        with ExitStack() as cached:
+
+            def insert(target: GoldTarget) -> DataFrame:
+                own_files = files.where(F.col("path").startswith(f"{target.folder}/"))
+                decoded = decode_files(spread(own_files, among=len(self.targets)), target).persist()
+                cached.callback(decoded.unpersist)
+                rows = rows_for(decoded, target).withColumns({"source_path": F.col("path"), "load_phase": F.lit(phase)})
+                catalog.insert_by_name(rows, self._name(target), load_id=load_id)
+                return outcomes(decoded)
+
+            found = run_together(files.sparkSession, *(partial(insert, target) for target in self.targets))
+            record_outcomes(reduce(DataFrame.unionByName, found), self.load_log)
 
     def _blank_leftovers(self, load_id: int) -> None:
         """A stopped load of the same number may have filled tables that this one does not overwrite."""
@@ -86,14 +116,6 @@ class Warehouse:
             if target not in self.targets and exists(self.spark, partition):
                 write_layer(empty_table(self.spark, target.schema), partition)
 
-    def _insert(self, decoded: DataFrame, target: GoldTarget, phase: str, load_id: int) -> None:
-        rows = rows_for(decoded, target).select(*target.schema.names, "path", F.lit(phase).alias("phase"))
-        decoded.sparkSession.sql(
-            f"INSERT OVERWRITE {self._name(target)} PARTITION (load_id = {load_id}) "
-            "SELECT /*+ REBALANCE */ * FROM {rows}",
-            rows=rows,
-        )
-
     def _name(self, target: GoldTarget) -> str:
         return f"{self.namespace}.{target.table}"
 

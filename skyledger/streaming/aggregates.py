@@ -26,7 +26,6 @@ from skyledger.streaming.sinks import fold_stream, upsert_stream
 
 ALERT_WINDOW_HOURS = 3
 REST_MINUTES = 480
-FLEET_SHARDS = 8
 
 
 def _arriving_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +78,13 @@ def stream_airport_delay_alerts(
 
 
 def stream_aircraft_last_position(
-    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None, shards: int = 8
 ) -> DataFrame:
-    """Keep each aircraft's latest flown leg in ``out/aircraft_positions``; a late row never moves it back."""
+    """Keep each aircraft's latest flown leg in ``out/aircraft_positions``; a late row never moves it back.
+
+    The table has ``shards`` partitions, each written by as many tasks as its size calls for. Keep their number
+    when you resume.
+    """
     flights = flown(_arriving_flights(spark, data_dir))
     leg = F.struct("flightdate", "crsdeptime", *DELIVERY, "destination_code", "arrdelay")
     positions = (
@@ -95,7 +98,7 @@ def stream_aircraft_last_position(
             "leg.destination_code AS last_airport",
             "leg.arrdelay AS last_arrdelay",
             "rows_seen",
-            f"pmod(hash(tail_number), {FLEET_SHARDS}) AS shard",
+            f"pmod(hash(tail_number), {shards}) AS shard",
         )
     )
     path = f"{output_folder(spark, out)}/aircraft_positions"

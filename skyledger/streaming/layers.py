@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.dates import year_month_number
 from skyledger.operators.keys import unseen_rows
 from skyledger.operators.silver import build_silver
-from skyledger.schemas import DELIVERY, FLIGHT_KEY, FLIGHTS
+from skyledger.schemas import DELIVERY, FLIGHT_KEY
 from skyledger.session import output_folder
 from skyledger.sources.flight_csv import bronze_rows
-from skyledger.sources.ledger import Ledger
+from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.tables import read_table, stream_flight_lines, stream_table
 from skyledger.streaming.sinks import append_stream, run_batches
 
@@ -48,18 +49,16 @@ def stream_flight_deduplication(
 ) -> DataFrame:
     """Append each flight to ``out/passed_flights`` the first time it arrives; count them by day and airline.
 
-    The table is its own memory: a batch is checked against the stored keys of the dates that it holds. A
-    state store would need an entry for every flight ever seen, and would send all copies of a key to one task.
+    The table is its own memory, partitioned by the month of the flight. A batch is checked against the stored keys
+    of the months that it holds, so repeating it adds only what is still missing. A state store would need an entry
+    for every flight ever seen, and would send all copies of a key to one task.
     """
     path = f"{output_folder(spark, out)}/passed_flights"
-    passed = Ledger(spark, path, FLIGHTS)
+    flights = stream_table(spark, data_dir, "flights").withColumn("flight_period", year_month_number("flightdate"))
+    passed = PartitionedTable(spark, path, flights.schema, ["flight_period"])
 
     def pass_on(batch: DataFrame, _batch_id: int) -> None:
-        seen = passed.read()
-        if passed.steps():
-            dates = [date for (date,) in batch.select("flightdate").distinct().collect()]
-            seen = seen.where(F.col("flightdate").isin(dates) | F.isnull("flightdate"))
-        passed.append(unseen_rows(batch, seen, FLIGHT_KEY))
+        passed.append(unseen_rows(batch, passed.read_partitions_of(batch), FLIGHT_KEY))
 
-    run_batches(stream_table(spark, data_dir, "flights"), pass_on, f"{path}_progress", every)
+    run_batches(flights, pass_on, f"{path}_progress", every)
     return passed.read().groupBy("flightdate", "reporting_airline").agg(F.count("*").alias("flights"))

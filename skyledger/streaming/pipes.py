@@ -1,15 +1,18 @@
 """Continuous loads from the stage into the warehouse."""
 
 import datetime as dt
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.execution import broadcast_if_small
+from skyledger.operators.profiles import yearly_totals
+from skyledger.plans.warehouse.refresh import full_refresh_raw_to_warehouse
 from skyledger.schemas import AIRLINE_TARGET, AIRPORT_TARGET, DELAY_CAUSE_TARGET, GOLD_TARGETS, ROUTE_TARGET
 from skyledger.session import output_folder
-from skyledger.sources.tables import stream_table
-from skyledger.sources.warehouse import DEFAULT_CUT_OFF, Warehouse
+from skyledger.sources.folders import overlooked_files
+from skyledger.sources.tables import plain_folder, read_table, stream_table
+from skyledger.sources.warehouse import DEFAULT_CUT_OFF, GOLD_LOAD, Warehouse
 from skyledger.streaming.sinks import run_batches
 
 # The column of each table whose sum serves as its control total.
@@ -21,50 +24,61 @@ CONTROL_COLUMNS = {
 }
 
 
-def _load(arrivals: DataFrame, warehouse: Warehouse, phase: str, every: str | None) -> None:
+def _load(data_dir: str, warehouse: Warehouse, phase: str, is_due: Column, every: str | None) -> None:
+    """The stream carries only the paths of arriving files, so a file that is already loaded is never read again."""
+    spark = warehouse.spark
+
+    def load_batch(paths: DataFrame, _batch_id: int) -> None:
+        arrived = broadcast_if_small(paths, materialized=True)
+        warehouse.load(read_table(spark, data_dir, "staged_files").join(arrived, "path", "left_semi"), phase)
+
+    # A stream does not notice empty and hidden files, so those are taken in whenever it starts.
+    folder = plain_folder(spark, data_dir, "staged_files")
+    if folder and (unnoticed := overlooked_files(spark, folder)) is not None:
+        warehouse.load(unnoticed.where(is_due), phase)
     # Streams that feed different tables must not share their memory of which files they have seen.
-    tables = "-".join(target.table for target in warehouse.targets)
-    checkpoint = f"{warehouse.folder}/progress/{phase}/{tables}"
-    run_batches(arrivals, lambda files, _: warehouse.load(files, phase), checkpoint, every)
+    checkpoint = f"{warehouse.folder}/progress/{phase}/{'-'.join(target.table for target in warehouse.targets)}"
+    arrivals = stream_table(spark, data_dir, "staged_files").where(is_due).select("path")
+    run_batches(arrivals, load_batch, checkpoint, every)
+
+
+def backfill(data_dir: str, warehouse: Warehouse, before: dt.datetime) -> None:
+    """Load the files of a data folder's stage that arrived before an instant, then stop."""
+    _load(data_dir, warehouse, "backfill", F.col("arrived_at") < before, every=None)
 
 
-def backfill(arrivals: DataFrame, warehouse: Warehouse, before: dt.datetime) -> None:
-    """Load the files of a stream that were staged before an instant, then stop."""
-    _load(arrivals.where(F.col("arrived_at") < before), warehouse, "backfill", every=None)
+def auto_ingest(data_dir: str, warehouse: Warehouse, every: str | None = None) -> None:
+    """Load a data folder's staged files as they arrive, but for those that a bulk load or a backfill has handled."""
+    _load(data_dir, warehouse, "live", F.lit(True), every)
 
 
-def auto_ingest(arrivals: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
-    """Load a stream of staged files. Those that a bulk load or a backfill has handled are passed over."""
-    _load(arrivals, warehouse, "live", every)
+def _totals(warehouse: Warehouse, **counts: Column) -> DataFrame:
+    return yearly_totals({target.table: warehouse.table(target) for target in GOLD_TARGETS}, CONTROL_COLUMNS, **counts)
 
 
 def warehouse_auto_ingest(
-    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Feed the four warehouse tables from Gold files as they are staged, and total each table by year.
 
-    One stream watches all four folders. An unreadable file is noted in ``out/load_log`` and stops nothing.
+    One stream watches all four folders. Unreadable files and misfit cells are noted in ``out/load_log`` and stop
+    nothing.
     """
-    warehouse = Warehouse(spark, output_folder(spark, out))
-    auto_ingest(stream_table(spark, data_dir, "staged_files"), warehouse, every)
-    tables = (
-        warehouse.table(target).select(
-            F.lit(target.table).alias("table_name"),
-            "flight_year",
-            "source_path",
-            F.col(CONTROL_COLUMNS[target.table]).cast("double").alias("control"),
-        )
-        for target in GOLD_TARGETS
-    )
-    return (
-        reduce(DataFrame.unionByName, tables)
-        .groupBy("table_name", "flight_year")
-        .agg(
-            F.count_distinct("source_path").alias("files"),
-            F.count("*").alias("row_count"),
-            F.sum("control").alias("control_total"),
-        )
-    )
+    warehouse = Warehouse(spark, output_folder(spark, out), namespace)
+    auto_ingest(data_dir, warehouse, every)
+    return _totals(warehouse, files=F.count_distinct("source_path"))
+
+
+def refresh_then_auto_ingest(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Fill the warehouse by a full refresh, then keep feeding its tables from staged files; total both by year."""
+    folder = output_folder(spark, out)
+    full_refresh_raw_to_warehouse(spark, data_dir, folder, namespace=namespace)
+    warehouse = Warehouse(spark, folder, namespace)
+    auto_ingest(data_dir, warehouse, every)
+    is_refreshed = F.col("load_id") == GOLD_LOAD
+    return _totals(warehouse, refresh_rows=F.count_if(is_refreshed), ingested_rows=F.count_if(~is_refreshed))
 
 
 def warehouse_backfill_and_resume(
@@ -76,7 +90,6 @@ def warehouse_backfill_and_resume(
 ) -> DataFrame:
     """Backfill the route files staged before ``cut_off``, then go on with all others, loading none twice."""
     warehouse = Warehouse(spark, output_folder(spark, out), targets=[ROUTE_TARGET])
-    arrivals = stream_table(spark, data_dir, "staged_files")
-    backfill(arrivals, warehouse, cut_off)
-    auto_ingest(arrivals, warehouse, every)
-    return warehouse.table(ROUTE_TARGET).drop("load_id")
+    backfill(data_dir, warehouse, cut_off)
+    auto_ingest(data_dir, warehouse, every)
+    return warehouse.table(ROUTE_TARGET).select(*ROUTE_TARGET.schema.names, "source_path", "load_phase")

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from skyledger.operators.execution import store
 from skyledger.schemas import flat_schema
-from skyledger.sources.layers import read_layer
+from skyledger.sources.layers import read_layer, scratch_table
 from skyledger.sources.partitioned import PartitionedTable
 
 _BATCH_ID = flat_schema("batch_id bigint")
@@ -45,12 +44,7 @@ def upsert_stream(
     Each row holds a group's whole state so far, which makes it harmless to write a batch twice.
     """
     table = PartitionedTable(aggregates.sparkSession, path, aggregates.schema, by)
-
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        # A stateful stream runs without adaptive execution, so each of its tasks would write to every partition.
-        table.upsert(changed.repartition(*by), keys)
-
-    run_batches(aggregates, upsert, f"{path}_progress", every)
+    run_batches(aggregates, lambda changed, _: table.upsert(changed, keys), f"{path}_progress", every)
     return table.read()
 
 
@@ -74,14 +68,11 @@ def fold_stream(
         return parts.groupBy(*keys).agg(*measures)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        changes = combined(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        if not table.exists():
-            table.replace_partitions(changes)
-            return
-        changes = store(changes)
-        stored = table.read_partitions_of(changes)
-        if stored.where(F.col("batch_id") >= batch_id).isEmpty():
-            table.replace_partitions(combined(stored.unionByName(changes)))
+        reduced = combined(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        with scratch_table(table.spark, reduced) as changes:
+            stored = table.read_partitions_of(changes)
+            if stored.where(F.col("batch_id") >= batch_id).isEmpty():
+                table.replace_partitions(combined(stored.unionByName(changes)))
 
     run_batches(rows, fold, f"{path}_progress", every)
     return table.read().drop("batch_id")

@@ -27,6 +27,8 @@ day = dt.date.fromisoformat
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=2)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -120,10 +122,8 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for name in INPUT_SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -190,10 +190,8 @@ def total(rows: Iterable[dict], column: str) -> float | None:
 
 
 def plan_of(df: DataFrame) -> str:
-    """The physical plan as text."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
+    """The physical plan as text. Capturing what ``explain`` prints would mix up the plans of several threads."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 class Stopped(Exception):

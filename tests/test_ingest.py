@@ -84,15 +84,22 @@ def test_very_long_cells_are_read_whole(spark, inbox):
 def test_landed_files_hold_their_lines_in_order(spark, awkward, out):
     report = land_by_filename(read_table(spark, awkward, "flight_lines"), str(out), lines_per_piece=7)
     files = grouped(sorted(sample_rows(awkward, "flight_lines"), key=lambda row: row["line_no"]), "file_name")
-    expected = {
-        row.target_path.replace("%", "%25").replace("/_", "/%5F"): files[row.file_name,]
-        for row in report.where("status = 'landed'").collect()
-    }
-    assert data_files(out) == {
-        path: "".join(f"{row['line']}\n" for row in rows).encode() for path, rows in expected.items()
+    landed = report.where("status = 'landed'").collect()
+    assert {str(path.relative_to(out)): path.read_bytes() for path in out.rglob("*") if path.is_file()} == {
+        file.target_path: "".join(f"{row['line']}\n" for row in files[file.file_name,]).encode() for file in landed
     }
 
 
+def test_odd_names_are_kept_and_read_back(spark, inbox, out):
+    kept = [f"{prefix}{MARCH}" for prefix in ("_", ".", "50%", "%41", "a:b", "a\\b", "[é]*", "a+b c")]
+    escaped = [f"{prefix}{MARCH}" for prefix in ("../", "..%2F", "..%252F")]
+    data = add_rows(inbox, flight_lines=[row for name in kept + escaped for row in file_lines(name, " ", name)])
+    paths = dict(land_monthly_files(spark, data, out).select("file_name", "target_path").collect())
+    assert all((out / "landing" / paths[name]).is_file() for name in kept)
+    read_back = flight_csv.read_data_lines(spark, str(out / "landing")).select("file_name", "line")
+    assert_same_rows(read_back, [(name, line) for name in kept + escaped for line in (" ", name)])
+
+
 def test_landing_again_replaces_only_files_of_the_same_name(spark, tmp_path, out):
     first = add_rows(tmp_path / "first", flight_lines=file_lines(MARCH, "a", "b") + file_lines(f"x{MARCH}", "c"))
     land_monthly_files(spark, first, out)
@@ -106,6 +113,7 @@ def test_landing_zone_profile_accounts_for_every_landed_row(spark, sample, out):
     expected = [
         ("files", len(sizes), 3, float(sum(sizes))),
         ("raw", len(bronze), 110, None),
+        ("data_lines", len(bronze), 1, None),
         ("bronze", len(bronze), 109, total(bronze, "distance")),
     ]
     assert_same_rows(profile, expected)
@@ -179,6 +187,20 @@ def test_no_line_is_quarantined_twice(spark, inbox, out):
     assert later.where("month = 4").first().corrupt_record == "2021,2,4"
 
 
+def test_a_quarantined_line_that_lost_a_quote_has_no_quotes(spark, inbox):
+    data = add_rows(inbox, flight_lines=file_lines(MARCH, '1,2,3,"XA,19,"XA","N1"'))
+    assert corrupt_record_quarantine(spark, data).first().corrupt_record == "2021,2,3,XA,19,XA,N1"
+
+
+def test_hidden_and_empty_members_are_unpacked_under_their_names_once(spark, inbox, out):
+    members = {"_a": b"head\n", ".b": b"head\n", "c:%": b"head\n", "empty": b""}
+    archives = [{"archive_name": f"{name}.zip", "content": zip_bytes({"a.csv": csv})} for name, csv in members.items()]
+    data = add_rows(inbox, flight_archives=archives, flight_lines=[])
+    for status in ("extracted", "skipped"):
+        assert tuples(unpack_monthly_archives(spark, data, out).select("status")) == [(status,)] * 4
+    assert {name: (out / f"unpacked/{name}.csv").read_bytes() for name in members} == members
+
+
 def test_archives_are_unpacked_byte_for_byte_and_once(spark, data, out):
     delivered = {row["file_name"] for row in sample_rows(data, "flight_lines")}
     report, files = [], {}
@@ -204,7 +226,7 @@ def test_a_damaged_member_or_a_hostile_name_writes_nothing_wrong(spark, inbox, o
     ]
     report = unpack_monthly_archives(spark, add_rows(inbox, flight_archives=archives, flight_lines=[]), out)
     assert tuples(report.select("status")) == [("bad_archive",), ("extracted",)]
-    assert list(data_files(out / "unpacked")) == ["%2E.%2Fup.csv"]
+    assert [str(path.relative_to(out)) for path in out.rglob("*.csv")] == ["unpacked/..%2Fup.csv"]
 
 
 def test_archives_load_into_bronze(spark, data, out):

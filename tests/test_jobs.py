@@ -3,8 +3,10 @@
 import inspect
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrame
 
 from skyledger.jobs import all_jobs, equivalent_sql
 from tests.support import assert_matches_sql, plan_of
@@ -13,23 +15,41 @@ JOBS = all_jobs()
 
 # The jobs that have rows even when their input has none.
 FIXED_ROWS = {
+    "builtin_airline_names": 17,
     "calendar_flight_coverage": 730,
     "clean_flight_count": 1,
     "flight_column_profile": 109,
     "full_refresh_raw_to_warehouse": 8,
-    "landing_zone_profile": 3,
+    "landing_zone_profile": 4,
     "warehouse_bulk_load": 46,
     "warehouse_load_validation": 4,
 }
 
 
+def scalable(df: DataFrame) -> DataFrame:
+    """``df``, once its plan is seen to have no cross join and no row-at-a-time Python."""
+    plan = plan_of(df)
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+    return df
+
+
 @pytest.fixture(scope="module")
-def runs(request, spark):
-    """The coming rows and plan of each selected job. Small jobs mostly wait, so they run ahead and side by side."""
+def checked_plans(spark):
+    """Check the plan of all that a job writes or checkpoints, since its result is often only a read-back."""
+    kind = type(spark.range(0))
+    write, checkpoint = kind.write.fget, kind.checkpoint
+    with mock.patch.multiple(
+        kind, write=property(lambda df: write(scalable(df))), checkpoint=lambda df: checkpoint(scalable(df))
+    ):
+        yield
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, checked_plans):
+    """The coming rows of each selected job. Small jobs mostly wait, so they run ahead and side by side."""
 
     def run(name: str, data_dir: str):
-        result = JOBS[name](spark, data_dir)
-        return result.toArrow(), plan_of(result)
+        return scalable(JOBS[name](spark, data_dir)).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     cases = sorted((case["tables"], case["name"]) for case in selected)
@@ -41,16 +61,13 @@ def runs(request, spark):
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if equivalent_sql(job)])
 @pytest.mark.parametrize("tables", ["awkward", "sample"])
 def test_result_equals_the_sql(request, runs, tables, name):
-    rows, plan = runs[tables, name].result()
-    assert_matches_sql(rows, equivalent_sql(JOBS[name]), request.getfixturevalue(tables))
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+    assert_matches_sql(runs[tables, name].result(), equivalent_sql(JOBS[name]), request.getfixturevalue(tables))
 
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("tables", ["empty"])
 def test_empty_tables_are_no_error(runs, tables, name):
-    rows, _ = runs[tables, name].result()
-    assert len(rows) == FIXED_ROWS.get(name, 0)
+    assert len(runs[tables, name].result()) == FIXED_ROWS.get(name, 0)
 
 
 def test_every_job_is_in_the_catalogue_and_runs_on_defaults():

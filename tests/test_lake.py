@@ -3,17 +3,28 @@
 import pytest
 
 from skyledger.jobs import equivalent_sql
+from skyledger.operators.airports import COORDINATES, PLACE
 from skyledger.operators.execution import BROADCAST_SETTING
+from skyledger.operators.quality import DataCheckError
 from skyledger.plans.gold.incremental import gold_route_incremental_refresh, refresh_routes
-from skyledger.plans.gold.tables import gold_annual_route_performance
+from skyledger.plans.gold.tables import clean_flight_count, gold_airport_departure_kpi, gold_annual_route_performance
+from skyledger.plans.ingest.airports import airport_reference_upsert
 from skyledger.plans.lake.corrections import flight_corrections_upsert
-from skyledger.plans.lake.tables import deduplicate_flights, flights_year_extract, month_partition_reload
-from skyledger.schemas import FLIGHT_KEY, FLIGHTS, ROUTE_TARGET
+from skyledger.plans.lake.geography import airport_edition_restatement
+from skyledger.plans.lake.tables import (
+    deduplicate_flights,
+    flights_year_extract,
+    month_partition_reload,
+    silver_flights_build,
+)
+from skyledger.schemas import AIRPORT_TARGET, FLIGHT_KEY, FLIGHT_MONTH, FLIGHTS, ROUTE_TARGET
 from skyledger.sources import partitioned
+from skyledger.sources.lake import Lake
 from skyledger.sources.ledger import Ledger
 from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.tables import read_silver
 from tests.support import (
+    add_files,
     add_rows,
     assert_matches_sql,
     assert_same_rows,
@@ -21,9 +32,11 @@ from tests.support import (
     day,
     flight,
     grouped,
+    run_sql,
     sample_rows,
     stopped_at,
     stored_rows,
+    total,
     tuples,
 )
 
@@ -52,7 +65,7 @@ def test_the_same_rows_survive_when_repeats_are_too_many_to_broadcast(spark, awk
 
 def test_a_reload_leaves_the_files_of_other_months_alone(spark, inbox, out):
     data = add_rows(inbox, flights=[flight(), flight(), flight(month=4), flight(month=4), flight(month=4, dest=None)])
-    with stopped_at(partitioned, "overwrite_partitions"):
+    with stopped_at(partitioned, "move_partitions"):
         month_partition_reload(spark, data, out)
     march = data_files(out / "flights/year=2021/month=3")
     for _ in range(2):
@@ -64,10 +77,9 @@ def test_a_swap_that_stops_with_a_partition_gone_is_finished_on_the_next_read(sp
     rows = spark.createDataFrame([("a", 1, 1), ("b", 1, 1), ("c", 1, 2)], "key string, value int, part int")
     table = PartitionedTable(spark, str(out), rows.schema, ["part"])
     table.upsert(rows, ["key"])
-    with stopped_at(partitioned, "overwrite_partitions"):
+    with stopped_at(partitioned, "move_partitions"):
         table.upsert(spark.createDataFrame([("a", 2, 1)], rows.schema), ["key"])
-    for file in (out / "part=1").iterdir():
-        file.unlink()
+    assert not (out / "part=1").exists()
     assert tuples(table.read()) == [("a", 2, 1), ("b", 1, 1), ("c", 1, 2)]
 
 
@@ -97,12 +109,12 @@ def test_an_old_delivery_that_comes_last_undoes_no_correction(spark, inbox, out)
     flight_corrections_upsert(spark, add_rows(inbox, flights=[flight(month=5, arrdelay=1.0)]), out)
     late = [flight(month=3, arrdelay=9.0), flight(month=3, arrdelay=2.0, dest="CCC")]
     counts = flight_corrections_upsert(spark, add_rows(inbox, flights=late), out)
-    assert tuples(counts) == [(2021, 3, 2, 0, 1, 0, 1, 2), (2021, 5, 1, 0, 1, 0, 0, 1)]
+    assert tuples(counts) == [(2021, 3, 2, 0, 2, 0, 0, 2), (2021, 5, 1, 0, 0, 1, 0, 2)]
     assert sorted(row["arrdelay"] for row in stored_rows(out / "merged_flights")) == [1.0, 2.0]
 
 
 def test_a_stopped_and_repeated_route_refresh_equals_a_rebuild(spark, awkward, out):
-    with stopped_at(PartitionedTable, "upsert", call=2):
+    with stopped_at(PartitionedTable, "replace_partitions", call=2):
         gold_route_incremental_refresh(spark, awkward, out)
     for _ in range(2):
         gold_route_incremental_refresh(spark, awkward, out)
@@ -118,3 +130,72 @@ def test_a_route_refresh_rewrites_only_the_years_it_touches(spark, inbox, out):
     routes = refresh_routes(read_silver(spark, data), str(out))
     assert tuples(routes.select("flight_year", "number_of_flights")) == [(2020, 1), (2021, 2)]
     assert data_files(out / "routes/flight_year=2020") == untouched
+
+
+@pytest.mark.parametrize("job", [gold_route_incremental_refresh, flight_corrections_upsert])
+def test_further_files_of_known_months_give_what_a_fresh_run_gives(spark, awkward, inbox, out, job):
+    rows = sample_rows(awkward, "flights")
+    job(spark, add_rows(inbox, flights=rows[::2]), out)
+    data = add_rows(inbox, flights=rows[1::2])
+    with stopped_at(partitioned, "move_partitions"):
+        job(spark, data, out)
+    assert_matches_sql(job(spark, data, out).toArrow(), equivalent_sql(job), awkward)
+
+
+def test_a_delivery_that_is_sent_again_replaces_its_earlier_rows(spark, tmp_path, out):
+    first = add_rows(tmp_path / "first", flights=[flight(flightdate=day("2020-12-31")), flight(origin=None)])
+    again = add_rows(tmp_path / "again", flights=[flight(), flight(dest="CCC")])
+    for data in (first, again):
+        routes = refresh_routes(read_silver(spark, data), str(out))
+        flight_corrections_upsert(spark, data, out)
+    assert tuples(routes.select("flight_year", "route")) == [(2021, "AAA-BBB"), (2021, "AAA-CCC")]
+    assert sorted(row["dest"] for row in stored_rows(out / "merged_flights")) == ["BBB", "CCC"]
+    assert not data_files(out / "rejected_flights")
+
+
+def test_stored_silver_is_used_only_while_it_is_whole_and_current(spark, inbox, out, caplog):
+    data = add_rows(inbox, flights=[flight()], airports=[])
+    silver_flights_build(spark, data, data)
+    assert "/silver/" in read_silver(spark, data).inputFiles()[0]
+    add_rows(inbox, flights=[flight(), flight()])
+    assert clean_flight_count(spark, data).first().total_flights == 3
+    assert "out of date" in caplog.text
+    # The truncated file is made up for the test, as the leftover of a write that was killed.
+    with pytest.raises(DataCheckError, match="partly written"):
+        read_silver(spark, add_files(out, {"silver/year=2021/month=3/part-0.parquet": b"PAR1"}))
+
+
+def test_a_compacted_log_reads_the_same_from_fewer_folders(spark, out):
+    log = Ledger(spark, str(out), spark.range(1).schema)
+    for step in range(4):
+        log.append(spark.range(step, step + 1, numPartitions=1))
+        log.compact(max_folders=2)
+    assert tuples(log.read()) == [(0,), (1,), (2,), (3,)]
+    assert len(log.read().inputFiles()) == 2
+
+
+def test_a_new_airport_edition_gives_what_a_fresh_build_gives(spark, sample, inbox, out):
+    def built(job, data_dir) -> list[dict]:
+        return run_sql(equivalent_sql(job), data_dir).to_pylist()
+
+    merged = add_rows(inbox, flights=sample_rows(sample, "flights"), airports=built(airport_reference_upsert, sample))
+    silver, gold = built(silver_flights_build, merged), built(gold_airport_departure_kpi, merged)
+    before = {(row["origin"], row["dest"]): row for row in built(silver_flights_build, sample)}
+    places = [grouped(rows, *AIRPORT_TARGET.key, *PLACE) for rows in (built(gold_airport_departure_kpi, sample), gold)]
+    expected = []
+    for month, rows in grouped(silver, *FLIGHT_MONTH).items():
+        new = [[row[name] for name in COORDINATES] for row in rows]
+        old = [[before[row["origin"], row["dest"]][name] for name in COORDINATES] for row in rows]
+        located = (sum(None not in point for point in points) for points in (old, new))
+        changed = {place[2] for place in places[0].keys() ^ places[1].keys() if place[:2] == month}
+        figures = (total(rows, "haversine_distance_km"), sum(place[:2] == month for place in places[1]), len(changed))
+        expected.append((*month, len(rows), sum(a != b for a, b in zip(old, new, strict=True)), *located, *figures))
+
+    with stopped_at(partitioned, "move_partitions"):
+        airport_edition_restatement(spark, sample, out)
+    assert_same_rows(airport_edition_restatement(spark, sample, out), expected)
+    assert_same_rows(Lake(spark, str(out)).silver.read(), silver)
+    assert_same_rows(Lake(spark, str(out)).gold(AIRPORT_TARGET).read(), gold)
+    stored = data_files(out / "silver") | data_files(out / "gold")
+    assert airport_edition_restatement(spark, sample, out).where("relocated_flights + changed_gold_rows > 0").isEmpty()
+    assert data_files(out / "silver") | data_files(out / "gold") == stored

@@ -1,14 +1,39 @@
 """The whole chain from raw files to the warehouse."""
 
+import json
+
 import pytest
 
 from skyledger.jobs import all_jobs, equivalent_sql
 from skyledger.operators.quality import DataCheckError
-from skyledger.plans.warehouse import refresh
-from skyledger.plans.warehouse.refresh import REPORTED_TABLES, full_refresh_raw_to_warehouse
+from skyledger.plans.dimensions.airlines import airline_dimension_scd2_merge
+from skyledger.plans.warehouse import incremental, refresh
+from skyledger.plans.warehouse.incremental import incremental_raw_to_warehouse, load_new_deliveries
+from skyledger.plans.warehouse.refresh import REPORTED_TABLES, full_refresh_raw_to_warehouse, refresh_then_airline_merge
+from skyledger.schemas import GOLD_TARGETS
 from skyledger.sources import catalog
+from skyledger.sources.warehouse import Warehouse
+from skyledger.streaming.pipes import refresh_then_auto_ingest
 from tests import by_hand
-from tests.support import add_rows, assert_same_rows, csv_line, file_lines, run_sql, sample_rows, stopped_at, total
+from tests.support import (
+    add_files,
+    add_rows,
+    assert_same_rows,
+    csv_file,
+    csv_line,
+    data_files,
+    day,
+    file_lines,
+    flight,
+    grouped,
+    parquet_bytes,
+    run_sql,
+    sample_rows,
+    staged,
+    stopped_at,
+    total,
+    tuples,
+)
 
 SINGLE_JOBS = {
     "silver": "silver_flights_build",
@@ -68,3 +93,74 @@ def test_lost_rows_fail_the_refresh(spark, inbox, monkeypatch):
     monkeypatch.setattr(refresh, "build_silver", lambda *layers: build_silver(*layers).limit(1))
     with pytest.raises(DataCheckError, match="3 rows of bronze became 1 in silver"):
         full_refresh_raw_to_warehouse(spark, one_file(inbox, "1987_present_2021_3.csv", 3))
+
+
+def test_refresh_auto_ingest_and_merge_continue_each_other_in_one_folder(spark, inbox, out):
+    staged_route = staged("gold_route_kpi/a.parquet", parquet_bytes(flight_year=[2021], number_of_flights=[10]))
+    lines = file_lines("1987_present_2021_3.csv", *[csv_line()] * 3)
+    later = [flight(iata_code_reporting_airline="HA")]
+    data = add_rows(inbox, flight_lines=lines, airport_files=[], staged_files=[staged_route], flights=later)
+    for _ in range(2):
+        totals = refresh_then_auto_ingest(spark, data, out, namespace="continued")
+        assert ("annual_route_performance", 2021, 1, 1, 2, 13.0) in tuples(totals)
+        airline_dimension_scd2_merge(spark, data, out, day("2023-02-01"), namespace="continued")
+        assert tuples(spark.sql("SELECT airline_name, effective_start_date FROM continued.airline_dimension")) == [
+            ("Hawaiian Airlines", day("2023-02-01")),
+            ("Unknown Airline", day("2023-01-01")),
+        ]
+
+
+def test_a_merge_after_a_refresh_keeps_history_and_can_be_repeated(spark, inbox, out):
+    first, second = day("2022-01-01"), day("2023-01-01")
+    data = add_rows(
+        inbox,
+        flight_lines=file_lines("1987_present_2021_3.csv", csv_line(), csv_line(iata_code_reporting_airline="")),
+        airport_files=[],
+        flights=[flight(), flight(iata_code_reporting_airline=None)],
+        airline_snapshots=[
+            {"snapshot_date": date, "airline_code": "XA", "airline_name": name}
+            for date, name in {day("2021-12-01"): "Old", first: "New"}.items()
+        ],
+    )
+    for _ in range(2):
+        versions = refresh_then_airline_merge(spark, data, out)
+        assert tuples(versions.select("airline_name", "effective_start_date", "effective_end_date")) == [
+            ("New", second, None),
+            ("Old", first, second),
+            ("Unknown Airline", first, None),
+            ("Unknown Airline", second, None),
+        ]
+
+
+def test_two_incremental_runs_with_a_stop_equal_a_full_refresh(spark, sample, inbox, out):
+    with stopped_at(incremental, "move_partitions", call=4):
+        incremental_raw_to_warehouse(spark, sample, out)
+    totals = grouped(incremental_raw_to_warehouse(spark, sample, out).toArrow().to_pylist(), "run_number", "table_name")
+    expected = {name: rows for name, rows, _, _ in expected_profile(sample, inbox)}
+    final = {name: total(rows, "row_count") for (run, name), rows in totals.items() if run == 2}
+    assert len(final) == 6 and final.items() < expected.items()
+    assert 0 < total(totals[1, "bronze"], "row_count") == total(totals[1, "silver"], "row_count") < expected["bronze"]
+    for target in GOLD_TARGETS:
+        assert_same_rows(Warehouse(spark, str(out)).published(target), sql_rows(SINGLE_JOBS[target.table], inbox))
+
+
+def test_new_files_and_airports_continue_a_full_refresh_and_leave_the_rest_alone(spark, inbox, out):
+    files = {
+        "flight_lines/1987_present_2021_3.csv": csv_file(csv_line(), csv_line(flightdate="2020-12-31")),
+        "airport_files/none.json": b"[]",
+    }
+    full_refresh_raw_to_warehouse(spark, add_files(inbox, files), out)
+    bronze, december = data_files(out / "bronze"), data_files(out / "gold/gold_airline/flight_year=2020")
+    files = {
+        "flight_lines/_more_1987_present_2021_3.csv": csv_file(csv_line(), csv_line()),
+        "airport_files/one.json": json.dumps([{"code": "K1", "country": "US", "iata": "AAA"}]).encode(),
+    }
+    totals = tuples(load_new_deliveries(spark, add_files(inbox, files), out))
+    assert {("bronze", 2021, 3, 1500.0), ("monthly_airline_api", 2021, 1, 1500.0)} < set(totals)
+    assert {("airport_departure_kpi", 2020, 1, 1.0), ("airport_departure_kpi", 2021, 1, 3.0)} < set(totals)
+    assert bronze.items() < data_files(out / "bronze").items()
+    assert december == data_files(out / "gold/gold_airline/flight_year=2020") != {}
+
+    stored = data_files(out)
+    assert tuples(load_new_deliveries(spark, str(inbox), out)) == totals
+    assert data_files(out) == stored

@@ -12,10 +12,11 @@ from skyledger.operators.features import filter_year
 from skyledger.operators.keys import deduplicate
 from skyledger.operators.silver import build_silver
 from skyledger.session import CHECKPOINT_SETTING, shared_folder
-from skyledger.sources.flight_csv import bronze_rows, data_lines
+from skyledger.sources.flight_csv import bronze_rows, data_lines, read_data_lines
 from skyledger.sources.layers import clustered_if_needed, write_partitioned
+from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.tables import read_silver, read_table
-from tests.support import assert_matches_sql, plan_of
+from tests.support import add_files, assert_matches_sql, csv_file, csv_line, plan_of
 
 
 def steps_of(df) -> list[str]:
@@ -40,6 +41,22 @@ def test_lines_become_silver_without_a_shuffle_or_python(spark, sample):
     assert set(steps) == {"Scan", "Filter", "Project", "BroadcastExchange", "BroadcastHashJoin", "AdaptiveSparkPlan"}
 
 
+def test_the_lines_of_a_csv_folder_reach_bronze_without_a_shuffle_and_never_enter_python(spark, inbox):
+    bronze = bronze_rows(read_data_lines(spark, add_files(inbox, {"1987_present_2021_3.csv": csv_file(csv_line())})))
+    assert set(steps_of(bronze)) == {"Scan", "Filter", "Project", "ArrowEvalPython"}
+    (sent,) = re.findall(r"_is_header\(.*", plan_of(bronze))
+    assert "file" in sent and not re.search("value#|line#", sent)
+
+
+def test_a_change_reads_only_the_partitions_that_it_falls_in(spark, out):
+    rows = spark.range(3).selectExpr("id", "nullif(id, 0) AS part")
+    table = PartitionedTable(spark, str(out), rows.schema, ["part"])
+    table.append(rows)
+    stored = table.read_partitions_of(rows.where("id = 0"))
+    assert stored.collect() == [(0, None)]
+    assert re.search(r"PartitionFilters: \[.*part#", plan_of(stored))
+
+
 def test_copies_of_a_flight_are_dropped_before_the_shuffle(spark, sample):
     steps = steps_of(deduplicate(read_table(spark, sample, "flights")))
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")

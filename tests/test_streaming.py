@@ -8,7 +8,6 @@ import pytest
 from skyledger.jobs import equivalent_sql
 from skyledger.schemas import FLIGHT_KEY, FLIGHTS, SILVER_COLUMNS
 from skyledger.sources import partitioned
-from skyledger.sources.ledger import Ledger
 from skyledger.sources.tables import BATCH_SIZE_SETTING
 from skyledger.streaming.aggregates import (
     stream_aircraft_duty_sessions,
@@ -63,10 +62,11 @@ def test_waves_restarts_and_a_replayed_batch_change_nothing(spark, awkward, inbo
     assert_matches_sql(job(spark, data, out).toArrow(), equivalent_sql(job), awkward)
 
 
-def test_a_stop_inside_an_upsert_counts_nothing_twice(spark, inbox, out):
+@pytest.mark.parametrize("step", ["touch", "move_partitions"])
+def test_a_stop_inside_an_upsert_counts_nothing_twice(spark, inbox, out, step):
     stream_monthly_airline_kpi(spark, add_rows(inbox, flights=[flight(), flight(flightdate=None)]), out)
     data = add_rows(inbox, flights=[flight(flightdate=None)])
-    with stopped_at(partitioned, "touch"):
+    with stopped_at(partitioned, step):
         stream_monthly_airline_kpi(spark, data, out)
     figures = stream_monthly_airline_kpi(spark, data, out)
     assert tuples(figures.select("flight_year", "total_flights")) == [(None, 2), (2021, 1)]
@@ -116,13 +116,13 @@ def test_a_flight_passes_once_even_years_later(spark, inbox, out):
     rows = [flight(), flight(flightdate=None), flight(origin=None)]
     stream_flight_deduplication(spark, add_rows(inbox, flights=rows * 2), out)
     data = add_rows(inbox, flights=[row | {"year": 2024} for row in [*rows, flight(origin="aaa")]])
-    with stopped_at(Ledger, "append"):
+    with stopped_at(partitioned.PartitionedTable, "append"):
         stream_flight_deduplication(spark, data, out)
     stream_flight_deduplication(spark, data, out)
     passed = stored_rows(out / "passed_flights")
     assert len(grouped(passed, *FLIGHT_KEY)) == 4
     assert sorted(row["year"] for row in passed) == [2021, 2021, 2021, 2024]
-    assert list(passed[0]) == FLIGHTS.names
+    assert list(passed[0]) == [*FLIGHTS.names, "flight_period"]
 
 
 def test_late_punctual_flights_withdraw_an_alert(spark, inbox, out):

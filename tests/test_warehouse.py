@@ -1,6 +1,9 @@
 """Loading staged Gold files into the warehouse, in bulk and as they arrive."""
 
 import datetime as dt
+import io
+
+import pyarrow.parquet as pq
 
 from skyledger.plans.warehouse.loads import (
     warehouse_bulk_load,
@@ -8,8 +11,9 @@ from skyledger.plans.warehouse.loads import (
     warehouse_load_validation,
     warehouse_route_upsert,
 )
-from skyledger.plans.warehouse.stage import stage_schema_drift
-from skyledger.schemas import GOLD_TARGETS, ROUTE_TARGET
+from skyledger.plans.warehouse.scorecard import warehouse_airline_scorecard
+from skyledger.plans.warehouse.stage import stage_file_manifest, stage_schema_drift
+from skyledger.schemas import AIRLINE_TARGET, DELAY_CAUSE_TARGET, GOLD_TARGETS, ROUTE_TARGET
 from skyledger.sources import catalog
 from skyledger.sources.ledger import Ledger
 from skyledger.sources.tables import read_table
@@ -104,13 +108,43 @@ def test_route_merges_survive_late_files_stops_and_repeats(spark, inbox, out):
 
 
 def test_a_large_file_gives_all_its_rows_or_none(spark, inbox):
-    # The file with a text that is no number in its very last row is made up for the test.
-    spoiled = parquet_bytes(row_group_size=20_000, number_of_flights=["1"] * 120_000 + ["many"])
+    # The file whose very last row group is overwritten is made up for the test.
+    content = parquet_bytes(row_group_size=20_000, number_of_flights=range(120_001))
+    last_page = pq.ParquetFile(io.BytesIO(content)).metadata.row_group(6).column(0).dictionary_page_offset
+    spoiled = content[:last_page] + b"\xff" * 16 + content[last_page + 16 :]
     files = [route_file("large", *range(120_000)), staged("gold_route_kpi/spoiled.parquet", spoiled)]
     merged = warehouse_route_upsert(spark, add_rows(inbox, staged_files=files))
     assert tuples(merged.select("number_of_flights", "versions")) == [(119_999, 120_000)]
 
 
+def test_a_misfit_cell_becomes_null_and_its_file_stays_readable(spark, inbox, out):
+    # The cells that are no years are made up for the test.
+    years = {"fraction": [2020.0, 2020.5], "text": ["2020", "n/a"], "huge": [2020.0, 1e30], "nested": [[1], None]}
+    files = [
+        staged(f"gold_route_kpi/{name}.parquet", parquet_bytes(Flight_Year=cells, number_of_flights=[1, 10], x=[1, 2]))
+        for name, cells in years.items()
+    ]
+    data, route = add_rows(inbox, staged_files=files), ROUTE_TARGET.table
+    assert tuples(warehouse_auto_ingest(spark, data, out)) == [(route, None, 4, 5, 41.0), (route, 2020, 3, 3, 3.0)]
+    assert [(row["status"], row["misfit_cells"]) for row in stored_rows(out / "load_log")] == [("loaded", 1)] * 4
+    assert tuples(warehouse_ingest_status(spark, data, out).select("status", "rows_loaded")) == [("loaded", 2)] * 4
+    assert (route, 4, 0, 8, 8, True, 6) in tuples(warehouse_load_validation(spark, data))
+    assert tuples(stage_schema_drift(spark, data).groupBy("issue").count()) == [("extra", 4), ("missing", 36)]
+    assert tuples(warehouse_route_upsert(spark, data).select("flight_year", "versions")) == [(None, 5), (2020, 3)]
+
+
+def test_empty_and_hidden_files_of_a_plain_folder_count(spark, inbox, out):
+    names = ["plain", "_low", ".dot", "_sub/inside", "12:00", "50%", "_a=b"]
+    files = {f"gold_route_kpi/{name}.parquet": route_file(name, 1)["content"] for name in names}
+    files |= {"gold_route_kpi/empty.parquet": b"", "_SUCCESS": b""}
+    add_files(inbox / "staged_files", files | {"gold_route_kpi/_temporary/0/unfinished.parquet": b"PAR1"})
+    manifest = stage_file_manifest(spark, str(inbox)).select("path", "size_bytes")
+    assert dict(tuples(manifest)) == {path: len(content) for path, content in files.items()}
+    assert tuples(warehouse_auto_ingest(spark, str(inbox), out)) == [(ROUTE_TARGET.table, 2020, 7, 7, 7.0)]
+    statuses = warehouse_ingest_status(spark, str(inbox), out).groupBy("status").count()
+    assert tuples(statuses) == [("failed", 1), ("ignored", 1), ("loaded", 7)]
+
+
 def test_auto_ingest_loads_every_readable_file(spark, data):
     expected = [
         (target.table, year, len(grouped(rows, "path")), len(rows), total(rows, CONTROL_COLUMNS[target.table]))
@@ -161,8 +195,31 @@ def test_a_warehouse_is_found_again_under_another_name(spark, inbox, out):
 
 
 def test_a_folder_loads_by_name_into_a_typed_table(spark, inbox, out):
-    catalog.create_tables(spark, "by_name", str(out))
+    catalog.create_tables(spark, "by_name", str(out), {AIRLINE_TARGET.table: AIRLINE_TARGET.schema})
     folder = add_files(inbox, {"a.parquet": parquet_bytes(Extra=[1], AIRLINE_CODE=["XA"], flight_year=[2020])})
     for _ in range(2):
-        table = catalog.load_by_name(spark, folder, "by_name.monthly_airline_api")
-    assert tuples(table) == [(2020, None, "XA", None, None, None)] * 2
+        catalog.load_by_name(spark, folder, "by_name.monthly_airline_api")
+    assert tuples(spark.table("by_name.monthly_airline_api")) == [(2020, None, "XA", None, None, None)] * 2
+
+
+def test_the_scorecard_takes_the_latest_rows_and_the_name_at_the_quarters_end(spark, data):
+    months = []
+    for target in (AIRLINE_TARGET, DELAY_CAUSE_TARGET):
+        rows = sorted(staged_rows(data, target), key=lambda row: (row["arrived_at"], row["path"]))
+        for (year, month, code, *_), (*_, row) in grouped(rows, *target.key).items():
+            if code is not None and year in range(1, 10_000) and month in range(1, 13):
+                months.append({"total_distance_travelled": None, "total_minutes_delayed": None} | row)
+                months[-1]["quarter"] = (month + 2) // 3
+    expected, versions = [], grouped(sample_rows(data, "airline_versions"), "airline_code")
+    for (year, quarter, code), rows in grouped(months, "flight_year", "quarter", "airline_code").items():
+        last_day = dt.date(year, 3 * quarter, 30 + (quarter in (1, 4)))
+        names = [
+            version["airline_name"]
+            for version in versions.get((code,), [])
+            if version["effective_start_date"] <= last_day < (version["effective_end_date"] or dt.date.max)
+        ]
+        name = max((name for name in names if name is not None), default="Unknown Airline")
+        miles, delay = total(rows, "total_distance_travelled"), total(rows, "total_minutes_delayed")
+        rate = 1000 * delay / miles if miles and delay is not None else None
+        expected.append((year, quarter, code, name, miles, delay, rate))
+    assert_same_rows(warehouse_airline_scorecard(spark, data), expected)
