@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.decoders import Decoder
 
 from skyledger.llm.batches import Batches, blocks, offsets, split_words
 from skyledger.llm.tables import read_bucketed, read_tokenizer_file, write_bucketed
@@ -123,14 +124,23 @@ def _look_up(definition: bytes, batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["block"], batch["shard"], *answers.columns], ["block", "shard", "counts", "ids"])
 
 
-def _join_by_position(layout: pa.Table, answers: pa.Table) -> pa.Table:
-    answers = answers.sort_by("shard")
-    counts, ids = (np.concatenate([np.empty(0, "<u4"), *map(_unpack, answers[name])]) for name in ("counts", "ids"))
+def _ids_by_word(answers: pa.StructArray, shards: np.ndarray) -> pa.ListArray:
+    """The ids of each distinct word of a block, from the answers of the shards that its words went to."""
+    answers = answers.sort(by="shard")
+    counts, ids = (np.concatenate([shards[:0], *map(_unpack, answers.field(name))]) for name in ("counts", "ids"))
     by_shard = pa.ListArray.from_arrays(offsets(counts), ids.view("<i4"))
-    by_word = by_shard.take(np.argsort(np.argsort(_unpack(layout["shards"][0]), kind="stable")))
-    by_position = by_word.take(_unpack(layout["positions"][0]))
-    by_document = pa.ListArray.from_arrays(by_position.offsets.take(_unpack(layout["bounds"][0])), by_position.values)
-    return pa.table({"id": layout["documents"][0].values, "ids": by_document})
+    return by_shard.take(np.argsort(np.argsort(shards, kind="stable")))
+
+
+def _join_by_position(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches, 1):
+        by_word = _ids_by_word(block["answers"].flatten(), _unpack(block["shards"][0]))
+        positions = pa.ListArray.from_arrays(_unpack(block["bounds"][0]), _unpack(block["positions"][0]))
+        documents = pa.record_batch({"id": block["documents"].flatten(), "words": positions})
+        for some in blocks([documents], 1 << 17, "words"):
+            joined = by_word.take(some["words"].values)
+            ids = pa.ListArray.from_arrays(joined.offsets.take(some["words"].offsets), joined.values)
+            yield pa.record_batch({"id": some["id"], "ids": ids})
 
 
 def encode(
@@ -159,19 +169,18 @@ def encode(
         .repartition(shards, "shard")
         .sortWithinPartitions("shard")
         .mapInArrow(partial(_look_up, definition), "block long, shard int, counts binary, ids binary")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("shard", "counts", "ids")).alias("answers"))
     )
     layouts = read_bucketed(spark, folder, _BLOCKS, "block", shards).where("shard IS NULL").drop("shard", "words")
-    both = layouts.groupBy("block").cogroup(answers.groupBy("block"))
-    return both.applyInArrow(_join_by_position, "id long, ids array<int>").withColumnRenamed("id", id_col)
+    answered = layouts.join(answers.hint("merge"), "block", "left")
+    return answered.mapInArrow(_join_by_position, "id long, ids array<int>").withColumnRenamed("id", id_col)
 
 
-def _decode(definition: bytes, ids_col: str, text_col: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    pieces = decoder = None
+def _decode(
+    pieces: pa.RecordBatch, decoder: Decoder | None, ids_col: str, text_col: str, batches: Batches
+) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, 1 << 19, ids_col):
-        if pieces is None:
-            tokenizer = _load(definition)
-            vocabulary, decoder = tokenizer.get_vocab(), tokenizer.decoder
-            pieces = pa.record_batch({"id": list(vocabulary.values()), "piece": list(vocabulary)})
         ids = block[ids_col].flatten()
         joined = pieces["piece"].take(pc.index_in(ids, value_set=pieces["id"].cast(ids.type)))
         bounds = offsets(pc.list_value_length(block[ids_col]).fill_null(0).to_numpy())
@@ -191,4 +200,7 @@ def decode(tokens: DataFrame, tokenizer: str, ids_col: str = "ids", text_col: st
     """
     tokens = tokens if text_col == ids_col else tokens.drop(text_col)
     schema = tokens.drop(ids_col).withColumn(text_col, F.lit(None).cast("string")).schema
-    return tokens.mapInArrow(partial(_decode, read_tokenizer_file(tokenizer), ids_col, text_col), schema)
+    loaded = _load(read_tokenizer_file(tokenizer))
+    vocabulary = loaded.get_vocab()
+    pieces = pa.record_batch({"id": list(vocabulary.values()), "piece": list(vocabulary)})
+    return tokens.mapInArrow(partial(_decode, pieces, loaded.decoder, ids_col, text_col), schema)
