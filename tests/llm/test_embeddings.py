@@ -121,7 +121,8 @@ def test_unequal_lengths_and_a_crowded_list_over_many_shards(spark):
 
 def test_odd_vectors_take_no_part_in_a_search(spark):
     rows = [(0, [1.0, 0.0], 0), (0, [1.0, 0.0], 0), (2, [2.0, 1.0], None), (1, [2.0, -1.0], 0), (3, [-1.0, 0.0], 0)]
-    rows += [(None, [9.0, 9.0], 0), (4, [9.0, 9.0, 9.0], 0), *((10 + n, vector, 0) for n, vector in enumerate(UNUSABLE))]
+    rows += [(None, [9.0, 9.0], 0), (4, [9.0, 9.0, 9.0], 0)]
+    rows += [(10 + number, vector, 0) for number, vector in enumerate(UNUSABLE)]
     table = with_clashing_columns(embeddings(spark, rows))
     found = neighbours.search(neighbours.build_index(table), table.where("vec_id NOT IN (1, 2, 3)"))
     assert tuples(found) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, -1.0)]

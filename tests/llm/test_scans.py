@@ -52,7 +52,8 @@ def forest(spark):
 
 
 def redacted(spark, forest, texts: list) -> list:
-    return [text for _, text in tuples(redact_secrets(scan_for_secrets(documents(spark, texts), forest))[["doc_id", "text"]])]
+    cleaned = redact_secrets(scan_for_secrets(documents(spark, texts), forest))
+    return [text for _, text in tuples(cleaned.select("doc_id", "text"))]
 
 
 def test_spans_are_found_and_replaced_in_texts_with_very_many(spark):
@@ -98,10 +99,12 @@ def test_unseen_secrets_are_removed_and_look_alikes_stay(spark, forest):
 
 
 def test_reviewed_findings_teach_the_forest_a_path(spark):
-    rows = [(f"Zq{n}x8Lw3Rt6Yp1Kd9", "", None, path, path == "config") for n in range(40) for path in ("config", "tests")]
+    verdicts = {"config": True, "tests": False}
+    rows = [(f"Zq{n}x8Lw3Rt6Yp1Kd9", "", None, *verdict) for n in range(40) for verdict in verdicts.items()]
     forest = fit_secret_forest(spark.createDataFrame([*rows, (None, None, None, None, None)], FINDINGS))
     docs = documents(spark, 2 * ["Zq7x8Lw3Rt6Yp1Kd9"]).withColumn("source", F.expr("IF(doc_id = 0, 'config', 'tests')"))
-    assert tuples(scan_for_secrets(docs, forest).select("doc_id", "candidates.is_secret")) == [(0, [True]), (1, [False])]
+    scanned = scan_for_secrets(docs, forest)
+    assert tuples(scanned.select("doc_id", "candidates.is_secret")) == [(0, [True]), (1, [False])]
 
 
 def test_without_labels_every_candidate_is_a_secret(spark):
@@ -141,11 +144,15 @@ def test_expectation_maximisation_recovers_the_reliabilities():
 
 def test_rule_spans_equal_the_plain_patterns(spark):
     chance = random.Random(1)
-    parts = [*"+-.@ ()_%🙂\n", "a", "b.c", "a@b.c", "0", "255", "256", "007", "1.2.3.4", "4111111111111111", "+49 30 1234"]
+    parts = [*"+-.@ ()_%🙂\n", "a", "b.c", "a@b.c", "0", "255", "256", "007"]
+    parts += ["1.2.3.4", "4111111111111111", "+49 30 1234"]
     texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=chance.randint(1, 25))) for _ in range(2000))]
     ids = [None, 1, 2, 3, 4, 4, *range(6, len(texts))]
     found = find_personal_data(with_clashing_columns(documents(spark, texts, ids))).toArrow().to_pylist()
-    by_rule = [(row["doc_id"], [(s["kind"], s["start"], s["end"]) for s in row["spans"] if s["by_rule"]]) for row in found]
+    by_rule = [
+        (row["doc_id"], [(span["kind"], span["start"], span["end"]) for span in row["spans"] if span["by_rule"]])
+        for row in found
+    ]
     assert_same_rows(by_rule, zip(ids, map(spans_by_rule, texts)))
 
 
@@ -179,7 +186,8 @@ def test_the_classifier_adds_what_the_labelers_support(spark):
         "my card 4111 1111 1111 1112 had a typo": "my card [CARD] had a typo",
         "+4111111111111@mail.org and 10.0.0.1": "[EMAIL] and [IP]",
     }
-    unchanged = [None, "The General Public License", "order number 219-09-9999", "version 300.1.2.3", "in Quiet Harbour"]
+    unchanged = [None, "The General Public License", "order number 219-09-9999"]
+    unchanged += ["version 300.1.2.3", "in Quiet Harbour"]
     docs = with_clashing_columns(documents(spark, [*changed, *unchanged]))
     for model in (fit_span_model(docs), fit_span_model(read_documents(spark, sample_dir("sf0.1")))):
         result = redact_personal_data(docs, model)

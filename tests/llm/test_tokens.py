@@ -62,7 +62,8 @@ def sequence_sizes(packed: list[dict], capacity: int) -> list[int]:
 
 
 def pieces_of(spark, lengths: list[int]):
-    return spark.createDataFrame(pa.table({"doc_id": range(len(lengths)), "piece": [0] * len(lengths), "length": lengths}))
+    columns = {"doc_id": range(len(lengths)), "piece": [0] * len(lengths), "length": lengths}
+    return spark.createDataFrame(pa.table(columns))
 
 
 @settings(database=None, deadline=None)
@@ -197,7 +198,8 @@ def test_odd_documents_are_packed_and_assembled(spark):
     rows = [(None, [5]), (1, None), (2, []), (3, [1, 2, 3]), (3, [1, 2, 3]), (4, [1, 2, 3, 4]), (5, list(range(1, 10)))]
     tokens = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, ids array<int>"))
     pieces = packing.cut_pieces(tokens, 4, end_id=0)
-    assert tuples(pieces.where("doc_id IN (1, 4)")) == [(1, 0, 0, 1, [0]), (4, 0, 0, 4, [1, 2, 3, 4]), (4, 1, 4, 1, [0])]
+    assert tuples(pieces.where("doc_id = 1")) == [(1, 0, 0, 1, [0])]
+    assert tuples(pieces.where("doc_id = 4")) == [(4, 0, 0, 4, [1, 2, 3, 4]), (4, 1, 4, 1, [0])]
     assert packing.cut_pieces(tokens, 4).where("doc_id IN (1, 2)").count() == 0
     packed = packing.pack(with_clashing_columns(pieces), 4)
     assert_same_rows(packed.select(pieces.columns), pieces)
