@@ -37,9 +37,9 @@ def _fit_kind(votes: np.ndarray, traits: np.ndarray, counts: np.ndarray) -> tupl
     return reliability, weak_supervision.fit_classifier(features, labels, counts, presumed)
 
 
-def _fit(found: DataFrame) -> SpanModel:
+def _fit(voted: DataFrame) -> SpanModel:
     # At most one row for each kind and combination of votes and traits: 8 * 3^5 * 2^4.
-    combinations = found.select(F.inline("candidates")).groupBy("kind", "votes", "traits").count().collect()
+    combinations = voted.groupBy("kind", "votes", "traits").count().collect()
     model = SpanModel({}, {})
     for kind in KINDS:
         rows = sorted([*row.votes, *row.traits, row["count"]] for row in combinations if row.kind == kind)
@@ -65,7 +65,7 @@ def _accepted(found: Column, model: SpanModel, min_score: float) -> Column:
 
 def fit_span_model(docs: DataFrame, text_col: str = "text") -> SpanModel:
     """Estimate the labelers' reliabilities and train the span classifier, on all candidates of all texts."""
-    return _fit(docs.select(candidates(F.col(text_col).cast("string")).alias("candidates")))
+    return _fit(docs.select(F.inline(candidates(F.col(text_col).cast("string")))))
 
 
 def find_personal_data(
@@ -85,7 +85,7 @@ def find_personal_data(
     """
     found = docs.select(F.col(id_col).alias("id"), candidates(F.col(text_col).cast("string")).alias("candidates"))
     found = store(found)
-    spans = _accepted(F.col("candidates"), _fit(found), min_score)
+    spans = _accepted(F.col("candidates"), _fit(found.select(F.inline("candidates"))), min_score)
     return found.select(F.col("id").alias(id_col), spans.alias("spans"))
 
 

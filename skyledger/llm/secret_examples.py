@@ -30,6 +30,8 @@ _SYLLABLES = [consonant + vowel for consonant in "bdghlmnrst" for vowel in ("a",
 
 _ISSUED_KEYS = [
     Shape(ascii_uppercase + digits, 16, 16, ("AKIA", "ASIA")),
+    Shape(ascii_uppercase, 16, 16, ("AKIA", "ASIA")),
+    Shape(ascii_letters, 20, 40, ("ghp_", "hf_", "sk_live_")),
     Shape(_BASE62, 20, 48, ("ghp_", "gho_", "glpat-", "sk_live_", "sk-", "hf_", "npm_", "xoxb-")),
     Shape(_BASE62 + "_-", 35, 140, ("AIza", "eyJ", "SG.")),
     Shape(_BASE62 + "+/", 200, 400, ("-----BEGIN PRIVATE KEY-----\n",)),

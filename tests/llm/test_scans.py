@@ -77,6 +77,7 @@ def test_unseen_secrets_are_removed_and_look_alikes_stay(spark, forest):
         mixed, hexadecimal = drawn(string.ascii_letters + string.digits, 36), drawn("0123456789abcdef", 40)
         secrets += [
             ("so {} went out", "AKIA" + drawn(string.ascii_uppercase + string.digits, 16)),
+            ("or {} without digits", "AKIA" + drawn(string.ascii_uppercase, 16)),
             ("git clone with {} today", "ghp_" + mixed),
             ("SMTP_PASSWORD={}\nPORT=25", mixed[:14]),
             ("then password={} and more", hexadecimal[:18]),
