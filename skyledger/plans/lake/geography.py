@@ -13,9 +13,9 @@ from skyledger.schemas import AIRPORT_TARGET, AIRPORTS, DELIVERY, FLIGHT_MONTH
 from skyledger.session import output_folder, run_together
 from skyledger.sources.airport_json import parse_airport_files
 from skyledger.sources.lake import Lake, differing_rows
-from skyledger.sources.layers import clustered_if_needed, write_layer
+from skyledger.sources.layers import write_layer
 from skyledger.sources.ledger import Ledger
-from skyledger.sources.tables import read_table
+from skyledger.sources.tables import read_flights_by_delivery, read_table
 
 
 def _changes(lake: Lake, old: DataFrame, new: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def airport_edition_restatement(spark: SparkSession, data_dir: str, out: str | N
     versions = Ledger(spark, f"{lake.folder}/airport_versions", AIRPORTS)
     old = versions.latest() if versions.steps() else read_table(spark, data_dir, "airports")
     if not lake.silver.exists():
-        bronze = clustered_if_needed(read_table(spark, data_dir, "flights"))
+        bronze = read_flights_by_delivery(spark, data_dir)
         write_layer(build_silver(bronze, old), lake.silver.path, DELIVERY)
     lake.restate_gold(AIRPORT_TARGET, old, months=())
 

@@ -9,14 +9,14 @@ from skyledger.operators.keys import add_copy_counts, drop_repeats, repeated_key
 from skyledger.operators.silver import build_silver
 from skyledger.schemas import DELIVERY, FLIGHT_KEY, FLIGHTS
 from skyledger.session import output_folder
-from skyledger.sources.layers import clustered_if_needed, write_layer
+from skyledger.sources.layers import write_layer
 from skyledger.sources.partitioned import PartitionedTable
-from skyledger.sources.tables import read_table
+from skyledger.sources.tables import read_flights_by_delivery, read_table
 
 
 def silver_flights_build(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Overwrite ``out/silver`` with the 72 Silver columns of every flight, and return the stored table."""
-    bronze = clustered_if_needed(read_table(spark, data_dir, "flights"))
+    bronze = read_flights_by_delivery(spark, data_dir)
     silver = build_silver(bronze, read_table(spark, data_dir, "airports"))
     return write_layer(silver, f"{output_folder(spark, out)}/silver", DELIVERY)
 
@@ -50,7 +50,7 @@ def month_partition_reload(spark: SparkSession, data_dir: str, out: str | None =
     """
     table = PartitionedTable(spark, f"{output_folder(spark, out)}/flights", FLIGHTS, DELIVERY)
     if not table.exists():
-        write_layer(clustered_if_needed(read_table(spark, data_dir, "flights")), table.path, DELIVERY)
+        write_layer(read_flights_by_delivery(spark, data_dir), table.path, DELIVERY)
 
     sizes = table.read().groupBy(*DELIVERY).agg(F.count("*").alias("rows_before"))
     before, latest = materialize_measured(sizes, **{n: F.max_by(n, F.struct(*DELIVERY)) for n in DELIVERY})

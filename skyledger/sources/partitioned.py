@@ -13,6 +13,7 @@ from skyledger.sources.layers import (
     clustered,
     empty_table,
     is_complete,
+    mark_complete,
     move_partitions,
     partition_folders,
     read_layer,
@@ -83,7 +84,7 @@ class PartitionedTable:
             write_partitioned(rows, f"{folder}/new", self.by)
             for name in even_if_empty:
                 make_folder(self.spark, f"{folder}/new/{name}")
-            touch(self.spark, f"{folder}/_READY")
+            mark_complete(self.spark, folder)
             self._swap_in(folder)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
@@ -114,5 +115,5 @@ class PartitionedTable:
 
     def _finish_interrupted_swaps(self) -> None:
         for name in children(self.spark, self._swaps):
-            if exists(self.spark, f"{self._swaps}/{name}/_READY"):
+            if is_complete(self.spark, f"{self._swaps}/{name}"):
                 self._swap_in(f"{self._swaps}/{name}")

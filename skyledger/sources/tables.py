@@ -24,7 +24,7 @@ from skyledger.sources import folders
 from skyledger.sources.filesystem import exists
 from skyledger.sources.flight_csv import data_lines, delivered, in_blocks, read_data_lines
 from skyledger.sources.lake import Lake
-from skyledger.sources.layers import is_clustered, is_complete, read_layer
+from skyledger.sources.layers import clustered_if_needed, is_clustered, is_complete, read_layer
 
 log = logging.getLogger(__name__)
 
@@ -92,6 +92,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(INPUT_SCHEMAS[name]).options(**options).parquet(folder or pattern)
 
 
+def read_flights_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``flights``, ready to be written by delivery. A stored Bronze folder is so already and is not examined."""
+    flights = read_table(spark, data_dir, "flights")
+    return flights if plain_folder(spark, data_dir, "flights") else clustered_if_needed(flights)
+
+
 def read_csv_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ``file_name`` in ``flight_lines``, once. No line is read."""
     if folder := plain_folder(spark, data_dir, "flight_lines"):
