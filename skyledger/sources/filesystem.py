@@ -4,7 +4,6 @@ Functions that take a session go through Hadoop's file systems. ``TaskFolder`` i
 and reaches the same storage through Arrow.
 """
 
-import datetime as dt
 import posixpath
 import re
 import uuid
@@ -116,16 +115,10 @@ class TaskFolder:
         with self.open(name) as source:
             return source.read()
 
-    def subfolders(self) -> list[str]:
-        """The names of the folders directly inside."""
-        entries = self._system.get_file_info(arrow_fs.FileSelector(self._root))
-        return [entry.base_name for entry in entries if entry.type == arrow_fs.FileType.Directory]
-
-    def files(self, subfolder: str, recursive: bool) -> list[tuple[str, dt.datetime, int]]:
-        """The relative path, time of change and size of each file in a subfolder."""
+    def entries(self, subfolder: str, recursive: bool = False) -> dict[str, arrow_fs.FileInfo]:
+        """The files and folders in a subfolder, by their path from this folder."""
         selector = arrow_fs.FileSelector(posixpath.join(self._root, subfolder), True, recursive)
-        entries = (entry for entry in self._system.get_file_info(selector) if entry.is_file)
-        return [(posixpath.relpath(entry.path, self._root), entry.mtime, entry.size) for entry in entries]
+        return {posixpath.relpath(entry.path, self._root): entry for entry in self._system.get_file_info(selector)}
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file another name, in place of any file of that name, unless an earlier attempt already has."""

@@ -9,10 +9,12 @@ import itertools
 import logging
 import re
 from collections.abc import Callable, Iterator
+from functools import reduce
 from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileInfo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,6 +33,7 @@ NameFilter = Callable[[Column], Column]
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTED = flat_schema("path string, arrived_at timestamp, size_bytes bigint")
 _LINES_PER_BATCH = 10_000
+_FOLDERS_WITHOUT_TASKS = 32
 
 # The paths that Spark's readers do not read, and the drafts and checksums of writers, which are no deliveries.
 _OVERLOOKED = re.compile(r"(?:^|/)(?:\.|_(?!metadata|common_metadata)[^/=]*(?:/|\Z))|:[^/]*\Z")
@@ -55,38 +58,47 @@ def spark_can_open() -> Column:
     return ~F.col("_metadata.file_name").contains(":")
 
 
+def _overlooked(entries: dict[str, FileInfo], schema: pa.Schema) -> pa.Table:
+    rows = [
+        {"path": path, "arrived_at": entry.mtime, "size_bytes": entry.size}
+        for path, entry in entries.items()
+        if entry.is_file and (entry.size == 0 or _OVERLOOKED.search(path)) and not _WORK_FILE.search(path)
+    ]
+    return pa.Table.from_pylist(rows, schema)
+
+
 def overlooked_files(spark: SparkSession, folder: str) -> DataFrame | None:
     """The files below a folder that Spark's readers miss, as in ``read_files``; None if there are none.
 
-    One task lists the top of the folder, and its subfolders are shared out among further tasks.
+    As in Spark's own listing, tasks take over from the first level that has many subfolders.
     """
     uri, schema = to_uri(spark, folder), to_arrow_schema(_LISTED)
+    entries, subfolders = {}, [""]
     try:
-        TaskFolder(uri)
+        while 0 < len(subfolders) <= _FOLDERS_WITHOUT_TASKS:
+            level = {path: entry for name in subfolders for path, entry in TaskFolder(uri).entries(name).items()}
+            entries, subfolders = entries | level, [path for path, entry in level.items() if not entry.is_file]
     except (pa.ArrowException, OSError) as error:
         log.warning("Empty and hidden files in %s cannot be listed: %s", folder, error)
         return None
 
-    def is_overlooked(path: str, size: int) -> bool:
-        return (size == 0 or bool(_OVERLOOKED.search(path))) and not _WORK_FILE.search(path)
-
-    def subfolders(_batches):
-        yield pa.record_batch({"subfolder": ["", *TaskFolder(uri).subfolders()]})
-
     def listed(batches):
-        for subfolder in itertools.chain.from_iterable(batch["subfolder"].to_pylist() for batch in batches):
-            files = TaskFolder(uri).files(subfolder, recursive=subfolder != "")
-            rows = [dict(zip(schema.names, file, strict=True)) for file in files if is_overlooked(file[0], file[2])]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+        for name in itertools.chain.from_iterable(batch["name"].to_pylist() for batch in batches):
+            yield from _overlooked(TaskFolder(uri).entries(name, recursive=True), schema).to_batches()
 
     def contents(paths: pa.Array) -> pa.Array:
         return pa.array(map(TaskFolder(uri).read, paths.to_pylist()), pa.binary())
 
-    tops = spark.range(1, numPartitions=1).mapInArrow(subfolders, "subfolder string")
-    files = materialize(tops.repartition(task_count(spark)).mapInArrow(listed, _LISTED))
-    if not files.count():
+    near = _overlooked(entries, schema)
+    parts = [spark.createDataFrame(near, _LISTED)] if len(near) else []
+    if subfolders:
+        names = spark.createDataFrame(pa.table({"name": subfolders})).repartition(task_count(spark))
+        deeper = materialize(names.mapInArrow(listed, _LISTED))
+        parts += [deeper] if deeper.count() else []
+    if not parts:
         return None
-    return files.repartition(task_count(spark)).withColumn("content", F.arrow_udf(contents, "binary")("path"))
+    files = reduce(DataFrame.unionByName, parts).repartition(task_count(spark))
+    return files.withColumn("content", F.arrow_udf(contents, "binary")("path"))
 
 
 def read_files(spark: SparkSession, folder: str, streaming: bool = False, **options: str) -> DataFrame:

@@ -22,7 +22,7 @@ from skyledger.plans.ingest.files import file_row_audit, land_monthly_files, pen
 from skyledger.schemas import FLIGHTS
 from skyledger.sources import flight_csv
 from skyledger.sources.airport_json import read_airports
-from skyledger.sources.folders import read_lines_after_header, read_numbered_lines
+from skyledger.sources.folders import file_manifest, read_lines_after_header, read_numbered_lines
 from skyledger.sources.landing import land_by_filename
 from skyledger.sources.tables import read_table
 from tests import by_hand
@@ -133,6 +133,12 @@ def test_text_files_are_read_exactly_however_they_are_split(spark, inbox, config
     assert_same_rows(read_lines_after_header(spark, folder), [(name, line) for name, n, line in numbered if n > 1])
 
 
+def test_a_wide_tree_is_listed_whole(spark, inbox):
+    files = {f"top/{number}/sub/{name}": b"x" * (number % 2) for number in range(40) for name in ("a", "_b")}
+    manifest = file_manifest(spark, add_files(inbox, {**files, "top/.c": b"x"}))
+    assert tuples(manifest.select("path")) == [(path,) for path in sorted([*files, "top/.c"])]
+
+
 def test_plain_folders_stand_in_for_the_file_tables(spark, inbox):
     files = {
         f"flight_lines/{MARCH}": csv_file(csv_line(), "", csv_line(flight_number_reporting_airline="")),
