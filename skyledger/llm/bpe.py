@@ -27,8 +27,7 @@ from tokenizers import Tokenizer
 from tokenizers.decoders import Decoder
 
 from skyledger.llm.batches import Batches, blocks, offsets, split_words
-from skyledger.llm.tables import read_bucketed, read_tokenizer_file, write_bucketed
-from skyledger.operators.execution import shuffle_partitions
+from skyledger.llm.tables import bucket_count, read_bucketed, read_tokenizer_file, write_bucketed
 from skyledger.session import fresh_folder
 
 _SEPARATORS = b" \t\r\n"
@@ -53,6 +52,9 @@ _LARGE_ROWS = {
     "parquet.enable.dictionary": "false",
 }
 
+# A shard that outgrows this starts afresh, which costs time but keeps too few shuffle partitions from failing a task.
+_MAX_SHARD_WORDS = 2_000_000
+
 # Stands between words; UTF-8 never uses this byte.
 _BETWEEN_WORDS = b"\xff"
 
@@ -109,7 +111,7 @@ def _look_up(definition: bytes, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches, 1 << 22, "words"):
         tokenizer, answers = tokenizer or _load(definition), []
         for shard, listed in zip(batch["shard"].to_pylist(), batch["words"].to_pylist(), strict=True):
-            if shard != current:
+            if shard != current or len(table) > _MAX_SHARD_WORDS:
                 table, current = {}, shard
             words = zstandard.decompress(listed).split(_BETWEEN_WORDS)
             new = [word for word in words if word not in table]
@@ -158,7 +160,7 @@ def encode(
     spark, definition = docs.sparkSession, read_tokenizer_file(tokenizer)
     _require_word_boundaries(_load(definition))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    folder, shards = fresh_folder(spark), shuffle_partitions(spark)
+    folder, shards = fresh_folder(spark), bucket_count(spark)
     split = texts.mapInArrow(partial(_split, shards, block_bytes), _BLOCKS)
     write_bucketed(split, folder, "block", shards, **_LARGE_ROWS)
 

@@ -159,7 +159,7 @@ def fit_language_model(
     schema, letters = "bit long, fitted binary", _letters()
     fits = (
         sample.withColumn("share", share)
-        .repartitionByRange(shares, "share")
+        .repartitionById(shares, "share")
         .groupBy("share")
         .applyInArrow(lambda texts: _train(code, languages, letters, texts), schema)
     )

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.spans import let
-from skyledger.llm.tables import read_bucketed, write_bucketed
-from skyledger.operators.execution import broadcast_if_small, measure, shuffle_partitions, store
+from skyledger.llm.tables import bucket_count, read_bucketed, write_bucketed
+from skyledger.operators.execution import broadcast_if_small, measure, store
 from skyledger.session import fresh_folder
 from skyledger.sources.filesystem import SUCCESS_MARKER, children, exists
 
@@ -89,7 +89,7 @@ class LineIndex:
         return read_bucketed(self._spark, run.path, _ENTRIES, "line_hash", run.buckets)
 
     def _write(self, entries: DataFrame, first: int, last: int, level: int) -> Run:
-        buckets = shuffle_partitions(self._spark)
+        buckets = bucket_count(self._spark)
         path = f"{self._folder}/batches-{first}-to-{last}-level-{level}-buckets-{buckets}-{uuid.uuid4().hex}"
         write_bucketed(entries, path, "line_hash", buckets)
         return Run(first, last, level, buckets, path)

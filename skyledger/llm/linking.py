@@ -40,7 +40,7 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _contract(links_per_task: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _to_stars(links_per_task: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Replace each block of links by stars around the least node of its components."""
     for block in blocks(batches, links_per_task):
         nodes, ends = np.unique(np.concatenate([block["src"], block["dst"]]), return_inverse=True)
@@ -57,14 +57,14 @@ def _with_hub(links: DataFrame) -> DataFrame:
 def components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     """Each ``id`` that ``links`` connect to another one, with the least id of its ``component``.
 
-    A pass first contracts blocks of ``links_per_task`` links inside tasks. Where blocks still disagree, the
+    A pass first turns blocks of ``links_per_task`` links into stars. Where blocks still disagree, the
     large-star and small-star steps of Kiveris et al. (2014) carry least ids between them, so that even a long
     chain takes few passes.
     """
     while True:
         links = materialize(links.select("src", "dst"))
         tasks = max(1, math.ceil(links.count() / links_per_task))
-        stars = materialize(links.coalesce(tasks).mapInArrow(partial(_contract, links_per_task), LINKS))
+        stars = materialize(links.coalesce(tasks).mapInArrow(partial(_to_stars, links_per_task), LINKS))
         roots = materialize(
             stars.selectExpr("explode(array(src, dst)) AS id", "dst")
             .groupBy("id")

@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.execution import shuffle_partitions
 from skyledger.sources.filesystem import qualified
 
 # A vocabulary travels to every task, so its size must be bounded.
@@ -32,6 +33,11 @@ def read_tokenizer_file(path: str) -> bytes:
     return file.read_bytes()
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """As many buckets as a shuffle has partitions, as far as the session allows."""
+    return min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 @contextmanager
 def _table_name(spark: SparkSession) -> Iterator[str]:
     """Spark knows buckets only through its catalog. The entry is external, so dropping it leaves the files."""
