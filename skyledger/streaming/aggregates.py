@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import date_of, hour_of_day, minute_of_day, timeline_minute
 from skyledger.functions.dates import year_month_number
 from skyledger.functions.measures import two_decimals
-from skyledger.operators.features import (
-    IS_DISRUPTION,
-    MIN_DISRUPTED,
-    describe_flights,
-    disruption_counts,
-    flown,
-    having,
-)
+from skyledger.operators.features import IS_DISRUPTION, describe_flights, flown, having
 from skyledger.operators.sequences import number_runs
 from skyledger.schemas import DELIVERY, FLIGHT_MONTH
 from skyledger.session import output_folder
@@ -58,23 +51,25 @@ def stream_airport_delay_alerts(
 ) -> DataFrame:
     """Alert on each sliding three-hour window in which most of an airport's departures are disrupted.
 
-    ``out/alert_windows`` holds every window with enough disrupted departures to qualify. Its ``is_alert`` is
-    withdrawn again if late rows bring enough punctual ones.
+    The stream keeps counts per airport and hour in ``out/airport_hours``, and alerts are read off neighbouring
+    hours. A batch thus touches only its own months, and late punctual rows withdraw an alert by themselves.
     """
-    hour = F.floor(F.col("departure") / 60)
-    start = F.col("start_hour") * 60
-    keys = ("origin_code", "window_date", "window_hour")
-    windows = (
-        having(_arriving_flights(spark, data_dir), "origin_code", "departure")
-        .withColumn("start_hour", F.explode(F.array(*(hour - back for back in range(ALERT_WINDOW_HOURS)))))
-        .groupBy("origin_code", "start_hour")
-        .agg(*disruption_counts())
-        .where(F.col("disrupted") >= MIN_DISRUPTED)
-        .withColumns({"window_date": date_of(start), "window_hour": hour_of_day(start)})
-        .withColumns({"is_alert": F.expr(IS_DISRUPTION), "period": year_month_number("window_date")})
+    hours = having(_arriving_flights(spark, data_dir), "origin_code", "departure").select(
+        "origin_code",
+        F.floor(F.col("departure") / 60).alias("hour"),
+        year_month_number(date_of("departure")).alias("period"),
+        F.lit(1).cast("bigint").alias("departures"),
+        (1 - F.col("departure_on_time_flight")).cast("bigint").alias("disrupted"),
+    )
+    counts = {"departures": F.sum, "disrupted": F.sum}
+    starts = F.array(*((F.col("hour") - back) * 60 for back in range(ALERT_WINDOW_HOURS)))
+    return (
+        fold_stream(hours, f"{output_folder(spark, out)}/airport_hours", counts, ["period"], every)
+        .withColumn("start", F.explode(starts))
+        .groupBy("origin_code", date_of("start").alias("window_date"), hour_of_day("start").alias("window_hour"))
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .where(IS_DISRUPTION)
     )
-    stored = upsert_stream(windows, f"{output_folder(spark, out)}/alert_windows", keys, ["period"], every)
-    return stored.where("is_alert").select(*keys, "departures", "disrupted")
 
 
 def stream_aircraft_last_position(
