@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from tokenizers.decoders import Decoder
 
 from skyledger.llm.batches import Batches, blocks, offsets, split_words
-from skyledger.llm.tables import bucket_count, read_bucketed, read_tokenizer_file, write_bucketed
+from skyledger.llm.tables import bucket_count, id_and_text, read_bucketed, read_tokenizer_file, write_bucketed
 from skyledger.session import fresh_folder
 
 _SEPARATORS = b" \t\r\n"
@@ -159,9 +159,8 @@ def encode(
     """
     spark, definition = docs.sparkSession, read_tokenizer_file(tokenizer)
     _require_word_boundaries(_load(definition))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     folder, shards = fresh_folder(spark), bucket_count(spark)
-    split = texts.mapInArrow(partial(_split, shards, block_bytes), _BLOCKS)
+    split = id_and_text(docs, id_col, text_col).mapInArrow(partial(_split, shards, block_bytes), _BLOCKS)
     write_bucketed(split, folder, "block", shards, **_LARGE_ROWS)
 
     answers = (

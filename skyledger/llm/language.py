@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import from_binary, to_binary
+from skyledger.llm.tables import valid_text
 from skyledger.operators.execution import broadcast_if_small, store
 
 UNDETERMINED = "und"
@@ -144,7 +145,7 @@ def fit_language_model(
     Tasks fit the classifiers on shares of the sample, and their weights are averaged. Rows without a language or
     without a letter are ignored, and a repeated text counts once. No other column is read.
     """
-    texts = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
+    texts = labelled.select(valid_text(text_col).alias("text"), valid_text(lang_col).alias("lang"))
     sample = store(_sample(texts, texts_per_language))
     sizes = dict(sample.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
@@ -195,6 +196,6 @@ def identify_language(
 
     verdict = F.arrow_udf(predict, "name string, score double, ambiguous boolean")
     # Marked so that a filter on the verdict is not pushed below it, which would predict every text twice.
-    docs = docs.withColumn("lang_pred", verdict.asNondeterministic()(F.col(text_col).cast("string")))
+    docs = docs.withColumn("lang_pred", verdict.asNondeterministic()(valid_text(text_col)))
     fields = {"lang_pred": "name", "score": "score", "ambiguous": "ambiguous"}
     return docs.withColumns({name: F.col("lang_pred")[field] for name, field in fields.items()})

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import minhash
 from skyledger.llm.batches import Batches, blocks, from_binary, runs, to_binary
 from skyledger.llm.linking import LINKS, components, slice_of, tiles, unite
+from skyledger.llm.tables import id_and_text
 from skyledger.operators.execution import broadcast_if_small, materialize, store, task_count
 
 # Tells from the payloads of some documents which of them are linked, as a square matrix.
@@ -201,10 +202,6 @@ def _duplicates(
     return members.groupBy("id").agg(F.min("class_id").alias("class_id")).where("class_id != id")
 
 
-def _id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-
-
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
     """The id of each row, its ``class_id`` (the least id that links reach) and ``kept`` (it is that least one).
 
@@ -217,7 +214,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     A text with too few words for a shingle matches only the same words, so null, empty and blank texts form one class.
     A row without an id has no class and is kept. Repeats of a row get the same result. Other columns are ignored.
     """
-    rows = _id_and_text(docs, id_col, text_col)
+    rows = id_and_text(docs, id_col, text_col)
     return rows.join(broadcast_if_small(_duplicates(rows, **settings)), "id", "left").select(
         F.col("id").alias(id_col),
         F.coalesce("class_id", "id").alias("class_id"),
@@ -227,6 +224,6 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
     """The rows that ``near_duplicate_classes`` keeps, with all their columns."""
-    dropped = _duplicates(_id_and_text(docs, id_col, text_col), **settings).select(F.col("id").alias(id_col))
+    dropped = _duplicates(id_and_text(docs, id_col, text_col), **settings).select(F.col("id").alias(id_col))
     dropped = broadcast_if_small(dropped)
     return docs.join(dropped, docs[id_col] == dropped[id_col], "left_anti")

@@ -6,7 +6,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators.execution import shuffle_partitions
 from skyledger.sources.filesystem import qualified
@@ -25,6 +26,16 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/embeddings.parquet")
 
 
+def valid_text(text_col: str) -> Column:
+    """A column as text that Python can read: bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.col(text_col).cast("string"))
+
+
+def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Just ``id`` and ``text``, so that no other column can clash with those of an operator."""
+    return docs.select(F.col(id_col).cast("long").alias("id"), valid_text(text_col).alias("text"))
+
+
 def read_tokenizer_file(path: str) -> bytes:
     """The content of a tokenizer file. A relative path starts from ``TOKENIZER_DIR``, where that is set."""
     file = Path(os.environ.get("TOKENIZER_DIR", ""), path)

@@ -14,11 +14,10 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from skyledger.llm.batches import Batches, blocks, offsets, split_words
-from skyledger.llm.tables import read_tokenizer_file
+from skyledger.llm.tables import id_and_text, read_tokenizer_file
 
 # How SentencePiece writes a space, and how far below its worst piece it scores an unknown character.
 _SPACE = "▁"
@@ -101,6 +100,6 @@ def count_tokens(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
     """
     definition = read_tokenizer_file(model)
     scores = _piece_scores(SentencePieceProcessor(model_proto=definition))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    texts = id_and_text(docs, id_col, text_col)
     counts = texts.mapInArrow(partial(_count, definition, scores), "id long, n_tokens long")
     return counts.withColumnRenamed("id", id_col)

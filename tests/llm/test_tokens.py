@@ -102,6 +102,14 @@ def test_only_words_and_their_ids_are_shuffled(spark):
     assert tuples(tokens) == [(0, []), (1, [])]
 
 
+def test_bytes_that_are_no_utf8_are_read_as_replacement_characters(spark):
+    # The corrupted text is made up for the test.
+    docs = spark.sql("SELECT 0L AS doc_id, string(X'61FF62') AS text")
+    ids = library_tokenizer(queries.BPE_TOKENIZER).encode("a\ufffdb", add_special_tokens=False).ids
+    assert tuples(bpe.encode(docs, queries.BPE_TOKENIZER)) == [(0, ids)]
+    assert tuples(count_tokens(docs, queries.PIECE_MODEL)) == [(0, *library_counts(["a\ufffdb"]))]
+
+
 def test_decoding_skips_null_and_unknown_ids(spark):
     tokens = spark.createDataFrame([(0, None), (1, []), (2, [0, None, 999_999, -1, 1])], "doc_id long, ids array<long>")
     assert tuples(bpe.decode(tokens, queries.BPE_TOKENIZER)) == [(0, ""), (1, ""), (2, '! "')]
