@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.execution import materialize, measure
 from skyledger.operators.profiles import yearly_totals
+from skyledger.operators.quality import DataCheckError
 from skyledger.operators.silver import build_silver
 from skyledger.plans.ingest.airports import store_airports
 from skyledger.plans.warehouse.refresh import REPORTED_TABLES, checked_profile
@@ -69,6 +70,8 @@ def _take_in(lake: Lake, warehouse: Warehouse, logged: DataFrame) -> None:
 
 def _load_files(lake: Lake, data_dir: str, names: DataFrame) -> DataFrame:
     """Load those of the named files that the lake lacks, and total its stored tables by flight year."""
+    if lake.is_being_rebuilt():
+        raise DataCheckError(f"A full refresh of {lake.folder} has not finished. Run it again first.")
     spark, log = lake.spark, lake.file_log
     warehouse = Warehouse(spark, lake.folder)
     take_in = partial(_take_in, lake, warehouse)

@@ -120,6 +120,7 @@ def run_pipeline(
     """
     spark = airport_files.sparkSession
     lake = Lake(spark, folder)
+    lake.begin_rebuild()
     (files, layers), airports, (warehouse, calendar) = run_together(
         spark,
         partial(_ingest_flights, lines, lake),

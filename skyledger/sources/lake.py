@@ -24,6 +24,7 @@ from skyledger.schemas import (
     GoldTarget,
     flat_schema,
 )
+from skyledger.sources.filesystem import exists, touch
 from skyledger.sources.layers import empty_table
 from skyledger.sources.ledger import Ledger
 from skyledger.sources.partitioned import PartitionedTable
@@ -84,6 +85,17 @@ class Lake:
         rebuilt = entries.where("file_name IS NULL").agg(F.coalesce(F.max("step"), F.lit(0))).scalar()
         return entries.where(F.isnotnull("file_name") & (F.col("step") >= rebuilt)).select("file_name")
 
+    def begin_rebuild(self) -> None:
+        """Note that the layers no longer follow the log, until ``record_rebuild`` adds its next step."""
+        touch(self.spark, self._rebuild_marker())
+
+    def is_being_rebuilt(self) -> bool:
+        """Whether a rebuild has begun and not finished."""
+        return exists(self.spark, self._rebuild_marker())
+
+    def _rebuild_marker(self) -> str:
+        return f"{self.file_log.path}/_rebuilds/{self.file_log.next_step()}"
+
     def record_rebuild(self, files: DataFrame) -> None:
         """Note that Bronze now holds exactly the files of these names."""
         entries = files.unionByName(self.spark.range(1).drop("id"), allowMissingColumns=True)

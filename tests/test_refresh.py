@@ -88,11 +88,13 @@ def test_a_refresh_forgets_files_that_are_no_longer_delivered(spark, tmp_path, o
     assert_same_rows(routes, [("AAA-BBB", 2)])
 
 
-def test_lost_rows_fail_the_refresh(spark, inbox, monkeypatch):
+def test_lost_rows_fail_the_refresh_and_nothing_continues_from_it(spark, inbox, out, monkeypatch):
     build_silver = refresh.build_silver
     monkeypatch.setattr(refresh, "build_silver", lambda *layers: build_silver(*layers).limit(1))
     with pytest.raises(DataCheckError, match="3 rows of bronze became 1 in silver"):
-        full_refresh_raw_to_warehouse(spark, one_file(inbox, "1987_present_2021_3.csv", 3))
+        full_refresh_raw_to_warehouse(spark, one_file(inbox, "1987_present_2021_3.csv", 3), out)
+    with pytest.raises(DataCheckError, match="has not finished"):
+        load_new_deliveries(spark, str(inbox), out)
 
 
 def test_refresh_auto_ingest_and_merge_continue_each_other_in_one_folder(spark, inbox, out):
