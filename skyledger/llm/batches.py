@@ -84,7 +84,7 @@ def split_words(texts: pa.StringArray, separators: bytes) -> tuple[pa.Dictionary
     A text is cut before each of the ASCII ``separators`` that does not follow white space. A word thus starts with
     the white space before it, and the words of a text add up to it exactly. A null or empty text has no words.
     """
-    texts = texts.fill_null("")
+    texts = texts.cast(pa.string()).fill_null("")
     bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
