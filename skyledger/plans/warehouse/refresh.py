@@ -141,32 +141,33 @@ def run_pipeline(
     for stored in run_together(spark, *(partial(publish, target) for target in GOLD_TARGETS), load_dimension):
         layers.update(stored)
     layers.update(silver=silver, date_dimension=calendar)
-    profile, _ = run_together(spark, partial(checked_profile, layers), partial(lake.record_rebuild, files))
+    profile = checked_profile(layers)
+    lake.record_rebuild(files)
     return profile.where(profile.table_name.isin(*REPORTED_TABLES))
 
 
-def only_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows whose ``file_name`` is among ``files``."""
-    return rows.join(broadcast_if_small(files.select("file_name")), "file_name", "left_semi")
+def _only_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows whose ``file_name`` is in a stored list of ``files``."""
+    return rows.join(broadcast_if_small(files.select("file_name"), materialized=True), "file_name", "left_semi")
 
 
 def _ingest_flights(lines: DataFrame | str, lake: Lake) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Store Bronze. Returns the names of its files, and the layers to count."""
     if isinstance(lines, str):
-        files = file_names(lake.spark, lines).where(is_delivery("file_name", "csv"))
-        delivered = read_back = only_files(read_data_lines(lake.spark, lines), files)
+        files = materialize(file_names(lake.spark, lines).where(is_delivery("file_name", "csv")))
+        delivered = read_back = _only_files(read_data_lines(lake.spark, lines), files)
     else:
         landing = f"{lake.folder}/landing"
         files = land_by_filename(lines, landing).where("status = 'landed'").select("file_name")
         # The landing folder may also hold files that only earlier runs delivered.
-        delivered, read_back = data_lines(lines), only_files(read_data_lines(lake.spark, landing, lineSep="\n"), files)
+        delivered, read_back = data_lines(lines), _only_files(read_data_lines(lake.spark, landing, lineSep="\n"), files)
     return files, {"data_lines": delivered, "bronze": write_layer(bronze_rows(read_back), lake.bronze.path, DELIVERY)}
 
 
 def _ingest_airports(files: DataFrame, folder: str) -> DataFrame:
     landing = f"{folder}/airport_landing"
     landed = land_documents(files, landing)
-    return store_airports(only_files(read_documents(files.sparkSession, landing), landed), folder)
+    return store_airports(_only_files(read_documents(files.sparkSession, landing), landed), folder)
 
 
 def _prepare_warehouse(spark: SparkSession, folder: str, namespace: str | None) -> tuple[Warehouse, DataFrame]:

@@ -55,7 +55,7 @@ def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lake:
-    """Bronze and Silver by delivery, Gold by the month or year of the flights, and the log of the files in them."""
+    """Bronze and Silver by delivery, Gold by the year of the flights, and the log of the files in them."""
 
     spark: SparkSession
     folder: str
@@ -76,8 +76,7 @@ class Lake:
 
     def gold(self, target: GoldTarget) -> PartitionedTable:
         """The stored Gold table that feeds a warehouse table."""
-        period = [name for name in FLIGHT_MONTH if name in target.key]
-        return PartitionedTable(self.spark, f"{self.folder}/gold/{target.folder}", target.schema, period)
+        return PartitionedTable(self.spark, f"{self.folder}/gold/{target.folder}", target.schema, ["flight_year"])
 
     def loaded_files(self) -> DataFrame:
         """The ``file_name`` of each file whose rows are in Bronze."""
@@ -103,20 +102,22 @@ class Lake:
         self.file_log.mark_applied()
 
     def restate_gold(self, target: GoldTarget, airports: DataFrame, months: Sequence[tuple]) -> None:
-        """Compute afresh from Silver the partitions of a Gold table that hold one of these years and months.
+        """Compute afresh from Silver the rows of a Gold table that cover one of these years and months.
 
-        A table that is not there yet is built whole.
+        Other rows stay as they are. A table that is not there yet is built whole.
         """
-        table, rows = self.gold(target), self.silver.read()
-        if table.exists() and not months:
-            return
-        partitions = [table.partition_name(month) for month in months]
-        if table.exists():
-            # Unlike the names of the partitions, the lists of values reach the Parquet scan.
-            for name, values in zip(table.by, zip(*months, strict=True), strict=False):
-                rows = rows.where(any_of([F.col(name).eqNullSafe(value) for value in set(values)]))
-            rows = rows.where(table.is_in(partitions))
-        table.replace_partitions(gold_rows(target, rows, airports), partitions)
+        table = self.gold(target)
+        if not table.exists():
+            table.replace_partitions(gold_rows(target, self.silver.read(), airports))
+        elif months:
+            year, month = map(F.col, FLIGHT_MONTH)
+            if "flight_month" in target.key:
+                is_due = any_of([year.eqNullSafe(due[0]) & month.eqNullSafe(due[1]) for due in months])
+            else:
+                is_due = any_of([year.eqNullSafe(number) for number in {due[0] for due in months}])
+            years = sorted(set(map(table.partition_name, months)))
+            restated = gold_rows(target, self.silver.read().where(is_due), airports)
+            table.replace_partitions(table.read().where(table.is_in(years) & ~is_due).unionByName(restated), years)
 
     def restate_geography(self, airports: DataFrame) -> None:
         """Bring Silver and the airport Gold table level with an airport list, rewriting only partitions that differ."""
