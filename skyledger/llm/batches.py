@@ -1,6 +1,6 @@
 """Helpers for use inside tasks: Arrow batches in bounded blocks or by key, and texts as words."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +12,8 @@ Batches = Iterable[pa.RecordBatch]
 # What a row counts for besides its content, so that a block of empty rows is bounded too.
 _ROW_SIZE = 16
 
+_BYTES_PER_STEP = 1 << 20
+
 
 def _white_space_endings() -> np.ndarray:
     """For each pair of bytes, whether UTF-8 text that ends in them may end in white space."""
@@ -24,13 +26,27 @@ def _white_space_endings() -> np.ndarray:
 _WHITE_SPACE_ENDINGS = _white_space_endings()
 
 
+def _release_memory() -> None:
+    """A worker serves many tasks, and its allocators would hold on to the most that any of them has needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def tidy_task(work: Callable[..., Batches], *arguments: object) -> Callable[[Batches], Batches]:
+    """``work(*arguments, batches)`` for ``mapInArrow``, leaving a worker that takes little memory while it is idle."""
+
+    def task(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from work(*arguments, batches)
+        _release_memory()
+
+    return task
+
+
 def blocks(batches: Batches, limit: int, column: str | None = None) -> Iterator[pa.RecordBatch]:
     """Regroup batches into blocks of about ``limit`` rows, or bytes or elements of ``column``. No row is cut."""
     held, room = [], limit
     for batch in batches:
-        # A worker serves many tasks, and its allocators would hold on to the most that any of them has needed.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        _release_memory()
         ends, start = offsets(_sizes(batch[column]) if column else np.ones(len(batch), int)), 0
         while start < len(batch):
             stop = min(int(np.searchsorted(ends, ends[start] + room)), len(batch))
@@ -92,8 +108,9 @@ def split_words(texts: pa.StringArray, separators: bytes) -> tuple[pa.Dictionary
     is_start = np.zeros(len(data) + 1, bool)
     for separator in separators:
         is_start[1:-1] |= data[1:] == separator
-    cuts = np.flatnonzero(is_start)
-    is_start[cuts[_WHITE_SPACE_ENDINGS[data[cuts - 2], data[cuts - 1]]]] = False
+    for first in range(0, len(data), _BYTES_PER_STEP):
+        cuts = first + np.flatnonzero(is_start[first : first + _BYTES_PER_STEP])
+        is_start[cuts[_WHITE_SPACE_ENDINGS[data[cuts - 2], data[cuts - 1]]]] = False
     is_start[bounds] = True
 
     starts = np.flatnonzero(is_start).astype(np.int32)

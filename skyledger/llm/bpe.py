@@ -13,7 +13,6 @@ travels once per block like any other, so there is no hot key.
 import os
 import zlib
 from collections.abc import Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.decoders import Decoder
 
-from skyledger.llm.batches import Batches, blocks, offsets, split_words
+from skyledger.llm.batches import Batches, blocks, offsets, split_words, tidy_task
 from skyledger.llm.tables import bucket_count, id_and_text, read_bucketed, read_tokenizer_file, write_bucketed
 from skyledger.session import fresh_folder
 
@@ -55,6 +54,9 @@ _LARGE_ROWS = {
 # A shard that outgrows this starts afresh, which costs time but keeps too few shuffle partitions from failing a task.
 _MAX_SHARD_WORDS = 2_000_000
 
+# Each Python step holds several copies of a batch, in the JVM and in its worker, and rows of ids fill Spark's 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 # Stands between words; UTF-8 never uses this byte.
 _BETWEEN_WORDS = b"\xff"
 
@@ -88,20 +90,24 @@ def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
     return np.stack(list(planes), axis=1).view("<u4").ravel()
 
 
+def _split_block(number: int, block: pa.RecordBatch, shard_count: int) -> pa.RecordBatch:
+    words, bounds = split_words(block["text"], _SEPARATORS)
+    distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    shards = np.fromiter(map(zlib.crc32, distinct), np.uint32, len(distinct)) % shard_count
+    layout = {"bounds": _pack(bounds), "positions": _pack(words.indices.to_numpy()), "shards": _pack(shards)}
+    rows = [{"block": number, "documents": block["id"].to_pylist(), **layout}]
+
+    distinct = distinct[np.argsort(shards, kind="stable")]
+    used, sizes = np.unique(shards, return_counts=True)
+    for shard, (start, stop) in zip(used.tolist(), pairwise(offsets(sizes)), strict=True):
+        listed = zstandard.compress(_BETWEEN_WORDS.join(distinct[start:stop]))
+        rows.append({"block": number, "shard": shard, "words": listed})
+    return pa.RecordBatch.from_pylist(rows, pa.schema(_BLOCK_FIELDS))
+
+
 def _split(shard_count: int, block_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     for number, block in enumerate(blocks(batches, block_bytes, "text"), TaskContext.get().partitionId() << 32):
-        words, bounds = split_words(block["text"], _SEPARATORS)
-        distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        shards = np.fromiter(map(zlib.crc32, distinct), np.uint32, len(distinct)) % shard_count
-        layout = {"bounds": _pack(bounds), "positions": _pack(words.indices.to_numpy()), "shards": _pack(shards)}
-        rows = [{"block": number, "documents": block["id"].to_pylist(), **layout}]
-
-        distinct = distinct[np.argsort(shards, kind="stable")]
-        used, sizes = np.unique(shards, return_counts=True)
-        for shard, (start, stop) in zip(used.tolist(), pairwise(offsets(sizes)), strict=True):
-            listed = zstandard.compress(_BETWEEN_WORDS.join(distinct[start:stop]))
-            rows.append({"block": number, "shard": shard, "words": listed})
-        yield pa.RecordBatch.from_pylist(rows, pa.schema(_BLOCK_FIELDS))
+        yield _split_block(number, block, shard_count)
 
 
 def _look_up(definition: bytes, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -152,15 +158,18 @@ def encode(
 
     ``tokenizer`` is the path of a tokenizer JSON file, whose tokens must not reach from a word into the white space
     behind it. No special tokens are added, and nothing is truncated or padded. The word table has one shard per
-    shuffle partition, and a task holds the distinct words of one shard or about ``block_bytes`` of text.
+    shuffle partition, and a task holds the distinct words of one shard or about ``block_bytes`` of text. Unless
+    the session sets a size for Arrow batches, this call sets it to 8 MB.
 
     A null or empty text has no ids. A text is never cut apart, however long. Every row is returned, also where its
     id is null or repeated. Other columns are ignored.
     """
     spark, definition = docs.sparkSession, read_tokenizer_file(tokenizer)
     _require_word_boundaries(_load(definition))
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     folder, shards = fresh_folder(spark), bucket_count(spark)
-    split = id_and_text(docs, id_col, text_col).mapInArrow(partial(_split, shards, block_bytes), _BLOCKS)
+    split = id_and_text(docs, id_col, text_col).mapInArrow(tidy_task(_split, shards, block_bytes), _BLOCKS)
     write_bucketed(split, folder, "block", shards, **_LARGE_ROWS)
 
     answers = (
@@ -169,13 +178,13 @@ def encode(
         .where("shard IS NOT NULL")
         .repartition(shards, "shard")
         .sortWithinPartitions("shard")
-        .mapInArrow(partial(_look_up, definition), "block long, shard int, counts binary, ids binary")
+        .mapInArrow(tidy_task(_look_up, definition), "block long, shard int, counts binary, ids binary")
         .groupBy("block")
         .agg(F.collect_list(F.struct("shard", "counts", "ids")).alias("answers"))
     )
     layouts = read_bucketed(spark, folder, _BLOCKS, "block", shards).where("shard IS NULL").drop("shard", "words")
     answered = layouts.join(answers.hint("merge"), "block", "left")
-    return answered.mapInArrow(_join_by_position, "id long, ids array<int>").withColumnRenamed("id", id_col)
+    return answered.mapInArrow(tidy_task(_join_by_position), "id long, ids array<int>").withColumnRenamed("id", id_col)
 
 
 def _decode(
@@ -204,4 +213,4 @@ def decode(tokens: DataFrame, tokenizer: str, ids_col: str = "ids", text_col: st
     loaded = _load(read_tokenizer_file(tokenizer))
     vocabulary = loaded.get_vocab()
     pieces = pa.record_batch({"id": list(vocabulary.values()), "piece": list(vocabulary)})
-    return tokens.mapInArrow(partial(_decode, pieces, loaded.decoder, ids_col, text_col), schema)
+    return tokens.mapInArrow(tidy_task(_decode, pieces, loaded.decoder, ids_col, text_col), schema)
