@@ -2,7 +2,7 @@
 
 1. Documents with the same shingles become one representative.
 2. Representatives that share a band and agree on enough of their signatures are joined into families.
-3. Within each family, the exact similarity of the texts decides.
+3. Within each family, the exact similarity of the texts decides. A large family is screened first.
 
 Only signatures travel to the buckets, and a text travels only to its own family. Tasks emit spanning links, never
 pairs, and no bucket or family is capped: one that is too large for a task is worked off in tiles.
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import minhash
 from skyledger.llm.batches import Batches, blocks, from_binary, runs, to_binary
+from skyledger.llm.crowded_families import screen_families
 from skyledger.llm.linking import LINKS, components, slice_of, tiles, unite
 from skyledger.llm.tables import id_and_text
 from skyledger.operators.execution import broadcast_if_small, materialize, store, task_count
@@ -93,6 +94,7 @@ def connect_within_groups(
     ``payload``. A group that fits a slice is settled in one step. A larger one is first dealt into slices twice, in
     different ways, which connects a mass of near copies at linear cost. Only those outside its largest component then
     meet all of its members, tile by tile. ``loners`` may name, from payloads, ids that cannot link and need not.
+    A member for which the optional column ``is_hub`` is true sits in every slice of the first deal.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("members"), F.sum("places").alias("places"))
     sizes = sizes.where("members > 1").select("group", F.ceil(F.col("places") / slice_places).alias("slices"))
@@ -100,8 +102,11 @@ def connect_within_groups(
     payloads = store(payloads.join(broadcast_if_small(members.select("id").distinct()), "id"))
 
     dealt = members.withColumn("deal", F.expr("explode(IF(slices > 1, array(0, 1), array(0)))"))
-    cell = F.xxhash64("group", "deal", slice_of("id", F.col("slices"), F.col("deal")))
-    found = components(_link_cells(dealt.select("id", cell.alias("cell")), payloads, compare))
+    is_everywhere = F.expr("is_hub AND deal = 0") if "is_hub" in members.columns else F.lit(False)
+    own_slice = F.array(slice_of("id", F.col("slices"), F.col("deal")))
+    seats = F.when(is_everywhere, F.expr("sequence(0, int(slices) - 1)")).otherwise(own_slice)
+    dealt = dealt.withColumn("slice", F.explode(seats)).select("id", F.xxhash64("group", "deal", "slice").alias("cell"))
+    found = components(_link_cells(dealt, payloads, compare))
 
     crowded = members.where("slices > 1")
     if not crowded.count():
@@ -190,6 +195,7 @@ def _duplicates(
     relatives = distinct.join(broadcast_if_small(families, materialized=True), "id").select(
         F.col("component").alias("group"), "id", F.ceil(F.col("shingles") / _SHINGLES_PER_PLACE).alias("places")
     )
+    relatives = screen_families(relatives, docs, shingle_words, threshold, slice_places)
     texts = docs.selectExpr("id", "text AS payload")
     classes = connect_within_groups(relatives, texts, partial(_resemble, shingle_words, threshold), slice_places)
 

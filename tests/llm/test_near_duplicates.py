@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from skyledger.llm import minhash, queries
+from skyledger.llm import minhash, near_duplicates, queries
+from skyledger.llm.crowded_families import screen_families
 from skyledger.llm.near_duplicates import connect_within_groups, drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import ODD_TEXTS, documents, least_reachable, made_up_words, with_clashing_columns
 from tests.support import assert_same_rows, sample_dir, sample_rows, tuples
@@ -81,6 +82,36 @@ def test_lone_pairs_meet_in_a_group_of_many_slices(spark):
     assert tuples(found) == [(number, number % 40) for number in range(80)]
 
 
+def test_a_hub_connects_its_group_without_tiles(spark, monkeypatch):
+    link_cells, sent = near_duplicates._link_cells, []
+
+    def counted(cells, *others):
+        sent.append(cells.count())
+        return link_cells(cells, *others)
+
+    monkeypatch.setattr(near_duplicates, "_link_cells", counted)
+    members = spark.range(80).selectExpr("0L AS group", "id", "1 AS places", "id = 7 AS is_hub")
+    payloads = spark.range(80).selectExpr("id", "int(id = 7) AS payload")
+    found = connect_within_groups(members, payloads, lambda values: np.add.outer(values, values) > 0, slice_places=8)
+    assert tuples(found) == [(number, 0) for number in range(80)]
+    assert sent == [2 * 80 + 9]
+
+
+def test_the_screen_keeps_just_the_pages_of_a_template_that_have_a_link(spark):
+    chance = random.Random(3)
+    template = made_up_words(chance, 104)
+    rows = [(own, " ".join(template + [f"w{own}x{place}" for place in range(own)])) for own in range(3, 60)]
+    # An id with two texts stays if either has a link. A family that fits a slice is not looked at.
+    rows += [(50, " ".join([*template, "a1", "b2", "c3", "d4"])), (100, None), (101, "")]
+    texts = spark.createDataFrame(rows, "id long, text string")
+    members = texts.selectExpr("id DIV 100 AS group", "id", "1L AS places").distinct()
+    pairs = itertools.permutations([(number, weights(text)) for number, text in rows], 2)
+    linked = {a for (a, left), (_, right) in pairs if similarity(left, right) >= 0.8 - 1e-12}
+    assert linked == {*range(3, 23), 50, 100, 101}
+    screened = screen_families(members, texts, width=5, threshold=0.8, slice_places=8)
+    assert tuples(screened.select("id", "is_hub")) == [(number, number == 3) for number in sorted(linked)]
+
+
 def test_odd_rows_and_the_threshold_itself(spark):
     words = made_up_words(random.Random(2), 200_000)
     at_threshold, below = [" ".join(words[:14]), " ".join(words[:12])], [" ".join(words[20:33]), " ".join(words[20:31])]
