@@ -1,16 +1,19 @@
 """Folders of plain files read as tables.
 
 Spark's readers pass over empty files and names that start with a dot or an underscore, and cannot open a name with
-a colon. Batch reads add those files through Arrow, so that every delivered file counts.
+a colon. So that every delivered file counts, batch reads add those through Arrow, and streams of lines read copies.
 """
 
+import hashlib
 import io
 import itertools
 import logging
+import posixpath
 import re
+import shutil
 from collections.abc import Callable, Iterator
 from functools import reduce
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,7 @@ from skyledger.functions import ColumnOrName, as_column
 from skyledger.operators.execution import broadcast_if_small, materialize, store, task_count
 from skyledger.operators.sequences import total_before
 from skyledger.schemas import flat_schema
-from skyledger.sources.filesystem import TaskFolder, to_uri
+from skyledger.sources.filesystem import TaskFolder, make_folder, to_uri
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +37,7 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 _LISTED = flat_schema("path string, arrived_at timestamp, size_bytes bigint")
 _LINES_PER_BATCH = 10_000
 _FOLDERS_WITHOUT_TASKS = 32
+_COPY_PREFIX = "copy-"
 
 # The paths that Spark's readers do not read, and the drafts and checksums of writers, which are no deliveries.
 _OVERLOOKED = re.compile(r"(?:^|/)(?:\.|_(?!metadata|common_metadata)[^/=]*(?:/|\Z))|:[^/]*\Z")
@@ -146,26 +150,59 @@ def _lines_through_arrow(files: DataFrame, folder: str, line_end: str | None) ->
     return files.select("path").mapInArrow(read, "path string, value string")
 
 
+def _copy_to_relay(files: DataFrame, folder: str, relay: str) -> None:
+    """Copy some listed files to names that Spark reads. A copy appears whole, once, and always at the same path."""
+    source_uri, relay_uri = to_uri(files.sparkSession, folder), to_uri(files.sparkSession, relay)
+
+    def copy(batches):
+        source, target = TaskFolder(source_uri), TaskFolder(relay_uri)
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                parent = hashlib.sha256(path.encode()).hexdigest()
+                name = f"{parent}/{_COPY_PREFIX}{quote(posixpath.basename(path))}"
+                if name not in target.entries(parent):
+                    with source.open(path) as original, target.create(name) as sink:
+                        shutil.copyfileobj(original, sink)
+            yield batch
+
+    files.where("size_bytes > 0").select("path").mapInArrow(copy, "path string").count()
+
+
 def read_lines(
-    spark: SparkSession, folder: str, streaming: bool = False, named: NameFilter = F.isnotnull, **options: str
+    spark: SparkSession,
+    folder: str,
+    streaming: bool = False,
+    named: NameFilter = F.isnotnull,
+    relay: str | None = None,
+    **options: str,
 ) -> DataFrame:
     """Each ``line`` below a folder, with its ``file_name``, a ``file`` id and the offset of its ``split``.
 
-    Files whose name does not pass ``named`` are never opened.
+    Files whose name does not pass ``named`` are never opened. A stream needs a ``relay`` folder of its own to take in
+    the files that Spark overlooks; they are copied there whenever it starts.
     """
 
     def described(lines: DataFrame, name: Column, path: str, split: Column) -> DataFrame:
         line, file = F.make_valid_utf8("value"), F.xxhash64(path)
         return lines.select(name.alias("file_name"), line.alias("line"), file.alias("file"), split.alias("split"))
 
-    reader = spark.readStream if streaming else spark.read
-    name = _delivered_name(_decoded("_metadata.file_name"))
-    scan = reader.options(recursiveFileLookup=True, **options).text(folder).where(spark_can_open() & named(name))
-    lines = described(scan, name, "_metadata.file_path", F.col("_metadata.file_block_start"))
-    others = None if streaming else overlooked_files(spark, folder)
+    def scanned(path: str, stored_name: Column) -> DataFrame:
+        reader, name = spark.readStream if streaming else spark.read, _delivered_name(stored_name)
+        scan = reader.options(recursiveFileLookup=True, **options).text(path).where(spark_can_open() & named(name))
+        return described(scan, name, "_metadata.file_path", F.col("_metadata.file_block_start"))
+
+    stored_name = _decoded("_metadata.file_name")
+    lines = scanned(folder, stored_name)
+    if streaming and not relay:
+        return lines
+    others, name = overlooked_files(spark, folder), _delivered_name(F.substring_index("path", "/", -1))
+    if streaming:
+        make_folder(spark, relay)
+        if others is not None:
+            _copy_to_relay(others.where(named(name)), folder, relay)
+        return lines.unionByName(scanned(relay, _decoded(F.substr(stored_name, F.lit(len(_COPY_PREFIX) + 1)))))
     if others is None:
         return lines
-    name = _delivered_name(F.substring_index("path", "/", -1))
     others = _lines_through_arrow(others.where(named(name)), folder, options.get("lineSep"))
     return lines.unionByName(described(others, name, "path", F.lit(0)))
 

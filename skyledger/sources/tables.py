@@ -133,10 +133,10 @@ def read_flight_lines_of(spark: SparkSession, data_dir: str, files: DataFrame) -
     return in_blocks(data_lines(read_table(spark, data_dir, "flight_lines").join(names, "file_name", "left_semi")))
 
 
-def stream_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like ``read_flight_lines``, but as a stream of the files that arrive."""
+def stream_flight_lines(spark: SparkSession, data_dir: str, relay: str) -> DataFrame:
+    """Like ``read_flight_lines``, but as a stream of the files that arrive. Hidden ones pass through ``relay``."""
     if folder := plain_folder(spark, data_dir, "flight_lines"):
-        return read_data_lines(spark, folder, streaming=True, **_stream_options(spark))
+        return read_data_lines(spark, folder, streaming=True, relay=relay, **_stream_options(spark))
     return in_blocks(data_lines(stream_table(spark, data_dir, "flight_lines")))
 
 

@@ -17,9 +17,13 @@ from skyledger.streaming.sinks import append_stream, run_batches
 def stream_bronze_ingest(
     spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Append each arriving CSV line to ``out/bronze`` once, typed and with its file's name; total by month."""
-    rows = bronze_rows(stream_flight_lines(spark, data_dir), "file_name")
-    bronze = append_stream(rows, f"{output_folder(spark, out)}/bronze", DELIVERY, every)
+    """Append each arriving CSV line to ``out/bronze`` once, typed and with its file's name; total by month.
+
+    In a plain folder, files whose names Spark takes for hidden are picked up whenever the stream starts.
+    """
+    path = f"{output_folder(spark, out)}/bronze"
+    rows = bronze_rows(stream_flight_lines(spark, data_dir, f"{path}_relay"), "file_name")
+    bronze = append_stream(rows, path, DELIVERY, every)
     return bronze.groupBy(*DELIVERY).agg(
         F.count_distinct("file_name").alias("files"),
         F.count("*").alias("row_count"),

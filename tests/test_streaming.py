@@ -98,6 +98,14 @@ def test_csv_files_are_picked_up_from_a_plain_folder(spark, inbox, out):
     assert set(spark.read.parquet(str(out / "bronze")).columns) == {*FLIGHTS.names, "file_name"}
 
 
+def test_csv_files_with_hidden_names_are_streamed_once(spark, inbox, out):
+    names = [f"{feed}1987_present_2021_3.csv" for feed in ("a", "_", ". 5%+é", "b:")]
+    for wave in (names[:1], names[1:3], names[3:]):
+        data = add_files(inbox, {f"flight_lines/{name}": csv_file(csv_line()) for name in wave})
+        stream_bronze_ingest(spark, data, out)
+    assert tuples(spark.read.parquet(str(out / "bronze")).select("file_name")) == [(name,) for name in sorted(names)]
+
+
 def test_one_stream_feeds_the_next(spark, inbox, out):
     for month in (3, 4):
         data = add_rows(inbox, flight_lines=file_lines(f"1987_present_2021_{month}.csv", csv_line()))
