@@ -26,7 +26,7 @@ def _white_space_endings() -> np.ndarray:
 _WHITE_SPACE_ENDINGS = _white_space_endings()
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """A worker serves many tasks, and its allocators would hold on to the most that any of them has needed."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
@@ -37,7 +37,7 @@ def tidy_task(work: Callable[..., Batches], *arguments: object) -> Callable[[Bat
 
     def task(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield from work(*arguments, batches)
-        _release_memory()
+        release_memory()
 
     return task
 
@@ -46,7 +46,7 @@ def blocks(batches: Batches, limit: int, column: str | None = None) -> Iterator[
     """Regroup batches into blocks of about ``limit`` rows, or bytes or elements of ``column``. No row is cut."""
     held, room = [], limit
     for batch in batches:
-        _release_memory()
+        release_memory()
         ends, start = offsets(_sizes(batch[column]) if column else np.ones(len(batch), int)), 0
         while start < len(batch):
             stop = min(int(np.searchsorted(ends, ends[start] + room)), len(batch))

@@ -26,7 +26,14 @@ from tokenizers import Tokenizer
 from tokenizers.decoders import Decoder
 
 from skyledger.llm.batches import Batches, blocks, offsets, split_words, tidy_task
-from skyledger.llm.tables import bucket_count, id_and_text, read_bucketed, read_tokenizer_file, write_bucketed
+from skyledger.llm.tables import (
+    bucket_count,
+    id_and_text,
+    limit_arrow_batches,
+    read_bucketed,
+    read_tokenizer_file,
+    write_bucketed,
+)
 from skyledger.session import fresh_folder
 
 _SEPARATORS = b" \t\r\n"
@@ -54,9 +61,6 @@ _LARGE_ROWS = {
 # A shard that outgrows this starts afresh, which costs time but keeps too few shuffle partitions from failing a task.
 _MAX_SHARD_WORDS = 2_000_000
 
-# Each Python step holds several copies of a batch, in the JVM and in its worker, and rows of ids fill Spark's 64 MB.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
-
 # Stands between words; UTF-8 never uses this byte.
 _BETWEEN_WORDS = b"\xff"
 
@@ -166,8 +170,7 @@ def encode(
     """
     spark, definition = docs.sparkSession, read_tokenizer_file(tokenizer)
     _require_word_boundaries(_load(definition))
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    limit_arrow_batches(spark)
     folder, shards = fresh_folder(spark), bucket_count(spark)
     split = id_and_text(docs, id_col, text_col).mapInArrow(tidy_task(_split, shards, block_bytes), _BLOCKS)
     write_bucketed(split, folder, "block", shards, **_LARGE_ROWS)

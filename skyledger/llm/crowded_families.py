@@ -12,7 +12,6 @@ others link with the hub itself.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import minhash
-from skyledger.llm.batches import Batches, blocks, counting
+from skyledger.llm.batches import Batches, blocks, counting, tidy_task
 from skyledger.operators.execution import broadcast_if_small, store
 
 _HOLDINGS = "shingle long, holders long, weight double, text_key long, id long, total double"
@@ -56,7 +55,8 @@ def _own_weights(texts: DataFrame, width: int, threshold: float) -> DataFrame:
 
     An id with several texts gets the most hopeful of their values.
     """
-    holdings = texts.withColumn("text_key", F.xxhash64("id", "text")).mapInArrow(partial(_holdings, width), _HOLDINGS)
+    texts = texts.withColumn("text_key", F.xxhash64("id", "text"))
+    holdings = texts.mapInArrow(tidy_task(_holdings, width), _HOLDINGS)
     holder = (F.min(name).alias(name) for name in ("weight", "text_key", "id", "total"))
     room = (F.col("total") * (1 + _ROUNDING) - F.col("own")) / threshold - F.col("total")
     return (

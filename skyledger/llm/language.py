@@ -8,6 +8,7 @@ of their bits or more, so a few wrong classifiers are outvoted.
 
 import math
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -16,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import from_binary, to_binary
-from skyledger.llm.tables import valid_text
+from skyledger.llm.batches import from_binary, release_memory, to_binary
+from skyledger.llm.tables import limit_arrow_batches, valid_text
 from skyledger.operators.execution import broadcast_if_small, store
 
 UNDETERMINED = "und"
@@ -194,7 +195,12 @@ def identify_language(
             [pa.array(names, pa.string()), first, ~judged | (first - second < min_lead)], ["name", "score", "ambiguous"]
         )
 
-    verdict = F.arrow_udf(predict, "name string, score double, ambiguous boolean")
+    def predict_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(predict, batches)
+        release_memory()
+
+    limit_arrow_batches(docs.sparkSession)
+    verdict = F.arrow_udf(predict_all, "name string, score double, ambiguous boolean")
     # Marked so that a filter on the verdict is not pushed below it, which would predict every text twice.
     docs = docs.withColumn("lang_pred", verdict.asNondeterministic()(valid_text(text_col)))
     fields = {"lang_pred": "name", "score": "score", "ambiguous": "ambiguous"}

@@ -2,14 +2,13 @@
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import Batches, blocks
+from skyledger.llm.batches import Batches, blocks, tidy_task
 from skyledger.operators.execution import broadcast_if_small, materialize
 
 LINKS = "src long, dst long"
@@ -64,7 +63,7 @@ def components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     while True:
         links = materialize(links.select("src", "dst"))
         tasks = max(1, math.ceil(links.count() / links_per_task))
-        stars = materialize(links.coalesce(tasks).mapInArrow(partial(_to_stars, links_per_task), LINKS))
+        stars = materialize(links.coalesce(tasks).mapInArrow(tidy_task(_to_stars, links_per_task), LINKS))
         roots = materialize(
             stars.selectExpr("explode(array(src, dst)) AS id", "dst")
             .groupBy("id")

@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import minhash
-from skyledger.llm.batches import Batches, blocks, from_binary, runs, to_binary
+from skyledger.llm.batches import Batches, blocks, from_binary, runs, tidy_task, to_binary
 from skyledger.llm.crowded_families import screen_families
 from skyledger.llm.linking import LINKS, components, slice_of, tiles, unite
-from skyledger.llm.tables import id_and_text
+from skyledger.llm.tables import id_and_text, limit_arrow_batches
 from skyledger.operators.execution import broadcast_if_small, materialize, store, task_count
 
 # Tells from the payloads of some documents which of them are linked, as a square matrix.
@@ -78,7 +78,7 @@ def _span_cells(compare: Comparison, batches: Batches) -> Iterator[pa.RecordBatc
 
 def _link_cells(cells: DataFrame, payloads: DataFrame, compare: Comparison) -> DataFrame:
     loaded = cells.join(payloads, "id").repartition(task_count(cells.sparkSession), "cell")
-    return loaded.sortWithinPartitions("cell", "id").mapInArrow(partial(_span_cells, compare), LINKS)
+    return loaded.sortWithinPartitions("cell", "id").mapInArrow(tidy_task(_span_cells, compare), LINKS)
 
 
 def connect_within_groups(
@@ -175,8 +175,9 @@ def _duplicates(
     if not (0 < threshold <= 1 and 0 < size <= minhash.MAX_COORDINATES):
         raise ValueError(f"Need a threshold in (0, 1] and 1 to {minhash.MAX_COORDINATES} coordinates.")
     needed = math.floor(size * threshold - _TOLERANCE * math.sqrt(size * threshold * (1 - threshold)))
+    limit_arrow_batches(docs.sparkSession)
     docs = docs.where("id IS NOT NULL")
-    sketch = partial(_sketch, shingle_words, size)
+    sketch = tidy_task(_sketch, shingle_words, size)
     sketches = store(docs.mapInArrow(sketch, "id long, content binary, shingles long, signature binary"))
     distinct = store(
         sketches.groupBy("content").agg(

@@ -15,6 +15,9 @@ from skyledger.sources.filesystem import qualified
 # A vocabulary travels to every task, so its size must be bounded.
 MAX_TOKENIZER_BYTES = 64 * 1024 * 1024
 
+# Each Python step holds several copies of a batch, in the JVM and in its worker, and texts or ids fill Spark's 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per document: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
@@ -36,6 +39,12 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("id"), valid_text(text_col).alias("text"))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Set the session's Arrow batches to 8 MB, unless it already names a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def read_tokenizer_file(path: str) -> bytes:
     """The content of a tokenizer file. A relative path starts from ``TOKENIZER_DIR``, where that is set."""
     file = Path(os.environ.get("TOKENIZER_DIR", ""), path)
