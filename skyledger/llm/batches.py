@@ -43,7 +43,10 @@ def tidy_task(work: Callable[..., Batches], *arguments: object) -> Callable[[Bat
 
 
 def blocks(batches: Batches, limit: int, column: str | None = None) -> Iterator[pa.RecordBatch]:
-    """Regroup batches into blocks of about ``limit`` rows, or bytes or elements of ``column``. No row is cut."""
+    """Regroup batches into blocks of about ``limit`` rows, or bytes or elements of ``column``. No row is cut.
+
+    An integer ``column`` states the size of each row itself.
+    """
     held, room = [], limit
     for batch in batches:
         release_memory()
@@ -54,15 +57,23 @@ def blocks(batches: Batches, limit: int, column: str | None = None) -> Iterator[
             room -= ends[stop] - ends[start]
             start = stop
             if room <= 0:
-                block, held, room = pa.concat_batches(held), [], limit
-                yield block
+                room = limit
+                yield _drain(held)
     if held:
-        yield pa.concat_batches(held)
+        yield _drain(held)
+
+
+def _drain(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Empty a list into one batch, so that nothing but its consumer keeps that batch alive."""
+    block = pa.concat_batches(held)
+    held.clear()
+    return block
 
 
 def _sizes(values: pa.Array) -> np.ndarray:
-    lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    return lengths.fill_null(0).to_numpy() + _ROW_SIZE
+    if not pa.types.is_integer(values.type):
+        values = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+    return values.fill_null(0).to_numpy() + _ROW_SIZE
 
 
 def runs(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:

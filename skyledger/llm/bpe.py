@@ -13,7 +13,7 @@ travels once per block like any other, so there is no hot key.
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import count, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -50,8 +50,10 @@ _BLOCK_FIELDS = {
     "words": pa.binary(),
 }
 
-# Rows of several megabytes need small row groups, and a writer that checks their size after every row.
+# Rows of several megabytes need small row groups, and a writer that checks their size after every row. They are
+# compressed already, and a codec would only copy each of them into buffers outside the heap.
 _LARGE_ROWS = {
+    "compression": "uncompressed",
     "parquet.block.size": str(32 << 20),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
@@ -61,6 +63,9 @@ _LARGE_ROWS = {
 # A shard that outgrows this starts afresh, which costs time but keeps too few shuffle partitions from failing a task.
 _MAX_SHARD_WORDS = 2_000_000
 
+# Splitting takes several times the size of the text, so a block is split in steps and only its words are kept.
+_STEP_BYTES = 1 << 20
+
 # Stands between words; UTF-8 never uses this byte.
 _BETWEEN_WORDS = b"\xff"
 
@@ -86,16 +91,27 @@ def _require_word_boundaries(tokenizer: Tokenizer) -> None:
 
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress 32-bit numbers, with their first bytes together, then their second ones, and so on."""
-    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return zstandard.compress(numbers.astype("<i4", copy=False).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(4, -1)
-    return np.stack(list(planes), axis=1).view("<u4").ravel()
+    frame = memoryview(packed.as_buffer())
+    numbers = np.empty((zstandard.frame_content_size(frame) // 4, 4), np.uint8)
+    with zstandard.ZstdDecompressor().stream_reader(frame) as planes:
+        for plane in numbers.T:
+            plane[:] = np.frombuffer(planes.read(len(plane)), np.uint8)
+    return numbers.reshape(-1).view("<u4")
+
+
+def _to_words(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace each text by its ``size`` in bytes and its dictionary-encoded ``words``."""
+    words, bounds = split_words(docs["text"], _SEPARATORS)
+    by_document = pa.ListArray.from_arrays(bounds, words)
+    return pa.record_batch({"id": docs["id"], "size": pc.binary_length(docs["text"]), "words": by_document})
 
 
-def _split_block(number: int, block: pa.RecordBatch, shard_count: int) -> pa.RecordBatch:
-    words, bounds = split_words(block["text"], _SEPARATORS)
+def _lay_out(number: int, block: pa.RecordBatch, shard_count: int) -> pa.RecordBatch:
+    words, bounds = block["words"].values, block["words"].offsets.to_numpy()
     distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     shards = np.fromiter(map(zlib.crc32, distinct), np.uint32, len(distinct)) % shard_count
     layout = {"bounds": _pack(bounds), "positions": _pack(words.indices.to_numpy()), "shards": _pack(shards)}
@@ -110,8 +126,10 @@ def _split_block(number: int, block: pa.RecordBatch, shard_count: int) -> pa.Rec
 
 
 def _split(shard_count: int, block_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for number, block in enumerate(blocks(batches, block_bytes, "text"), TaskContext.get().partitionId() << 32):
-        yield _split_block(number, block, shard_count)
+    steps = map(_to_words, blocks(batches, min(block_bytes, _STEP_BYTES), "text"))
+    numbers = count(TaskContext.get().partitionId() << 32)
+    # Joining steps into a block also unites their dictionaries.
+    return map(_lay_out, numbers, blocks(steps, block_bytes, "size"), repeat(shard_count))
 
 
 def _look_up(definition: bytes, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -144,15 +162,20 @@ def _ids_by_word(answers: pa.StructArray, shards: np.ndarray) -> pa.ListArray:
     return by_shard.take(np.argsort(np.argsort(shards, kind="stable")))
 
 
+def _join_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    by_word = _ids_by_word(block["answers"].flatten(), _unpack(block["shards"][0]))
+    positions = pa.ListArray.from_arrays(_unpack(block["bounds"][0]), _unpack(block["positions"][0]))
+    documents = pa.record_batch({"id": block["documents"].flatten(), "words": positions})
+    for some in blocks([documents], 1 << 17, "words"):
+        joined = by_word.take(some["words"].values)
+        ids = pa.ListArray.from_arrays(joined.offsets.take(some["words"].offsets), joined.values)
+        yield pa.record_batch({"id": some["id"], "ids": ids})
+
+
 def _join_by_position(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, 1):
-        by_word = _ids_by_word(block["answers"].flatten(), _unpack(block["shards"][0]))
-        positions = pa.ListArray.from_arrays(_unpack(block["bounds"][0]), _unpack(block["positions"][0]))
-        documents = pa.record_batch({"id": block["documents"].flatten(), "words": positions})
-        for some in blocks([documents], 1 << 17, "words"):
-            joined = by_word.take(some["words"].values)
-            ids = pa.ListArray.from_arrays(joined.offsets.take(some["words"].offsets), joined.values)
-            yield pa.record_batch({"id": some["id"], "ids": ids})
+    for batch in batches:
+        for row in range(len(batch)):
+            yield from _join_block(batch.slice(row, 1))
 
 
 def encode(
@@ -163,7 +186,7 @@ def encode(
     ``tokenizer`` is the path of a tokenizer JSON file, whose tokens must not reach from a word into the white space
     behind it. No special tokens are added, and nothing is truncated or padded. The word table has one shard per
     shuffle partition, and a task holds the distinct words of one shard or about ``block_bytes`` of text. Unless
-    the session sets a size for Arrow batches, this call sets it to 8 MB.
+    the session sets a size for Arrow batches, this call sets it to 2 MB.
 
     A null or empty text has no ids. A text is never cut apart, however long. Every row is returned, also where its
     id is null or repeated. Other columns are ignored.

@@ -16,7 +16,7 @@ from skyledger.sources.filesystem import qualified
 MAX_TOKENIZER_BYTES = 64 * 1024 * 1024
 
 # Each Python step holds several copies of a batch, in the JVM and in its worker, and texts or ids fill Spark's 64 MB.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
-    """Set the session's Arrow batches to 8 MB, unless it already names a size."""
+    """Set the session's Arrow batches to 2 MB, unless it already names a size."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 

@@ -227,3 +227,20 @@ def test_empty_tables_give_empty_results(spark):
     assert bpe.decode(tokens, queries.BPE_TOKENIZER).count() == 0
     assert packing.pack(packing.cut_pieces(tokens, 8, 0), 8).count() == 0
     assert count_tokens(documents(spark, []), queries.PIECE_MODEL).count() == 0
+
+
+def test_blocks_follow_a_column_of_sizes():
+    batch = pa.record_batch({"size": pa.array([500, 500, None, 2000, 1], pa.int32())})
+    assert [block["size"].to_pylist() for block in blocks([batch], 1000, "size")] == [[500, 500], [None, 2000], [1]]
+
+
+def test_a_block_that_is_split_in_several_steps_keeps_every_word_in_place(spark):
+    chance = random.Random(2)
+    # Each text has words of its own, so the steps of a block number their words differently.
+    texts = [" ".join(chance.choices(["the", *made_up_words(chance, 50, "abcdeé")], k=60_000)) for _ in range(9)]
+    texts[3:3] = [None, ""]
+    assert sum(len(text or "") for text in texts) > 2 << 20
+    encoded = bpe.encode(documents(spark, texts).coalesce(1), queries.BPE_TOKENIZER, block_bytes=2 << 20)
+    library = library_tokenizer(queries.BPE_TOKENIZER)
+    expected = [text.ids for text in library.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    assert encoded.toArrow().sort_by("doc_id")["ids"].to_pylist() == expected
