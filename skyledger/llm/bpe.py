@@ -69,6 +69,10 @@ _STEP_BYTES = 1 << 20
 # Stands between words; UTF-8 never uses this byte.
 _BETWEEN_WORDS = b"\xff"
 
+# A call to the tokenizer costs about as much as a word does, so words share a call, with a rare word behind each.
+_WORDS_PER_CALL = 64
+_MARKER = " ~"
+
 # A made-up text with every kind of cut, to try a tokenizer on.
 _TRIAL_TEXT = "It's  one,\ttwo.\r\n\nThree 4 56 \n (é  ü) !\n"
 
@@ -132,6 +136,31 @@ def _split(shard_count: int, block_bytes: int, batches: Batches) -> Iterator[pa.
     return map(_lay_out, numbers, blocks(steps, block_bytes, "size"), repeat(shard_count))
 
 
+def _encode_apart(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    encoded = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+    return [np.array(word.ids, "<u4").tobytes() for word in encoded]
+
+
+def _encode_together(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """Encode words as one text and cut it at the markers, or else apart if the marker's id does not tell the cuts."""
+    marker, ids = _encode_apart(tokenizer, [_MARKER, _MARKER.join(words) + _MARKER])
+    ends = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == int.from_bytes(marker[:4], "little"))).tolist()
+    if len(marker) != 4 or len(ends) != len(words):
+        return _encode_apart(tokenizer, words)
+    return [ids[last + 4 : end] for last, end in pairwise([-4, *ends])]
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    """Each word with its ids. One that holds the marker, or could run into it at a text's edge, is encoded apart."""
+    inner, outer, separators, sign = [], [], _SEPARATORS.decode(), _MARKER.strip()
+    for word in map(bytes.decode, words):
+        (inner if word[0] in separators and not word[-1].isspace() and sign not in word else outer).append(word)
+    for group, encoder in ((inner, _encode_together), (outer, _encode_apart)):
+        for start in range(0, len(group), _WORDS_PER_CALL):
+            some = group[start : start + _WORDS_PER_CALL]
+            yield from zip(map(str.encode, some), encoder(tokenizer, some), strict=True)
+
+
 def _look_up(definition: bytes, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Answer lists of words, sorted by shard, from that shard of the word table, which is filled as they come."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -142,11 +171,7 @@ def _look_up(definition: bytes, batches: Batches) -> Iterator[pa.RecordBatch]:
             if shard != current or len(table) > _MAX_SHARD_WORDS:
                 table, current = {}, shard
             words = zstandard.decompress(listed).split(_BETWEEN_WORDS)
-            new = [word for word in words if word not in table]
-            for start in range(0, len(new), 1024):
-                some = new[start : start + 1024]
-                encoded = tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)
-                table.update(zip(some, (np.array(word.ids, "<u4").tobytes() for word in encoded), strict=True))
+            table.update(_encode_words(tokenizer, [word for word in words if word not in table]))
             found = [table[word] for word in words]
             counts = np.fromiter(map(len, found), np.uint32, len(found)) // 4
             answers.append({"counts": _pack(counts), "ids": _pack(np.frombuffer(b"".join(found), "<u4"))})

@@ -244,3 +244,10 @@ def test_a_block_that_is_split_in_several_steps_keeps_every_word_in_place(spark)
     library = library_tokenizer(queries.BPE_TOKENIZER)
     expected = [text.ids for text in library.encode_batch([text or "" for text in texts], add_special_tokens=False)]
     assert encoded.toArrow().sort_by("doc_id")["ids"].to_pylist() == expected
+
+
+@pytest.mark.parametrize("name", [queries.BPE_TOKENIZER, "byte_bpe_50k.json"])
+def test_words_that_look_like_the_marker_between_words_keep_their_ids(spark, name):
+    texts = ["a ~ b", "~", " ~ ~", "x~ ~~ y\n~ z~", "end ~\xa0", "last \n", *shuffled_texts(2000)]
+    expected = [text.ids for text in library_tokenizer(name).encode_batch(texts, add_special_tokens=False)]
+    assert bpe.encode(documents(spark, texts), name).toArrow().sort_by("doc_id")["ids"].to_pylist() == expected
