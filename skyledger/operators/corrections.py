@@ -1,10 +1,12 @@
 """Merging deliveries that repeat and correct earlier flights, and counting what each of them changes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import sum_or_zero
-from skyledger.operators.keys import deduplicate
+from skyledger.operators.keys import deduplicate_sorted
 from skyledger.schemas import DELIVERY, FLIGHT_KEY
 
 # The values that a later delivery may correct, in the order in which they rank a flight's rows.
@@ -13,10 +15,13 @@ CORRECTABLE = ("cancelled", "depdelay", "arrdelay")
 HAS_FULL_KEY = " AND ".join(f"{name} IS NOT NULL" for name in FLIGHT_KEY)
 
 
-def apply_corrections(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """One row per flight: that of its latest delivery and, within it, with the greatest corrected values."""
+def apply_corrections(stored: DataFrame, arriving: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per flight: that of its latest delivery and, within it, with the greatest corrected values.
+
+    The rows come sorted for a write partitioned ``by`` some columns, which must follow from the flight's key.
+    """
     order = [F.desc_nulls_last(name) for name in (*DELIVERY, *CORRECTABLE)]
-    return deduplicate(stored.unionByName(arriving), FLIGHT_KEY, order)
+    return deduplicate_sorted(stored.unionByName(arriving), (*by, *FLIGHT_KEY), order)
 
 
 def _actions(rows: DataFrame) -> DataFrame:

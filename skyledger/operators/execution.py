@@ -1,5 +1,6 @@
 """Checkpoints, size-checked broadcasts and task counts: the choices that Catalyst cannot make alone."""
 
+import math
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,11 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # What a value takes in a broadcast hash table, besides any text or elements that it holds.
 _BYTES_PER_VALUE = 16
 
+# The rows for one task to sort and write. A whole flight takes about 1 KB of memory.
+MIN_SORT_ROWS = 20_000
+SORT_ROWS = 250_000
+MAX_SORT_ROWS = 500_000
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder, where it outlives any executor."""
@@ -74,6 +80,17 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, shuffle_partitions(spark))
 
 
+def sort_task_count(spark: SparkSession, rows: int) -> int:
+    """Among how many tasks to share wide rows, so that each sorts in memory and still has a file's worth to write.
+
+    Spark writes a shuffle straight to disk only up to some number of partitions; beyond it, map tasks buffer their
+    rows and spill. The shares therefore grow to ``MAX_SORT_ROWS`` before that number is exceeded.
+    """
+    wanted = max(math.ceil(rows / SORT_ROWS), min(task_count(spark), rows // MIN_SORT_ROWS))
+    unbuffered = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return max(min(wanted, unbuffered), math.ceil(rows / MAX_SORT_ROWS), 1)
+
+
 def spread(scan: DataFrame, among: int = 1) -> DataFrame:
     """Give every core work when costly rows are read in only a few splits. ``among`` so many scans share the cores."""
     tasks = task_count(scan.sparkSession) // among

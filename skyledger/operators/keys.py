@@ -8,11 +8,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import ColumnOrName
-from skyledger.operators.execution import broadcast_if_small, fits_broadcast, materialize, task_count
+from skyledger.functions.measures import sum_or_zero
+from skyledger.operators.execution import (
+    broadcast_if_small,
+    fits_broadcast,
+    materialize,
+    measure,
+    sort_task_count,
+    task_count,
+)
 from skyledger.schemas import DELIVERY, FLIGHT_KEY
 
 NUMBERS_PER_CHUNK = 100_000
 
+# A key with more copies than this is hot: they are not all sent to one task.
+HOT_KEY_COPIES = 10_000
+
 
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first ``k`` rows of each key, numbered in ``position``.
@@ -46,13 +57,28 @@ def deduplicate(
     return first_per_key(df, keys, [*order_by, F.xxhash64("*")])
 
 
+def deduplicate_sorted(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName] | None = None) -> DataFrame:
+    """The rows of ``deduplicate``, sorted by ``keys`` and so ready for a write partitioned by the first of them.
+
+    One shuffle into ranges of keys and one sort serve both the choice and the write. A pass over the keys, which runs
+    at once, sizes the ranges. Only the rows of hot keys, if it finds any, are sorted and reduced before the shuffle.
+    """
+    sizes = df.groupBy(F.xxhash64(*keys)).agg(F.count("*").alias("copies"))
+    is_hot = F.col("copies") > HOT_KEY_COPIES
+    found = measure(sizes, hot_keys=F.count_if(is_hot), rows=sum_or_zero(F.when(is_hot, 1).otherwise(F.col("copies"))))
+    if found["hot_keys"]:
+        df = drop_repeats(df, repeated_keys(df, keys).where(is_hot), keys, order_by)
+    ranges = df.repartitionByRange(sort_task_count(df.sparkSession, found["rows"]), *keys)
+    return deduplicate(ranges, keys, order_by)
+
+
 def unseen_rows(df: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row of ``df`` for each key that ``seen`` lacks.
+    """One row of ``df`` for each key that ``seen`` lacks, sorted by key.
 
     The seen keys compete in the deduplication and win it, which saves the shuffle of a separate anti join.
     """
     contenders = df.unionByName(seen.select(*keys, F.lit(True).alias("_seen")), allowMissingColumns=True)
-    return deduplicate(contenders, keys, [F.desc_nulls_last("_seen")]).where("_seen IS NULL").drop("_seen")
+    return deduplicate_sorted(contenders, keys, [F.desc_nulls_last("_seen")]).where("_seen IS NULL").drop("_seen")
 
 
 def repeated_keys(df: DataFrame, keys: Sequence[str] = FLIGHT_KEY) -> DataFrame:
@@ -60,12 +86,14 @@ def repeated_keys(df: DataFrame, keys: Sequence[str] = FLIGHT_KEY) -> DataFrame:
     return materialize(df.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1"))
 
 
-def drop_repeats(df: DataFrame, repeated: DataFrame, keys: Sequence[str] = FLIGHT_KEY) -> DataFrame:
+def drop_repeats(
+    df: DataFrame, repeated: DataFrame, keys: Sequence[str] = FLIGHT_KEY, order_by: Sequence[ColumnOrName] | None = None
+) -> DataFrame:
     """Like ``deduplicate``, but shuffling only the rows of the ``repeated_keys`` if those fit in a broadcast."""
     if not fits_broadcast(repeated):
-        return deduplicate(df, keys)
+        return deduplicate(df, keys, order_by)
     unique, contested = (join_null_safe(df, F.broadcast(repeated), keys, how) for how in ("left_anti", "left_semi"))
-    return unique.unionByName(deduplicate(contested, keys))
+    return unique.unionByName(deduplicate(contested, keys, order_by))
 
 
 def add_copy_counts(df: DataFrame, repeated: DataFrame, keys: Sequence[str] = FLIGHT_KEY) -> DataFrame:

@@ -56,11 +56,11 @@ def flight_corrections_upsert(spark: SparkSession, data_dir: str, out: str | Non
         accepted, stored = flights.where(HAS_FULL_KEY), table.read()
         months = table.partitions_of(accepted.unionByName(stored).where(is_among(changed)))
         is_due, is_counted = table.is_in(months), is_among(entries)
-        merged = apply_corrections(stored.where(is_due & ~is_counted), accepted.where(is_due & is_counted))
+        merged = apply_corrections(stored.where(is_due & ~is_counted), accepted.where(is_due & is_counted), table.by)
         rejected = flights.where(is_among(changed) & ~F.expr(HAS_FULL_KEY))
         run_together(
             spark,
-            lambda: table.replace_partitions(merged, months),
+            lambda: table.replace_partitions(merged, months, shuffle=False),
             lambda: quarantine.replace_partitions(rejected, list(map(quarantine.partition_name, changed))),
         )
 

@@ -18,6 +18,7 @@ from skyledger.sources.layers import (
     partition_folders,
     read_layer,
     scratch_table,
+    write_layer,
     write_partitioned,
 )
 
@@ -67,21 +68,25 @@ class PartitionedTable:
         """The stored rows of the partitions that ``rows`` fall in."""
         return self.read().where(self.is_in(self.partitions_of(rows))) if self.exists() else self.read()
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows and rewrite nothing. A stop may leave some of them added."""
+    def append(self, rows: DataFrame, shuffle: bool = True) -> None:
+        """Add rows and rewrite nothing. A stop may leave some of them added. Sorted rows need no ``shuffle``."""
         if self.exists():
-            clustered(rows, self.by).write.parquet(self.path, "append", list(self.by))
+            (clustered(rows, self.by) if shuffle else rows).write.parquet(self.path, "append", list(self.by))
         else:
-            self.replace_partitions(rows)
+            self.replace_partitions(rows, shuffle=shuffle)
+
+    def replace_partitions(self, rows: DataFrame, even_if_empty: Sequence[str] = (), shuffle: bool = True) -> None:
+        """Replace the partitions that have ``rows``, which may come from the table itself, and the named ones.
 
-    def replace_partitions(self, rows: DataFrame, even_if_empty: Sequence[str] = ()) -> None:
-        """Replace the partitions that have ``rows``, which may come from the table itself, and the named ones."""
+        Rows that are already sorted by partition need no ``shuffle``.
+        """
+        write = write_partitioned if shuffle else write_layer
         if not self.exists():
-            write_partitioned(rows, self.path, self.by)
+            write(rows, self.path, self.by)
             return
         self._finish_interrupted_swaps()
         with work_folder(self.spark, self._swaps) as folder:
-            write_partitioned(rows, f"{folder}/new", self.by)
+            write(rows, f"{folder}/new", self.by)
             for name in even_if_empty:
                 make_folder(self.spark, f"{folder}/new/{name}")
             mark_complete(self.spark, folder)

@@ -62,7 +62,10 @@ def stream_flight_deduplication(
     passed = PartitionedTable(spark, path, flights.schema, ["flight_period"])
 
     def pass_on(batch: DataFrame, _batch_id: int) -> None:
-        passed.append(unseen_rows(batch, passed.read_partitions_of(batch), FLIGHT_KEY))
+        seen = passed.read_partitions_of(batch)
+        # Sorted in among a larger number of stored keys, the new rows would scatter into small files.
+        is_sparse = not seen.isEmpty() and seen.count() > batch.count()
+        passed.append(unseen_rows(batch, seen, (*passed.by, *FLIGHT_KEY)), shuffle=is_sparse)
 
     run_batches(flights, pass_on, f"{path}_progress", every)
     return passed.read().groupBy("flightdate", "reporting_airline").agg(F.count("*").alias("flights"))

@@ -4,19 +4,32 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.jobs import all_jobs, equivalent_sql
-from skyledger.operators import gold
-from skyledger.operators.execution import BROADCAST_SETTING, broadcast_if_small, materialize
+from skyledger.operators import execution, gold, keys
+from skyledger.operators.execution import BROADCAST_SETTING, broadcast_if_small, materialize, sort_task_count
 from skyledger.operators.features import filter_year
-from skyledger.operators.keys import deduplicate
+from skyledger.operators.keys import deduplicate, deduplicate_sorted
 from skyledger.operators.silver import build_silver
 from skyledger.session import CHECKPOINT_SETTING, shared_folder
 from skyledger.sources.flight_csv import bronze_rows, data_lines, read_data_lines
 from skyledger.sources.layers import clustered_if_needed, write_partitioned
 from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.tables import read_silver, read_table
-from tests.support import add_files, assert_matches_sql, csv_file, csv_line, plan_of
+from tests.support import (
+    add_files,
+    add_rows,
+    assert_matches_sql,
+    csv_file,
+    csv_line,
+    data_files,
+    day,
+    flight,
+    plan_of,
+    stored_rows,
+    tuples,
+)
 
 
 def steps_of(df) -> list[str]:
@@ -62,6 +75,53 @@ def test_copies_of_a_flight_are_dropped_before_the_shuffle(spark, sample):
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("flight_corrections_upsert", "merged_flights"), ("stream_flight_deduplication", "passed_flights")],
+)
+def test_whole_flights_are_shuffled_and_sorted_once_for_their_table(spark, inbox, out, monkeypatch, name, table):
+    kind, plans = type(spark.range(0)), []
+    write = kind.write.fget
+    monkeypatch.setattr(kind, "write", property(lambda df: plans.append(steps_of(df)) or write(df)))
+    for month in (3, 4):
+        rows = [flight(month=month), flight(month=month, flightdate=day(f"2021-0{month}-02"))]
+        all_jobs()[name](spark, add_rows(inbox, flights=rows * 2), out)
+    moves = [[step for step in steps if step in ("Exchange", "Sort")] for steps in plans if "WindowGroupLimit" in steps]
+    assert moves == [["Exchange", "Sort"]] * 2
+    assert len(stored_rows(out / table)) == 3
+
+
+def test_a_small_batch_among_many_stored_flights_adds_one_file(spark, inbox, out, monkeypatch):
+    monkeypatch.setattr(execution, "SORT_ROWS", 10)
+    job = all_jobs()["stream_flight_deduplication"]
+    rows = [flight(flight_number_reporting_airline=str(number)) for number in range(40)]
+    job(spark, add_rows(inbox, flights=rows), out)
+    assert len(data_files(out / "passed_flights")) == 4
+    job(spark, add_rows(inbox, flights=[row | {"dest": "CCC"} for row in rows[::5]]), out)
+    assert len(data_files(out / "passed_flights")) == 5
+    assert len(stored_rows(out / "passed_flights")) == 48
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "5000"])
+def test_sorted_deduplication_reduces_hot_keys_first_and_keeps_the_same_rows(
+    spark, configure, monkeypatch, broadcast_bytes
+):
+    configure(BROADCAST_SETTING, broadcast_bytes)
+    monkeypatch.setattr(keys, "HOT_KEY_COPIES", 50)
+    monkeypatch.setattr(execution, "SORT_ROWS", 100)
+    rows = spark.range(900).selectExpr("IF(id < 300, id DIV 3, nullif(id % 2, 0)) AS key", "id % 7 AS wave", "id")
+    survivors = deduplicate_sorted(rows, ["key"], [F.desc("wave")])
+    steps = steps_of(survivors)
+    assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+    assert survivors.collect() == tuples(deduplicate(rows, ["key"], [F.desc("wave")]))
+    assert survivors.rdd.getNumPartitions() == 3
+
+
+def test_sorting_tasks_grow_in_number_with_the_rows(spark):
+    tasks = {0: 1, 50_000: 2, 500_000: 4, 10_000_000: 40, 80_000_000: 200, 1_000_000_000: 2000}
+    assert {rows: sort_task_count(spark, rows) for rows in tasks} == tasks
+
+
 @pytest.mark.parametrize(
     "name",
     """
