Restate Silver without shuffling whole flights

Symptom: airport_edition_restatement shuffled 301 MB for 0.06 GB of input (1.6 million flights).
Evidence: 280 MB came from one rebalance of all 72 Silver columns by delivery, although the rows had just been read from those same partitions.
Fix: Write the restated rows straight back, with a file open per delivery so that no sort of a whole split replaces the shuffle; the incremental loads share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1309 -> 1326 s, shuffle 4.30 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 4614 -> 4202 s, shuffle 25.22 -> 8.64 GB, spill 2.86 -> 0.00 GB, read 8.05 -> 8.03 GB, longest task 49 -> 56 s, peak JVM execution memory of a task 1040 -> 772 MB; with hot keys, at 1 GB of input CPU 1402 -> 1300 s, shuffle 4.30 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -25,7 +25,7 @@ from skyledger.schemas import (
     flat_schema,
 )
 from skyledger.sources.filesystem import exists, touch
-from skyledger.sources.layers import empty_table
+from skyledger.sources.layers import empty_table, without_write_sort
 from skyledger.sources.ledger import Ledger
 from skyledger.sources.partitioned import PartitionedTable
 
@@ -126,7 +126,8 @@ class Lake:
         relocated = add_geography(legs.drop(*COORDINATES), airports).select(*legs.columns)
         if deliveries := self.silver.partitions_of(differing_rows(legs, relocated)):
             rows = add_geography(silver.where(self.silver.is_in(deliveries)).drop(*_GEOGRAPHY), airports)
-            self.silver.replace_partitions(rows.selectExpr(*SILVER_COLUMNS))
+            # Each stored file holds one delivery, so the rows are already together as the write needs them.
+            self.silver.replace_partitions(without_write_sort(rows.selectExpr(*SILVER_COLUMNS)), shuffle=False)
 
         stored = self.gold(AIRPORT_TARGET).read().select(*AIRPORT_TARGET.key, *PLACE)
         due = join_origin_airport(legs, domestic_airports(airports)).select(*stored.columns)

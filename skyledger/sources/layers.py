@@ -1,9 +1,11 @@
 """Stored layers: reading them, overwriting them, and arranging rows for a partitioned write."""
 
 import logging
+import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,6 +24,10 @@ MAX_FILES_PER_TASK = 8
 # A few dozen months would hash unevenly to a handful of partitions. Spark merges these finer ones by size.
 _FINE_PARTITIONS = 128
 
+# How many files a task may write at once. By default, Spark also gives a task at most this many to read.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+DEFAULT_OPEN_FILES = 32
+
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -94,6 +100,26 @@ def clustered_if_needed(scan: DataFrame, by: Sequence[str] = DELIVERY) -> DataFr
     return scan if is_clustered(scan, by) else clustered(scan, by)
 
 
+def without_write_sort(df: DataFrame) -> DataFrame:
+    """``df`` for a partitioned write in which a task keeps a file open per partition instead of sorting all its rows.
+
+    A task that reaches the limit of open files sorts the rest. Spark offers this only as a session setting, and
+    taking that back would break writes that other threads have planned, so the rows get a session of their own.
+    """
+    spark, view = df.sparkSession, f"skyledger_{uuid.uuid4().hex}"
+    writing = spark.newSession()
+    writing.conf.set(OPEN_FILES_SETTING, DEFAULT_OPEN_FILES)
+    for name, value in spark.conf.getAll.items() - writing.conf.getAll.items():
+        # Spark refuses the settings that are fixed for the whole application.
+        with suppress(AnalysisException):
+            writing.conf.set(name, value)
+    df.createGlobalTempView(view)
+    try:
+        return writing.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def write_partitioned(
     df: DataFrame, path: str, by: Sequence[str] = DELIVERY, file_format: str = "parquet"
 ) -> DataFrame:

@@ -20,9 +20,10 @@ from skyledger.plans.lake.tables import (
 from skyledger.schemas import AIRPORT_TARGET, FLIGHT_KEY, FLIGHT_MONTH, FLIGHTS, ROUTE_TARGET
 from skyledger.sources import partitioned
 from skyledger.sources.lake import Lake
+from skyledger.sources.layers import OPEN_FILES_SETTING
 from skyledger.sources.ledger import Ledger
 from skyledger.sources.partitioned import PartitionedTable
-from skyledger.sources.tables import read_silver
+from skyledger.sources.tables import read_silver, read_table
 from tests.support import (
     add_files,
     add_rows,
@@ -199,3 +200,26 @@ def test_a_new_airport_edition_gives_what_a_fresh_build_gives(spark, sample, inb
     stored = data_files(out / "silver") | data_files(out / "gold")
     assert airport_edition_restatement(spark, sample, out).where("relocated_flights + changed_gold_rows > 0").isEmpty()
     assert data_files(out / "silver") | data_files(out / "gold") == stored
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [{}, {OPEN_FILES_SETTING: "2"}, {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}],
+    ids=["as usual", "more deliveries than open files", "no broadcast"],
+)
+def test_restating_keeps_odd_and_repeated_flights_and_spares_other_deliveries(spark, inbox, out, configure, settings):
+    for name, value in {"spark.sql.files.minPartitionNum": "1", **settings}.items():
+        configure(name, value)
+    odd = [{}, {}, {"origin": None, "dest": "AAA"}, {"dest": None}, {"origin": ""}, {"flightdate": None}]
+    flights = [flight(month=month, **values) for values in odd for month in (1, 2, 3, None)]
+    flights.append(flight(month=4, origin="BBB"))
+    # The airports are made up for the test.
+    moved, fixed = ({"code": code, "iata": code, "country": "US", "lat": 1.0, "lon": 2.0} for code in ("AAA", "BBB"))
+    silver_flights_build(spark, add_rows(inbox / "old", flights=flights, airports=[moved, fixed]), out)
+    spared = data_files(out / "silver/year=2021/month=4")
+
+    new = add_rows(inbox / "new", flights=flights, airports=[moved | {"lat": 5.0}, fixed])
+    lake = Lake(spark, str(out))
+    lake.restate_geography(read_table(spark, new, "airports"))
+    assert_same_rows(lake.silver.read(), run_sql(equivalent_sql(silver_flights_build), new))
+    assert spared and data_files(out / "silver/year=2021/month=4") == spared

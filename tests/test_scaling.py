@@ -12,9 +12,10 @@ from skyledger.operators.execution import BROADCAST_SETTING, broadcast_if_small,
 from skyledger.operators.features import filter_year
 from skyledger.operators.keys import deduplicate, deduplicate_sorted
 from skyledger.operators.silver import build_silver
+from skyledger.schemas import SILVER_COLUMNS
 from skyledger.session import CHECKPOINT_SETTING, shared_folder
 from skyledger.sources.flight_csv import bronze_rows, data_lines, read_data_lines
-from skyledger.sources.layers import clustered_if_needed, write_partitioned
+from skyledger.sources.layers import OPEN_FILES_SETTING, clustered_if_needed, without_write_sort, write_partitioned
 from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.tables import read_silver, read_table
 from tests.support import (
@@ -91,6 +92,37 @@ def test_whole_flights_are_shuffled_and_sorted_once_for_their_table(spark, inbox
     assert len(stored_rows(out / table)) == 3
 
 
+def test_restated_silver_is_written_without_a_shuffle_or_a_sort(spark, inbox, out, monkeypatch):
+    kind, written = type(spark.range(0)), []
+    write = kind.write.fget
+    monkeypatch.setattr(kind, "write", property(lambda df: written.append(df) or write(df)))
+    # The airport is made up for the test.
+    edition = '[{"code": "A", "iata": "AAA", "country": "US", "lat": 1.0, "lon": 2.0}]'
+    data = add_rows(inbox, flights=[flight()], airports=[], airport_files=[{"file_name": "a.json", "content": edition}])
+    all_jobs()["airport_edition_restatement"](spark, data, out)
+    _, restated = (df for df in written if df.columns == list(SILVER_COLUMNS))
+    assert not {"Exchange", "Sort"} & set(steps_of(restated))
+    assert int(restated.sparkSession.conf.get(OPEN_FILES_SETTING)) > 0
+
+
+def test_sparing_a_write_its_sort_keeps_the_settings_and_affects_no_other_write(spark, out, configure):
+    def sorts(df) -> bool:
+        return "Sort" in df.sparkSession.sql("EXPLAIN INSERT INTO parts SELECT * FROM {df}", df=df).first().plan
+
+    rows = spark.range(6).selectExpr("id", "id % 2 AS part")
+    spark.sql(f"CREATE TABLE parts (id bigint, part bigint) USING parquet PARTITIONED BY (part) LOCATION '{out}'")
+    try:
+        assert not sorts(without_write_sort(rows))
+        assert sorts(rows)
+    finally:
+        spark.sql("DROP TABLE parts")
+    settings = {OPEN_FILES_SETTING: "3", "spark.sql.session.timeZone": "Asia/Tokyo", "parquet.block.size": "65536"}
+    for name, value in settings.items():
+        configure(name, value)
+    assert settings.items() <= without_write_sort(rows).sparkSession.conf.getAll.items()
+    assert not spark.catalog.listTables("global_temp", "skyledger_*")
+
+
 def test_a_small_batch_among_many_stored_flights_adds_one_file(spark, inbox, out, monkeypatch):
     monkeypatch.setattr(execution, "SORT_ROWS", 10)
     job = all_jobs()["stream_flight_deduplication"]
