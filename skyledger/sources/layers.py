Stream into Silver without sorting each task's rows

Symptom: stream_silver_enrichment held all enriched rows of an input split in memory, which spills once splits are of ordinary size.
Evidence: The file sink sorted the 72 columns by year and month, taking 210 MB in a task for a 7 MB file of four deliveries.
Fix: Keep a file open per delivery and write rows as they come; the sort stays where a pass over year and month finds too many deliveries in a task, and by default for a stream given `every`.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 781 -> 662 s, shuffle 0.00 -> 0.00 GB, spill 2.39 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 67 -> 53 s, peak JVM execution memory of a task 973 -> 67 MB; at 6 GB of input CPU 2320 -> 2078 s, shuffle 0.00 -> 0.00 GB, spill 14.85 -> 0.00 GB, read 2.17 -> 2.21 GB, longest task 75 -> 67 s, peak JVM execution memory of a task 973 -> 67 MB; with hot keys, at 1 GB of input CPU 738 -> 633 s, shuffle 0.00 -> 0.00 GB, spill 2.39 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 57 -> 46 s, peak JVM execution memory of a task 973 -> 67 MB.

@@ -100,6 +100,13 @@ def clustered_if_needed(scan: DataFrame, by: Sequence[str] = DELIVERY) -> DataFr
     return scan if is_clustered(scan, by) else clustered(scan, by)
 
 
+def needs_write_sort(scan: DataFrame, by: Sequence[str] = DELIVERY) -> bool:
+    """Whether a task of this scan would reach the limit of open files, and then have to hold them and a sort."""
+    limit = int(scan.sparkSession.conf.get(OPEN_FILES_SETTING, str(DEFAULT_OPEN_FILES)))
+    files = scan.select(F.spark_partition_id().alias("task"), *by).distinct()
+    return not files.groupBy("task").count().where(F.col("count") >= limit).isEmpty()
+
+
 def without_write_sort(df: DataFrame) -> DataFrame:
     """``df`` for a partitioned write in which a task keeps a file open per partition instead of sorting all its rows.
 

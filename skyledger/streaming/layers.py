@@ -8,7 +8,9 @@ from skyledger.operators.keys import unseen_rows
 from skyledger.operators.silver import build_silver
 from skyledger.schemas import DELIVERY, FLIGHT_KEY
 from skyledger.session import output_folder
+from skyledger.sources.filesystem import exists
 from skyledger.sources.flight_csv import bronze_rows
+from skyledger.sources.layers import needs_write_sort
 from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.tables import read_table, stream_flight_lines, stream_table
 from skyledger.streaming.sinks import append_stream, run_batches
@@ -40,7 +42,9 @@ def stream_silver_enrichment(
     The airport list is read when the stream starts. Rows arrive delivery by delivery and are not shuffled.
     """
     enriched = build_silver(stream_table(spark, data_dir, "flights"), read_table(spark, data_dir, "airports"))
-    silver = append_stream(enriched, f"{output_folder(spark, out)}/silver", DELIVERY, every)
+    # A file of stored Bronze holds one delivery; those of a Parquet table may mix any number.
+    sort = exists(spark, f"{data_dir}/flights.parquet") and needs_write_sort(read_table(spark, data_dir, "flights"))
+    silver = append_stream(enriched, f"{output_folder(spark, out)}/silver", DELIVERY, every, sort)
     return silver.groupBy(*DELIVERY, F.col("arrival_delay_category_bucket").alias("bucket")).agg(
         F.count("*").alias("flights"),
         F.count("haversine_distance_km").alias("located_flights"),

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from skyledger.schemas import flat_schema
-from skyledger.sources.layers import read_layer, scratch_table
+from skyledger.sources.layers import read_layer, scratch_table, without_write_sort
 from skyledger.sources.partitioned import PartitionedTable
 
 _BATCH_ID = flat_schema("batch_id bigint")
@@ -30,9 +30,16 @@ def run_batches(
     _run(stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint, every)
 
 
-def append_stream(stream: DataFrame, path: str, by: Sequence[str], every: str | None = None) -> DataFrame:
-    """Append a stream to a partitioned table through Spark's transactional file sink; return the table."""
-    _run(stream.writeStream.format("parquet").partitionBy(*by).option("path", path), f"{path}_progress", every)
+def append_stream(
+    stream: DataFrame, path: str, by: Sequence[str], every: str | None = None, sort: bool = True
+) -> DataFrame:
+    """Append a stream to a partitioned table through Spark's transactional file sink; return the table.
+
+    Rows that arrive a few partitions at a time need no ``sort``. A stream that keeps running, though, stays in the
+    caller's session, through which it is watched and stopped, and writes as that session's settings say.
+    """
+    rows = stream if sort or every else without_write_sort(stream)
+    _run(rows.writeStream.format("parquet").partitionBy(*by).option("path", path), f"{path}_progress", every)
     return read_layer(stream.sparkSession, path, stream.schema)
 
 

@@ -6,9 +6,13 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from skyledger.jobs import equivalent_sql
+from skyledger.operators.silver import build_silver
+from skyledger.plans.lake.tables import silver_flights_build
 from skyledger.schemas import FLIGHT_KEY, FLIGHTS, SILVER_COLUMNS
 from skyledger.sources import partitioned
+from skyledger.sources.layers import DEFAULT_OPEN_FILES, OPEN_FILES_SETTING
 from skyledger.sources.tables import BATCH_SIZE_SETTING
+from skyledger.streaming import layers
 from skyledger.streaming.aggregates import (
     stream_aircraft_duty_sessions,
     stream_aircraft_last_position,
@@ -20,11 +24,13 @@ from tests.support import (
     add_files,
     add_rows,
     assert_matches_sql,
+    assert_same_rows,
     csv_file,
     csv_line,
     file_lines,
     flight,
     grouped,
+    run_sql,
     sample_rows,
     stopped_at,
     stored_rows,
@@ -120,6 +126,43 @@ def test_streamed_silver_has_all_columns_and_is_partitioned(spark, inbox, out):
     assert (out / "silver/year=2021/month=3").is_dir()
 
 
+@pytest.mark.parametrize(("deliveries", "is_sorted"), [(3, False), (DEFAULT_OPEN_FILES + 3, True)])
+def test_streamed_silver_is_sorted_only_for_many_deliveries(spark, inbox, out, monkeypatch, deliveries, is_sorted):
+    stop = "assert_true(tail_number != 'LAST', 'stopped on purpose') IS NULL"
+    rows = [flight(year=1990 + number) for number in range(deliveries)] * 2
+    data = add_rows(inbox, flights=[*rows[:-1], rows[-1] | {"tail_number": "LAST"}], airports=[])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(layers, "build_silver", lambda *tables: build_silver(*tables).where(stop))
+        stream_silver_enrichment(spark, data, out)
+    # A task that sorts begins no partition before it has read its last row.
+    assert len(list(out.glob("silver/year=*"))) == (0 if is_sorted else deliveries)
+    totals = stream_silver_enrichment(spark, data, out)
+    assert totals.sparkSession is spark
+    assert tuples(totals.select("flights")) == [(2,)] * deliveries
+
+
+@pytest.mark.parametrize("open_files", ["2", "100"])
+def test_streamed_silver_keeps_odd_and_repeated_rows_with_any_open_files(spark, awkward, out, configure, open_files):
+    configure(OPEN_FILES_SETTING, open_files)
+    stream_silver_enrichment(spark, awkward, out)
+    stored = spark.read.parquet(str(out / "silver")).select(*SILVER_COLUMNS)
+    assert_same_rows(stored, run_sql(equivalent_sql(silver_flights_build), awkward))
+
+
+def test_a_running_silver_stream_is_stopped_through_the_callers_session(spark, inbox, out):
+    data = add_rows(inbox, flights=[flight()], airports=[])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_silver_enrichment, spark, data, out, every="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(running.result().select("flights")) == [(1,)]
+
+
 def test_a_flight_passes_once_even_years_later(spark, inbox, out):
     rows = [flight(), flight(flightdate=None), flight(origin=None)]
     stream_flight_deduplication(spark, add_rows(inbox, flights=rows * 2), out)
