Count hub connections from fewer events per flight

Symptom: hub_connections shuffled 199 MB for 0.06 GB of input (1.6 million flights).
Evidence: Two scans made 5.2 million events that were shuffled twice; about a third only closed a transfer window, although all windows are equally long.
Fix: Make the events in one scan without the closing ones, and take open windows as the difference of two running sums; events are still combined per minute first, which bounds a hot hub's day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 714 -> 586 s, shuffle 2.30 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.09 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 772 -> 906 MB; at 6 GB of input CPU 3041 -> 2492 s, shuffle 12.65 -> 7.59 GB, spill 2.71 -> 1.72 GB, read 0.98 -> 0.56 GB, longest task 37 -> 39 s, peak JVM execution memory of a task 885 -> 940 MB; with hot keys, at 1 GB of input CPU 683 -> 537 s, shuffle 2.29 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.09 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 772 -> 906 MB.

@@ -26,6 +26,7 @@ END_OF_TIME = 2**31 * MINUTES_PER_DAY
 
 # A connection needs a scheduled layover in this range, and breaks if less than the last figure remains.
 MIN_LAYOVER, MAX_LAYOVER, MIN_TRANSFER = 45, 180, 30
+TRANSFER_WINDOW_MINUTES = MAX_LAYOVER - MIN_LAYOVER + 1
 
 # Time zones can put an arrival's clock this many minutes behind its departure's; any more means overnight.
 MAX_CLOCK_SETBACK = 240
@@ -122,32 +123,53 @@ def taxi_queue_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _transfer_windows(legs: DataFrame) -> DataFrame:
-    """Events at the hub that open and close the period in which each arrival is ``feeding`` departures.
+    """Add the minutes at which an arrival's transfer window ``opens`` and ``ends``, and at which it is ``mended``.
 
-    A late arrival is ``failing`` them until it is ``mended``; a cancelled or diverted one fails throughout. The
-    events are given to each day that the period touches.
+    A ``late`` arrival fails its connections until it is mended; a cancelled or diverted one fails throughout.
     """
     same_day, arrival = F.col("same_day_arrival"), F.col("arrival")
     overnight = same_day < F.col("departure") - MAX_CLOCK_SETBACK
     delay = F.when(F.expr("is_cancelled OR is_diverted"), float("inf")).otherwise(F.zeroifnull("arrdelay"))
     ready = F.ceil(F.least(F.greatest(delay + MIN_TRANSFER, F.lit(MIN_LAYOVER)), F.lit(MAX_LAYOVER + 1)))
-    opens, last = arrival + MIN_LAYOVER, arrival + MAX_LAYOVER
     return (
         legs.withColumn("arrival", F.when(overnight, same_day + MINUTES_PER_DAY).otherwise(same_day))
-        .withColumns({"opens": opens, "mended": arrival + ready, "closes": last + 1})
+        .withColumns({"opens": arrival + MIN_LAYOVER, "mended": arrival + ready, "ends": arrival + MAX_LAYOVER})
         .withColumn("late", F.expr("int(mended > opens)"))
-        .withColumn("day", F.explode(F.sequence(_day(opens), _day(last))))
-        .selectExpr(
-            "airline_code",
-            "destination_code AS airport_code",
-            "origin_code AS far_end",
-            "day",
-            "stack(3, opens, 1, late, mended, 0, -late, closes, -1, 0) AS (minute, feeding, failing)",
-        )
-        .where("feeding != 0 OR failing != 0")
     )
 
 
+def _hub_events(windows: DataFrame) -> DataFrame:
+    """The day and minute at which each flight is ``leaving``, starts ``feeding``, and starts or stops ``failing``.
+
+    An arrival's events are given to each day that its transfer window touches, in minutes from that day's start.
+    """
+    events = """stack(3,
+        origin_code, destination_code, departure, 1, 0, 0, departure, departure,
+        destination_code, origin_code, opens, 0, 1, late, opens, ends,
+        destination_code, origin_code, mended, 0, 0, -late, opens, ends
+    ) AS (airport_code, far_end, minute, leaving, feeding, failing, since, through)"""
+    return (
+        windows.selectExpr("airline_code", events)
+        .where("leaving != 0 OR feeding != 0 OR failing != 0")
+        .withColumn("day", F.explode(F.sequence(_day(F.col("since")), _day(F.col("through")))))
+        .withColumn("minute", F.col("minute") - F.col("day") * MINUTES_PER_DAY)
+    )
+
+
+def _add_open_windows(events: DataFrame, name: str, *keys: str) -> DataFrame:
+    """Add how many of a key's transfer windows are ``<name>_open`` at each minute, and ``<name>_failing``.
+
+    Windows are equally long and so need no closing event: the closed ones are those that opened that long ago.
+    """
+    timeline = Window.partitionBy(*keys).orderBy("minute")
+
+    def so_far(change: str, offset: int = Window.currentRow) -> Column:
+        return F.zeroifnull(F.sum(change).over(timeline.rangeBetween(Window.unboundedPreceding, offset)))
+
+    still_open = so_far("feeding") - so_far("feeding", -TRANSFER_WINDOW_MINUTES)
+    return events.withColumns({f"{name}_open": still_open, f"{name}_failing": so_far("failing")})
+
+
 def hub_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the connections that each airline's timetable offers at each airport, and those that broke.
 
@@ -156,28 +178,19 @@ def hub_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     legs = having(_scheduled_departures(spark, data_dir), "airline_code", *ROUTE)
     legs = having(legs.withColumn("same_day_arrival", timeline_minute("flightdate", "crsarrtime")), "same_day_arrival")
-    departures = legs.selectExpr(
-        "airline_code",
-        "origin_code AS airport_code",
-        "destination_code AS far_end",
-        "departure AS minute",
-        "1 AS leaving",
-    ).withColumn("day", _day(F.col("minute")))
 
-    hub_day = ("day", "airport_code", "airline_code")
-    from_anywhere = Window.partitionBy(*hub_day).orderBy("minute")
-    from_far_end = Window.partitionBy(*hub_day, "far_end").orderBy("minute")
+    hub_day = ("airport_code", "airline_code", "day")
 
-    def met(change: str) -> Column:
-        return F.col("leaving") * (F.sum(change).over(from_anywhere) - F.sum(change).over(from_far_end))
+    def met(state: str) -> Column:
+        return F.col("leaving") * (F.col(f"all_{state}") - F.col(f"far_end_{state}"))
 
     return (
-        _transfer_windows(legs)
-        .unionByName(departures, allowMissingColumns=True)
-        .groupBy(*hub_day, "far_end", "minute")
+        _hub_events(_transfer_windows(legs))
+        .groupBy("far_end", *hub_day, "minute")
         .agg(*(sum_or_zero(name).alias(name) for name in ("feeding", "failing", "leaving")))
-        .withColumns({"offered": met("feeding"), "broken": met("failing")})
+        .transform(_add_open_windows, "all", *hub_day)
+        .transform(_add_open_windows, "far_end", *hub_day, "far_end")
         .groupBy("airport_code", "airline_code")
-        .agg(F.sum("offered").alias("connections"), F.sum("broken").alias("broken_connections"))
+        .agg(F.sum(met("open")).alias("connections"), F.sum(met("failing")).alias("broken_connections"))
         .where("connections > 0")
     )

@@ -49,6 +49,26 @@ def test_connections_cross_midnight_and_never_lead_back(run):
     assert tuples(run(hub_connections, [inbound, *outbound])) == [("BBB", "XA", 3, 1)]
 
 
+def test_connections_count_every_repeat_and_pass_over_incomplete_flights(run):
+    inbound, outbound = flight(dest="bbb"), flight(origin="BBB", dest="", crsdeptime=1200, crsarrtime=1400)
+    required = ("iata_code_reporting_airline", "origin", "dest", "flightdate", "crsdeptime", "crsarrtime")
+    faults = [*({name: None} for name in required), {"crsdeptime": 1160}, {"crsarrtime": 1060}]
+    incomplete = [row | fault for row in (inbound, outbound) for fault in faults]
+    flights = [inbound] * 3 + [inbound | {"cancelled": 1.0}] * 2 + [outbound] * 4 + incomplete
+    assert tuples(run(hub_connections, flights)) == [("BBB", "XA", 20, 8)]
+
+
+@pytest.mark.parametrize(
+    ("delay", "broken"),
+    [(None, 0), (float("-inf"), 0), (15.0, 0), (15.5, 1), (150.0, 2), (150.5, 3), (float("nan"), 3)],
+)
+def test_a_delay_breaks_connections_up_to_the_end_of_the_layover(run, delay, broken):
+    onward = [(1, 2344), (1, 2345), (1, 2400), (2, 200), (2, 201)]
+    outbound = [flight(origin="BBB", dest="CCC", flightdate=march(date), crsdeptime=time) for date, time in onward]
+    flights = [flight(crsarrtime=2300, arrdelay=delay), *outbound]
+    assert tuples(run(hub_connections, flights)) == [("BBB", "XA", 3, broken)]
+
+
 def test_a_peak_reaches_into_the_next_month(run):
     times = [("2021-03-31", 2400), ("2021-04-01", 0), ("2021-04-01", 59), ("2021-04-01", 100)]
     peaks = run(airport_peak_departures, [flight(flightdate=day(date), crsdeptime=time) for date, time in times])

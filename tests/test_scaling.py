@@ -168,6 +168,17 @@ def test_flights_are_combined_before_their_first_shuffle(spark, sample, name):
     assert not [step for step in steps if "Join" in step]
 
 
+def test_connections_scan_once_and_shuffle_one_row_per_scheduled_arrival_or_departure(spark, inbox, monkeypatch):
+    kind, reduced = type(spark.range(0).groupBy()), []
+    agg = kind.agg
+    monkeypatch.setattr(kind, "agg", lambda *given: reduced.append(agg(*given)) or reduced[-1])
+    departures, arrivals = (900, 901, 902), (1100, 1101, 1102, 1103)
+    rows = [flight(crsdeptime=leaves, crsarrtime=lands) for leaves in departures for lands in arrivals]
+    connections = all_jobs()["hub_connections"](spark, add_rows(inbox, flights=rows * 2))
+    assert reduced[0].count() == len(departures) + len(arrivals)
+    assert steps_of(connections).count("Scan") == 1
+
+
 def test_a_side_is_broadcast_only_within_the_limit(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure(BROADCAST_SETTING, "5000")
